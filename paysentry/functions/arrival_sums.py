@@ -25,7 +25,7 @@ def sum_earlier_arrivals(
         second = rows["second"].to_numpy() - rows["second"].min()
         place = user_number * (second.max() + frame_seconds + 1) + second
         sums = _range_sums_so_far(place, frame_seconds, rows[measures].to_numpy(np.float64))
-        answers = rows[["arrival_seq", "user_id"]].assign(**dict(zip(measures, sums.T, strict=True)))
+        answers = rows[["arrival_seq", "user_id"]].join(pd.DataFrame(sums, columns=measures))
         yield answers[rows["is_payment"]]
 
         last = rows.iloc[-1]

@@ -57,11 +57,13 @@ def read_as(text: Column, kind: DataType) -> Column:
     return text.try_cast(kind)
 
 
-def exact_part(value: Column) -> Column:
-    """The part of a double that a decimal holds. Adding and removing it leaves no residue."""
-    return F.coalesce(value.try_cast("decimal(30,18)"), F.lit(0))
-
-
-def inexact_part(value: Column, exact: Column) -> Column:
-    """What `exact_part` left of a double: nothing, unless it is minute or enormous."""
-    return value - exact.cast("double")
+def exact_parts(value: Column) -> list[Column]:
+    """A double as three that add up to it: multiples of 2^32, multiples of 2^-10, and the rest.
+
+    Sums of the first two are exact and those of the last are minute, so one running sum can be
+    subtracted from another without losing a small amount behind a huge one.
+    """
+    huge = F.rint(value / 2.0**32) * 2.0**32
+    rest = value - huge
+    ordinary = F.rint(rest * 1024.0) / 1024.0
+    return [huge, ordinary, rest - ordinary]

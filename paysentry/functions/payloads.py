@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from paysentry.schemas import TEXT, record
 
@@ -12,7 +12,7 @@ _COMPLAINT = "_complaint"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def constant(value: list | dict, kind: str) -> Column:
+def constant(value: list | dict, kind: DataType | str) -> Column:
     """A list or dict as a constant of the given type. `lit` would call the JVM once per element."""
     return F.from_json(F.lit(json.dumps(value)), kind)
 
@@ -33,7 +33,7 @@ def is_one_object(payload: Column, parsed: Column) -> Column:
     settled = (
         parsed.isNotNull()
         & parsed[_COMPLAINT].isNull()
-        & (F.instr(payload, "}") == F.length(payload))
+        & (F.octet_length(F.substring_index(payload, "}", 1)) == F.octet_length(payload) - 1)
     )
     reread = payload.rlike(r"\A\s*\{") & _is_one_value(payload)
     return F.when(settled, True).when(reread, True).otherwise(False)

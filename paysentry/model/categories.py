@@ -1,21 +1,25 @@
 """The values of the category columns: counting them, numbering them and looking them up."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysentry.functions.payloads import constant
 from paysentry.operators.ordered import with_rank
 from paysentry.schemas import CATEGORIES
+from paysentry.session import cut_lineage
+from paysentry.sources.tables import local_table
 
-# The most rows of a lookup table that are written into the plan as constants.
+# The most rows of a vocabulary or model that the application holds itself. Larger ones stay tables.
 INLINE_ROWS = 500
 
 
 def category_values(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each row once per category column, as `feature` and `category`, with the columns `keep`."""
-    return rows.unpivot(list(keep), list(CATEGORIES), "feature", "category")
+    pairs = ", ".join(f"'{name}', {name}" for name in CATEGORIES)
+    return rows.selectExpr(*keep, f"stack({len(CATEGORIES)}, {pairs}) AS (feature, category)")
 
 
 def index_categories(rows: DataFrame) -> DataFrame:
@@ -23,9 +27,8 @@ def index_categories(rows: DataFrame) -> DataFrame:
 
     The last number of a feature belongs to null, and later also to values not seen here.
     """
-    null_slots = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(CATEGORIES))).alias("feature")
-    )
+    spark = rows.sparkSession
+    null_slots = spark.tvf.explode(F.lit(list(CATEGORIES))).toDF("feature")
     counts = (
         category_values(rows)
         .withColumn("seen", F.lit(True))
@@ -33,48 +36,58 @@ def index_categories(rows: DataFrame) -> DataFrame:
         .groupBy("feature", "category")
         .agg(F.count("seen").alias("row_count"))
     )
-    order = [F.col("category").isNull(), F.desc("row_count"), "category"]
-    return with_rank(counts, "rank", order, partition_by=["feature"]).select(
-        "feature", (F.col("rank") - 1).cast("int").alias("category_index"), "category", "row_count"
-    )
+    order = [F.col("category").isNull(), -F.col("row_count"), "category"]
+    few = counts.take(INLINE_ROWS + 1)
+    if len(few) <= INLINE_ROWS:
+        rank = F.row_number().over(Window.partitionBy("feature").orderBy(*order))
+        ranked = local_table(spark, few, counts.schema).coalesce(1).withColumn("rank", rank)
+    else:
+        ranked = with_rank(cut_lineage(counts), "rank", order, partition_by=["feature"])
+    index = (F.col("rank") - 1).cast("int").alias("category_index")
+    return ranked.select("feature", index, "category", "row_count")
 
 
 class CategoryLookup:
     """Finds the number that a table of `feature`, `category` and `value` gives a row's categories.
 
     A small table becomes constants in the plan, so that a lookup is a plain projection. A larger
-    one stays distributed and is joined; it must have each category of a feature only once.
+    one stays distributed and is joined. The numbers of repeated entries are added.
+
+    Attributes:
+        table: the three columns, in a form that is cheap to read again.
     """
 
     def __init__(self, table: DataFrame, value: str):
-        self._table = table.select("feature", "category", F.col(value).cast("double").alias("value"))
-        head = self._table.take(INLINE_ROWS + 1)
-        self._inline = head if len(head) <= INLINE_ROWS else None
+        self.table = table.select("feature", "category", value)
+        self._value = value
+        self._inline: dict[str, dict[str | None, float]] | None = None
+        few = self.table.take(INLINE_ROWS + 1)
+        if len(few) <= INLINE_ROWS:
+            self.table = local_table(table.sparkSession, few, self.table.schema)
+            self._inline = defaultdict(lambda: defaultdict(float))
+            for feature, category, number in few:
+                self._inline[feature][category] += number
+        else:
+            summed = self.table.groupBy("feature", "category").agg(F.sum(value).alias(value))
+            self.table = cut_lineage(summed)
 
     def without_category(self) -> dict[str, float]:
-        """Per feature, the value of its row whose category is null. No input matches such a row."""
-        rows = self._inline
-        if rows is None:
-            rows = self._table.where(F.col("category").isNull()).collect()
-        return {row.feature: row.value for row in rows if row.category is None}
+        """Per feature, the number of its entry whose category is null. No input matches those."""
+        if self._inline is None:
+            return dict(self.table.where("category IS NULL").drop("category").collect())
+        return {name: values[None] for name, values in self._inline.items() if None in values}
 
     def attach(self, rows: DataFrame, suffix: str) -> DataFrame:
         """Add a column `<feature><suffix>` per feature, which is null without an exact match."""
         if self._inline is not None:
-            return rows.withColumns(
-                {
-                    feature + suffix: F.try_element_at(_as_map(self._inline, feature), feature)
-                    for feature in CATEGORIES
-                }
+            found = {}
+            for name in CATEGORIES:
+                known = {key: n for key, n in self._inline[name].items() if key is not None}
+                found[name + suffix] = F.try_element_at(constant(known, "map<string,double>"), name)
+            return rows.withColumns(found)
+        for name in CATEGORIES:
+            values = self.table.where(F.col("feature") == name).select(
+                F.col("category").alias("_category"), F.col(self._value).alias(name + suffix)
             )
-        for feature in CATEGORIES:
-            values = self._table.where(F.col("feature") == feature).select(
-                F.col("category").alias("_category"), F.col("value").alias(feature + suffix)
-            )
-            rows = rows.join(values, F.col(feature) == F.col("_category"), "left").drop("_category")
+            rows = rows.join(values, F.col(name) == F.col("_category"), "left").drop("_category")
         return rows
-
-
-def _as_map(table: Sequence[Row], feature: str) -> Column:
-    values = {r.category: r.value for r in table if r.feature == feature and r.category is not None}
-    return constant(values, "map<string,double>")

@@ -9,7 +9,8 @@ from paysentry.functions.times import event_date
 from paysentry.model.categories import category_values
 from paysentry.model.evaluation import SCORE_BINS, score_bin
 from paysentry.model.logistic import FraudModel
-from paysentry.operators.features import frame_features, with_batch_start, with_frame
+from paysentry.operators.features import frame_features, with_batch_start, with_frames
+from paysentry.operators.frames import Frame
 from paysentry.schemas import NUMBERS
 from paysentry.settings import DEPLOYED, ScoringRules
 
@@ -61,10 +62,13 @@ def batch_feature_shortfall(
 ) -> DataFrame:
     """Per date, how features and flags differ when a frame sees only its own scorer batch."""
     rows = with_batch_start(payments.where(all_present(["user_id", "event_time", *NUMBERS])))
-    rows = with_frame(rows, "full", "arrival_seq", rules)
-    rows = with_frame(rows, "batch", "arrival_seq", rules, within=["batch_start"])
+    frames = {
+        "full": Frame(rules.frame_seconds),
+        "batch": Frame(rules.frame_seconds, within=["batch_start"]),
+    }
+    rows = with_frames(rows, "arrival_seq", frames, rules)
     flags = {}
-    for frame in ("full", "batch"):
+    for frame in frames:
         rows = model.with_margin(rows.withColumns(frame_features(F.col(frame))), f"{frame}_margin")
         flags[frame] = fraud_probability(F.col(f"{frame}_margin")) > rules.fraud_threshold
     return rows.groupBy(event_date()).agg(

@@ -1,14 +1,14 @@
 """Turning rows into the input vectors on which the classifier is trained."""
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import repeat
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysentry.functions.payloads import constant
 from paysentry.model.categories import CategoryLookup, index_categories
 from paysentry.model.logistic import INTERCEPT, TERM
 from paysentry.schemas import CATEGORIES
@@ -23,8 +23,7 @@ class FeatureEncoder:
     """
 
     def __init__(self, training: DataFrame):
-        self.vocabulary = index_categories(training)
-        self._indexes = CategoryLookup(self.vocabulary, "category_index")
+        self._indexes = CategoryLookup(index_categories(training), "category_index")
         null_indexes = self._indexes.without_category()
         self._widths = {name: int(null_indexes[name]) for name in CATEGORIES if null_indexes[name]}
 
@@ -46,22 +45,14 @@ class FeatureEncoder:
 
     def terms(self, numbers: Sequence[str], intercept: float, weights: np.ndarray) -> DataFrame:
         """The model terms for one weight per slot of the vector."""
-        spark = self.vocabulary.sparkSession
-        plain = [(INTERCEPT, None, intercept)]
-        plain += [(name, None, float(weights[slot])) for slot, name in enumerate(numbers)]
-        widths = list(self._widths.values())
-        starts = np.array(list(accumulate(widths, initial=0))[:-1], dtype=np.int64)
-        by_slot = pa.table(
-            {
-                "feature": pa.array(np.repeat(list(self._widths), widths).tolist(), pa.string()),
-                "category_index": np.arange(sum(widths)) - np.repeat(starts, widths),
-                "weight": weights[len(numbers) :],
-            }
-        )
-        categories = self.vocabulary.join(
-            spark.createDataFrame(by_slot), ["feature", "category_index"]
-        )
-        return local_table(spark, plain, TERM).unionByName(categories.select(*TERM.names))
+        ends = np.cumsum([len(numbers), *self._widths.values()])
+        of_numbers, *of_blocks = np.split(weights, ends[:-1])
+        plain = zip([INTERCEPT, *numbers], repeat(None), [intercept, *of_numbers.tolist()])
+        blocks = {name: block.tolist() for name, block in zip(self._widths, of_blocks, strict=True)}
+        block = constant(blocks, "map<string,array<double>>")[F.col("feature")]
+        values = self._indexes.table.where("category IS NOT NULL")
+        weighted = values.withColumn("weight", F.get(block, F.col("category_index").cast("int")))
+        return local_table(values.sparkSession, plain, TERM).union(weighted.select(*TERM.names))
 
 
 def non_zero_entries(vector: Column) -> dict[str, Column]:

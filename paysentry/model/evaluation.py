@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paysentry.functions.decisions import fraud_probability, prediction
@@ -11,13 +11,16 @@ from paysentry.functions.fields import or_unknown
 from paysentry.functions.numbers import ratio_or_zero, sum_or_zero
 from paysentry.functions.payloads import constant
 from paysentry.model.categories import category_values
-from paysentry.operators.ordered import with_running
-from paysentry.schemas import DOUBLE, INT, LABEL, record
+from paysentry.operators.ordered import SLICE, Slices
+from paysentry.schemas import CATEGORIES, DOUBLE, INT, LABEL, record
 from paysentry.settings import DEPLOYED, PREDICTION_CUT, ScoringRules
 from paysentry.sources.tables import local_table
 
 SCORE_BINS = 10
 
+_LANE = (SLICE, "_salt")
+_SLICES_PER_TASK = 8
+
 _ROC_POINT = record(
     point_no=INT,
     cutoff=DOUBLE,
@@ -33,47 +36,29 @@ def confusion_matrix(scored: DataFrame, cut: float = PREDICTION_CUT) -> DataFram
     return scored.groupBy(LABEL, predicted).agg(F.count("*").alias("row_count"))
 
 
-def roc_auc(scored: DataFrame, by: Sequence[str] = (), cut: float | None = None) -> DataFrame:
+def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the `positives`, the `negatives` and the exact `roc_auc`, with ties counting half.
 
-    Rows are ranked by margin, because scores near 1 round to the same double. With a `cut`, the
-    `true_positives` and `false_positives` above that score are counted in the same pass.
+    Rows are ranked by margin, because scores near 1 round to the same double.
     """
-    positives, negatives = F.col("positives"), F.col("negatives")
-    ranked = with_running(
-        scored.groupBy(*by, "margin").agg(*_class_counts()),
-        order_by=["margin"],
-        partition_by=by,
-        sums={"negatives_so_far": negatives},
-    )
-    flagged_counts = []
-    if cut is not None:
-        flagged = fraud_probability(F.col("margin")) > cut
-        flagged_counts = [
-            sum_or_zero(positives, flagged).alias("true_positives"),
-            sum_or_zero(negatives, flagged).alias("false_positives"),
-        ]
-    pairs_won = F.sum(positives * (F.col("negatives_so_far") - negatives / 2))
-    pairs = F.sum(positives).cast("double") * F.sum(negatives)
-    return ranked.groupBy(*by).agg(
-        sum_or_zero(positives).alias("positives"),
-        sum_or_zero(negatives).alias("negatives"),
-        *flagged_counts,
-        F.try_divide(pairs_won, pairs).alias("roc_auc"),
-    )
+    quality = _ranking_quality(_by_margin(scored, by), by, PREDICTION_CUT)
+    return quality.drop("true_positives", "false_positives")
 
 
 def segment_model_quality(scored: DataFrame, rules: ScoringRules = DEPLOYED) -> DataFrame:
-    """Class counts, alert counts and ROC area for each value of each category column."""
-    segments = category_values(scored, keep=[LABEL, "margin"])
-    labelled = segments.withColumn("segment", or_unknown("category"))
-    return roc_auc(labelled, by=["feature", "segment"], cut=rules.fraud_threshold)
+    """Class counts, alert counts and ROC area for each value of each category column.
+
+    Rows are shuffled once, and only then repeated for each of their segments.
+    """
+    rows = category_values(_by_margin(scored, CATEGORIES), keep=[LABEL, "margin", *_LANE])
+    segments = rows.withColumn("segment", or_unknown("category"))
+    return _ranking_quality(segments, ["feature", "segment"], rules.fraud_threshold)
 
 
 def holdout_report(scored: DataFrame) -> DataFrame:
     """One row: the confusion counts, the ROC area, and the weighted precision and recall."""
     return (
-        roc_auc(scored, cut=PREDICTION_CUT)
+        _ranking_quality(_by_margin(scored, keep=()), (), PREDICTION_CUT)
         .select(
             "true_positives",
             "false_positives",
@@ -183,6 +168,65 @@ def approx_roc_curve(scored: DataFrame, points: int = 1000) -> DataFrame:
     )
 
 
+def _by_margin(scored: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Partition the rows into lanes, each within one slice of the margins.
+
+    A margin that many rows share becomes a cut. Such rows get a slice of their own and, as there is
+    nothing to rank among them, stay spread over as many lanes as they were read in.
+    """
+    slices = Slices(scored.select(LABEL, "margin", *keep), ["margin"], _SLICES_PER_TASK)
+    on_cut = slices.key.eqNullSafe(slices.first_key(F.col(SLICE)))
+    lane = {
+        SLICE: 2 * F.col(SLICE) - on_cut.cast("int"),
+        "_salt": F.when(on_cut, F.spark_partition_id()),
+    }
+    return slices.rows.withColumns(lane).repartition(*_LANE)
+
+
+def _ranking_quality(lanes: DataFrame, by: Sequence[str], cut: float) -> DataFrame:
+    """Per group, the class counts, those above the score `cut`, and the ROC area.
+
+    The area follows from the lead: the pairs in which the positive ranks higher, less those in
+    which it ranks lower. That is the lead within each lane plus the lead between whole slices.
+    """
+    positives, negatives = F.col("positives"), F.col("negatives")
+
+    def lead_over(order: WindowSpec) -> Column:
+        won = positives * F.sum(negatives).over(order).cast("double")
+        return won - negatives * F.sum(positives).over(order).cast("double")
+
+    flagged = fraud_probability(F.col("margin")) > cut
+    # A leading digest lets the sort compare one number instead of the group's text.
+    group = ["_digest", *_LANE, *by]
+    per_lane = (
+        lanes.withColumns(
+            {
+                "positives": F.col(LABEL),
+                "negatives": 1 - F.col(LABEL),
+                "_digest": F.xxhash64(*_LANE, *by),
+            }
+        )
+        .withColumn("lead", lead_over(Window.partitionBy(*group).orderBy("margin")))
+        .groupBy(*group)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("positives", "negatives", "lead")),
+            sum_or_zero(positives, flagged).alias("true_positives"),
+            sum_or_zero(negatives, flagged).alias("false_positives"),
+        )
+    )
+    counts = ("positives", "negatives", "true_positives", "false_positives")
+    pairs = F.sum(positives).cast("double") * F.sum(negatives)
+    between_slices = lead_over(Window.partitionBy(*by).orderBy(SLICE))
+    return (
+        per_lane.withColumn("lead", F.col("lead") + between_slices)
+        .groupBy(*by)
+        .agg(
+            *(sum_or_zero(name).alias(name) for name in counts),
+            F.try_divide(pairs + F.sum("lead"), 2 * pairs).alias("roc_auc"),
+        )
+    )
+
+
 def _class_quantiles(scored: DataFrame, per_class: int) -> list[float]:
     """Ascending scores that cut each class into even parts, from the lowest score on."""
     levels = constant([step / per_class for step in range(1, per_class + 1)], "array<double>")

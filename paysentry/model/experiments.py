@@ -5,8 +5,7 @@ The fits of an experiment are independent, so they run side by side on the clust
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import reduce
-from itertools import product
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,11 +13,10 @@ from pyspark.sql.types import BooleanType, DateType
 
 from paysentry.functions.decisions import log_loss
 from paysentry.functions.times import utc_date
-from paysentry.model.encoding import FeatureEncoder
 from paysentry.model.evaluation import roc_auc
 from paysentry.model.logistic import FraudModel
 from paysentry.model.splits import is_usable, side, split_by_time
-from paysentry.model.training import fit_classifier
+from paysentry.model.training import Fit, fit_classifier, fit_penalised
 from paysentry.schemas import CATEGORIES, DOUBLE, FEATURE_SETS, INT, LABEL, LONG, NUMBERS, record
 from paysentry.session import cut_lineage, side_by_side
 from paysentry.sources.tables import local_table
@@ -45,13 +43,11 @@ def compare_feature_sets(records: DataFrame, test_from: datetime) -> DataFrame:
     widest = max(FEATURE_SETS.values(), key=len)
     timed = split_by_time(records.where(is_usable(widest)), test_from)
     rows = cut_lineage(timed.select("split", LABEL, *widest, *CATEGORIES))
-    training = side(rows, "train")
-    encoder = FeatureEncoder(training)
-
-    def fit(name: str) -> FraudModel:
-        return fit_classifier(training, FEATURE_SETS[name], name=name, encoder=encoder).model
-
-    margins = _margins(rows, side_by_side(rows.sparkSession, fit, FEATURE_SETS), ["split"])
+    fits = [
+        partial(fit_classifier, side(rows, "train"), numbers, name=name)
+        for name, numbers in FEATURE_SETS.items()
+    ]
+    margins = _margins(rows, side_by_side(rows.sparkSession, fits), ["split"])
     trains = F.col("split") == "train"
     sizes = margins.groupBy("model").agg(
         F.count_if(trains).alias("train_rows"),
@@ -78,19 +74,10 @@ def cross_validate_penalty(
     sizes = dict(rows.groupBy("fold").count().collect())
     if not sizes:
         return local_table(spark, [], _FOLD_LOSS)
-    training = {fold: rows.where(F.col("fold") != fold) for fold in sizes}
-    encoders = dict(zip(sizes, side_by_side(spark, FeatureEncoder, training.values()), strict=True))
-
-    def fit(trial: tuple[int, int]) -> FraudModel:
-        fold, exponent = trial
-        options = {"name": str(exponent), "penalty": 10.0**exponent, "encoder": encoders[fold]}
-        return fit_classifier(training[fold], **options).model
-
-    trials = list(product(sizes, exponents))
-    models = dict(zip(trials, side_by_side(spark, fit, trials), strict=True))
+    penalties = {str(exponent): 10.0**exponent for exponent in exponents}
 
     def losses(fold: int) -> DataFrame:
-        candidates = [models[fold, exponent] for exponent in exponents]
+        candidates = fit_penalised(rows.where(F.col("fold") != fold), penalties)
         return (
             _margins(rows.where(F.col("fold") == fold), candidates, ["fold"])
             .groupBy(F.col("model").cast("int").alias("penalty_exponent"), "fold")
@@ -105,7 +92,7 @@ def cross_validate_penalty(
     mean_loss = F.avg("test_log_loss").over(Window.partitionBy(exponent))
     best = F.first(exponent).over(Window.orderBy("mean_loss", exponent.desc()))
     return (
-        reduce(DataFrame.unionByName, map(losses, sizes))
+        reduce(DataFrame.unionByName, side_by_side(spark, [partial(losses, n) for n in sizes]))
         .withColumn("mean_loss", mean_loss)
         .withColumn("chosen", exponent == best)
         .select(*_FOLD_LOSS.names)
@@ -119,10 +106,11 @@ def daily_retrain_backtest(labelled: DataFrame, deployed: FraudModel, days: int
         "test_date", utc_date("event_time")
     )
     earlier_dates = Window.orderBy("test_date").rowsBetween(Window.unboundedPreceding, -1)
+    train_rows = F.sum("test_rows").over(earlier_dates).alias("train_rows")
     calendar = (
         rows.groupBy("test_date")
         .agg(F.count("*").alias("test_rows"))
-        .select("test_date", F.sum("test_rows").over(earlier_dates).alias("train_rows"), "test_rows")
+        .select("test_date", train_rows, "test_rows")
         .where(F.col("train_rows") > 0)
         .orderBy(F.desc("test_date"))
         .take(days)
@@ -134,7 +122,7 @@ def daily_retrain_backtest(labelled: DataFrame, deployed: FraudModel, days: int
         model = fit_classifier(rows.where(F.col("test_date") < day)).model
         return model.with_margin(rows.where(F.col("test_date") == day), "retrained_roc_auc")
 
-    tested = side_by_side(spark, retrain_for, [day.test_date for day in calendar])
+    tested = side_by_side(spark, [partial(retrain_for, day.test_date) for day in calendar])
     contenders = ["deployed_roc_auc", "retrained_roc_auc"]
     margins = deployed.with_margin(reduce(DataFrame.unionByName, tested), "deployed_roc_auc")
     by_model = margins.unpivot(["test_date", LABEL], contenders, "model", "margin")
@@ -144,8 +132,9 @@ def daily_retrain_backtest(labelled: DataFrame, deployed: FraudModel, days: int
     )
 
 
-def _margins(rows: DataFrame, models: Sequence[FraudModel], keep: Sequence[str]) -> DataFrame:
+def _margins(rows: DataFrame, fits: Sequence[Fit], keep: Sequence[str]) -> DataFrame:
     """Each row once per model, with the `model`'s name and its `margin`, from one scan."""
+    models = [fit.model for fit in fits]
     for model in models:
         rows = model.with_margin(rows, model.name)
     return rows.unpivot([LABEL, *keep], [model.name for model in models], "model", "margin")

@@ -24,9 +24,9 @@ class FraudModel:
 
     def __init__(self, name: str, terms: DataFrame):
         self.name = name
-        category = F.when(F.col("feature").isin(*CATEGORIES), F.col("category")).alias("category")
-        self.terms = terms.groupBy("feature", category).agg(F.sum("weight").alias("weight"))
-        self._category_weights = CategoryLookup(self.terms, "weight")
+        category = F.when(F.col("feature").isin(*CATEGORIES), F.col("category"))
+        self._category_weights = CategoryLookup(terms.withColumn("category", category), "weight")
+        self.terms = self._category_weights.table
         plain = self._category_weights.without_category()
         if not plain:
             raise ValueError(f"model {name!r} has neither an intercept nor a numeric input")

@@ -61,7 +61,7 @@ def import_pipeline(spark: SparkSession, path: str, name: str) -> FraudModel:
                 feature, values = labels[source]
                 width = size + (stage.getHandleInvalid() == "keep") - stage.getDropLast()
                 if width > len(values):
-                    raise ValueError(f"{target} has a slot for unseen values, which add nothing here")
+                    raise ValueError(f"can't import {target}: it has a slot for unseen values")
                 blocks[target] = [(feature, value) for value in values[:width]]
         else:
             raise ValueError(f"can't import a pipeline with a {type(stage).__name__}")

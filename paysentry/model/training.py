@@ -1,8 +1,9 @@
 """Fitting the classifier with MLlib, and the job that trains, evaluates and saves it."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -16,6 +17,7 @@ from paysentry.model.logistic import INTERCEPT, TERM, FraudModel
 from paysentry.model.registry import ModelFolder
 from paysentry.model.splits import is_usable, side, split_at_random
 from paysentry.schemas import CATEGORIES, FEATURE_SETS, LABEL, NUMBERS
+from paysentry.session import cached, side_by_side
 from paysentry.sources.tables import local_table
 from paysentry.sources.training_files import read_training_csv
 
@@ -26,7 +28,8 @@ TOLERANCE = 1e-6
 
 # With only one label to learn from, the best intercept is infinite; this is as good in a double.
 _CERTAIN_MARGIN = 40.0
-_EVEN_ODDS = (INTERCEPT, None, 0.0)
+
+_ROW_WEIGHT = "row_weight"
 
 
 @dataclass(frozen=True)
@@ -42,33 +45,33 @@ def fit_classifier(
     numbers: Sequence[str] = NUMBERS,
     *,
     name: str = "fitted",
-    penalty: float = 0.0,
     balance_labels: bool = False,
-    encoder: FeatureEncoder | None = None,
 ) -> Fit:
-    """Fit a logistic regression on `numbers` and the categories of usable rows.
-
-    Nothing else, such as an id or a time, can reach the model. Without rows every score is 0.5.
+    """Fit an unpenalised logistic regression on `numbers` and the categories of usable rows.
 
-    Args:
-        penalty: strength of an L2 penalty on the weights of the standardised inputs.
-        balance_labels: give each label half of the total row weight.
-        encoder: the encoder of these same rows, to share it between several fits.
+    Nothing else, such as an id or a time, can reach the model. With `balance_labels`, each label
+    gets half of the total row weight. Without rows every score is 0.5.
     """
     if training.isEmpty():
-        return Fit(FraudModel(name, local_table(training.sparkSession, [_EVEN_ODDS], TERM)), 0)
-    inputs = training.select(LABEL, *numbers, *CATEGORIES)
-    encoder = encoder or FeatureEncoder(inputs)
-    regression = LogisticRegression(
-        labelCol=LABEL, family="binomial", maxIter=MAX_ITERATIONS, tol=TOLERANCE, regParam=penalty
-    )
+        return _untrained(training.sparkSession, name)
+    encoder, vectors = _encode(training, numbers)
     if balance_labels:
-        inputs = _with_balancing_weight(inputs)
-        regression.setWeightCol("row_weight")
-    fitted = regression.fit(encoder.with_vectors(inputs, numbers))
-    intercept = float(np.clip(fitted.intercept, -_CERTAIN_MARGIN, _CERTAIN_MARGIN))
-    terms = encoder.terms(numbers, intercept, fitted.coefficients.toArray())
-    return Fit(FraudModel(name, terms), fitted.summary.totalIterations)
+        fraud_share = training.agg(F.avg(LABEL)).first()[0]
+        own_share = F.when(F.col(LABEL) == 1, fraud_share).otherwise(1 - fraud_share)
+        vectors = vectors.withColumn(_ROW_WEIGHT, 0.5 / own_share)
+    return _fit(vectors, encoder, numbers, name, penalty=0.0)
+
+
+def fit_penalised(training: DataFrame, penalties: Mapping[str, float]) -> list[Fit]:
+    """Fit a model per named L2 penalty on the standardised inputs, encoding the rows only once."""
+    spark = training.sparkSession
+    if training.isEmpty():
+        return [_untrained(spark, name) for name in penalties]
+    encoder, vectors = _encode(training, NUMBERS)
+    with cached(vectors):
+        vectors.count()
+        fits = [partial(_fit, vectors, encoder, NUMBERS, *named) for named in penalties.items()]
+        return side_by_side(spark, fits)
 
 
 def train_and_save(
@@ -124,7 +127,27 @@ def weight_table(fit: Fit, training: DataFrame) -> DataFrame:
     )
 
 
-def _with_balancing_weight(rows: DataFrame) -> DataFrame:
-    fraud_share = rows.agg(F.avg(LABEL)).first()[0]
-    own_share = F.when(F.col(LABEL) == 1, fraud_share).otherwise(1 - fraud_share)
-    return rows.withColumn("row_weight", 0.5 / own_share)
+def _encode(training: DataFrame, numbers: Sequence[str]) -> tuple[FeatureEncoder, DataFrame]:
+    encoder = FeatureEncoder(training)
+    vectors = encoder.with_vectors(training.select(LABEL, *numbers, *CATEGORIES), numbers)
+    return encoder, vectors.select(LABEL, "features", F.lit(1.0).alias(_ROW_WEIGHT))
+
+
+def _fit(
+    vectors: DataFrame, encoder: FeatureEncoder, numbers: Sequence[str], name: str, penalty: float
+) -> Fit:
+    fitted = LogisticRegression(
+        labelCol=LABEL,
+        weightCol=_ROW_WEIGHT,
+        family="binomial",
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+        regParam=penalty,
+    ).fit(vectors)
+    intercept = float(np.clip(fitted.intercept, -_CERTAIN_MARGIN, _CERTAIN_MARGIN))
+    terms = encoder.terms(numbers, intercept, fitted.coefficients.toArray())
+    return Fit(FraudModel(name, terms), fitted.summary.totalIterations)
+
+
+def _untrained(spark: SparkSession, name: str) -> Fit:
+    return Fit(FraudModel(name, local_table(spark, [(INTERCEPT, None, 0.0)], TERM)), iterations=0)

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from paysentry.functions.numbers import indicator, ratio_or_zero
 from paysentry.functions.times import event_date, is_weekend, period_start, utc_date
-from paysentry.operators.frames import with_trailing_sums
+from paysentry.operators.frames import Frame, with_trailing_sums
+from paysentry.session import small_task_rows
 from paysentry.settings import DEPLOYED, TRIGGER_SECONDS, ScoringRules
 
-# The most rows for which giving each user a single task is quicker than splitting users up.
-SMALL_BATCH_ROWS = 100_000
-
 _SMALL_BATCH_FEATURES = """
 SELECT *,
        coalesce(avg(transaction_amount) OVER frame, 0) AS avg_transaction_amount_10m,
@@ -47,16 +45,11 @@ def frame_features(frame: Column) -> dict[str, Column]:
     }
 
 
-def with_frame(
-    payments: DataFrame,
-    name: str,
-    row_id: str,
-    rules: ScoringRules = DEPLOYED,
-    within: Sequence[str] = (),
+def with_frames(
+    payments: DataFrame, row_id: str, frames: Mapping[str, Frame], rules: ScoringRules = DEPLOYED
 ) -> DataFrame:
-    """Add the struct `name`: the sums of `frame_measures` over the user's trailing frame."""
-    keys, frames = ["user_id", *within], {name: rules.frame_seconds}
-    return with_trailing_sums(payments, keys, row_id, frame_measures(rules), frames)
+    """Add a struct per frame: the sums of `frame_measures` over the user's payments in it."""
+    return with_trailing_sums(payments, "user_id", row_id, frame_measures(rules), frames)
 
 
 def with_rolling_features(
@@ -67,12 +60,12 @@ def with_rolling_features(
     The frame includes both of its ends, in whole seconds, and a frame without amounts has the mean
     0. It holds only payments that agree in the columns `within`. `row_id` names a unique column.
     """
-    framed = with_frame(payments, "_frame", row_id, rules, within)
+    framed = with_frames(payments, row_id, {"_frame": Frame(rules.frame_seconds, within)}, rules)
     return framed.withColumns(frame_features(F.col("_frame"))).drop("_frame")
 
 
 def rolling_features_sql(payments: DataFrame, rules: ScoringRules = DEPLOYED) -> DataFrame:
-    """The same features through one SQL window, for up to `SMALL_BATCH_ROWS` payments."""
+    """The same features through one SQL window, for payments few enough to fit a single task."""
     return payments.sparkSession.sql(
         _SMALL_BATCH_FEATURES,
         payments=payments,
@@ -85,7 +78,7 @@ def with_batch_features(
     payments: DataFrame, row_count: int, row_id: str, rules: ScoringRules = DEPLOYED
 ) -> DataFrame:
     """Add the rolling features to a micro-batch of known size, in the way that suits the size."""
-    if row_count <= SMALL_BATCH_ROWS:
+    if row_count <= small_task_rows(payments.sparkSession):
         return rolling_features_sql(payments, rules)
     return with_rolling_features(payments, row_id, rules)
 
@@ -100,7 +93,7 @@ def long_frame_features(
 ) -> DataFrame:
     """Count, mean amount and high-risk count over several frames, given as suffix and seconds."""
     placed = payments.dropna(subset=["user_id", "event_time"])
-    framed = with_trailing_sums(placed, ["user_id"], row_id, frame_measures(rules), frames)
+    framed = with_frames(placed, row_id, {name: Frame(n) for name, n in frames.items()}, rules)
     columns = []
     for suffix in frames:
         frame = F.col(suffix)

@@ -1,15 +1,32 @@
 """Sums over trailing time frames that stay linear and parallel for the busiest user."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysentry.functions.fields import all_of
-from paysentry.functions.numbers import floor_div
+from paysentry.functions.numbers import exact_parts, floor_div
+from paysentry.functions.times import HOUR
+from paysentry.schemas import DOUBLE
+from paysentry.session import small_task_rows
 
 SALTS = 32
 
+MAX_LISTED_KEYS = 1_000
+_SAMPLES_PER_CROWD = 50
+
+
+@dataclass(frozen=True)
+class Frame:
+    """A row's last `seconds`, both ends included, among rows that agree in the columns `within`."""
+
+    seconds: int
+    within: Sequence[str] = ()
+
 
 def salt(row_id: Column | str) -> Column:
     """One of `SALTS` values that spreads the rows of a hot key, the same on every retry."""
@@ -18,65 +35,102 @@ def salt(row_id: Column | str) -> Column:
 
 def with_trailing_sums(
     rows: DataFrame,
-    keys: Sequence[str],
+    key: str,
     row_id: str,
     measures: Mapping[str, Column],
-    frames: Mapping[str, int],
+    frames: Mapping[str, Frame],
 ) -> DataFrame:
-    """Add one struct column per frame, holding each measure's sum over that frame.
+    """Add one struct column per frame, with each measure's sum over the key's rows in that frame.
 
-    A frame of `n` seconds is the rows with the same keys whose `event_time`, in whole seconds,
-    lies from `n` before the row's own through its own. Null keys match each other, and rows
-    without a time form a frame of their own.
+    Frames go by `event_time` in whole seconds. Null keys match each other, and rows without a time
+    form a frame of their own. Measures must not be null.
 
-    Rows are first summed into cells of one second, so a window never holds more than
-    2 × n × `SALTS` of them however many rows a key has. The salt spreads a single crowded second
-    over many tasks when the sums are joined back.
+    Each key's rows are split into blocks of time, and all frames come from a single shuffle. A key
+    that crowds even one block is first summed per second, which bounds its blocks by their length,
+    and its sums are joined back under a salt, which spreads a single crowded second.
     """
-    cell_keys = [*keys, "_second", "_salt"]
-    placed = rows.withColumns({"_second": F.unix_seconds("event_time"), "_salt": salt(row_id)})
-    cells = placed.groupBy(*cell_keys).agg(
-        *(F.sum(value).alias(name) for name, value in measures.items())
-    )
-    for name, seconds in frames.items():
-        cells = _with_frame(cells, keys, list(measures), name, seconds)
+    reach = max(frame.seconds for frame in frames.values())
+    block = 2 * max(reach, HOUR)
+    measured = rows.withColumns({"_second": F.unix_seconds("event_time"), **measures})
+    columns = [*rows.columns, *frames]
 
-    sums = cells.select(*(F.col(key).alias(f"_cell{key}") for key in cell_keys), *frames)
-    same_cell = all_of(F.col(key).eqNullSafe(F.col(f"_cell{key}")) for key in cell_keys)
-    return placed.join(sums, same_cell).select(*rows.columns, *frames)
+    def with_sums(part: DataFrame) -> DataFrame:
+        return _with_sums(_in_blocks(part, key, block, reach), key, list(measures), frames)
 
+    crowded = _is_crowded(measured, key, block)
+    if crowded is None:
+        return with_sums(measured).select(*columns)
 
-def _with_frame(
-    cells: DataFrame, keys: Sequence[str], measures: Sequence[str], name: str, seconds: int
-) -> DataFrame:
-    """Cut time into blocks as long as the frame: a frame is one block's tail and the next's head.
+    within = dict.fromkeys(name for frame in frames.values() for name in frame.within)
+    cell_keys = [key, *within, "_second", "_salt"]
+    crowd = measured.where(crowded).withColumn("_salt", salt(row_id))
+    cells = crowd.groupBy(*cell_keys).agg(*(F.sum(name).alias(name) for name in measures))
+    sums = with_sums(cells).select(F.struct(*cell_keys).alias("_cell"), *frames)
+    same_cell = all_of(F.col(name).eqNullSafe(F.col("_cell")[name]) for name in cell_keys)
+    others = with_sums(measured.where(~crowded))
+    return others.select(*columns).union(crowd.join(sums, same_cell).select(*columns))
+
+
+def _is_crowded(rows: DataFrame, key: str, block: int) -> Column | None:
+    """Whether a row's key has more rows in some block than a task should get; `None` if none has.
 
-    Both are running sums, one backwards and one forwards. Nothing is summed again per row, as in a
-    sliding window, and nothing is subtracted, so a huge amount can't blur later frames.
+    A sample decides. That picks the way in which a key is summed, and never its sums.
     """
-    if seconds < 1:
-        raise ValueError(f"a frame must last at least one second, not {seconds}")
-    second, lent = F.col("_second"), F.col("_lent")
-    in_blocks = (
-        cells.withColumn("_lent", F.explode(F.array(F.lit(False), F.lit(True))))
-        .where(~lent | second.isNotNull())
-        .withColumns(
-            {
-                "_block": floor_div(second, seconds) + lent.cast("int"),
-                "_offset": F.pmod(second, F.lit(seconds)),
-            }
-        )
+    limit = small_task_rows(rows.sparkSession)
+    fraction = min(1.0, _SAMPLES_PER_CROWD / limit)
+    found = (
+        rows.sample(fraction, seed=0)
+        .groupBy(F.xxhash64(key).alias("digest"), floor_div(F.col("_second"), block))
+        .count()
+        .where(F.col("count") > limit * fraction)
+        .select("digest")
+        .distinct()
+        .take(MAX_LISTED_KEYS + 1)
     )
-    block = Window.partitionBy("_block", *keys)
-    head, tail = block.orderBy("_offset"), block.orderBy(F.desc("_offset"))
+    if len(found) > MAX_LISTED_KEYS:
+        return F.lit(True)
+    return F.xxhash64(key).isin([row.digest for row in found]) if found else None
 
-    def frame_sum(measure: str) -> Column:
-        own_part = F.sum(F.when(~lent, F.col(measure))).over(head)
-        lent_part = F.sum(F.when(lent, F.col(measure))).over(tail)
-        return (F.coalesce(own_part, F.lit(0)) + F.coalesce(lent_part, F.lit(0))).alias(measure)
 
+def _in_blocks(rows: DataFrame, key: str, block: int, reach: int) -> DataFrame:
+    """Sort the rows into blocks of time. Each block lends its last `reach` seconds to the next.
+
+    Sorting on a digest first lets Spark compare numbers instead of ids that all begin alike.
+    """
+    second = F.col("_second")
+    near_the_end = F.pmod(second, F.lit(block)) >= block - reach
+    copies = F.when(near_the_end, F.lit([0, 1])).otherwise(F.lit([0]))
+    number = floor_div(second, block) + F.col("_lent")
     return (
-        in_blocks.withColumn(name, F.struct(*map(frame_sum, measures)))
-        .where(~lent)
-        .drop("_lent", "_block", "_offset")
+        rows.withColumn("_lent", F.explode(copies))
+        .withColumns({"_block": number, "_order": F.coalesce(second, F.lit(0))})
+        .withColumn("_digest", F.xxhash64(key, "_block"))
+        .repartition("_digest")
+        .sortWithinPartitions("_digest", key, "_block", "_order")
     )
+
+
+def _with_sums(
+    blocks: DataFrame, key: str, measures: Sequence[str], frames: Mapping[str, Frame]
+) -> DataFrame:
+    """A frame's sum is the difference of two running sums; a sliding window would add it up anew.
+
+    Doubles are summed in `exact_parts`, so a huge amount leaves no trace in later frames.
+    """
+    schema = blocks.schema
+    parts = {
+        name: exact_parts(F.col(name)) if schema[name].dataType == DOUBLE else [F.col(name)]
+        for name in measures
+    }
+
+    def sums_over(frame: Frame) -> Column:
+        so_far = Window.partitionBy("_digest", key, "_block", *frame.within).orderBy("_order")
+        before = so_far.rangeBetween(Window.unboundedPreceding, -frame.seconds - 1)
+
+        def in_frame(part: Column) -> Column:
+            return F.sum(part).over(so_far) - F.coalesce(F.sum(part).over(before), F.lit(0))
+
+        return F.struct(*(reduce(add, map(in_frame, parts[n])).alias(n) for n in measures))
+
+    with_frames = blocks.withColumns({name: sums_over(frame) for name, frame in frames.items()})
+    return with_frames.where(F.col("_lent") == 0)

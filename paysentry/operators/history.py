@@ -1,15 +1,18 @@
 """The headline figures as they stood in the past, rebuilt from the rows stored by then."""
 
 from datetime import datetime
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysentry.functions.decisions import is_flagged
-from paysentry.functions.numbers import exact_part, floor_div, indicator, inexact_part, sum_or_zero
+from paysentry.functions.numbers import exact_parts, floor_div, indicator, sum_or_zero
 from paysentry.functions.times import HOUR, MICROS, as_utc, hours_before
 from paysentry.operators.monitoring import headline_figures
 from paysentry.operators.ordered import with_running
+from paysentry.session import cut_lineage
 
 
 def kpi_history(
@@ -64,44 +67,40 @@ def kpis_after_each_insert(transactions: DataFrame, hours: int = 24) -> DataFram
     time, so the figures are running sums over those changes. A row leaves the total one
     microsecond before it leaves the other figures. Rows that leave together are summed first.
     """
-    stored, expiry = F.col("stored"), F.col("expiry")
+    stored = F.unix_micros("created_at")
+    expiry = F.unix_micros("event_time") + hours * HOUR * MICROS
     score = F.when(stored <= expiry, F.col("fraud_score")).otherwise(0.0)
-    changes = (
-        transactions.withColumns(
-            {
-                "stored": F.unix_micros("created_at"),
-                "expiry": F.unix_micros("event_time") + hours * HOUR * MICROS,
-            }
-        )
-        .withColumns(
-            {
-                "rows": indicator(stored <= expiry),
-                "totalled": indicator(stored < expiry),
-                "frauds": indicator((stored <= expiry) & is_flagged()),
-                "exact_score": exact_part(score),
-            }
-        )
-        .withColumn("inexact_score", inexact_part(score, F.col("exact_score")))
-    )
-    inclusive = ["rows", "frauds", "exact_score", "inexact_score"]
-    measures = ["totalled", *inclusive]
+    score_parts = {f"score_{i}": part for i, part in enumerate(exact_parts(score))}
+    measures = {
+        "totalled": indicator(stored < expiry),
+        "rows": indicator(stored <= expiry),
+        "frauds": indicator((stored <= expiry) & is_flagged()),
+        **score_parts,
+    }
+    changes = transactions.withColumns(measures)
     entries = changes.select(stored.alias("moment"), "id", "transaction_id", *measures)
-    leaving = changes.groupBy("expiry").agg(*((-F.sum(name)).alias(name) for name in measures))
+    leaving = changes.groupBy(expiry.alias("expiry")).agg(
+        *((-F.sum(name)).alias(name) for name in measures)
+    )
     delay = F.col("delay")
-    exits = leaving.withColumn("delay", F.explode(F.array(F.lit(0), F.lit(1)))).select(
-        (expiry + delay).alias("moment"),
-        F.when(delay == 0, F.col("totalled")).alias("totalled"),
-        *(F.when(delay == 1, F.col(name)).alias(name) for name in inclusive),
+    exits = (
+        cut_lineage(leaving)
+        .withColumn("delay", F.explode(F.lit([0, 1])))
+        .select(
+            (F.col("expiry") + delay).alias("moment"),
+            *(F.when(delay == int(n != "totalled"), F.col(n)).alias(n) for n in measures),
+        )
     )
+    # Exits have no id, so they come before the entries of their moment.
     standing = with_running(
         entries.unionByName(exits, allowMissingColumns=True),
-        order_by=["moment", F.asc_nulls_first("id")],
+        order_by=["moment", "id"],
         sums={name: F.col(name) for name in measures},
     )
     figures = headline_figures(
         total=F.col("totalled"),
         frauds=F.col("frauds"),
-        score_sum=F.col("exact_score").cast("double") + F.col("inexact_score"),
+        score_sum=reduce(add, map(F.col, score_parts)),
         scores=F.col("rows"),
         rounded=False,
     )

@@ -1,10 +1,13 @@
 """What an investigator needs around alerts: profiles, context, bursts and store discrepancies."""
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysentry.functions.decisions import alert_severity, is_flagged
-from paysentry.functions.numbers import exact_part, floor_div, indicator, inexact_part, sum_or_zero
+from paysentry.functions.numbers import exact_parts, floor_div, indicator, sum_or_zero
 from paysentry.functions.times import MICROS
 from paysentry.operators.monitoring import fraud_only
 from paysentry.operators.ordered import with_running
@@ -108,48 +111,47 @@ def alert_bursts(alerts: DataFrame, gap_seconds: int = 600) -> DataFrame:
 def alert_context(alerts: DataFrame, transactions: DataFrame, seconds: int = 600) -> DataFrame:
     """For each flagged alert, its user's preceding `seconds` and their previous transaction.
 
-    Alerts are never paired with transactions. Both go on one timeline per user, on which a
-    transaction enters just after its event time and leaves `seconds` later, and each alert reads
-    the running totals at its own moment.
+    Alerts are never paired with transactions. Both go on one timeline per user, and each alert
+    reads the running totals twice: at its own moment and `seconds` earlier.
     """
-    flagged = fraud_only(alerts)
-    moment = F.unix_micros("event_time")
-    sign, amount = F.col("sign"), F.col("sign") * F.col("transaction_amount")
-    itself = F.struct("event_time", "id", "transaction_id", "location")
-    changes = (
-        transactions.withColumn("sign", F.explode(F.array(F.lit(1), F.lit(-1))))
-        .withColumn("exact_amount", exact_part(amount))
-        .select(
-            "user_id",
-            (moment + F.when(sign == 1, 1).otherwise(seconds * MICROS + 1)).alias("moment"),
-            F.lit(False).alias("is_alert"),
-            "id",
-            sign.alias("rows"),
-            (sign * indicator(is_flagged())).alias("frauds"),
-            "exact_amount",
-            inexact_part(amount, F.col("exact_amount")).alias("inexact_amount"),
-            F.when(sign == 1, itself).alias("previous"),
-        )
+    moment, sign = F.unix_micros("event_time"), F.col("sign")
+    history = transactions.select(
+        "user_id",
+        moment.alias("moment"),
+        "id",
+        "transaction_amount",
+        "fraud_flag",
+        F.struct("event_time", "id", "transaction_id", "location").alias("previous"),
     )
-    readers = flagged.select(
-        "user_id", moment.alias("moment"), F.lit(True).alias("is_alert"), "id", "transaction_id"
+    readings = (
+        fraud_only(alerts)
+        .withColumn("sign", F.explode(F.lit([1, -1])))
+        .withColumn("moment", F.when(sign == 1, moment).otherwise(moment - seconds * MICROS))
+        .select("user_id", "moment", "id", "transaction_id", "sign")
     )
+    is_history = sign.isNull()
+    parts = {f"amount_{i}": p for i, p in enumerate(exact_parts(F.col("transaction_amount")))}
     timeline = with_running(
-        changes.unionByName(readers, allowMissingColumns=True),
-        order_by=["moment", "is_alert", "id"],
+        history.unionByName(readings, allowMissingColumns=True),
+        order_by=["moment", is_history, "id"],
         partition_by=["user_id"],
-        sums={name: F.col(name) for name in ("rows", "frauds", "exact_amount", "inexact_amount")},
+        sums={"rows": indicator(is_history), "frauds": indicator(is_flagged()), **parts},
         maxima={"previous": F.col("previous")},
     )
-    recent_amount = F.col("exact_amount").cast("double") + F.col("inexact_amount")
-    return timeline.where("is_alert").select(
-        "transaction_id",
-        "user_id",
-        F.coalesce("rows", F.lit(0)).alias("recent_count"),
-        F.when(F.col("rows") > 0, recent_amount).otherwise(0.0).alias("recent_amount"),
-        F.coalesce("frauds", F.lit(0)).alias("recent_fraud_count"),
-        *(
-            F.col(f"previous.{name}").alias(f"previous_{name}")
-            for name in ("transaction_id", "event_time", "location")
-        ),
+
+    def between_readings(name: str) -> Column:
+        return sum_or_zero(sign * F.col(name))
+
+    return (
+        timeline.where(~is_history)
+        .groupBy("transaction_id", "user_id")
+        .agg(
+            between_readings("rows").alias("recent_count"),
+            reduce(add, map(between_readings, parts)).alias("recent_amount"),
+            between_readings("frauds").alias("recent_fraud_count"),
+            *(
+                F.max("previous")[name].alias(f"previous_{name}")
+                for name in ("transaction_id", "event_time", "location")
+            ),
+        )
     )

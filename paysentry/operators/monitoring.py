@@ -21,8 +21,9 @@ from paysentry.functions.numbers import (
     round_half_up,
     sum_or_zero,
 )
-from paysentry.functions.times import HOUR, hours_before, period_start, utc_text
+from paysentry.functions.times import HOUR, clock_label, hours_before, period_start, utc_text
 from paysentry.operators.ordered import top, with_rank
+from paysentry.session import cut_lineage
 
 TALLIES = ("transactions", "frauds", "score_sum")
 
@@ -94,6 +95,12 @@ def hourly_stats(transactions: DataFrame, as_of: datetime, hours: int = 24) -> D
     return hours_from_tallies(tallies(transactions), as_of, hours)
 
 
+def hourly_trend(transactions: DataFrame, as_of: datetime, hours: int = 12) -> DataFrame:
+    """`hourly_stats` as the chart draws them: in time order, with 12-hour clock labels."""
+    per_hour = hourly_stats(transactions, as_of, hours)
+    return per_hour.withColumn("label", clock_label("hour_start")).orderBy("hour_start")
+
+
 def hourly_alert_stats(alerts: DataFrame, as_of: datetime, hours: int = 24) -> DataFrame:
     """All alerts and flagged alerts per clock hour."""
     per_hour = hourly_stats(alerts, as_of, hours)
@@ -111,7 +118,8 @@ def alert_kpis(alerts: DataFrame, as_of: datetime, hours: int = 24) -> DataFrame
 
 def fraud_count_by_user(alerts: DataFrame, as_of: datetime, hours: int = 24) -> DataFrame:
     """Every user with flagged alerts, with their number and the user's `place` by it."""
-    return with_rank(_flagged_per_user(alerts, as_of, hours), "place", _riskiest_first())
+    users = cut_lineage(_flagged_per_user(alerts, as_of, hours))
+    return with_rank(users, "place", _riskiest_first())
 
 
 def high_risk_users(alerts: DataFrame, as_of: datetime, hours: int = 24, n: int = 10) -> DataFrame:
@@ -119,14 +127,19 @@ def high_risk_users(alerts: DataFrame, as_of: datetime, hours: int = 24, n: int
     return top(_flagged_per_user(alerts, as_of, hours), n, _riskiest_first())
 
 
-def most_recent(rows: DataFrame, n: int = 100) -> DataFrame:
-    """The latest `n` transactions or alerts by event time."""
-    return top(rows, n, [F.desc("event_time"), "transaction_id"])
+def recent_transactions(transactions: DataFrame, n: int = 100) -> DataFrame:
+    """The latest `n` transactions by event time."""
+    return top(transactions, n, _latest_first())
+
+
+def recent_alerts(alerts: DataFrame, n: int = 100) -> DataFrame:
+    """The latest `n` alerts by event time, of any flag."""
+    return top(alerts, n, _latest_first())
 
 
 def recent_fraud_alerts(alerts: DataFrame, n: int = 50) -> DataFrame:
     """The latest `n` flagged alerts, of any age."""
-    return most_recent(fraud_only(alerts), n)
+    return recent_alerts(fraud_only(alerts), n)
 
 
 def alert_feed(alerts: DataFrame, n: int = 20) -> DataFrame:
@@ -219,5 +232,9 @@ def _flagged_per_user(alerts: DataFrame, as_of: datetime, hours: int) -> DataFra
     return flagged.groupBy("user_id").agg(F.count("*").alias("fraud_count"))
 
 
+def _latest_first() -> list[Column]:
+    return [F.desc("event_time"), F.col("transaction_id")]
+
+
 def _riskiest_first() -> list[Column]:
-    return [F.desc("fraud_count"), F.asc("user_id")]
+    return [-F.col("fraud_count"), F.col("user_id")]

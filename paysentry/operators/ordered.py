@@ -5,15 +5,22 @@ each slice is worked by its own task, and only one total per slice passes betwee
 """
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from paysentry.functions.fields import all_of
-from paysentry.session import cut_lineage
+from paysentry.functions.payloads import constant
+from paysentry.session import small_task_rows
 
 SLICE = "_slice"
 
+_MAX_SLICES = 20_000
+_MAX_SLICE_ROWS = 20_000_000
+_SAMPLES_PER_SLICE = 40
+
 
 def top(rows: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:
     """The first `n` rows, numbered from 1 in a leading column `place`.
@@ -24,19 +31,41 @@ def top(rows: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:
     return rows.orderBy(*order_by).limit(n).select(place.alias("place"), "*")
 
 
-def in_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Number even slices of an ordering in column `SLICE`; there is one per shuffle partition.
+class Slices:
+    """An ascending order of numbers and text, cut into slices of about even size.
+
+    The cuts come from a sample of a fixed size per slice. They only spread the work and never
+    affect a result. Once drawn they are constants, so a retried task sees the same ones. The rows
+    are read several times; checkpoint them first if they are costly to compute.
 
-    Spark samples the cuts, so the result is checkpointed: everything that reads it, a retried task
-    included, must see the same cuts.
+    Attributes:
+        cuts: the first key of each slice after slice 0.
+        rows: the rows, with the number of their slice in column `SLICE`.
     """
-    return cut_lineage(rows.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id()))
 
+    def __init__(self, rows: DataFrame, order_by: Sequence[Column | str], per_task: int = 1):
+        columns = [F.col(part) if isinstance(part, str) else part for part in order_by]
+        self.key = F.struct(*(column.alias(f"key{i}") for i, column in enumerate(columns)))
+        keys = rows.select(self.key.alias("key")).select("key.*")
+        self.cuts = _sample_cuts(keys, per_task)
+        self._cuts = constant([cut.asDict() for cut in self.cuts], ArrayType(keys.schema))
+        self.rows = rows.withColumn(SLICE, self._bisect() if self.cuts else F.lit(0))
+
+    def first_key(self, number: Column) -> Column:
+        """The key at which a slice begins; null for slice 0 and beyond the last."""
+        return F.get(self._cuts, number - 1)
+
+    def one_per_task(self, rows: DataFrame) -> DataFrame:
+        """Partition by `SLICE` itself. Hashing it would put several slices in one task."""
+        return rows.repartitionById(len(self.cuts) + 1, F.col(SLICE))
 
-def one_slice_per_task(rows: DataFrame) -> DataFrame:
-    """Partition by `SLICE` itself. Hashing it would put several slices in one task."""
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(slices, F.col(SLICE))
+    def _bisect(self) -> Column:
+        def advance(number: Column, step: Column) -> Column:
+            reached = self.key >= self.first_key(number + step)
+            return F.when(reached, number + step).otherwise(number)
+
+        steps = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def with_running(
@@ -49,55 +78,62 @@ def with_running(
 ) -> DataFrame:
     """Add running sums and maxima over each row and those before it in its group.
 
-    Rows that tie in `order_by` can't be told apart or spread over slices, so aggregate them first
-    or end the ordering with a unique column.
+    The order is ascending, with nulls first. It should end with a unique column, because rows that
+    tie can't be told apart or spread over slices.
     """
     totals = {name: (F.sum, value, _add) for name, value in (sums or {}).items()}
     totals |= {name: (F.max, value, F.greatest) for name, value in (maxima or {}).items()}
-    sliced = in_slices(rows, [*partition_by, *order_by])
-
-    slices_of_group = Window.partitionBy(*partition_by).orderBy(SLICE)
-    earlier_slices = slices_of_group.rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(
-        SLICE,
-        *partition_by,
-        *(total(name).over(earlier_slices).alias(name) for name, (total, _, _) in totals.items()),
-    )
-    # Only a slice's first group can have begun earlier, so there is at most one row per slice.
-    carries = (
-        sliced.groupBy(SLICE, *partition_by)
-        .agg(*(total(value).alias(name) for name, (total, value, _) in totals.items()))
-        .select(carried.alias("_carry"), F.count("*").over(earlier_slices).alias("_earlier"))
-        .where(F.col("_earlier") > 0)
-        .select("_carry")
-    )
-
+    slices = Slices(rows, [*partition_by, *order_by])
     so_far = (
-        Window.partitionBy(SLICE, *partition_by)
+        Window.partitionBy(*partition_by, SLICE)
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    within = F.struct(
-        *(total(value).over(so_far).alias(name) for name, (total, value, _) in totals.items())
+    within_slices = slices.one_per_task(slices.rows).withColumns(
+        {name: total(value).over(so_far) for name, (total, value, _) in totals.items()}
     )
-    carry, own = F.col("_carry"), F.col("_within")
+    if not slices.cuts:
+        return within_slices.drop(SLICE)
+
+    # Only a slice's last group goes on in the next, so there is one carry per cut to broadcast.
+    following = slices.first_key(F.col(SLICE) + 1)
+    goes_on = all_of(F.col(k).eqNullSafe(following[f"key{i}"]) for i, k in enumerate(partition_by))
+    slices_so_far = Window.partitionBy(*partition_by).orderBy(SLICE)
+    carried = (total(name).over(slices_so_far).alias(name) for name, (total, *_) in totals.items())
+    carries = (
+        slices.rows.where(goes_on & following.isNotNull())
+        .groupBy((F.col(SLICE) + 1).alias(SLICE), *partition_by)
+        .agg(*(total(value).alias(name) for name, (total, value, _) in totals.items()))
+        .select(F.struct(SLICE, *partition_by, *carried).alias("_carry"))
+    )
+    carry = F.col("_carry")
     same_group = all_of(F.col(key).eqNullSafe(carry[key]) for key in [SLICE, *partition_by])
     return (
-        one_slice_per_task(sliced)
-        .withColumn("_within", within)
-        .join(F.broadcast(carries), same_group, "left")
-        .withColumns({name: join(own[name], carry[name]) for name, (_, _, join) in totals.items()})
-        .drop(SLICE, "_within", "_carry")
+        within_slices.join(F.broadcast(carries), same_group, "left")
+        .withColumns({name: join(F.col(name), carry[name]) for name, (*_, join) in totals.items()})
+        .drop(SLICE, "_carry")
     )
 
 
 def with_rank(
     rows: DataFrame, name: str, order_by: Sequence[Column | str], partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Number each group's rows 1, 2, 3 and so on."""
+    """Number each group's rows 1, 2, 3 and so on, in ascending order."""
     return with_running(rows, order_by, partition_by, sums={name: F.lit(1)})
 
 
+def _sample_cuts(keys: DataFrame, per_task: int) -> list[Row]:
+    spark, row_count = keys.sparkSession, keys.count()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(tasks * per_task, ceil(row_count / _MAX_SLICE_ROWS))
+    slices = min(wanted, ceil(row_count * per_task / small_task_rows(spark)), _MAX_SLICES)
+    if slices <= 1:
+        return []
+    sample = keys.sample(min(1.0, slices * _SAMPLES_PER_SLICE / row_count), seed=0).collect()
+    sample.sort(key=lambda key: [(part is not None, part) for part in key])
+    return list(dict.fromkeys(sample[len(sample) * cut // slices] for cut in range(1, slices)))
+
+
 def _add(left: Column, right: Column) -> Column:
     """Add as `sum` does, passing over a null."""
     return F.coalesce(left + right, left, right)

@@ -11,7 +11,8 @@ from paysentry.functions.fields import location_label, or_unknown
 from paysentry.functions.numbers import percentage, sum_or_zero, whole_div
 from paysentry.functions.times import DAY, HOUR, event_date, period_start
 from paysentry.operators.monitoring import fraud_only
-from paysentry.operators.ordered import with_running
+from paysentry.operators.ordered import SLICE, Slices
+from paysentry.session import cut_lineage
 from paysentry.settings import DEPLOYED, HIGH_SEVERITY, LATENESS_SECONDS, STANDALONE
 
 SEGMENT_DIMENSIONS = ("transaction_type", "device_type", "location", "merchant_category")
@@ -20,6 +21,8 @@ SEGMENT_DIMENSIONS = ("transaction_type", "device_type", "location", "merchant_c
 _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 5_000
 
+_SCORE_SLICES_PER_TASK = 16
+
 
 def fraud_rate_by_segment(
     transactions: DataFrame, dimensions: Sequence[str] = SEGMENT_DIMENSIONS
@@ -73,29 +76,43 @@ def alert_budget_cutoffs(
 ) -> DataFrame:
     """Per date, the exact score that fills each review budget, and what the fixed thresholds give.
 
-    The cutoff is the score at which the count of rows from the top reaches the budget.
+    The table is never sorted. A first scan counts each date's rows in narrow slices of the score,
+    and a second ranks only the rows of the slices in which a budget runs out.
     """
-    score = F.col("fraud_score")
+    score, rows, budget = F.col("fraud_score"), F.col("rows"), F.col("budget")
     dated = transactions.select(event_date(), "fraud_score")
-    budgets = (
-        dated.groupBy("event_date")
+    sliced = Slices(dated, ["fraud_score"], per_task=_SCORE_SLICES_PER_TASK).rows
+    of_date = Window.partitionBy("event_date")
+    budgets = cut_lineage(
+        sliced.groupBy("event_date", SLICE)
         .agg(
-            F.count("*").alias("total_transactions"),
+            F.count("*").alias("rows"),
             F.count_if(score > DEPLOYED.fraud_threshold).alias("above_deployed"),
             F.count_if(score > STANDALONE.fraud_threshold).alias("above_standalone"),
         )
+        .withColumns(
+            {
+                "total_transactions": F.sum(rows).over(of_date),
+                "above_deployed": F.sum("above_deployed").over(of_date),
+                "above_standalone": F.sum("above_standalone").over(of_date),
+                "above_slice": F.sum(rows).over(of_date.orderBy(F.desc(SLICE))) - rows,
+            }
+        )
         .withColumn("budget_percent", F.explode(F.lit(list(budget_percents))))
+        .withColumn("budget", F.expr("(total_transactions * budget_percent + 99) div 100"))
+        .where((budget - F.col("above_slice")).between(1, rows))
+        .drop("rows")
     )
-    budget = whole_div(F.col("total_transactions") * F.col("budget_percent") + 99, 100)
-    from_the_top = with_running(
-        dated.groupBy("event_date", "fraud_score").agg(F.count("*").alias("ties")),
-        order_by=[score.desc()],
-        partition_by=["event_date"],
-        sums={"alert_count": F.col("ties")},
-    )
+    in_slice = ["event_date", SLICE]
+    from_the_top = Window.partitionBy("event_date", "budget_percent").orderBy(score.desc())
+    # The calendar bounds the broadcast: there is one row per date and budget.
     return (
-        from_the_top.join(budgets, "event_date")
-        .where(budget.between(F.col("alert_count") - F.col("ties") + 1, F.col("alert_count")))
+        sliced.join(F.broadcast(budgets), in_slice, "left_semi")
+        .groupBy(*in_slice, "fraud_score")
+        .agg(F.count("*").alias("rows"))
+        .join(F.broadcast(budgets), in_slice)
+        .withColumn("alert_count", F.col("above_slice") + F.sum(rows).over(from_the_top))
+        .where((F.col("alert_count") - budget).between(0, rows - 1))
         .select(
             "event_date",
             "budget_percent",

@@ -9,10 +9,10 @@ from paysentry.plans.export import (
     CLOCK,
     STORE_TABLES,
     TRAFFIC_START,
+    read_table,
     stored_alerts,
     stored_transactions,
 )
-from paysentry.sources.tables import read_table
 
 
 def kpi_history(

@@ -5,8 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from paysentry.operators import monitoring, throughput
-from paysentry.plans.export import CLOCK, stored_alerts, stored_transactions
-from paysentry.sources.tables import read_table
+from paysentry.plans.export import CLOCK, read_table, stored_alerts, stored_transactions
 
 
 def fraud_kpis(
@@ -23,6 +22,13 @@ def hourly_stats(
     return monitoring.hourly_stats(stored_transactions(spark, data_dir), as_of, hours)
 
 
+def hourly_trend_chart(
+    spark: SparkSession, data_dir: str, as_of: datetime = CLOCK, hours: int = 12
+) -> DataFrame:
+    """The points of the dashboard's trend chart, in time order and with their axis labels."""
+    return monitoring.hourly_trend(stored_transactions(spark, data_dir), as_of, hours)
+
+
 def alert_kpis(
     spark: SparkSession, data_dir: str, as_of: datetime = CLOCK, hours: int = 24
 ) -> DataFrame:
@@ -56,6 +62,11 @@ def location_share(spark: SparkSession, data_dir: str, recent: int = 50, n: int
     return monitoring.location_share(stored_alerts(spark, data_dir), recent, n)
 
 
+def location_share_all_time(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The commonest locations among all flagged alerts, to judge the latest ones against."""
+    return monitoring.location_share(stored_alerts(spark, data_dir), None, n)
+
+
 def health_summary(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
     """The health check's figures: the day's volume and the recent flagged alerts."""
     stores = stored_transactions(spark, data_dir), stored_alerts(spark, data_dir)
@@ -71,12 +82,12 @@ def processing_metrics(
 
 def recent_transactions(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The latest stored transactions."""
-    return monitoring.most_recent(stored_transactions(spark, data_dir), n)
+    return monitoring.recent_transactions(stored_transactions(spark, data_dir), n)
 
 
 def recent_alerts(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The latest stored alerts, flagged or not."""
-    return monitoring.most_recent(stored_alerts(spark, data_dir), n)
+    return monitoring.recent_alerts(stored_alerts(spark, data_dir), n)
 
 
 def recent_fraud_alerts(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:

@@ -68,8 +68,14 @@ RECENT_TRANSACTIONS = _latest("stored_transactions", TRANSACTION_FIELDS, 100)
 RECENT_ALERTS = _latest("stored_alerts", ALERT_FIELDS, 100)
 RECENT_FRAUD_ALERTS = _latest(_FLAGGED_ALERTS, ALERT_FIELDS, 50)
 LOCATION_SHARE = locations_of(f"({RECENT_FRAUD_ALERTS})")
+LOCATION_SHARE_ALL_TIME = locations_of(_FLAGGED_ALERTS)
 ALERT_FEED = feed_of("stored_alerts", "id")
 
+HOURLY_TREND_CHART = f"""
+SELECT *, strftime(hour_start, '%I:%M %p') AS label
+FROM ({HOURLY_STATS}) WHERE hour_start >= {SINCE} + INTERVAL 12 HOUR ORDER BY hour_start
+"""
+
 ALERT_KPIS = f"""
 SELECT count(*) FILTER (event_time > {SINCE}) AS alert_count,
        count(*) FILTER (fraud_flag = 1) AS flagged_alert_count,

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysentry.model import evaluation
 from paysentry.model.splits import is_usable
-from paysentry.plans.export import saved_model
-from paysentry.sources.tables import read_table
+from paysentry.plans.export import read_table, saved_model
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, model: str = "deployed") -> DataFrame:

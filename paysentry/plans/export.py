@@ -4,11 +4,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysentry.model.logistic import FraudModel
-from paysentry.schemas import ALERT, TRANSACTION
+from paysentry.model.logistic import TERM, FraudModel
+from paysentry.schemas import ALERT, INT, LONG, MESSAGE, PAYMENT, TEXT, TIME, TRANSACTION, record
 from paysentry.session import new_workspace
 from paysentry.settings import ALERTS_TOPIC, TRANSACTIONS_TOPIC
-from paysentry.sources.tables import read_table
 from paysentry.sources.training_files import write_training_files
 
 # When the export was taken, when its traffic begins, and a moment halfway through that traffic.
@@ -21,16 +20,32 @@ TEST_FROM = datetime(2024, 1, 13, tzinfo=UTC)
 
 STORE_TABLES = {TRANSACTIONS_TOPIC: "stored_transactions", ALERTS_TOPIC: "stored_alerts"}
 
+TABLES = {
+    "raw_messages": MESSAGE,
+    "payments": record(record(arrival_seq=LONG, received_at=TIME), PAYMENT),
+    "training_lines": record(line_id=LONG, file_name=TEXT, line_text=TEXT),
+    "labeled_payments": record(record(row_id=LONG), PAYMENT, fraud_label=INT),
+    "model_terms": record(TERM, model_name=TEXT),
+    "scored_messages": record(MESSAGE, topic=TEXT),
+    "stored_transactions": record(TRANSACTION, id=LONG, created_at=TIME),
+    "stored_alerts": record(ALERT, id=LONG, created_at=TIME),
+    "ingest_log": record(entry_id=LONG, topic=TEXT, outcome=TEXT, elapsed_ms=LONG, logged_at=TIME),
+}
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table `<name>.parquet` of the export, under its declared layout."""
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
 
 def stored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported transaction store."""
-    rows = read_table(spark, data_dir, "stored_transactions")
-    return rows.select(*TRANSACTION.names, "id", "created_at")
+    return read_table(spark, data_dir, "stored_transactions")
 
 
 def stored_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported alert store."""
-    return read_table(spark, data_dir, "stored_alerts").select(*ALERT.names, "id", "created_at")
+    return read_table(spark, data_dir, "stored_alerts")
 
 
 def saved_model(spark: SparkSession, data_dir: str, name: str = "deployed") -> FraudModel:

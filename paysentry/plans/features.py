@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysentry.functions.times import DAY, HOUR
 from paysentry.operators import features
+from paysentry.plans.export import read_table
 from paysentry.schemas import ROLLING_FEATURES
 from paysentry.settings import STANDALONE
-from paysentry.sources.tables import read_table
 
 
 def rolling_user_features(spark: SparkSession, data_dir: str) -> DataFrame:

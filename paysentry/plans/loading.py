@@ -2,20 +2,19 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentry.functions.decisions import is_flagged
 from paysentry.functions.times import hours_before
-from paysentry.plans.export import CLOCK, STORE_TABLES, stored_transactions
+from paysentry.plans.export import CLOCK, STORE_TABLES, read_table, stored_transactions
 from paysentry.schemas import ALERT
 from paysentry.session import new_workspace, side_by_side
 from paysentry.settings import ALERTS_TOPIC, TRANSACTIONS_TOPIC
 from paysentry.sources.database import Database, DatabaseStore
 from paysentry.sources.stores import Store
-from paysentry.sources.tables import read_table
 from paysentry.streaming import live, recovery
 from paysentry.streaming.deployment import Deployment
 from paysentry.streaming.jobs import running
@@ -44,6 +43,10 @@ class _Backlog:
         messages = recorded.where(F.col("topic") == self._topic)
         return Replay(messages, "message_id", self.system.topic(self._topic).table, batches)
 
+    def prepare(self, batches: int) -> tuple[Store, Replay]:
+        """Both the restored store and the replay."""
+        return tuple(side_by_side(self._spark, [self.restore_store, partial(self.replay, batches)]))
+
     def load(
         self, replay: Replay, store: Store | DatabaseStore, listeners: Sequence[Listener] = ()
     ) -> None:
@@ -67,7 +70,7 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str, batches: int = 2)
 
     def drill(topic: str) -> DataFrame:
         backlog = _Backlog(spark, data_dir, topic)
-        system, store, replay = backlog.system, backlog.restore_store(), backlog.replay(batches)
+        system, (store, replay) = backlog.system, backlog.prepare(batches)
         replay.deliver()
         system.loader(topic).catch_up()
         replay.deliver()
@@ -85,7 +88,8 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str, batches: int = 2)
             F.sum("transaction_amount").alias("amount_sum"),
         )
 
-    return reduce(DataFrame.unionByName, map(per_date, side_by_side(spark, drill, STORE_TABLES)))
+    stores = side_by_side(spark, [partial(drill, topic) for topic in STORE_TABLES])
+    return reduce(DataFrame.unionByName, map(per_date, stores))
 
 
 def load_alerts_to_database(
@@ -150,24 +154,25 @@ def live_location_share(spark: SparkSession, data_dir: str, batches: int = 2) ->
 def live_alert_feed(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Push each newly stored alert once, and keep a feed of the last 20."""
     backlog = _Backlog(spark, data_dir, ALERTS_TOPIC)
-    store, folder = backlog.restore_store(), f"{backlog.system.root}/live"
+    store, replay = backlog.prepare(batches)
+    folder = f"{backlog.system.root}/live"
     feed = live.LiveAlertFeed(store, f"{folder}/alert_feed")
     push = live.AlertPush(store, f"{folder}/pushed_alerts")
-    backlog.load(backlog.replay(batches), store, [push, feed])
+    backlog.load(replay, store, [push, feed])
     return feed.read()
 
 
 def _ingest(spark: SparkSession, data_dir: str, topic: str, batches: int) -> DataFrame:
     backlog = _Backlog(spark, data_dir, topic)
-    store = backlog.restore_store()
-    backlog.load(backlog.replay(batches), store)
+    store, replay = backlog.prepare(batches)
+    backlog.load(replay, store)
     return store.read().select(*store.fields, "message_id")
 
 
 def _follow(
     backlog: _Backlog, kind: type[live.LiveReport], as_of: datetime, batches: int
 ) -> DataFrame:
-    store = backlog.restore_store()
+    store, replay = backlog.prepare(batches)
     report = kind(store, f"{backlog.system.root}/live/report", clock=lambda: as_of)
-    backlog.load(backlog.replay(batches), store, [report])
+    backlog.load(replay, store, [report])
     return report.read()

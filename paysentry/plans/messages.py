@@ -4,21 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentry.operators import messages, uniqueness
-from paysentry.plans.export import STORE_TABLES, stored_transactions, training_folder
-from paysentry.schemas import RAW_PAYMENT, TRANSACTION
-from paysentry.session import new_workspace
+from paysentry.plans.export import STORE_TABLES, read_table, stored_transactions, training_folder
+from paysentry.schemas import PAYMENT, TRANSACTION
+from paysentry.session import cached, new_workspace
 from paysentry.sources import training_files
-from paysentry.sources.tables import SnapshotTable, read_table
+from paysentry.sources.tables import SnapshotTable
 from paysentry.streaming.deployment import Deployment
-from paysentry.streaming.jobs import cached
 from paysentry.streaming.recovery import republish
 
 
 def parse_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message as typed columns, with nulls for whatever can't be read."""
-    fields = ["event_time" if name == "Timestamp" else name.lower() for name in RAW_PAYMENT.names]
     parsed = messages.parse_transactions(read_table(spark, data_dir, "raw_messages"))
-    return parsed.select("message_id", *fields, "timestamp_text")
+    return parsed.select("message_id", *PAYMENT.names, "timestamp_text")
 
 
 def quarantine_raw_messages(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:

@@ -39,7 +39,8 @@ FROM {PARSED_PAYMENTS}
 """
 
 QUARANTINE_RAW_MESSAGES = f"""
-SELECT message_id, CASE WHEN object IS NULL THEN 'not_an_object' ELSE 'missing_fields' END AS reason,
+SELECT message_id,
+       CASE WHEN object IS NULL THEN 'not_an_object' ELSE 'missing_fields' END AS reason,
        {_MISSING_TO_SCORE} AS missing_fields, payload
 FROM {PARSED_PAYMENTS} WHERE len(missing_fields) > 0
 """

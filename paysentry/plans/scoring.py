@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from paysentry.model import diagnostics, scoring
 from paysentry.model.logistic import FraudModel
 from paysentry.operators.features import with_batch_start
-from paysentry.plans.export import saved_model
+from paysentry.plans.export import read_table, saved_model
 from paysentry.schemas import ROLLING_FEATURES
 from paysentry.session import new_workspace
-from paysentry.sources.tables import read_table
 
 
 def score_payments(spark: SparkSession, data_dir: str, model: str = "deployed") -> DataFrame:

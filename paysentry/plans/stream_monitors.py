@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysentry.plans.export import read_table
 from paysentry.session import new_workspace
 from paysentry.settings import ALERTS_TOPIC, TRANSACTIONS_TOPIC
-from paysentry.sources.tables import BATCH, BatchTable, read_table
+from paysentry.sources.tables import BATCH, BatchTable
 from paysentry.sources.topics import FolderTopic
 from paysentry.streaming.delivery import DeliveryWatch
 from paysentry.streaming.jobs import running
@@ -29,7 +30,7 @@ def stream_user_features(spark: SparkSession, data_dir: str, batches: int = 2) -
 
 
 def stream_late_payments(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """The payments that fall more than ten minutes behind the stream, diverted to their own sink."""
+    """The payments more than ten minutes behind the stream, diverted to their own sink."""
     root = new_workspace(spark, "lateness")
     payments = read_table(spark, data_dir, "payments")
     source = BatchTable(spark, f"{root}/payments", payments.schema)

@@ -10,7 +10,7 @@ from paysentry.model.splits import is_usable
 from paysentry.model.training import deploy
 from paysentry.operators.messages import decode_scored
 from paysentry.operators.monitoring import store_trend
-from paysentry.plans.export import MIDWAY, saved_model
+from paysentry.plans.export import MIDWAY, read_table, saved_model
 from paysentry.schemas import NUMBERS, SCORED_PAYMENT
 from paysentry.session import new_workspace
 from paysentry.settings import (
@@ -20,7 +20,7 @@ from paysentry.settings import (
     TRANSACTIONS_TOPIC,
     TRIGGER_SECONDS,
 )
-from paysentry.sources.tables import BATCH, read_table
+from paysentry.sources.tables import BATCH
 from paysentry.sources.topics import FolderTopic
 from paysentry.streaming.deployment import Deployment
 from paysentry.streaming.jobs import StreamJob, running

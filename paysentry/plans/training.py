@@ -17,10 +17,9 @@ from paysentry.model.splits import (
     split_by_transaction,
 )
 from paysentry.operators.features import with_rolling_features
-from paysentry.plans.export import TEST_FROM, saved_model, training_folder
+from paysentry.plans.export import TEST_FROM, read_table, saved_model, training_folder
 from paysentry.schemas import FEATURE_SETS, LABEL, NUMBERS, ROLLING_FEATURES
 from paysentry.session import cut_lineage, new_workspace
-from paysentry.sources.tables import read_table
 from paysentry.sources.training_files import read_training_csv
 
 

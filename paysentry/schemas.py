@@ -71,6 +71,25 @@ SCORED_PAYMENT = record(
     Risk_Score=DOUBLE,
 )
 
+# A decoded payment.
+PAYMENT = record(
+    transaction_id=TEXT,
+    user_id=TEXT,
+    transaction_amount=DOUBLE,
+    transaction_type=TEXT,
+    event_time=TIME,
+    account_balance=DOUBLE,
+    device_type=TEXT,
+    location=TEXT,
+    merchant_category=TEXT,
+    card_type=TEXT,
+    card_age=INT,
+    transaction_distance=DOUBLE,
+    authentication_method=TEXT,
+    risk_score=DOUBLE,
+    is_weekend=INT,
+)
+
 # What the two stores keep of a scored payment.
 ALERT = record(
     transaction_id=TEXT,

@@ -1,23 +1,26 @@
 """Spark sessions, the cluster's shared folder, and running independent jobs side by side."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SMALL_TASK_ROWS_SETTING = "spark.paysentry.smallTaskRows"
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -61,10 +64,28 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block. Blocks on a lost executor are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def small_task_rows(spark: SparkSession) -> int:
+    """How many rows are too few to be worth spreading over tasks. Results never depend on it."""
+    return int(spark.conf.get(SMALL_TASK_ROWS_SETTING, "50000"))
+
+
 def side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 6
+    spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = 6
 ) -> list[Result]:
-    """Run a Spark job for each item, several at a time, so that one's waits are another's turn."""
+    """Run independent Spark jobs at the same time, so that one's waits are another's turn.
+
+    If one fails, the others still finish before its error is raised.
+    """
     with ThreadPoolExecutor(at_once) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        runs = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [run.result() for run in runs]

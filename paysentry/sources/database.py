@@ -41,10 +41,24 @@ class _TextRules:
     longest_key: int
     allows_nul: bool
     ignores_trailing_spaces: bool
+    # The column type for which Spark can write null text.
+    nullable_text: str
 
 
-_DERBY = _TextRules(32_672, 8_000, allows_nul=True, ignores_trailing_spaces=True)
-_POSTGRESQL = _TextRules(10_485_760, 2_600, allows_nul=False, ignores_trailing_spaces=False)
+_DERBY = _TextRules(
+    longest_text=32_672,
+    longest_key=8_000,
+    allows_nul=True,
+    ignores_trailing_spaces=True,
+    nullable_text="CLOB",
+)
+_POSTGRESQL = _TextRules(
+    longest_text=10_485_760,
+    longest_key=2_600,
+    allows_nul=False,
+    ignores_trailing_spaces=False,
+    nullable_text="TEXT",
+)
 
 
 @dataclass(frozen=True)
@@ -122,13 +136,15 @@ class DatabaseStore:
     def _merge(self, rows: DataFrame) -> None:
         staging = f"{self._table}_{uuid4().hex[:12]}"
         names = ", ".join(f'"{name}"' for name in self._written.names)
+        staged = ", ".join(f'"{c.name}" {self._staged_type(c)}' for c in self._written)
+        values = ", ".join(f'CAST("{c.name}" AS {self._type(c)}) "{c.name}"' for c in self._written)
         readings = {name: utc_reading(name) for name in ("event_time", "created_at")}
-        self._execute(f'CREATE TABLE "{staging}" ({self._column_definitions()})')
+        self._execute(f'CREATE TABLE "{staging}" ({staged})')
         try:
             writer = rows.withColumns(readings).write.format("jdbc").mode("append")
             writer.options(**self._options(), dbtable=f'"{staging}"').save()
             self._execute(
-                f'INSERT INTO "{self._table}" ({names}) SELECT DISTINCT {names} FROM "{staging}" s'
+                f'INSERT INTO "{self._table}" ({names}) SELECT DISTINCT {values} FROM "{staging}" s'
                 f' WHERE NOT EXISTS (SELECT 1 FROM "{self._table}" t'
                 ' WHERE t."transaction_id" = s."transaction_id"'
                 ' AND LENGTH(t."transaction_id") = LENGTH(s."transaction_id"))'
@@ -165,6 +181,10 @@ class DatabaseStore:
         with self._connection() as connection:
             if connection.getMetaData().getTables(None, None, self._table, None).next():
                 return
+        columns = ", ".join(
+            f'"{c.name}" {self._type(c)}' + (" NOT NULL" if c.name in _REQUIRED else "")
+            for c in self._written
+        )
         unique = 'UNIQUE ("transaction_id")'
         if self._rules.ignores_trailing_spaces:
             unique = (
@@ -173,19 +193,19 @@ class DatabaseStore:
             )
         self._execute(
             f'CREATE TABLE "{self._table}" ("id" BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY,'
-            f" {self._column_definitions()}, {unique})",
+            f" {columns}, {unique})",
             *(
                 f'CREATE INDEX "{self._table}_by_{name}" ON "{self._table}" ("{name}")'
                 for name in ("event_time", "batch_key")
             ),
         )
 
-    def _column_definitions(self) -> str:
-        def definition(column: StructField) -> str:
-            kind = _SQL_TYPES.get(column.dataType, f"VARCHAR({self._rules.longest_text})")
-            return f'"{column.name}" {kind}' + (" NOT NULL" if column.name in _REQUIRED else "")
+    def _type(self, column: StructField) -> str:
+        return _SQL_TYPES.get(column.dataType, f"VARCHAR({self._rules.longest_text})")
 
-        return ", ".join(map(definition, self._written))
+    def _staged_type(self, column: StructField) -> str:
+        may_be_null_text = column.dataType == TEXT and column.name not in _REQUIRED
+        return self._rules.nullable_text if may_be_null_text else self._type(column)
 
     def _options(self) -> dict[str, object]:
         database = self._database

@@ -15,11 +15,6 @@ from paysentry.sources.folders import Folder
 BATCH = "batch"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<name>.parquet` of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows held by the application, passed as Arrow so that no Python worker is needed."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

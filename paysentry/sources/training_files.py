@@ -9,6 +9,9 @@ from paysentry.functions.numbers import read_as
 from paysentry.functions.times import read_sender_time
 from paysentry.schemas import TEXT, TRAINING_RECORD, record
 
+# Spark fails on a line with more fields than it has made room for, whatever the mode.
+_MAX_FIELDS_PER_LINE = 1_000_000
+
 
 def read_training_csv(
     spark: SparkSession, path: str, layout: StructType = TRAINING_RECORD
@@ -23,6 +26,7 @@ def read_training_csv(
         schema=record(**dict.fromkeys(layout.names, TEXT)),
         escape='"',
         mode="PERMISSIVE",
+        maxColumns=_MAX_FIELDS_PER_LINE,
         recursiveFileLookup=True,
     )
     is_header = all_of(F.col(name).eqNullSafe(name) for name in layout.names)

@@ -8,9 +8,10 @@ from paysentry.functions.numbers import floor_div
 from paysentry.functions.times import MICROS
 from paysentry.operators.messages import decode_scored, is_loadable
 from paysentry.schemas import DOUBLE, LONG, TEXT, TIME, record
+from paysentry.session import cached
 from paysentry.sources.tables import BatchTable
 from paysentry.sources.topics import Topic
-from paysentry.streaming.jobs import Batch, CarriedRows, StreamJob, cached
+from paysentry.streaming.jobs import Batch, CarriedRows, StreamJob
 
 UNDELIVERED = record(
     message_id=LONG, transaction_id=TEXT, user_id=TEXT, fraud_score=DOUBLE, received_at=TIME

@@ -90,13 +90,3 @@ def running(*jobs: StreamJob, trigger_seconds: float = 0) -> Iterator[list[Strea
             queries.append(job.start(trigger_seconds))
             stack.callback(queries[-1].stop)
         yield queries
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Blocks on a lost executor are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

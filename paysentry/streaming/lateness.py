@@ -7,9 +7,10 @@ from paysentry.functions.numbers import whole_div
 from paysentry.functions.times import MICROS
 from paysentry.operators.ordered import with_running
 from paysentry.schemas import LONG, TIME, record
+from paysentry.session import cached
 from paysentry.settings import LATENESS_SECONDS
 from paysentry.sources.tables import BatchTable
-from paysentry.streaming.jobs import Batch, CarriedRows, StreamJob, cached
+from paysentry.streaming.jobs import Batch, CarriedRows, StreamJob
 
 
 class LatenessSplitter(StreamJob):
@@ -47,10 +48,10 @@ class LatenessSplitter(StreamJob):
         timed = with_running(batch.rows, ["arrival_seq"], maxima={"latest": F.col("event_time")})
         behind = F.unix_micros("stream_time") - F.unix_micros("event_time")
         is_late = (behind > self._lateness * MICROS).eqNullSafe(True)
-        with cached(timed.withColumn("stream_time", F.greatest("latest", time_so_far))) as judged:
+        stream_time = F.greatest("latest", time_so_far).alias("stream_time")
+        reached = batch.rows.agg(F.max("event_time").alias("latest")).select(stream_time)
+        with cached(timed.select("*", stream_time)) as judged:
             late = judged.where(is_late).withColumn("seconds_behind", whole_div(behind, MICROS))
-            self.on_time.append(judged.where(~is_late), batch.key)
             self.late.append(late, batch.key)
-            reached = F.greatest("latest", time_so_far).alias("stream_time")
-            latest = batch.rows.agg(F.max("event_time").alias("latest"))
-            self._stream_time.hand_on(batch, latest.select(reached))
+            self.on_time.append(judged.where(~is_late), batch.key)
+        self._stream_time.hand_on(batch, reached)

@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +15,15 @@ from paysentry.operators.messages import (
     split_rejects,
 )
 from paysentry.schemas import LONG, TEXT, TIME, record
+from paysentry.session import cached, side_by_side
 from paysentry.sources.database import DatabaseStore
 from paysentry.sources.stores import Insertion, Store
-from paysentry.sources.tables import BatchTable
+from paysentry.sources.tables import BatchTable, local_table
 from paysentry.sources.topics import Topic
-from paysentry.streaming.jobs import Batch, StreamJob, cached
+from paysentry.streaming.jobs import Batch, StreamJob
 
-LOG_ENTRY = record(
-    entry_id=LONG, topic=TEXT, outcome=TEXT, messages=LONG, elapsed_ms=LONG, logged_at=TIME
-)
+_OUTCOME = record(outcome=TEXT, messages=LONG, elapsed_ms=LONG)
+LOG_ENTRY = record(_OUTCOME, entry_id=LONG, topic=TEXT, logged_at=TIME)
 
 Listener = Callable[[Insertion], None]
 
@@ -63,31 +64,32 @@ class Loader(StreamJob):
         started = time.monotonic()
         with cached(batch.rows) as decoded:
             loadable, rejected = split_rejects(decoded, REQUIRED_TO_LOAD, self.store.accepts())
-            self.rejects.append(rejected, batch.key)
             offered = loadable.select(*self.store.fields, "message_id")
-            insertion = self.store.insert(offered, "message_id", batch.key)
-            elapsed_ms = round((time.monotonic() - started) * 1000)
-            counts = _outcome_counts(offered, insertion.rows, rejected)
-            self.log.append(self._log_entries(counts, batch, elapsed_ms), batch.key)
-        for listener in self.listeners:
-            listener(insertion)
+            insertion, offered_count, rejected_count, _ = side_by_side(
+                self.spark,
+                [
+                    partial(self.store.insert, offered, "message_id", batch.key),
+                    offered.count,
+                    rejected.count,
+                    partial(self.rejects.append, rejected, batch.key),
+                ],
+            )
+        elapsed_ms = round((time.monotonic() - started) * 1000)
+        log = partial(self._log, insertion, offered_count, rejected_count, elapsed_ms)
+        side_by_side(self.spark, [log, *(partial(tell, insertion) for tell in self.listeners)])
 
-    def _log_entries(self, counts: DataFrame, batch: Batch, elapsed_ms: int) -> DataFrame:
-        return counts.withColumns(
+    def _log(self, insertion: Insertion, offered: int, rejected: int, elapsed_ms: int) -> None:
+        stored = insertion.rows.count()
+        outcomes = [
+            ("stored", stored, elapsed_ms),
+            ("duplicate", offered - stored, None),
+            ("rejected", rejected, None),
+        ]
+        entries = local_table(self.spark, outcomes, _OUTCOME).where("messages > 0").withColumns(
             {
-                "entry_id": F.xxhash64(F.lit(batch.key), "outcome"),
+                "entry_id": F.xxhash64(F.lit(insertion.batch_key), "outcome"),
                 "topic": F.lit(self.name),
-                "elapsed_ms": F.when(F.col("outcome") == "stored", elapsed_ms),
                 "logged_at": F.lit(utc_now()),
             }
         )
-
-
-def _outcome_counts(offered: DataFrame, inserted: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The number of `messages` per `outcome`; the duplicates are those offered but not inserted."""
-    tallies = (
-        offered.selectExpr("'duplicate' AS outcome", "1 AS messages")
-        .union(inserted.selectExpr("stack(2, 'stored', 1, 'duplicate', -1)"))
-        .union(rejected.selectExpr("'rejected'", "1"))
-    )
-    return tallies.groupBy("outcome").agg(F.sum("messages").alias("messages"))
+        self.log.append(entries.coalesce(1), insertion.batch_key)

@@ -14,6 +14,9 @@ from paysentry.sources.tables import BatchTable, conform
 ROWS_PER_BATCH = 200_000_000
 MAX_BATCHES = 1_000
 
+# A batch gets a file per core, so that all of them can read it, unless files would be smaller.
+_MIN_FILE_ROWS = 4_000
+
 
 class Replay:
     """A table cut into consecutive batches that are handed to a `BatchTable` one at a time.
@@ -27,9 +30,11 @@ class Replay:
         self._target = target
         self._id = uuid4().hex
         self._staged = target.folder / f"_staging/{self._id}"
-        part = _part_of(order, _cuts(rows, order, batches))
-        parted = conform(rows, target.schema).withColumn("part", part)
-        parted.write.partitionBy("part").parquet(self._staged.path)
+        row_count, cuts = _count_and_cuts(rows, order, batches)
+        files = (len(cuts) + 1) * rows.sparkSession.sparkContext.defaultParallelism
+        writer = conform(rows, target.schema).withColumn("part", _part_of(order, cuts)).write
+        writer.option("maxRecordsPerFile", max(_MIN_FILE_ROWS, ceil(row_count / files)))
+        writer.partitionBy("part").parquet(self._staged.path)
         self._parts = sorted(map(int, self._staged.labels("part")))
         if not self._parts:
             target.append(rows, self._id)
@@ -54,14 +59,15 @@ def play(replays: Sequence[Replay], queries: Sequence[StreamingQuery]) -> None:
             query.processAllAvailable()
 
 
-def _cuts(rows: DataFrame, order: Column, batches: int) -> list[int]:
-    """Values of `order` that part the rows about evenly, from one pass over that column."""
+def _count_and_cuts(rows: DataFrame, order: Column, batches: int) -> tuple[int, list[int]]:
+    """The number of rows and values of `order` that part them evenly, from one pass."""
     levels = constant([step / MAX_BATCHES for step in range(MAX_BATCHES)], "array<double>")
-    row_count, quantiles = rows.agg(F.count("*"), F.percentile_approx(order, levels)).first()
+    quantiles = F.percentile_approx(order, levels, 2 * MAX_BATCHES)
+    row_count, values = rows.agg(F.count("*"), quantiles).first()
     if not row_count:
-        return []
+        return 0, []
     batches = min(max(batches, ceil(row_count / ROWS_PER_BATCH)), MAX_BATCHES)
-    return sorted({quantiles[cut * MAX_BATCHES // batches] for cut in range(1, batches)})
+    return row_count, sorted({values[cut * MAX_BATCHES // batches] for cut in range(1, batches)})
 
 
 def _part_of(value: Column, cuts: Sequence[int], first: int = 0) -> Column:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,11 @@ from paysentry.operators.messages import (
 )
 from paysentry.operators.monitoring import fraud_only
 from paysentry.schemas import LONG, record
+from paysentry.session import cached, side_by_side
 from paysentry.settings import DEPLOYED, ScoringRules
 from paysentry.sources.tables import BatchTable
 from paysentry.sources.topics import Topic
-from paysentry.streaming.jobs import Batch, StreamJob, cached
+from paysentry.streaming.jobs import Batch, StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -77,26 +79,25 @@ class Scorer(StreamJob):
         """Quarantine the incomplete messages of a batch, and score and publish the others."""
         with cached(batch.rows) as decoded:
             complete, incomplete = split_rejects(decoded, REQUIRED_TO_SCORE)
-            self.quarantine.append(incomplete, batch.key)
-            row_count = complete.count()
+            set_aside = partial(self.quarantine.append, incomplete, batch.key)
+            model, row_count, _ = side_by_side(
+                self.spark, [self.models.load, complete.count, set_aside]
+            )
             if row_count:
-                self._publish(self._score(complete, row_count), batch)
-                log.info("batch %d: scored %d messages", batch.number, row_count)
+                featured = with_batch_features(complete, row_count, "message_id", self.rules)
+                self._publish(model.score(featured, self.rules), model.name, batch)
+                log.info("batch %d: %s scored %d messages", batch.number, model.name, row_count)
 
-    def _score(self, payments: DataFrame, row_count: int) -> DataFrame:
-        model = self.models.load()
-        featured = with_batch_features(payments, row_count, "message_id", self.rules)
-        return encode_scored(model.score(featured, self.rules)).select(
+    def _publish(self, scored: DataFrame, model_name: str, batch: Batch) -> None:
+        messages = encode_scored(scored).select(
             "message_id",
             F.lit(utc_now()).alias("received_at"),
             "payload",
-            F.lit(model.name).alias("model_name"),
+            F.lit(model_name).alias("model_name"),
             "fraud_score",
             "fraud_flag",
         )
-
-    def _publish(self, messages: DataFrame, batch: Batch) -> None:
         with cached(messages):
-            for route in self.routes:
-                route.send(messages, batch.key)
-            self.counts.append(batch_stats(messages), batch.key)
+            writes = [partial(route.send, messages, batch.key) for route in self.routes]
+            writes.append(partial(self.counts.append, batch_stats(messages), batch.key))
+            side_by_side(self.spark, writes)

@@ -3,14 +3,16 @@
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentry.functions import arrival_sums
+from paysentry.functions.numbers import floor_div
 from paysentry.functions.times import MICROS
 from paysentry.operators.features import frame_features, frame_measures
-from paysentry.operators.ordered import SLICE, in_slices, one_slice_per_task
+from paysentry.operators.ordered import SLICE, Slices
 from paysentry.schemas import DOUBLE, LONG, TEXT, record
+from paysentry.session import side_by_side
 from paysentry.settings import DEPLOYED, LATENESS_SECONDS, ScoringRules
 from paysentry.sources.tables import BatchTable
 from paysentry.streaming.jobs import Batch, CarriedRows, StreamJob
@@ -26,6 +28,9 @@ USER_FEATURES = record(
     failed_transaction_count_10m=LONG,
 )
 
+_ARRIVAL_ORDER = ("user_id", "received", "arrival_seq")
+_LONG_AGO = -(2**62)
+
 
 class UserFeatureJob(StreamJob):
     """Emits each payment's features once, on arrival, and never revises them.
@@ -53,39 +58,55 @@ class UserFeatureJob(StreamJob):
         self._measures = list(frame_measures(rules))
 
     def stream(self) -> DataFrame:
-        """The payments that came on time. No later frame reaches back before `needed_from`."""
-        delay = F.unix_micros("received_at") - F.unix_micros("event_time")
-        reach = self._lateness + self._rules.frame_seconds
-        on_time = F.col("user_id").isNotNull() & (delay <= self._lateness * MICROS)
-        return self._payments.where(on_time).select(
+        """The payments that came on time, with what each adds to a frame."""
+        received = F.unix_micros("received_at")
+        in_time = received - F.unix_micros("event_time") <= self._lateness * MICROS
+        return self._payments.where(F.col("user_id").isNotNull() & in_time).select(
             "user_id",
-            "received_at",
+            received.alias("received"),
             "arrival_seq",
             F.unix_seconds("event_time").alias("second"),
-            (F.unix_seconds("received_at") - reach).alias("needed_from"),
             *(value.cast("double").alias(n) for n, value in frame_measures(self._rules).items()),
         )
 
     def process(self, batch: Batch) -> None:
         """Emit the features of a batch and hand on the history that is still needed."""
         history = self.history.before(batch)
-        known = batch.rows if history is None else batch.rows.unionByName(history, True)
-        sliced = in_slices(known, ["user_id", "received_at", "arrival_seq"])
-        self.sink.append(self._features(sliced), batch.key)
+        known = batch.rows
+        if history is not None:
+            known = known.unionByName(history, allowMissingColumns=True)
+        latest = batch.rows.agg(F.max("received")).scalar()
+        needed = self._per_second(known.where(F.col("second") >= self._needed_from(latest)))
+        side_by_side(
+            self.spark,
+            [
+                lambda: self.sink.append(self._features(known), batch.key),
+                lambda: self.history.hand_on(batch, needed),
+            ],
+        )
 
-        needed_from = batch.rows.agg(F.max("needed_from")).scalar()
-        needed = known.where(F.col("second") >= F.coalesce(needed_from, F.col("second")))
-        self.history.hand_on(batch, self._per_second(needed))
+    def _needed_from(self, received: Column) -> Column:
+        """The earliest second that the frame of a payment received then, or later, can reach."""
+        reach = self._lateness + self._rules.frame_seconds
+        return F.coalesce(floor_div(received, MICROS) - reach, F.lit(_LONG_AGO))
 
-    def _features(self, sliced: DataFrame) -> DataFrame:
-        """History has no `received_at`, so it sorts before its user's payments."""
+    def _features(self, known: DataFrame) -> DataFrame:
+        """History has no time of receipt, so it sorts before its user's payments."""
+        slices = Slices(known, _ARRIVAL_ORDER)
+        rows = slices.rows
+        if slices.cuts:
+            rows = rows.unionByName(self._earlier_slices(slices), allowMissingColumns=True)
         ordered = (
-            one_slice_per_task(sliced.unionByName(self._earlier_slices(sliced), True))
-            .sortWithinPartitions("user_id", "received_at", "arrival_seq")
-            .withColumn("is_payment", F.col("received_at").isNotNull())
-            .drop(SLICE, "received_at")
-            .fillna(0, ["arrival_seq"])
-            .fillna(-(2**62), ["needed_from"])
+            slices.one_per_task(rows)
+            .sortWithinPartitions(*_ARRIVAL_ORDER)
+            .select(
+                "user_id",
+                F.coalesce("arrival_seq", F.lit(0)).alias("arrival_seq"),
+                F.col("received").isNotNull().alias("is_payment"),
+                self._needed_from(F.col("received")).alias("needed_from"),
+                "second",
+                *self._measures,
+            )
         )
         add_up = partial(
             arrival_sums.sum_earlier_arrivals,
@@ -96,15 +117,24 @@ class UserFeatureJob(StreamJob):
         features = {"frame_rows": F.col("payments")} | frame_features(F.struct(*self._measures))
         return ordered.mapInPandas(add_up, sums).withColumns(features)
 
-    def _earlier_slices(self, sliced: DataFrame) -> DataFrame:
+    def _earlier_slices(self, slices: Slices) -> DataFrame:
         """For a busy user who spans slices, what each slice needs of the slices before it."""
-        head = F.min_by(F.struct("user_id", "needed_from"), F.struct("user_id", "received_at"))
-        # There is one head per slice, so they can be broadcast.
-        heads = F.broadcast(sliced.groupBy(F.col(SLICE).alias("later")).agg(head.alias("head")))
-        continues = (F.col("user_id") == F.col("head.user_id")) & (F.col(SLICE) < F.col("later"))
-        seconds = self._per_second(sliced.join(heads, continues, "left_semi"), SLICE)
-        needed = seconds.join(heads, continues & (F.col("second") >= F.col("head.needed_from")))
-        return self._per_second(needed, "later").withColumnRenamed("later", SLICE)
+        number = F.col("id").cast("int")
+        first = slices.first_key(number)
+        heads = self.spark.range(1, len(slices.cuts) + 1, numPartitions=1).select(
+            number.alias("later"),
+            first["key0"].alias("first_user"),
+            self._needed_from(first["key1"]).alias("needed_from"),
+        )
+        needed = (
+            (F.col("user_id") == F.col("first_user"))
+            & (F.col(SLICE) < F.col("later"))
+            & (F.col("second") >= F.col("needed_from"))
+        )
+        # There is one head per cut, so they can be broadcast.
+        seconds = self._per_second(slices.rows.join(F.broadcast(heads), needed, "left_semi"), SLICE)
+        lent = self._per_second(seconds.join(F.broadcast(heads), needed), "later")
+        return lent.withColumnRenamed("later", SLICE)
 
     def _per_second(self, rows: DataFrame, *keys: str) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in self._measures)

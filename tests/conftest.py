@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from paysentry.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from paysentry.session import SMALL_TASK_ROWS_SETTING, build_session
+from tests.awkward_export import write_awkward_export
 
 
 @pytest.fixture(scope="session")
@@ -46,15 +45,29 @@ def data_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    """Tables in which even rare categories have both labels, so converged weights are finite."""
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture
 def spread_out(spark):
     """Make Spark treat a few rows like many: no merged partitions and no automatic broadcasts."""
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        SMALL_TASK_ROWS_SETTING: "5",
     }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_export(folder)
+    return str(folder)

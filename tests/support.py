@@ -1,11 +1,13 @@
 """Comparing results, and reading the exported tables without Spark."""
 
 import math
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 
+from paysentry.sources.tables import local_table
+
 
 def rows_of(frame):
     """A DataFrame's rows as dicts, with times in UTC."""
@@ -41,6 +43,16 @@ def assert_same_rows(actual, expected):
         assert all(_close(got[name], wanted[name]) for name in got), f"{got} != {wanted}"
 
 
+def at(seconds):
+    """A moment so many seconds after the start of the day that ends at the export's clock."""
+    return datetime(2024, 1, 30, tzinfo=UTC) + timedelta(seconds=seconds)
+
+
+def table(spark, schema, rows):
+    """A DataFrame from dicts; a column that a dict leaves out is null."""
+    return local_table(spark, [[row.get(name) for name in schema.names] for row in rows], schema)
+
+
 def plan_of(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

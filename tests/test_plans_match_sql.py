@@ -26,3 +26,11 @@ def test_job_matches_its_sql(spark, data_dir, job, sql):
     expected = run_sql(data_dir, sql)
     assert expected
     assert_same_rows(rows_of(job(spark, data_dir)), expected)
+
+
+@pytest.mark.usefixtures("spread_out")
+@pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
+def test_job_matches_its_sql_on_hot_keys_and_boundaries(spark, awkward_dir, job, sql):
+    expected = run_sql(awkward_dir, sql)
+    assert expected
+    assert_same_rows(rows_of(job(spark, awkward_dir)), expected)
