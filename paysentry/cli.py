@@ -201,7 +201,7 @@ def _keep_running(spark: SparkSession, jobs: Sequence[StreamJob], options: Names
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(
         prog="paysentry",
-        description="Topics are folders or kafka://host:port/name; stores are folders or JDBC URLs.",
+        description="A topic is a folder or kafka://host:port/name, a store a folder or JDBC URL.",
     )
     commands = parser.add_subparsers(dest="command", required=True)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paysentry.functions.payloads import constant
 from paysentry.operators.ordered import with_rank
 from paysentry.schemas import CATEGORIES
-from paysentry.session import cut_lineage
+from paysentry.session import cut_lineage, few_rows
 from paysentry.sources.tables import local_table
 
 # The most rows of a vocabulary or model that the application holds itself. Larger ones stay tables.
@@ -37,8 +37,8 @@ def index_categories(rows: DataFrame) -> DataFrame:
         .agg(F.count("seen").alias("row_count"))
     )
     order = [F.col("category").isNull(), -F.col("row_count"), "category"]
-    few = counts.take(INLINE_ROWS + 1)
-    if len(few) <= INLINE_ROWS:
+    few = few_rows(counts, INLINE_ROWS)
+    if few is not None:
         rank = F.row_number().over(Window.partitionBy("feature").orderBy(*order))
         ranked = local_table(spark, few, counts.schema).coalesce(1).withColumn("rank", rank)
     else:
@@ -61,8 +61,8 @@ class CategoryLookup:
         self.table = table.select("feature", "category", value)
         self._value = value
         self._inline: dict[str, dict[str | None, float]] | None = None
-        few = self.table.take(INLINE_ROWS + 1)
-        if len(few) <= INLINE_ROWS:
+        few = few_rows(self.table, INLINE_ROWS)
+        if few is not None:
             self.table = local_table(table.sparkSession, few, self.table.schema)
             self._inline = defaultdict(lambda: defaultdict(float))
             for feature, category, number in few:

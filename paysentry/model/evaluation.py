@@ -228,11 +228,17 @@ def _ranking_quality(lanes: DataFrame, by: Sequence[str], cut: float) -> DataFra
 
 
 def _class_quantiles(scored: DataFrame, per_class: int) -> list[float]:
-    """Ascending scores that cut each class into even parts, from the lowest score on."""
+    """Ascending cutoffs that part each class evenly, from the lowest score on.
+
+    Each lies a hair below an actual score, so it takes the same rows where that score is computed
+    with another rounding error.
+    """
     levels = constant([step / per_class for step in range(1, per_class + 1)], "array<double>")
     quantiles = F.percentile_approx("fraud_score", levels, 40 * per_class)
     classes = scored.groupBy(LABEL).agg(F.array_append(quantiles, F.min("fraud_score"))).collect()
-    return sorted({score for _, scores in classes for score in scores}) if len(classes) == 2 else []
+    if len(classes) < 2:
+        return []
+    return sorted({score * (1 - 1e-10) for _, scores in classes for score in scores})
 
 
 def _class_counts() -> list[Column]:

@@ -19,16 +19,23 @@ class ModelFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._models = SnapshotTable(spark, f"{path}/terms", keep=None)
         self._reports = SnapshotTable(spark, f"{path}/reports", keep=None)
-        self._loaded: dict[int | None, FraudModel] = {}
+        self._loaded: dict[int, FraudModel] = {}
 
     def save(self, model: FraudModel) -> int:
         """Make `model` the current one and return its version."""
         self._models.replace(model.terms.withColumn("model_name", F.lit(model.name)))
-        return self._models.latest_version()
+        return self.current_version()
+
+    def current_version(self) -> int:
+        """The version of the model that was saved last."""
+        version = self._models.latest_version()
+        if version is None:
+            raise FileNotFoundError(f"no model has been saved in {self._models.folder.path}")
+        return version
 
     def load(self, version: int | None = None) -> FraudModel:
-        """The current model, or an earlier one. While it is unchanged this costs one listing."""
-        version = self._models.latest_version() if version is None else version
+        """The current model, or an earlier one. Loading the same version again reads nothing."""
+        version = version or self.current_version()
         if version not in self._loaded:
             terms = self._models.read(version)
             self._loaded = {version: FraudModel(terms.select("model_name").first()[0], terms)}

@@ -17,7 +17,7 @@ from paysentry.model.logistic import INTERCEPT, TERM, FraudModel
 from paysentry.model.registry import ModelFolder
 from paysentry.model.splits import is_usable, side, split_at_random
 from paysentry.schemas import CATEGORIES, FEATURE_SETS, LABEL, NUMBERS
-from paysentry.session import cached, side_by_side
+from paysentry.session import cut_lineage, side_by_side
 from paysentry.sources.tables import local_table
 from paysentry.sources.training_files import read_training_csv
 
@@ -68,10 +68,8 @@ def fit_penalised(training: DataFrame, penalties: Mapping[str, float]) -> list[F
     if training.isEmpty():
         return [_untrained(spark, name) for name in penalties]
     encoder, vectors = _encode(training, NUMBERS)
-    with cached(vectors):
-        vectors.count()
-        fits = [partial(_fit, vectors, encoder, NUMBERS, *named) for named in penalties.items()]
-        return side_by_side(spark, fits)
+    fits = [partial(_fit, vectors, encoder, NUMBERS, *named) for named in penalties.items()]
+    return side_by_side(spark, fits)
 
 
 def train_and_save(
@@ -128,9 +126,10 @@ def weight_table(fit: Fit, training: DataFrame) -> DataFrame:
 
 
 def _encode(training: DataFrame, numbers: Sequence[str]) -> tuple[FeatureEncoder, DataFrame]:
+    """The vectors are checkpointed: MLlib reads them twice, and again if it loses an executor."""
     encoder = FeatureEncoder(training)
     vectors = encoder.with_vectors(training.select(LABEL, *numbers, *CATEGORIES), numbers)
-    return encoder, vectors.select(LABEL, "features", F.lit(1.0).alias(_ROW_WEIGHT))
+    return encoder, cut_lineage(vectors.select(LABEL, "features", F.lit(1.0).alias(_ROW_WEIGHT)))
 
 
 def _fit(

@@ -12,7 +12,7 @@ from paysentry.functions.fields import all_of
 from paysentry.functions.numbers import exact_parts, floor_div
 from paysentry.functions.times import HOUR
 from paysentry.schemas import DOUBLE
-from paysentry.session import small_task_rows
+from paysentry.session import few_rows, small_task_rows
 
 SALTS = 32
 
@@ -74,20 +74,21 @@ def with_trailing_sums(
 def _is_crowded(rows: DataFrame, key: str, block: int) -> Column | None:
     """Whether a row's key has more rows in some block than a task should get; `None` if none has.
 
-    A sample decides. That picks the way in which a key is summed, and never its sums.
+    A sample decides, and if it finds too many keys to list, all count as crowded. That picks the
+    way in which a key is summed, and never its sums.
     """
     limit = small_task_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_CROWD / limit)
-    found = (
+    crowded = (
         rows.sample(fraction, seed=0)
         .groupBy(F.xxhash64(key).alias("digest"), floor_div(F.col("_second"), block))
         .count()
         .where(F.col("count") > limit * fraction)
         .select("digest")
         .distinct()
-        .take(MAX_LISTED_KEYS + 1)
     )
-    if len(found) > MAX_LISTED_KEYS:
+    found = few_rows(crowded, MAX_LISTED_KEYS)
+    if found is None:
         return F.lit(True)
     return F.xxhash64(key).isin([row.digest for row in found]) if found else None
 

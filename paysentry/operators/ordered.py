@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from paysentry.functions.fields import all_of
+from paysentry.functions.numbers import indicator
 from paysentry.functions.payloads import constant
 from paysentry.session import small_task_rows
 
@@ -48,24 +49,31 @@ class Slices:
         self.key = F.struct(*(column.alias(f"key{i}") for i, column in enumerate(columns)))
         keys = rows.select(self.key.alias("key")).select("key.*")
         self.cuts = _sample_cuts(keys, per_task)
-        self._cuts = constant([cut.asDict() for cut in self.cuts], ArrayType(keys.schema))
-        self.rows = rows.withColumn(SLICE, self._bisect() if self.cuts else F.lit(0))
+        self._key_list = ArrayType(keys.schema)
+        self.rows = self._with_slice(rows)
 
     def first_key(self, number: Column) -> Column:
         """The key at which a slice begins; null for slice 0 and beyond the last."""
-        return F.get(self._cuts, number - 1)
+        return self._pick(self.cuts, number - 1)
 
     def one_per_task(self, rows: DataFrame) -> DataFrame:
         """Partition by `SLICE` itself. Hashing it would put several slices in one task."""
         return rows.repartitionById(len(self.cuts) + 1, F.col(SLICE))
 
-    def _bisect(self) -> Column:
-        def advance(number: Column, step: Column) -> Column:
-            reached = self.key >= self.first_key(number + step)
-            return F.when(reached, number + step).otherwise(number)
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Bisect the cuts, with one projection for each bit of the slice's number.
 
-        steps = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        The closing generator keeps Spark from copying all these steps into later filters.
+        """
+        number = F.col(SLICE)
+        rows = rows.withColumn(SLICE, F.lit(0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            middle = self._pick(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], number)
+            rows = rows.withColumn(SLICE, 2 * number + indicator(self.key >= middle))
+        return rows.withColumn(SLICE, F.explode(F.array(number)))
+
+    def _pick(self, keys: Sequence[Row], index: Column) -> Column:
+        return F.get(constant([key.asDict() for key in keys], self._key_list), index)
 
 
 def with_running(

@@ -12,8 +12,8 @@ from paysentry.functions.numbers import percentage, sum_or_zero, whole_div
 from paysentry.functions.times import DAY, HOUR, event_date, period_start
 from paysentry.operators.monitoring import fraud_only
 from paysentry.operators.ordered import SLICE, Slices
-from paysentry.session import cut_lineage
 from paysentry.settings import DEPLOYED, HIGH_SEVERITY, LATENESS_SECONDS, STANDALONE
+from paysentry.sources.tables import broadcast_if_few
 
 SEGMENT_DIMENSIONS = ("transaction_type", "device_type", "location", "merchant_category")
 
@@ -22,6 +22,7 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 5_000
 
 _SCORE_SLICES_PER_TASK = 16
+_MAX_BROADCAST_BUDGETS = 20_000
 
 
 def fraud_rate_by_segment(
@@ -83,7 +84,7 @@ def alert_budget_cutoffs(
     dated = transactions.select(event_date(), "fraud_score")
     sliced = Slices(dated, ["fraud_score"], per_task=_SCORE_SLICES_PER_TASK).rows
     of_date = Window.partitionBy("event_date")
-    budgets = cut_lineage(
+    budgets = (
         sliced.groupBy("event_date", SLICE)
         .agg(
             F.count("*").alias("rows"),
@@ -103,14 +104,14 @@ def alert_budget_cutoffs(
         .where((budget - F.col("above_slice")).between(1, rows))
         .drop("rows")
     )
+    budgets = broadcast_if_few(budgets, _MAX_BROADCAST_BUDGETS)
     in_slice = ["event_date", SLICE]
     from_the_top = Window.partitionBy("event_date", "budget_percent").orderBy(score.desc())
-    # The calendar bounds the broadcast: there is one row per date and budget.
     return (
-        sliced.join(F.broadcast(budgets), in_slice, "left_semi")
+        sliced.join(budgets, in_slice, "left_semi")
         .groupBy(*in_slice, "fraud_score")
         .agg(F.count("*").alias("rows"))
-        .join(F.broadcast(budgets), in_slice)
+        .join(budgets, in_slice)
         .withColumn("alert_count", F.col("above_slice") + F.sum(rows).over(from_the_top))
         .where((F.col("alert_count") - budget).between(0, rows - 1))
         .select(

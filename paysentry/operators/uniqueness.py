@@ -21,18 +21,18 @@ def first_arrivals(rows: DataFrame, key: str, arrival: str) -> DataFrame:
     return rows.groupBy(key).agg(first).select(key, "first.*")
 
 
-def not_yet_stored(
-    rows: DataFrame, stored: DataFrame, key: str, key_bytes: int | None = None
+def first_unstored(
+    rows: DataFrame, stored: DataFrame, key: str, arrival: str, key_bytes: int
 ) -> DataFrame:
-    """The rows, already unique on `key`, whose key isn't in `stored`.
+    """The first arrival of each key that isn't in `stored`, whose keys are unique.
 
-    If `key_bytes`, the measured size of their keys, is small, the keys travel to the store, which
-    is then only scanned. Otherwise the keys of both sides are shuffled.
+    If `key_bytes`, the measured size of the rows' keys, is small, the keys travel to the store,
+    which is then only scanned. Otherwise the keys of both sides are shuffled.
     """
     known = stored.select(key)
-    if key_bytes is not None and key_bytes <= MAX_BROADCAST_BYTES:
+    if key_bytes <= MAX_BROADCAST_BYTES:
         known = F.broadcast(known.join(F.broadcast(rows.select(key)), key, "left_semi"))
-    return rows.join(known, key, "left_anti")
+    return first_arrivals(rows, key, arrival).join(known, key, "left_anti")
 
 
 def first_per_transaction(payments: DataFrame) -> DataFrame:

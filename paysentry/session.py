@@ -8,7 +8,7 @@ from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 Result = TypeVar("Result")
 
@@ -19,6 +19,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -74,6 +75,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def few_rows(rows: DataFrame, limit: int) -> list[Row] | None:
+    """All the rows if there are at most `limit`, and otherwise `None`."""
+    head = rows.take(limit + 1)
+    return head if len(head) <= limit else None
+
+
 def small_task_rows(spark: SparkSession) -> int:
     """How many rows are too few to be worth spreading over tasks. Results never depend on it."""
     return int(spark.conf.get(SMALL_TASK_ROWS_SETTING, "50000"))

@@ -12,15 +12,17 @@ from pyspark.sql.types import DateType, StructType
 from paysentry.functions.numbers import sum_or_zero
 from paysentry.functions.times import as_utc, utc_date, utc_now
 from paysentry.operators.ordered import with_rank
-from paysentry.operators.uniqueness import first_arrivals, not_yet_stored
+from paysentry.operators.uniqueness import first_unstored
 from paysentry.schemas import ALERT, LONG, TIME, TRANSACTION, record
+from paysentry.session import cut_lineage
 from paysentry.sources.tables import BATCH, BatchTable
 
 # What a key costs in a broadcast hash table, beyond its own bytes.
 _KEY_OVERHEAD_BYTES = 48
 
-# The most ids that one insert may use up. It leaves room for over a hundred million inserts.
-_MAX_ID_SPAN = 2**36
+# The gaps of one insert may use up this share of the ids that are left, so they never run out.
+_MAX_ID_SHARE = 1e-6
+_LAST_POSSIBLE_ID = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ class UniqueTable:
     def adopt(self, rows: DataFrame) -> None:
         """Take over the rows of another table with unique keys, except those already here."""
         if self._table.folder.labels(BATCH):
-            rows = not_yet_stored(rows, self.read(), self._key)
+            rows = rows.join(self.read(), self._key, "left_anti")
         self._append(rows, f"adopted-{uuid4().hex}")
 
     def insert(self, rows: DataFrame, arrival: str, batch_key: str | None = None) -> Insertion:
@@ -73,8 +75,7 @@ class UniqueTable:
         if not replayed:
             extent = self._measure(rows, arrival)
             nearby = self.read().where(F.col(self._key).between(extent.low_key, extent.high_key))
-            firsts = first_arrivals(rows, self._key, arrival)
-            fresh = not_yet_stored(firsts, nearby, self._key, extent.key_bytes)
+            fresh = first_unstored(rows, nearby, self._key, arrival, extent.key_bytes)
             self._append(self._stamp(fresh, arrival, extent), batch_key)
         return Insertion(self._table.read_batch(batch_key).drop(BATCH), batch_key, replayed)
 
@@ -131,10 +132,10 @@ class Store(UniqueTable):
     def _stamp(self, fresh: DataFrame, arrival: str, extent: Row) -> DataFrame:
         """Ids follow the arrival numbers, which needs no sort, unless those are too far apart."""
         span = extent.last_arrival - extent.first_arrival + 1
-        if span <= _MAX_ID_SPAN:
+        if span <= (_LAST_POSSIBLE_ID - self.last_id()) * _MAX_ID_SHARE:
             numbered = fresh.withColumn("_number", F.col(arrival) - extent.first_arrival + 1)
         else:
-            numbered, span = with_rank(fresh, "_number", [arrival]), extent.rows
+            numbered, span = with_rank(cut_lineage(fresh), "_number", [arrival]), extent.rows
         ids = F.col("_number") + self.last_id()
         self._last_id += span
         return numbered.withColumns({"id": ids, "created_at": F.lit(as_utc(self._clock()))})

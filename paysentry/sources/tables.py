@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paysentry.schemas import TEXT, record
+from paysentry.session import cut_lineage, few_rows
 from paysentry.sources.folders import Folder
 
 BATCH = "batch"
@@ -21,6 +22,14 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def broadcast_if_few(rows: DataFrame, limit: int) -> DataFrame:
+    """The rows, computed once, to be broadcast in joins if there are at most `limit`."""
+    few = few_rows(rows, limit)
+    if few is None:
+        return cut_lineage(rows)
+    return F.broadcast(local_table(rows.sparkSession, few, rows.schema))
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows with exactly the columns of `schema`; those that they lack are null."""
     present = set(rows.columns)

@@ -13,6 +13,8 @@ from paysentry.settings import TRIGGER_SECONDS
 from paysentry.sources.folders import Folder
 from paysentry.sources.tables import SnapshotTable
 
+_COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -47,6 +49,8 @@ class StreamJob(ABC):
         """Run a batch every `trigger_seconds`; with `None`, work off what is there and stop."""
 
         def handle(rows: DataFrame, number: int) -> None:
+            # A batch has a session of its own. Small cached batches shouldn't make many files.
+            rows.sparkSession.conf.set(_COALESCE_CACHED_PLANS, "true")
             self.process(Batch(rows, number, f"{self.job_id}-{number:010d}"))
 
         writer = self.stream().writeStream.foreachBatch(handle)

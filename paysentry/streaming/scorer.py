@@ -77,16 +77,24 @@ class Scorer(StreamJob):
 
     def process(self, batch: Batch) -> None:
         """Quarantine the incomplete messages of a batch, and score and publish the others."""
+        # The model is noted until the batch is done, so that a replay repeats its scores.
+        note = (self.progress / f"batch-{batch.number}").create()
+        version = int(note.pinned("model", self.models.current_version))
         with cached(batch.rows) as decoded:
             complete, incomplete = split_rejects(decoded, REQUIRED_TO_SCORE)
-            set_aside = partial(self.quarantine.append, incomplete, batch.key)
             model, row_count, _ = side_by_side(
-                self.spark, [self.models.load, complete.count, set_aside]
+                self.spark,
+                [
+                    partial(self.models.load, version),
+                    complete.count,
+                    partial(self.quarantine.append, incomplete, batch.key),
+                ],
             )
             if row_count:
                 featured = with_batch_features(complete, row_count, "message_id", self.rules)
                 self._publish(model.score(featured, self.rules), model.name, batch)
                 log.info("batch %d: %s scored %d messages", batch.number, model.name, row_count)
+        note.discard()
 
     def _publish(self, scored: DataFrame, model_name: str, batch: Batch) -> None:
         messages = encode_scored(scored).select(

@@ -5,8 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from paysentry.session import SMALL_TASK_ROWS_SETTING, build_session
+from paysentry.session import build_session
 from tests.awkward_export import write_awkward_export
+from tests.support import spreading_out
+
+# No generated code runs long enough in these tests to repay the optimising compiler.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +21,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -53,17 +58,8 @@ def large_dir(data_root):
 
 @pytest.fixture
 def spread_out(spark):
-    """Make Spark treat a few rows like many: no merged partitions and no automatic broadcasts."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        SMALL_TASK_ROWS_SETTING: "5",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with spreading_out(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

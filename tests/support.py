@@ -1,11 +1,13 @@
 """Comparing results, and reading the exported tables without Spark."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 
+from paysentry.session import SMALL_TASK_ROWS_SETTING
 from paysentry.sources.tables import local_table
 
 
@@ -53,6 +55,23 @@ def table(spark, schema, rows):
     return local_table(spark, [[row.get(name) for name in schema.names] for row in rows], schema)
 
 
+@contextmanager
+def spreading_out(spark):
+    """Make Spark treat a few rows like many: slices, no merged partitions, no chance broadcasts."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        SMALL_TASK_ROWS_SETTING: "5",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def plan_of(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

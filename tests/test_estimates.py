@@ -85,7 +85,7 @@ def test_roc_curve(spark, folder):
     assert curve[0][1:4] == (None, 0.0, 0.0) and curve[-1][2:4] == (1.0, 1.0)
     assert all(higher > lower for higher, lower in pairwise(cutoffs[1:]))
     for _, cutoff, *rates, _ in curve[1:]:
-        reached = scores >= cutoff * (1 - 1e-14)
+        reached = scores >= cutoff
         assert rates == pytest.approx([reached[labels == n].mean() for n in (0, 1)], abs=0.001)
     assert set(areas) == {areas[0]} and areas[0] == pytest.approx(np.trapezoid(up, across))
     assert areas[0] == pytest.approx(pairwise_auc(rows, scores), abs=0.002)

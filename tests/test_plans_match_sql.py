@@ -3,11 +3,12 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from paysentry import plans
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, spreading_out
 
 
 def jobs_with_sql():
@@ -21,16 +22,27 @@ def jobs_with_sql():
                 yield pytest.param(job, getattr(statements, job_name.upper()), id=job_name)
 
 
-@pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_matches_its_sql(spark, data_dir, job, sql):
-    expected = run_sql(data_dir, sql)
-    assert expected
-    assert_same_rows(rows_of(job(spark, data_dir)), expected)
+@pytest.fixture(scope="module", params=["export", "hot keys and boundaries"])
+def folder(request, spark, data_dir, awkward_dir):
+    if request.param == "export":
+        yield data_dir
+    else:
+        with spreading_out(spark):
+            yield awkward_dir
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """Each selected job's rows. Small jobs mostly wait for Spark, so several run at once."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in selected)
+    with ThreadPoolExecutor(5) as pool:
+        yield {job: pool.submit(lambda job: rows_of(job(spark, folder)), job) for job in jobs}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("spread_out")
 @pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_matches_its_sql_on_hot_keys_and_boundaries(spark, awkward_dir, job, sql):
-    expected = run_sql(awkward_dir, sql)
+def test_job_matches_its_sql(folder, results, job, sql):
+    expected = run_sql(folder, sql)
     assert expected
-    assert_same_rows(rows_of(job(spark, awkward_dir)), expected)
+    assert_same_rows(results[job].result(), expected)

@@ -99,15 +99,17 @@ def test_more_batches_give_the_same_result(spark, awkward_dir, job, sql):
     assert_same_rows(rows_of(job(spark, awkward_dir, batches=6)), run_sql(awkward_dir, sql))
 
 
-def test_scorer_quarantines_counts_and_finishes_a_half_published_batch(spark, system):
+def test_scorer_quarantines_counts_and_finishes_a_half_published_batch(spark, system, tiny_dir):
     send(spark, system.topic(INCOMING_TOPIC), 1, raw("safe"), raw("risky", 1.0), "{", raw(None))
     everything, alerts = system.routes()
     with pytest.raises(StreamingQueryException, match="on purpose"):
         system.scorer(routes=[everything, BrokenRoute(alerts.topic)]).catch_up()
     assert values_of(system.published(), "topic") == [TRANSACTIONS_TOPIC] * 2
 
+    system.models.save(saved_model(spark, tiny_dir, "lean"))
     scorer = system.scorer()
     scorer.catch_up()
+    assert set(values_of(system.published(), "model_name")) == {"deployed"}
     assert values_of(everything.topic.read(), "message_id") == [1, 2]
     assert values_of(alerts.topic.read(), "message_id") == [2]
     assert tuples_of(scorer.counts.read().drop("batch")) == [(2, 1, 1)]
