@@ -15,7 +15,8 @@ from paysentry.model.registry import ModelFolder, import_pipeline
 from paysentry.model.scoring import backfill
 from paysentry.model.training import train_from_csv
 from paysentry.operators import investigation, monitoring, trends
-from paysentry.schemas import ALERT, FEATURE_SETS, TRANSACTION
+from paysentry.operators.messages import parse_transactions
+from paysentry.schemas import ALERT, CATEGORIES, FEATURE_SETS, LABEL, PAYMENT, TRANSACTION
 from paysentry.session import build_session
 from paysentry.settings import (
     ALERTS_TOPIC,
@@ -26,15 +27,19 @@ from paysentry.settings import (
     ScoringRules,
 )
 from paysentry.sources.database import Database, DatabaseStore
+from paysentry.sources.folders import Folder
 from paysentry.sources.stores import Store
 from paysentry.sources.tables import SnapshotTable
 from paysentry.sources.topics import open_topic
+from paysentry.sources.training_files import layout_from_header
 from paysentry.streaming import recovery
 from paysentry.streaming.delivery import DeliveryWatch
 from paysentry.streaming.deployment import Deployment
 from paysentry.streaming.jobs import StreamJob, running
+from paysentry.streaming.lateness import LatenessSplitter
 from paysentry.streaming.loader import Loader
 from paysentry.streaming.scorer import Route, Scorer
+from paysentry.streaming.user_features import UserFeatureJob
 
 STORE_KINDS = {
     "transactions": (TRANSACTIONS_TOPIC, TRANSACTION, "transactions"),
@@ -74,8 +79,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def train(spark: SparkSession, options: Namespace) -> None:
     """Train the classifier from labelled CSV files, evaluate it and save it."""
-    report = train_from_csv(spark, options.input, options.model_folder, options.feature_set)
-    report.show(vertical=True)
+    layout = layout_from_header(spark, options.input)
+    lacking = {LABEL, *FEATURE_SETS[options.feature_set], *CATEGORIES}
+    lacking -= {name.lower() for name in layout.names}
+    if lacking:
+        raise SystemExit(f"the header of the files lacks {', '.join(sorted(lacking))}")
+    folders = options.input, options.model_folder
+    train_from_csv(spark, *folders, options.feature_set, layout).show(vertical=True)
 
 
 def import_model(spark: SparkSession, options: Namespace) -> None:
@@ -136,6 +146,19 @@ def watch(spark: SparkSession, options: Namespace) -> None:
     _keep_running(spark, [job], options)
 
 
+def user_features(spark: SparkSession, options: Namespace) -> None:
+    """Give each payment of a raw topic its rolling features over all earlier batches."""
+    payments = _payment_stream(spark, options)
+    job = UserFeatureJob(spark, payments, options.progress, options.output, _rules(options))
+    _keep_running(spark, [job], options)
+
+
+def divert_late(spark: SparkSession, options: Namespace) -> None:
+    """Split the payments of a raw topic into those on time and those that fell behind."""
+    job = LatenessSplitter(spark, _payment_stream(spark, options), options.progress, options.output)
+    _keep_running(spark, [job], options)
+
+
 def report(spark: SparkSession, options: Namespace) -> None:
     """Show a report over the stores, or write it as the next version of a table."""
     compute = REPORTS[options.name]
@@ -182,6 +205,12 @@ def _open_store(spark: SparkSession, kind: str, address: str) -> Store | Databas
     return Store(spark, address, fields)
 
 
+def _payment_stream(spark: SparkSession, options: Namespace) -> DataFrame:
+    messages = open_topic(spark, options.source).read_stream(Folder(spark, options.progress))
+    parsed = parse_transactions(messages).withColumnRenamed("message_id", "arrival_seq")
+    return parsed.select("arrival_seq", "received_at", *PAYMENT.names)
+
+
 def _rules(options: Namespace) -> ScoringRules:
     given = {name: getattr(options, name) for name in ("fraud_threshold", "high_risk")}
     preset = STANDALONE if options.standalone else DEPLOYED
@@ -244,6 +273,9 @@ def _parser() -> ArgumentParser:
     )
     watching.add_argument("--max-lag-seconds", type=int, help="how far the alert topic may lag")
 
+    command(user_features, "source", "progress", "output", parents=[streaming, rules])
+    command(divert_late, "source", "progress", "output", parents=[streaming])
+
     reporting = command(report)
     reporting.add_argument("name", choices=REPORTS)
     reporting.add_argument("--transactions", help="the transaction store")

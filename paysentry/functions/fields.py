@@ -17,14 +17,13 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null."""
-    return all_of(F.col(name).isNotNull() for name in columns)
+    return all_of(map(F.isnotnull, columns))
 
 
 def missing_fields(required: Mapping[str, str]) -> Column:
     """The keys of `required`, in order, whose column is null."""
-    return F.array_compact(
-        F.array(*(F.when(F.col(column).isNull(), field) for field, column in required.items()))
-    )
+    names = (F.when(F.isnull(column), field).otherwise("") for field, column in required.items())
+    return F.array_remove(F.array(*names), "")
 
 
 def or_unknown(text: Column | str) -> Column:

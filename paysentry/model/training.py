@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paysentry.functions.decisions import log_loss
 from paysentry.model.encoding import FeatureEncoder
@@ -16,7 +17,7 @@ from paysentry.model.evaluation import holdout_report
 from paysentry.model.logistic import INTERCEPT, TERM, FraudModel
 from paysentry.model.registry import ModelFolder
 from paysentry.model.splits import is_usable, side, split_at_random
-from paysentry.schemas import CATEGORIES, FEATURE_SETS, LABEL, NUMBERS
+from paysentry.schemas import CATEGORIES, FEATURE_SETS, LABEL, NUMBERS, TRAINING_RECORD
 from paysentry.session import cut_lineage, side_by_side
 from paysentry.sources.tables import local_table
 from paysentry.sources.training_files import read_training_csv
@@ -95,14 +96,18 @@ def deploy(training: DataFrame, numbers: Sequence[str], folder: ModelFolder, nam
 
 
 def train_from_csv(
-    spark: SparkSession, input_folder: str, model_folder: str, feature_set: str = "eight"
+    spark: SparkSession,
+    input_folder: str,
+    model_folder: str,
+    feature_set: str = "eight",
+    layout: StructType = TRAINING_RECORD,
 ) -> DataFrame:
     """Train on a random 80% of the usable CSV records, save the model and evaluate it on the rest.
 
     Returns one row: how many records trained, tested and were skipped, and `holdout_report`.
     """
     numbers = FEATURE_SETS[feature_set]
-    records = read_training_csv(spark, input_folder).select(LABEL, *numbers, *CATEGORIES)
+    records = read_training_csv(spark, input_folder, layout).select(LABEL, *numbers, *CATEGORIES)
     drawn, usable = split_at_random(records), is_usable(numbers)
     counts = drawn.agg(
         F.count_if(usable & (F.col("split") == "train")).alias("train_rows"),

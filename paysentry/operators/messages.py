@@ -102,23 +102,35 @@ def is_loadable() -> Column:
     return all_present(REQUIRED_TO_LOAD.values())
 
 
-def split_rejects(
+def with_verdict(
     decoded: DataFrame, required: Mapping[str, str], fits: Column | bool = True
-) -> tuple[DataFrame, DataFrame]:
-    """The decoded messages that have every required field, and the others with their reason.
+) -> DataFrame:
+    """Add the `reason` for rejecting a message, and its `missing_fields`; both are null if none.
 
-    `fits` is a further condition of the place that the messages are going to.
+    `fits` is a further condition of the place that the messages are going to. Only a rejected
+    message keeps its payload.
     """
-    complete = all_present(required.values())
     reason = (
         F.when(~F.col("is_object"), "not_an_object")
-        .when(~complete, "missing_fields")
-        .otherwise("does_not_fit")
+        .when(~all_present(required.values()), "missing_fields")
+        .when(~F.lit(fits), "does_not_fit")
     )
-    rejected = decoded.where(~(complete & fits)).select(
-        *MESSAGE.names, reason.alias("reason"), missing_fields(required).alias("missing_fields")
+    evidence = {"missing_fields": missing_fields(required), "payload": F.col("payload")}
+    return (
+        decoded.withColumn("reason", reason)
+        .withColumns({name: F.when(is_rejected(), value) for name, value in evidence.items()})
+        .drop("is_object")
     )
-    return decoded.where(complete & fits).drop("payload", "is_object"), rejected
+
+
+def is_rejected() -> Column:
+    """Whether `with_verdict` rejected a message."""
+    return F.col("reason").isNotNull()
+
+
+def split_rejects(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The messages that `with_verdict` accepted, and those that it rejected."""
+    return judged.where(~is_rejected()), judged.where(is_rejected())
 
 
 def encode_scored(scored: DataFrame) -> DataFrame:

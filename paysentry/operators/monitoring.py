@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysentry.functions.decisions import alert_severity, is_flagged
@@ -22,15 +22,20 @@ from paysentry.functions.numbers import (
     sum_or_zero,
 )
 from paysentry.functions.times import HOUR, clock_label, hours_before, period_start, utc_text
-from paysentry.operators.ordered import top, with_rank
+from paysentry.operators.ordered import latest, top, with_rank
 from paysentry.session import cut_lineage
 
 TALLIES = ("transactions", "frauds", "score_sum")
 
 
 def lookback(rows: DataFrame, as_of: datetime, hours: int, inclusive: bool = True) -> DataFrame:
-    """The rows whose `event_time` is no more than `hours` before `as_of`."""
+    """The rows whose `event_time` is no more than `hours` before `as_of`.
+
+    Of a store, which is partitioned by `event_date`, only the dates in question are opened.
+    """
     time, since = F.col("event_time"), hours_before(as_of, hours)
+    if "event_date" in rows.columns:
+        rows = rows.where(F.col("event_date") >= since.date())
     return rows.where(time >= since if inclusive else time > since)
 
 
@@ -40,13 +45,9 @@ def fraud_only(rows: DataFrame) -> DataFrame:
 
 
 def tallies(rows: DataFrame) -> DataFrame:
-    """What each row adds to the figures. Tallies of one time can be summed ahead of a report."""
-    return rows.select(
-        "event_time",
-        F.lit(1).alias("transactions"),
-        indicator(is_flagged()).alias("frauds"),
-        F.col("fraud_score").alias("score_sum"),
-    )
+    """Add what each row gives to the figures. Tallies of one time can be summed in advance."""
+    values = F.lit(1), indicator(is_flagged()), F.col("fraud_score")
+    return rows.withColumns(dict(zip(TALLIES, values, strict=True)))
 
 
 def headline_figures(
@@ -129,12 +130,12 @@ def high_risk_users(alerts: DataFrame, as_of: datetime, hours: int = 24, n: int
 
 def recent_transactions(transactions: DataFrame, n: int = 100) -> DataFrame:
     """The latest `n` transactions by event time."""
-    return top(transactions, n, _latest_first())
+    return latest(transactions, n, "event_time", "transaction_id")
 
 
 def recent_alerts(alerts: DataFrame, n: int = 100) -> DataFrame:
     """The latest `n` alerts by event time, of any flag."""
-    return top(alerts, n, _latest_first())
+    return latest(alerts, n, "event_time", "transaction_id")
 
 
 def recent_fraud_alerts(alerts: DataFrame, n: int = 50) -> DataFrame:
@@ -144,7 +145,7 @@ def recent_fraud_alerts(alerts: DataFrame, n: int = 50) -> DataFrame:
 
 def alert_feed(alerts: DataFrame, n: int = 20) -> DataFrame:
     """The `n` alerts that were stored last, each with its severity."""
-    return top(alerts, n, [F.desc("id")]).select(
+    return latest(alerts, n, "id").select(
         "place",
         "transaction_id",
         "user_id",
@@ -157,12 +158,20 @@ def alert_feed(alerts: DataFrame, n: int = 20) -> DataFrame:
 
 
 def leading_locations(alerts: DataFrame, n: int = 5) -> DataFrame:
-    """The `n` commonest locations of the given alerts, each with its share of all of them."""
-    total = alerts.agg(F.count("*")).scalar()
-    counts = alerts.groupBy(location_label()).agg(F.count("*").alias("alert_count"))
-    leaders = top(counts, n, [F.desc("alert_count"), "location"])
-    share = round_half_up(percentage(F.col("alert_count"), total), 1)
-    return leaders.withColumn("percentage", share)
+    """The `n` commonest locations of the given alerts, each with its share of all of them.
+
+    The total comes from the same pass, as a row without a location that always takes first place.
+    """
+    count = F.col("alert_count")
+    located = alerts.select(location_label())
+    counts = located.rollup("location").agg(F.count("*").alias("alert_count"))
+    total = F.first(count).over(Window.orderBy("place"))
+    return (
+        top(counts, n + 1, [count.desc(), "location"])
+        .withColumn("percentage", round_half_up(percentage(count, total), 1))
+        .withColumn("place", F.col("place") - 1)
+        .where("place > 0")
+    )
 
 
 def location_share(alerts: DataFrame, recent: int | None = 50, n: int = 5) -> DataFrame:
@@ -232,9 +241,5 @@ def _flagged_per_user(alerts: DataFrame, as_of: datetime, hours: int) -> DataFra
     return flagged.groupBy("user_id").agg(F.count("*").alias("fraud_count"))
 
 
-def _latest_first() -> list[Column]:
-    return [F.desc("event_time"), F.col("transaction_id")]
-
-
 def _riskiest_first() -> list[Column]:
     return [-F.col("fraud_count"), F.col("user_id")]

@@ -32,6 +32,16 @@ def top(rows: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:
     return rows.orderBy(*order_by).limit(n).select(place.alias("place"), "*")
 
 
+def latest(rows: DataFrame, n: int, by: str, *ties: str) -> DataFrame:
+    """The `top` rows by falling `by`, a column without nulls, for tables that are costly to read.
+
+    The cutoff comes from that column alone and reaches the scan as a filter, so the other columns
+    are read only from the few row groups that can hold a winner.
+    """
+    cutoff = rows.select(by).orderBy(F.desc(by)).limit(n).agg(F.min(by)).scalar()
+    return top(rows.where(F.col(by) >= cutoff), n, [F.desc(by), *ties])
+
+
 class Slices:
     """An ascending order of numbers and text, cut into slices of about even size.
 

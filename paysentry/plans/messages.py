@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from paysentry.operators import messages, uniqueness
 from paysentry.plans.export import STORE_TABLES, read_table, stored_transactions, training_folder
 from paysentry.schemas import PAYMENT, TRANSACTION
-from paysentry.session import cached, new_workspace
+from paysentry.session import new_workspace
 from paysentry.sources import training_files
-from paysentry.sources.tables import SnapshotTable
+from paysentry.sources.tables import SnapshotTable, write_split
 from paysentry.streaming.deployment import Deployment
 from paysentry.streaming.recovery import republish
 
@@ -23,10 +23,11 @@ def quarantine_raw_messages(spark: SparkSession, data_dir: str, output: str = ""
     """Write complete raw messages as typed rows and the others to a quarantine, and list those."""
     output = output or new_workspace(spark, "quarantine")
     parsed = messages.parse_transactions(read_table(spark, data_dir, "raw_messages"))
-    with cached(parsed):
-        complete, incomplete = messages.split_rejects(parsed, messages.REQUIRED_TO_SCORE)
-        SnapshotTable(spark, f"{output}/payments").replace(complete)
-        quarantined = SnapshotTable(spark, f"{output}/quarantine").replace(incomplete)
+    judged = messages.with_verdict(parsed, messages.REQUIRED_TO_SCORE)
+    quarantine = SnapshotTable(spark, f"{output}/quarantine").next_folder()
+    payments = SnapshotTable(spark, f"{output}/payments").next_folder()
+    write_split(judged, messages.is_rejected(), quarantine, payments)
+    quarantined = spark.read.schema(messages.REJECTED_MESSAGE).parquet(quarantine.path)
     return quarantined.select("message_id", "reason", "missing_fields", "payload")
 
 

@@ -4,16 +4,11 @@ Output is written out of sight and then renamed into place, so a reader sees all
 Like Structured Streaming's own checkpoints, this needs a file system with atomic renames.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from paysentry.session import new_workspace
-
-_STAGING = "_staging"
-
 
 class Folder:
     """A folder that may not exist yet."""
@@ -28,6 +23,14 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def parent(self) -> "Folder":
+        """The folder that holds this one."""
+        return Folder(self.spark, self._location.getParent().toString())
+
+    def hidden(self) -> "Folder":
+        """An unused path below this folder that Spark's readers pass over."""
+        return self / f"_staging/{uuid4().hex}"
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._files.exists(self._location)
@@ -53,8 +56,7 @@ class Folder:
         """
         if self.exists():
             return False
-        parent = self._location.getParent().toString()
-        staged = Folder(self.spark, f"{parent}/{_STAGING}/{uuid4().hex}")
+        staged = self.parent().hidden()
         write(staged.path)
         staged.move_to(self)
         self._made_here = True
@@ -76,13 +78,3 @@ class Folder:
         if not self.labels(key):
             (self / f"{key}={choose()}").create()
         return self.labels(key)[0]
-
-
-@contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
-    """A new folder on shared storage that is removed when the block ends."""
-    folder = Folder(spark, new_workspace(spark, purpose)).create()
-    try:
-        yield folder
-    finally:
-        folder.discard()

@@ -4,11 +4,12 @@ from collections import deque
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from paysentry.functions.numbers import indicator
 from paysentry.schemas import TEXT, record
 from paysentry.session import cut_lineage, few_rows
 from paysentry.sources.folders import Folder
@@ -37,6 +38,19 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns(absent).to(schema)
 
 
+def write_split(rows: DataFrame, condition: Column, if_true: Folder, otherwise: Folder) -> None:
+    """Publish each row in one of two folders, in a single pass and with nothing cached.
+
+    Both must be on one file system. A folder that has been published before is left as it is.
+    """
+    staged = if_true.parent().hidden()
+    rows.withColumn("side", indicator(condition)).write.partitionBy("side").parquet(staged.path)
+    for side, target in enumerate([otherwise, if_true]):
+        if not target.exists():
+            target.parent().create()
+            (staged / f"side={side}").create().move_to(target)
+
+
 class BatchTable:
     """A table that grows by whole batches. Writing a batch again changes nothing."""
 
@@ -94,8 +108,7 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Write the next version, or the given one unless it exists, and return it as read back."""
-        if version is None:
-            version = (self.latest_version() or 0) + 1
+        version = self._next_version() if version is None else version
         folder = self._version_folder(version)
         if folder.publish(rows.write.parquet):
             self._written.append(folder)
@@ -112,5 +125,12 @@ class SnapshotTable:
         path = self._version_folder(version).path
         return self.spark.read.load(path, "parquet", self._last_schema.get(version))
 
+    def next_folder(self) -> Folder:
+        """The folder whose publication would replace the table."""
+        return self._version_folder(self._next_version())
+
+    def _next_version(self) -> int:
+        return (self.latest_version() or 0) + 1
+
     def _version_folder(self, version: int) -> Folder:
         return self.folder / f"version={version:010d}"

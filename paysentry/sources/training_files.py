@@ -39,6 +39,13 @@ def read_training_csv(
     return lines.where(~is_header).select(*columns)
 
 
+def layout_from_header(spark: SparkSession, path: str) -> StructType:
+    """The layout that the files' header gives, for exports with other fields or another order."""
+    names = spark.read.csv(path, header=True, recursiveFileLookup=True).columns
+    known = {field.name: field.dataType for field in TRAINING_RECORD}
+    return record(**{name: known.get(name, TEXT) for name in names})
+
+
 def write_training_files(lines: DataFrame, path: str) -> None:
     """Lay out `line_text` by `file_name` under a new folder.
 

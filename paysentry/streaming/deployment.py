@@ -1,6 +1,7 @@
 """The standard layout of the whole system under one folder."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from paysentry.streaming.live import (
     LiveHourlyStats,
     LiveKpis,
     LiveLocationShare,
+    LogFollower,
 )
 from paysentry.streaming.loader import Listener, Loader
 from paysentry.streaming.scorer import Route, Scorer
@@ -122,4 +124,10 @@ class Deployment:
             wanted = reports.items() if dashboard else ()
             listeners = [report(store, f"{self.root}/live/{name}") for name, report in wanted]
             loaders.append(self.loader(topic, store, listeners))
-        return [self.scorer(rules), *loaders]
+        followers = [self._log_follower(loaders)] if dashboard else []
+        return [self.scorer(rules), *loaders, *followers]
+
+    def _log_follower(self, loaders: Sequence[Loader]) -> LogFollower:
+        log = reduce(DataFrame.unionByName, (loader.log.read_stream() for loader in loaders))
+        folders = f"{self.root}/progress/log", f"{self.root}/live/processing_metrics"
+        return LogFollower(self.spark, log, *folders)

@@ -7,9 +7,8 @@ from paysentry.functions.numbers import whole_div
 from paysentry.functions.times import MICROS
 from paysentry.operators.ordered import with_running
 from paysentry.schemas import LONG, TIME, record
-from paysentry.session import cached
 from paysentry.settings import LATENESS_SECONDS
-from paysentry.sources.tables import BatchTable
+from paysentry.sources.tables import BatchTable, write_split
 from paysentry.streaming.jobs import Batch, CarriedRows, StreamJob
 
 
@@ -45,13 +44,14 @@ class LatenessSplitter(StreamJob):
         """Split a batch and hand on the stream's time."""
         carried = self._stream_time.before(batch)
         time_so_far = F.lit(None) if carried is None else carried.scalar()
-        timed = with_running(batch.rows, ["arrival_seq"], maxima={"latest": F.col("event_time")})
-        behind = F.unix_micros("stream_time") - F.unix_micros("event_time")
-        is_late = (behind > self._lateness * MICROS).eqNullSafe(True)
         stream_time = F.greatest("latest", time_so_far).alias("stream_time")
+        behind = F.unix_micros("stream_time") - F.unix_micros("event_time")
+        judged = (
+            with_running(batch.rows, ["arrival_seq"], maxima={"latest": F.col("event_time")})
+            .select(*batch.rows.columns, stream_time)
+            .withColumn("seconds_behind", whole_div(behind, MICROS))
+        )
+        late, on_time = (sink.batch_folder(batch.key) for sink in (self.late, self.on_time))
+        write_split(judged, behind > self._lateness * MICROS, late, on_time)
         reached = batch.rows.agg(F.max("event_time").alias("latest")).select(stream_time)
-        with cached(timed.select("*", stream_time)) as judged:
-            late = judged.where(is_late).withColumn("seconds_behind", whole_div(behind, MICROS))
-            self.late.append(late, batch.key)
-            self.on_time.append(judged.where(~is_late), batch.key)
         self._stream_time.hand_on(batch, reached)

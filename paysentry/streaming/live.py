@@ -83,8 +83,8 @@ class LiveKpis(LiveReport):
     def project(self, rows: DataFrame) -> DataFrame:
         """Times within a second become one, as a look-back only tells them from the full second."""
         time, second = F.col("event_time"), period_start("event_time", 1)
-        within_second = F.least(time, second + F.expr("INTERVAL 1 MICROSECOND"))
-        return monitoring.tallies(rows).withColumn("event_time", within_second)
+        moment = F.least(time, second + F.expr("INTERVAL 1 MICROSECOND"))
+        return monitoring.tallies(rows).select(moment.alias("event_time"), *monitoring.TALLIES)
 
     def condense(self, summary: DataFrame, as_of: datetime) -> DataFrame:
         """Sum the tallies that are still within the look-back."""

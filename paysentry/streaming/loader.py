@@ -13,6 +13,7 @@ from paysentry.operators.messages import (
     REQUIRED_TO_LOAD,
     normalize_scored,
     split_rejects,
+    with_verdict,
 )
 from paysentry.schemas import LONG, TEXT, TIME, record
 from paysentry.session import cached, side_by_side
@@ -56,14 +57,15 @@ class Loader(StreamJob):
         self.log = BatchTable(spark, f"{audit_folder}/log", LOG_ENTRY)
 
     def stream(self) -> DataFrame:
-        """The source's messages, decoded into store rows."""
-        return normalize_scored(self.source.read_stream(self.progress))
+        """The source's messages, decoded into store rows and checked."""
+        rows = normalize_scored(self.source.read_stream(self.progress))
+        return with_verdict(rows, REQUIRED_TO_LOAD, self.store.accepts())
 
     def process(self, batch: Batch) -> None:
         """Record the rejects of a batch, insert its new rows, log both and tell the listeners."""
         started = time.monotonic()
-        with cached(batch.rows) as decoded:
-            loadable, rejected = split_rejects(decoded, REQUIRED_TO_LOAD, self.store.accepts())
+        with cached(batch.rows) as judged:
+            loadable, rejected = split_rejects(judged)
             offered = loadable.select(*self.store.fields, "message_id")
             insertion, offered_count, rejected_count, _ = side_by_side(
                 self.spark,
@@ -85,11 +87,10 @@ class Loader(StreamJob):
             ("duplicate", offered - stored, None),
             ("rejected", rejected, None),
         ]
-        entries = local_table(self.spark, outcomes, _OUTCOME).where("messages > 0").withColumns(
-            {
-                "entry_id": F.xxhash64(F.lit(insertion.batch_key), "outcome"),
-                "topic": F.lit(self.name),
-                "logged_at": F.lit(utc_now()),
-            }
-        )
-        self.log.append(entries.coalesce(1), insertion.batch_key)
+        stamps = {
+            "entry_id": F.xxhash64(F.lit(insertion.batch_key), "outcome"),
+            "topic": F.lit(self.name),
+            "logged_at": F.lit(utc_now()),
+        }
+        entries = local_table(self.spark, outcomes, _OUTCOME).where("messages > 0")
+        self.log.append(entries.withColumns(stamps).coalesce(1), insertion.batch_key)

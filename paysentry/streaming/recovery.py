@@ -1,5 +1,6 @@
 """Putting things right after a failure, and rehearsing failures."""
 
+import logging
 from collections.abc import Sequence
 from typing import NoReturn
 from uuid import uuid4
@@ -16,6 +17,8 @@ from paysentry.sources.stores import Insertion, Store
 from paysentry.streaming.jobs import StreamJob
 from paysentry.streaming.scorer import Route
 
+log = logging.getLogger(__name__)
+
 
 def republish(transactions: DataFrame, routes: Sequence[Route]) -> None:
     """Publish stored transactions as scored messages again, to refill a consumer."""
@@ -53,3 +56,4 @@ def rehearse_failure(job: StreamJob) -> None:
     except StreamingQueryException as error:
         if RehearsedFailure.__name__ not in str(error):
             raise
+        log.warning("%s stopped on the rehearsed failure: %s", type(job).__name__, error)

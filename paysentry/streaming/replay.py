@@ -29,7 +29,7 @@ class Replay:
         order = F.col(order) if isinstance(order, str) else order
         self._target = target
         self._id = uuid4().hex
-        self._staged = target.folder / f"_staging/{self._id}"
+        self._staged = target.folder.hidden()
         row_count, cuts = _count_and_cuts(rows, order, batches)
         files = (len(cuts) + 1) * rows.sparkSession.sparkContext.defaultParallelism
         writer = conform(rows, target.schema).withColumn("part", _part_of(order, cuts)).write

@@ -18,6 +18,7 @@ from paysentry.operators.messages import (
     encode_scored,
     parse_transactions,
     split_rejects,
+    with_verdict,
 )
 from paysentry.operators.monitoring import fraud_only
 from paysentry.schemas import LONG, record
@@ -72,16 +73,17 @@ class Scorer(StreamJob):
         self.counts = BatchTable(spark, f"{audit_folder}/counts", BATCH_COUNTS)
 
     def stream(self) -> DataFrame:
-        """The source's messages, decoded."""
-        return parse_transactions(self.source.read_stream(self.progress))
+        """The source's messages, decoded and checked."""
+        parsed = parse_transactions(self.source.read_stream(self.progress))
+        return with_verdict(parsed, REQUIRED_TO_SCORE)
 
     def process(self, batch: Batch) -> None:
         """Quarantine the incomplete messages of a batch, and score and publish the others."""
         # The model is noted until the batch is done, so that a replay repeats its scores.
         note = (self.progress / f"batch-{batch.number}").create()
         version = int(note.pinned("model", self.models.current_version))
-        with cached(batch.rows) as decoded:
-            complete, incomplete = split_rejects(decoded, REQUIRED_TO_SCORE)
+        with cached(batch.rows) as judged:
+            complete, incomplete = split_rejects(judged)
             model, row_count, _ = side_by_side(
                 self.spark,
                 [

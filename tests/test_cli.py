@@ -3,9 +3,11 @@
 import pytest
 
 from paysentry.cli import REPORTS, main
+from paysentry.model.registry import ModelFolder
 from paysentry.operators.monitoring import store_trend
 from paysentry.plans import dashboard_sql, stream_scoring_sql
 from paysentry.plans.export import read_table, stored_alerts, stored_transactions
+from paysentry.schemas import RAW_PAYMENT
 from paysentry.settings import ALERTS_TOPIC, INCOMING_TOPIC, TRANSACTIONS_TOPIC
 from paysentry.sources.stores import alert_store, transaction_store
 from paysentry.sources.tables import SnapshotTable
@@ -36,6 +38,31 @@ def test_whole_system_from_one_command(spark, system, tiny_dir):
     expected = run_sql(tiny_dir, stream_scoring_sql.SCORE_INGEST_MONITOR)
     assert_same_rows(rows_of(store_trend(*stores)), expected)
     assert not SnapshotTable(spark, f"{system.root}/live/alert_feed/figures").read().isEmpty()
+    metrics = SnapshotTable(spark, f"{system.root}/live/processing_metrics/figures").read()
+    stored = sum(hour["total_transactions"] + hour["alert_count"] for hour in expected)
+    assert max(values_of(metrics, "running_messages")) == stored
+
+
+def test_training_goes_by_the_header_of_the_files(spark, tiny_dir, tmp_path, capsys):
+    names = ["Fraud_Label", "Row_ID", *sorted(set(RAW_PAYMENT.names) - {"Timestamp"})]
+    labelled = read_table(spark, tiny_dir, "labeled_payments").select(*names)
+    labelled.write.csv(f"{tmp_path}/csv", header=True, escape='"')
+    command = f"train --input {tmp_path}/csv --model-folder {tmp_path}/model"
+    with pytest.raises(SystemExit, match="lacks avg_transaction_amount_10m"):
+        paysentry(command)
+    paysentry(f"{command} --feature-set six")
+    assert "weighted_recall" in capsys.readouterr().out
+    assert ModelFolder(spark, f"{tmp_path}/model").load().number_weights["risk_score"] > 0
+
+
+def test_stream_monitors_follow_a_raw_topic(spark, system):
+    source = f"--source {system.root}/topics/{INCOMING_TOPIC} --once"
+    paysentry(f"user-features {source} --progress {system.root}/p1 --output {system.root}/features")
+    paysentry(f"divert-late {source} --progress {system.root}/p2 --output {system.root}/split")
+    written = spark.read.option("recursiveFileLookup", "true")
+    received = system.topic(INCOMING_TOPIC).read().count()
+    assert written.parquet(f"{system.root}/split").count() == received
+    assert max(values_of(written.parquet(f"{system.root}/features"), "frame_rows")) > 1
 
 
 def test_stages_as_separate_commands(spark, system):

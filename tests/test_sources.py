@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 
 from paysentry.operators import uniqueness
+from paysentry.operators.monitoring import fraud_kpis
 from paysentry.plans import loading, messages, scoring
 from paysentry.plans.export import CLOCK, read_table, stored_alerts, stored_transactions
 from paysentry.plans.shared_sql import ALERT_FIELDS, LOADABLE_MESSAGES
@@ -72,7 +73,8 @@ def test_replayed_batch_reports_its_rows_again_without_adding_them(spark, open_s
 def test_lookback_opens_only_the_dates_that_it_needs(spark, tmp_path):
     store = transaction_store(spark, str(tmp_path), clock=lambda: CLOCK)
     store.insert(offers(spark, ("a", 1, -1), ("b", 2, 0)), "message_id")
-    assert re.search(r"PartitionFilters: \[[^]]*event_date.*2024-01-30", plan_of(store.read(at(0))))
+    for rows in (store.read(at(0)), fraud_kpis(store.read(), CLOCK)):
+        assert re.search(r"PartitionFilters: \[[^]]*event_date[^]]*2024-01-30", plan_of(rows))
     assert tuples_of(store.read(at(0)), "transaction_id", "created_at") == [("b", CLOCK)]
 
 
