@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysentry.functions.times import utc_now
+from paysentry.functions.times import hours_before, utc_now
 from paysentry.model.logistic import FraudModel
 from paysentry.model.registry import ModelFolder, import_pipeline
 from paysentry.model.scoring import backfill
@@ -163,14 +163,14 @@ def report(spark: SparkSession, options: Namespace) -> None:
     """Show a report over the stores, or write it as the next version of a table."""
     compute = REPORTS[options.name]
     inputs = {}
-    for name in inspect.signature(compute).parameters:
-        value = getattr(options, name, None)
-        if name in STORE_KINDS:
-            if value is None:
-                raise SystemExit(f"report {options.name} needs --{name}")
-            inputs[name] = _open_store(spark, name, value).read()
-        elif value is not None:
-            inputs[name] = value
+    for name, parameter in inspect.signature(compute).parameters.items():
+        given = getattr(options, name, None)
+        inputs[name] = parameter.default if given is None else given
+        if inputs[name] is parameter.empty:
+            raise SystemExit(f"report {options.name} needs --{name}")
+    since = hours_before(options.as_of, inputs["hours"]) if "hours" in inputs else None
+    for kind in inputs.keys() & STORE_KINDS:
+        inputs[kind] = _read_store(spark, kind, inputs[kind], since)
     if options.output:
         SnapshotTable(spark, options.output).replace(compute(**inputs))
     else:
@@ -185,7 +185,7 @@ def rescore(spark: SparkSession, options: Namespace) -> None:
 
 def repair(spark: SparkSession, options: Namespace) -> None:
     """Add the lost alerts of flagged transactions. Stop the alert loader first."""
-    transactions = _open_store(spark, "transactions", options.transactions).read()
+    transactions = _read_store(spark, "transactions", options.transactions)
     alerts = _open_store(spark, "alerts", options.alerts)
     added = recovery.repair_missing_alerts(transactions, alerts)
     print(f"added {added.rows.count()} alerts")
@@ -193,7 +193,7 @@ def repair(spark: SparkSession, options: Namespace) -> None:
 
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Copy a store, or a database table, into a folder store with few, large files."""
-    rows = _open_store(spark, options.kind, options.store).read()
+    rows = _read_store(spark, options.kind, options.store)
     target = Store(spark, options.output, STORE_KINDS[options.kind][1])
     target.adopt(rows.repartitionByRange("event_time", "transaction_id"))
 
@@ -205,6 +205,15 @@ def _open_store(spark: SparkSession, kind: str, address: str) -> Store | Databas
     return Store(spark, address, fields)
 
 
+def _read_store(
+    spark: SparkSession, kind: str, address: str, since: datetime | None = None
+) -> DataFrame:
+    """The rows of a store. A mistyped folder must not pass for a store without any fraud."""
+    if not (address.startswith("jdbc:") or Folder(spark, address).exists()):
+        raise SystemExit(f"there is no store at {address}")
+    return _open_store(spark, kind, address).read(since)
+
+
 def _payment_stream(spark: SparkSession, options: Namespace) -> DataFrame:
     messages = open_topic(spark, options.source).read_stream(Folder(spark, options.progress))
     parsed = parse_transactions(messages).withColumnRenamed("message_id", "arrival_seq")

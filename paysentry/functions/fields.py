@@ -1,4 +1,4 @@
-"""Expressions over several fields of a record."""
+"""Expressions over the fields of a record."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from paysentry.settings import BLANK_LOCATION_LABEL, MISSING_LABEL
 
+SALTS = 64
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """Whether every condition holds; true if there are none."""
@@ -26,6 +28,11 @@ def missing_fields(required: Mapping[str, str]) -> Column:
     return F.array_remove(F.array(*names), "")
 
 
+def salt(row_id: Column | str) -> Column:
+    """One of `SALTS` values that spreads the rows of a hot key, the same on every retry."""
+    return F.pmod(F.hash(row_id), F.lit(SALTS))
+
+
 def or_unknown(text: Column | str) -> Column:
     """The text, or the stores' label for a missing value. Empty text stays empty."""
     return F.coalesce(text, F.lit(MISSING_LABEL))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysentry.functions.payloads import constant
+from paysentry.functions.literals import constant
 from paysentry.operators.ordered import with_rank
 from paysentry.schemas import CATEGORIES
 from paysentry.session import cut_lineage, few_rows

@@ -8,7 +8,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysentry.functions.payloads import constant
+from paysentry.functions.literals import constant
 from paysentry.model.categories import CategoryLookup, index_categories
 from paysentry.model.logistic import INTERCEPT, TERM
 from paysentry.schemas import CATEGORIES

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from paysentry.functions.decisions import fraud_probability, prediction
 from paysentry.functions.fields import or_unknown
+from paysentry.functions.literals import constant
 from paysentry.functions.numbers import ratio_or_zero, sum_or_zero
-from paysentry.functions.payloads import constant
 from paysentry.model.categories import category_values
 from paysentry.operators.ordered import SLICE, Slices
 from paysentry.schemas import CATEGORIES, DOUBLE, INT, LABEL, record
@@ -18,7 +18,7 @@ from paysentry.sources.tables import local_table
 
 SCORE_BINS = 10
 
-_LANE = (SLICE, "_salt")
+_CLASSES = ("positives", "negatives")
 _SLICES_PER_TASK = 8
 
 _ROC_POINT = record(
@@ -50,7 +50,7 @@ def segment_model_quality(scored: DataFrame, rules: ScoringRules = DEPLOYED) ->
 
     Rows are shuffled once, and only then repeated for each of their segments.
     """
-    rows = category_values(_by_margin(scored, CATEGORIES), keep=[LABEL, "margin", *_LANE])
+    rows = category_values(_by_margin(scored, CATEGORIES), keep=[*_CLASSES, "margin", SLICE])
     segments = rows.withColumn("segment", or_unknown("category"))
     return _ranking_quality(segments, ["feature", "segment"], rules.fraud_threshold)
 
@@ -169,27 +169,26 @@ def approx_roc_curve(scored: DataFrame, points: int = 1000) -> DataFrame:
 
 
 def _by_margin(scored: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Partition the rows into lanes, each within one slice of the margins.
+    """The rows as `positives` and `negatives`, partitioned by narrow slices of the margin.
 
-    A margin that many rows share becomes a cut. Such rows get a slice of their own and, as there is
-    nothing to rank among them, stay spread over as many lanes as they were read in.
+    If many rows share a margin, equal rows are counted up first, so that no slice is swollen.
     """
-    slices = Slices(scored.select(LABEL, "margin", *keep), ["margin"], _SLICES_PER_TASK)
-    on_cut = slices.key.eqNullSafe(slices.first_key(F.col(SLICE)))
-    lane = {
-        SLICE: 2 * F.col(SLICE) - on_cut.cast("int"),
-        "_salt": F.when(on_cut, F.spark_partition_id()),
-    }
-    return slices.rows.withColumns(lane).repartition(*_LANE)
+    label = F.col(LABEL)
+    rows = scored.select(*keep, "margin", label.alias("positives"), (1 - label).alias("negatives"))
+    slices = Slices(rows, ["margin"], _SLICES_PER_TASK)
+    rows = slices.rows
+    if slices.has_hot_key:
+        rows = rows.groupBy(*keep, "margin", SLICE).agg(*(F.sum(n).alias(n) for n in _CLASSES))
+    return rows.repartition(SLICE)
 
 
-def _ranking_quality(lanes: DataFrame, by: Sequence[str], cut: float) -> DataFrame:
+def _ranking_quality(sliced: DataFrame, by: Sequence[str], cut: float) -> DataFrame:
     """Per group, the class counts, those above the score `cut`, and the ROC area.
 
     The area follows from the lead: the pairs in which the positive ranks higher, less those in
-    which it ranks lower. That is the lead within each lane plus the lead between whole slices.
+    which it ranks lower. That is the lead within each slice plus the lead between whole slices.
     """
-    positives, negatives = F.col("positives"), F.col("negatives")
+    positives, negatives = map(F.col, _CLASSES)
 
     def lead_over(order: WindowSpec) -> Column:
         won = positives * F.sum(negatives).over(order).cast("double")
@@ -197,31 +196,24 @@ def _ranking_quality(lanes: DataFrame, by: Sequence[str], cut: float) -> DataFra
 
     flagged = fraud_probability(F.col("margin")) > cut
     # A leading digest lets the sort compare one number instead of the group's text.
-    group = ["_digest", *_LANE, *by]
-    per_lane = (
-        lanes.withColumns(
-            {
-                "positives": F.col(LABEL),
-                "negatives": 1 - F.col(LABEL),
-                "_digest": F.xxhash64(*_LANE, *by),
-            }
-        )
+    group = ["_digest", SLICE, *by]
+    per_slice = (
+        sliced.withColumn("_digest", F.xxhash64(SLICE, *by))
         .withColumn("lead", lead_over(Window.partitionBy(*group).orderBy("margin")))
         .groupBy(*group)
         .agg(
-            *(F.sum(name).alias(name) for name in ("positives", "negatives", "lead")),
+            *(F.sum(name).alias(name) for name in (*_CLASSES, "lead")),
             sum_or_zero(positives, flagged).alias("true_positives"),
             sum_or_zero(negatives, flagged).alias("false_positives"),
         )
     )
-    counts = ("positives", "negatives", "true_positives", "false_positives")
-    pairs = F.sum(positives).cast("double") * F.sum(negatives)
     between_slices = lead_over(Window.partitionBy(*by).orderBy(SLICE))
+    pairs = F.sum(positives).cast("double") * F.sum(negatives)
     return (
-        per_lane.withColumn("lead", F.col("lead") + between_slices)
+        per_slice.withColumn("lead", F.col("lead") + between_slices)
         .groupBy(*by)
         .agg(
-            *(sum_or_zero(name).alias(name) for name in counts),
+            *(sum_or_zero(n).alias(n) for n in (*_CLASSES, "true_positives", "false_positives")),
             F.try_divide(pairs + F.sum("lead"), 2 * pairs).alias("roc_auc"),
         )
     )

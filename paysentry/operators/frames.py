@@ -8,15 +8,15 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysentry.functions.fields import all_of
+from paysentry.functions.fields import all_of, salt
 from paysentry.functions.numbers import exact_parts, floor_div
 from paysentry.functions.times import HOUR
 from paysentry.schemas import DOUBLE
-from paysentry.session import few_rows, small_task_rows
-
-SALTS = 32
+from paysentry.session import few_rows, shuffle_tasks, small_task_rows
 
 MAX_LISTED_KEYS = 1_000
+
+_MAX_BLOCK_ROWS = 2_000_000
 _SAMPLES_PER_CROWD = 50
 
 
@@ -28,11 +28,6 @@ class Frame:
     within: Sequence[str] = ()
 
 
-def salt(row_id: Column | str) -> Column:
-    """One of `SALTS` values that spreads the rows of a hot key, the same on every retry."""
-    return F.pmod(F.hash(row_id), F.lit(SALTS))
-
-
 def with_trailing_sums(
     rows: DataFrame,
     key: str,
@@ -77,7 +72,9 @@ def _is_crowded(rows: DataFrame, key: str, block: int) -> Column | None:
     A sample decides, and if it finds too many keys to list, all count as crowded. That picks the
     way in which a key is summed, and never its sums.
     """
-    limit = small_task_rows(rows.sparkSession)
+    spark = rows.sparkSession
+    quarter_task = rows.count() // (4 * shuffle_tasks(spark))
+    limit = min(max(small_task_rows(spark), quarter_task), _MAX_BLOCK_ROWS)
     fraction = min(1.0, _SAMPLES_PER_CROWD / limit)
     crowded = (
         rows.sample(fraction, seed=0)

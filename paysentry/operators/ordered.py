@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from paysentry.functions.fields import all_of
+from paysentry.functions.literals import constant
 from paysentry.functions.numbers import indicator
-from paysentry.functions.payloads import constant
-from paysentry.session import small_task_rows
+from paysentry.session import shuffle_tasks, small_task_rows
 
 SLICE = "_slice"
 
@@ -43,7 +43,7 @@ def latest(rows: DataFrame, n: int, by: str, *ties: str) -> DataFrame:
 
 
 class Slices:
-    """An ascending order of numbers and text, cut into slices of about even size.
+    """An ascending order of numbers and text, cut into `per_task` even slices for each task.
 
     The cuts come from a sample of a fixed size per slice. They only spread the work and never
     affect a result. Once drawn they are constants, so a retried task sees the same ones. The rows
@@ -51,6 +51,7 @@ class Slices:
 
     Attributes:
         cuts: the first key of each slice after slice 0.
+        has_hot_key: whether the rows of a single key make their slice larger than the others.
         rows: the rows, with the number of their slice in column `SLICE`.
     """
 
@@ -58,7 +59,9 @@ class Slices:
         columns = [F.col(part) if isinstance(part, str) else part for part in order_by]
         self.key = F.struct(*(column.alias(f"key{i}") for i, column in enumerate(columns)))
         keys = rows.select(self.key.alias("key")).select("key.*")
-        self.cuts = _sample_cuts(keys, per_task)
+        quantiles = _sample_quantiles(keys, per_task)
+        self.cuts = list(dict.fromkeys(quantiles))
+        self.has_hot_key = len(self.cuts) < len(quantiles)
         self._key_list = ArrayType(keys.schema)
         self.rows = self._with_slice(rows)
 
@@ -140,16 +143,15 @@ def with_rank(
     return with_running(rows, order_by, partition_by, sums={name: F.lit(1)})
 
 
-def _sample_cuts(keys: DataFrame, per_task: int) -> list[Row]:
+def _sample_quantiles(keys: DataFrame, per_task: int) -> list[Row]:
     spark, row_count = keys.sparkSession, keys.count()
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(tasks * per_task, ceil(row_count / _MAX_SLICE_ROWS))
-    slices = min(wanted, ceil(row_count * per_task / small_task_rows(spark)), _MAX_SLICES)
-    if slices <= 1:
+    tasks = min(shuffle_tasks(spark), ceil(row_count / small_task_rows(spark)))
+    if tasks <= 1:
         return []
+    slices = min(max(tasks * per_task, ceil(row_count / _MAX_SLICE_ROWS)), _MAX_SLICES)
     sample = keys.sample(min(1.0, slices * _SAMPLES_PER_SLICE / row_count), seed=0).collect()
     sample.sort(key=lambda key: [(part is not None, part) for part in key])
-    return list(dict.fromkeys(sample[len(sample) * cut // slices] for cut in range(1, slices)))
+    return [sample[len(sample) * cut // slices] for cut in range(1, slices)]
 
 
 def _add(left: Column, right: Column) -> Column:

@@ -6,8 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysentry.functions.fields import missing_fields
-from paysentry.operators.frames import salt
+from paysentry.functions.fields import missing_fields, salt
 from paysentry.operators.messages import REQUIRED_TO_LOAD, decode_scored
 from paysentry.session import cut_lineage
 

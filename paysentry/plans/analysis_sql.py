@@ -136,3 +136,19 @@ SELECT user_id, min(event_time) AS burst_start, max(event_time) AS burst_end,
        CASE WHEN max_fraud_score > 0.9 THEN 'high' ELSE 'medium' END AS severity
 FROM numbered GROUP BY user_id, burst
 """
+
+# The exact figures that the estimates are measured against.
+
+EXACT_ACTIVE_USERS = """
+SELECT grain, min(date_trunc(if(grain = 'hour', 'hour', 'day'), event_time)) AS start,
+       count(*) AS total, count(DISTINCT user_id) AS active,
+       count(DISTINCT user_id) FILTER (fraud_flag = 1) AS flagged
+FROM (SELECT *, unnest(['hour', 'day', 'all']) AS grain FROM stored_transactions)
+GROUP BY grain, date_trunc(nullif(grain, 'all'), event_time) ORDER BY 1, 2
+"""
+
+SORTED_SCORES_PER_DATE_AND_TYPE = """
+SELECT event_time::DATE AS date, coalesce(transaction_type, 'UNKNOWN') AS type,
+       list(fraud_score ORDER BY fraud_score) AS scores
+FROM stored_transactions GROUP BY 1, 2 ORDER BY 1, 2
+"""

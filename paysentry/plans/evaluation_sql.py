@@ -11,6 +11,8 @@ _CLASS_COUNTS = """count(*) FILTER (fraud_label = 1) AS positives,
 _AREA = """(sum(mean_rank) FILTER (fraud_label = 1) - positives * (positives + 1) / 2)
     / nullif(positives * negatives, 0) AS roc_auc"""
 
+SCORED_LABELS = f"SELECT fraud_label, fraud_score FROM {_SCORED}"
+
 CONFUSION_MATRIX = f"""
 SELECT fraud_label, (fraud_score > 0.5)::INT AS prediction, count(*) AS row_count
 FROM {_SCORED} GROUP BY ALL

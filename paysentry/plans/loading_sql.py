@@ -36,6 +36,11 @@ FROM (SELECT 'stored_transactions' AS store_name, * FROM ({STREAM_INGEST_TRANSAC
 GROUP BY ALL
 """
 
+FIRST_LOADABLE_ALERTS = f"""
+SELECT {ALERT_FIELDS} FROM {LOADABLE_MESSAGES} WHERE topic = 'fraud_alerts'
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY message_id) = 1
+"""
+
 STORE_LOOKBACK_SCAN = f"""
 SELECT {TRANSACTION_FIELDS}, id, created_at, event_time::DATE AS event_date
 FROM stored_transactions WHERE event_time >= {SINCE}

@@ -1,8 +1,10 @@
-"""The results of the scorer runs that don't depend on where batches are cut, in DuckDB SQL."""
+"""The results of the scorer runs, in DuckDB SQL."""
 
-from paysentry.plans.shared_sql import COMPLETE_PAYMENTS, scored
+from paysentry.plans.shared_sql import COMPLETE_PAYMENTS, frame, rolling_features, scored
+from paysentry.schemas import SCORED_PAYMENT
 
 _MIDWAY = "TIMESTAMPTZ '2024-01-24 00:00:00+00'"
+_SCORED_FIELDS = ", ".join(SCORED_PAYMENT.names).lower()
 _FIRST_OF_ID = "QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY message_id) = 1"
 
 
@@ -11,6 +13,23 @@ def _results(model: str) -> str:
         FROM {scored(COMPLETE_PAYMENTS, model)})"""
 
 
+def _published_in_one_batch(threshold: float, high_risk: float) -> str:
+    return f"""(SELECT *, (fraud_score > {threshold})::INT AS fraud_flag,
+            {rolling_features(frame(), high_risk)},
+            unnest(['all_transactions', 'fraud_alerts']) AS topic
+        FROM {scored(COMPLETE_PAYMENTS)})"""
+
+
+ROUTED_MESSAGES_OF_ONE_BATCH = f"""
+SELECT topic, message_id, {_SCORED_FIELDS} FROM {_published_in_one_batch(0.6, 0.75)}
+WHERE topic = 'all_transactions' OR fraud_flag = 1
+"""
+
+STANDALONE_MESSAGES_OF_ONE_BATCH = f"""
+SELECT message_id, topic, {_SCORED_FIELDS} FROM {_published_in_one_batch(0.8, 0.7)}
+WHERE topic = 'fraud_alerts'
+"""
+
 STREAM_SCORE_RESTART = f"""
 SELECT topic, message_id, transaction_id, fraud_score, fraud_flag,
        received_at >= {_MIDWAY} AS resumed, 1::BIGINT AS deliveries

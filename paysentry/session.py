@@ -1,4 +1,4 @@
-"""Spark sessions, the cluster's shared folder, and running independent jobs side by side."""
+"""The Spark session: its settings, its shared folder, and ways to run and keep work in it."""
 
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 Result = TypeVar("Result")
 
-SMALL_TASK_ROWS_SETTING = "spark.paysentry.smallTaskRows"
+_SHUFFLED_BYTES_PER_ROW = 20
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -81,9 +81,25 @@ def few_rows(rows: DataFrame, limit: int) -> list[Row] | None:
     return head if len(head) <= limit else None
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_task_rows(spark: SparkSession) -> int:
-    """How many rows are too few to be worth spreading over tasks. Results never depend on it."""
-    return int(spark.conf.get(SMALL_TASK_ROWS_SETTING, "50000"))
+    """How many rows are too few to be worth spreading over tasks. Results never depend on it.
+
+    This follows the size below which the session has Spark merge shuffle partitions, if it does.
+    """
+
+    def adaptive(setting: str) -> str:
+        return spark.conf.get(f"spark.sql.adaptive.{setting}").lower()
+
+    if "false" in (adaptive("enabled"), adaptive("coalescePartitions.enabled")):
+        return 1
+    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    sizes = map(adaptive, ["coalescePartitions.minPartitionSize", "advisoryPartitionSizeInBytes"])
+    return max(1, min(map(in_bytes, sizes)) // _SHUFFLED_BYTES_PER_ROW)
 
 
 def side_by_side(

@@ -21,6 +21,9 @@ from paysentry.sources.tables import conform
 
 URL_SETTING = "spark.paysentry.jdbc.url"
 
+# Without a fetch size, PostgreSQL hands a task all of its rows at once.
+_FETCH_ROWS = 10_000
+
 _REQUIRED = (
     "transaction_id",
     "user_id",
@@ -34,9 +37,10 @@ _SQL_TYPES = {DOUBLE: "DOUBLE PRECISION", INT: "INTEGER", LONG: "BIGINT", TIME:
 
 
 @dataclass(frozen=True)
-class _TextRules:
-    """What a kind of database can hold and index, and how it compares text."""
+class _Dialect:
+    """How to reach a kind of database, what text it can hold and index, and how it compares it."""
 
+    jdbc_class: str
     longest_text: int
     longest_key: int
     allows_nul: bool
@@ -45,14 +49,16 @@ class _TextRules:
     nullable_text: str
 
 
-_DERBY = _TextRules(
+_DERBY = _Dialect(
+    jdbc_class="org.apache.derby.jdbc.EmbeddedDriver",
     longest_text=32_672,
     longest_key=8_000,
     allows_nul=True,
     ignores_trailing_spaces=True,
     nullable_text="CLOB",
 )
-_POSTGRESQL = _TextRules(
+_POSTGRESQL = _Dialect(
+    jdbc_class="org.postgresql.Driver",
     longest_text=10_485_760,
     longest_key=2_600,
     allows_nul=False,
@@ -63,7 +69,7 @@ _POSTGRESQL = _TextRules(
 
 @dataclass(frozen=True)
 class Database:
-    """A PostgreSQL or Derby database. At most `connections` tasks talk to it at once."""
+    """A PostgreSQL or embedded Derby database. At most `connections` tasks talk to it at once."""
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -100,18 +106,18 @@ class DatabaseStore:
         self.fields = fields.names
         self._database = database
         self._table = table
-        self._rules = _DERBY if database.url.startswith("jdbc:derby:") else _POSTGRESQL
+        self._dialect = _DERBY if database.url.startswith("jdbc:derby:") else _POSTGRESQL
         self._written = record(fields, created_at=TIME, message_id=LONG, batch_key=TEXT)
         self.schema = record(fields, id=LONG, created_at=TIME, message_id=LONG)
         self._create_if_absent()
 
     def accepts(self) -> Column:
         """Whether a row's text fits the table. One that doesn't would fail its whole batch."""
-        faults = [F.octet_length("transaction_id") > self._rules.longest_key]
+        faults = [F.octet_length("transaction_id") > self._dialect.longest_key]
         for name in self.fields:
             if self.schema[name].dataType == TEXT:
-                faults.append(F.octet_length(name) > self._rules.longest_text)
-                if not self._rules.allows_nul:
+                faults.append(F.octet_length(name) > self._dialect.longest_text)
+                if not self._dialect.allows_nul:
                     faults.append(F.col(name).contains("\0"))
         return all_of(~fault.eqNullSafe(True) for fault in faults)
 
@@ -186,7 +192,7 @@ class DatabaseStore:
             for c in self._written
         )
         unique = 'UNIQUE ("transaction_id")'
-        if self._rules.ignores_trailing_spaces:
+        if self._dialect.ignores_trailing_spaces:
             unique = (
                 '"id_length" INTEGER NOT NULL GENERATED ALWAYS AS (LENGTH("transaction_id")),'
                 ' UNIQUE ("transaction_id", "id_length")'
@@ -201,15 +207,20 @@ class DatabaseStore:
         )
 
     def _type(self, column: StructField) -> str:
-        return _SQL_TYPES.get(column.dataType, f"VARCHAR({self._rules.longest_text})")
+        return _SQL_TYPES.get(column.dataType, f"VARCHAR({self._dialect.longest_text})")
 
     def _staged_type(self, column: StructField) -> str:
         may_be_null_text = column.dataType == TEXT and column.name not in _REQUIRED
-        return self._rules.nullable_text if may_be_null_text else self._type(column)
+        return self._dialect.nullable_text if may_be_null_text else self._type(column)
 
     def _options(self) -> dict[str, object]:
-        database = self._database
-        return {**database.properties, "url": database.url, "numPartitions": database.connections}
+        return {
+            **self._database.properties,
+            "url": self._database.url,
+            "driver": self._dialect.jdbc_class,
+            "numPartitions": self._database.connections,
+            "fetchsize": _FETCH_ROWS,
+        }
 
     def _execute(self, *statements: str) -> None:
         with self._connection() as connection:
@@ -218,11 +229,11 @@ class DatabaseStore:
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
+        properties = self.spark._jvm.java.util.Properties()
         for name, value in self._database.properties.items():
             properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self._database.url, properties)
+        connector = getattr(self.spark._jvm, self._dialect.jdbc_class)()
+        connection = connector.connect(self._database.url, properties)
         try:
             yield connection
         finally:

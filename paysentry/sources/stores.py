@@ -123,6 +123,11 @@ class Store(UniqueTable):
         """Whether a row fits the store, as any does."""
         return F.lit(True)
 
+    def adopt(self, rows: DataFrame) -> None:
+        """Take over the rows of another store, with their ids, except those already here."""
+        super().adopt(rows)
+        self._last_id = None
+
     def last_id(self) -> int:
         """A number at or above every stored id, and below every id still to be given."""
         if self._last_id is None:

@@ -1,14 +1,14 @@
 """Watching that each flagged transaction's alert arrives; the scorer's two writes aren't atomic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentry.functions.decisions import is_flagged
+from paysentry.functions.fields import all_of, salt
 from paysentry.functions.numbers import floor_div
 from paysentry.functions.times import MICROS
 from paysentry.operators.messages import decode_scored, is_loadable
 from paysentry.schemas import DOUBLE, LONG, TEXT, TIME, record
-from paysentry.session import cached
 from paysentry.sources.tables import BatchTable
 from paysentry.sources.topics import Topic
 from paysentry.streaming.jobs import Batch, CarriedRows, StreamJob
@@ -24,21 +24,23 @@ def without_alert(flagged: DataFrame, alerts: DataFrame, within_seconds: int) ->
     """The flagged messages with no alert of their id received within `within_seconds` of them.
 
     An id's alerts are first reduced to the earliest and latest of each stretch of that length. A
-    message then meets at most three stretches, however often its id has been sent.
+    message then meets at most three stretches, however often its id has been sent, and a salt
+    spreads the copies of one message over many tasks.
     """
     reach, moment = within_seconds * MICROS, F.unix_micros("received_at")
-    stretch = floor_div(moment, reach)
+    stretch, lane = floor_div(moment, reach), ["transaction_id", "stretch", "salt"]
+    asking = flagged.withColumns({"stretch": stretch, "salt": salt("message_id")})
     covered = (
-        alerts.groupBy(F.col("transaction_id").alias("alerted_id"), stretch.alias("stretch"))
+        alerts.groupBy("transaction_id", stretch.alias("stretch"))
         .agg((F.min(moment) - reach).alias("from"), (F.max(moment) + reach).alias("until"))
         .withColumn("stretch", F.explode(F.sequence(F.col("stretch") - 1, F.col("stretch") + 1)))
+        .join(asking.select(*lane).distinct(), lane[:2])
+        .select(F.struct(*lane, "from", "until").alias("cover"))
     )
-    answered = (
-        (F.col("transaction_id") == F.col("alerted_id"))
-        & (stretch == F.col("stretch"))
-        & moment.between(F.col("from"), F.col("until"))
-    )
-    return flagged.join(covered, answered, "left_anti")
+    cover = F.col("cover")
+    same_lane = all_of(F.col(name) == cover[name] for name in lane)
+    answered = same_lane & moment.between(cover["from"], cover["until"])
+    return asking.join(covered, answered, "left_anti").drop("stretch", "salt")
 
 
 class DeliveryWatch(StreamJob):
@@ -83,28 +85,28 @@ class DeliveryWatch(StreamJob):
 
     def process(self, batch: Batch) -> None:
         """Report overdue messages; hand on waiting ones and the alerts that may still be needed."""
-        pending = self.pending.before(batch)
-        is_alert, moment = F.col("is_alert"), F.unix_micros("received_at")
-        deadline = moment + self._within * MICROS
-        with cached(batch.rows if pending is None else batch.rows.unionByName(pending)) as known:
-            clocks = known.groupBy(is_alert).agg(F.max("received_at").alias("received_at"))
-            transaction_clock, alert_clock = self._read_clocks(clocks)
-            alerts = known.where(F.col("relevant") & is_alert)
-            flagged = known.where(F.col("relevant") & ~is_alert)
-            waiting = without_alert(flagged, alerts, self._within)
-            self.findings.append(waiting.where(deadline < alert_clock), batch.key)
-            self.pending.hand_on(
-                batch,
-                waiting.where(deadline >= alert_clock)
-                .unionByName(alerts.where(deadline >= transaction_clock))
-                .unionByName(clocks, allowMissingColumns=True),
-            )
+        known, pending = batch.rows, self.pending.before(batch)
+        if pending is not None:
+            known = known.unionByName(pending.where("NOT overdue").drop("overdue"))
+        is_alert = F.col("is_alert")
+        deadline = F.unix_micros("received_at") + self._within * MICROS
+        clocks = known.groupBy(is_alert).agg(F.max("received_at").alias("received_at"))
+        transaction_clock, alert_clock = self._read_clocks(clocks)
+        alerts = known.where(F.col("relevant") & is_alert)
+        kept = self.pending.hand_on(
+            batch,
+            without_alert(known.where(_is_waiting()), alerts, self._within)
+            .unionByName(alerts.where(deadline >= transaction_clock))
+            .unionByName(clocks.withColumn("relevant", F.lit(False)), allowMissingColumns=True)
+            .withColumn("overdue", _is_waiting() & (deadline < alert_clock)),
+        )
+        self.findings.append(kept.where("overdue"), batch.key)
 
     def close(self) -> None:
         """Once the topics have ended and the job has stopped, report the messages still waiting."""
         pending = self.pending.before()
         if pending is not None:
-            waiting = pending.where(F.col("relevant") & ~F.col("is_alert"))
+            waiting = pending.where(_is_waiting() & ~F.col("overdue"))
             self.findings.append(waiting, self._closing_key)
 
     @property
@@ -118,3 +120,8 @@ class DeliveryWatch(StreamJob):
         if self._max_lag is not None:
             alert_clock = max(alert_clock, transaction_clock - self._max_lag * MICROS)
         return transaction_clock, alert_clock
+
+
+def _is_waiting() -> Column:
+    """Whether a message is a flagged transaction's, and so waits for an alert."""
+    return F.col("relevant") & ~F.col("is_alert")

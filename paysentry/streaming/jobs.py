@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from paysentry.session import cached
 from paysentry.settings import TRIGGER_SECONDS
 from paysentry.sources.folders import Folder
 from paysentry.sources.tables import SnapshotTable
@@ -43,7 +44,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: Batch) -> None:
-        """Handle one micro-batch."""
+        """Handle one micro-batch. Its rows are cached, so the source is read and decoded once."""
 
     def start(self, trigger_seconds: float | None = TRIGGER_SECONDS) -> StreamingQuery:
         """Run a batch every `trigger_seconds`; with `None`, work off what is there and stop."""
@@ -51,7 +52,8 @@ class StreamJob(ABC):
         def handle(rows: DataFrame, number: int) -> None:
             # A batch has a session of its own. Small cached batches shouldn't make many files.
             rows.sparkSession.conf.set(_COALESCE_CACHED_PLANS, "true")
-            self.process(Batch(rows, number, f"{self.job_id}-{number:010d}"))
+            with cached(rows):
+                self.process(Batch(rows, number, f"{self.job_id}-{number:010d}"))
 
         writer = self.stream().writeStream.foreachBatch(handle)
         if trigger_seconds is None:
@@ -80,9 +82,9 @@ class CarriedRows:
         version = self._table.latest_version(before=batch.number if batch else None)
         return None if version is None else self._table.read(version)
 
-    def hand_on(self, batch: Batch, rows: DataFrame) -> None:
-        """Save what `batch` leaves for the next."""
-        self._table.replace(rows, batch.number)
+    def hand_on(self, batch: Batch, rows: DataFrame) -> DataFrame:
+        """Save what `batch` leaves for the next, and return it as read back."""
+        return self._table.replace(rows, batch.number)
 
 
 @contextmanager

@@ -16,7 +16,7 @@ from paysentry.operators.messages import (
     with_verdict,
 )
 from paysentry.schemas import LONG, TEXT, TIME, record
-from paysentry.session import cached, side_by_side
+from paysentry.session import side_by_side
 from paysentry.sources.database import DatabaseStore
 from paysentry.sources.stores import Insertion, Store
 from paysentry.sources.tables import BatchTable, local_table
@@ -64,27 +64,25 @@ class Loader(StreamJob):
     def process(self, batch: Batch) -> None:
         """Record the rejects of a batch, insert its new rows, log both and tell the listeners."""
         started = time.monotonic()
-        with cached(batch.rows) as judged:
-            loadable, rejected = split_rejects(judged)
-            offered = loadable.select(*self.store.fields, "message_id")
-            insertion, offered_count, rejected_count, _ = side_by_side(
-                self.spark,
-                [
-                    partial(self.store.insert, offered, "message_id", batch.key),
-                    offered.count,
-                    rejected.count,
-                    partial(self.rejects.append, rejected, batch.key),
-                ],
-            )
+        loadable, rejected = split_rejects(batch.rows)
+        offered = loadable.select(*self.store.fields, "message_id")
+        insertion, (received, refused), _ = side_by_side(
+            self.spark,
+            [
+                partial(self.store.insert, offered, "message_id", batch.key),
+                batch.rows.agg(F.count("*"), F.count("reason")).first,
+                partial(self.rejects.append, rejected, batch.key),
+            ],
+        )
         elapsed_ms = round((time.monotonic() - started) * 1000)
-        log = partial(self._log, insertion, offered_count, rejected_count, elapsed_ms)
+        log = partial(self._log, insertion, received, refused, elapsed_ms)
         side_by_side(self.spark, [log, *(partial(tell, insertion) for tell in self.listeners)])
 
-    def _log(self, insertion: Insertion, offered: int, rejected: int, elapsed_ms: int) -> None:
+    def _log(self, insertion: Insertion, received: int, rejected: int, elapsed_ms: int) -> None:
         stored = insertion.rows.count()
         outcomes = [
             ("stored", stored, elapsed_ms),
-            ("duplicate", offered - stored, None),
+            ("duplicate", received - rejected - stored, None),
             ("rejected", rejected, None),
         ]
         stamps = {

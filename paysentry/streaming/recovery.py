@@ -1,6 +1,7 @@
 """Putting things right after a failure, and rehearsing failures."""
 
 import logging
+import re
 from collections.abc import Sequence
 from typing import NoReturn
 from uuid import uuid4
@@ -54,6 +55,7 @@ def rehearse_failure(job: StreamJob) -> None:
     try:
         job.catch_up()
     except StreamingQueryException as error:
-        if RehearsedFailure.__name__ not in str(error):
+        cause = re.search(rf"{RehearsedFailure.__name__}: .*", str(error))
+        if cause is None:
             raise
-        log.warning("%s stopped on the rehearsed failure: %s", type(job).__name__, error)
+        log.warning("%s stopped: %s", type(job).__name__, cause.group())

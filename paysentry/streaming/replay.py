@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paysentry.functions.payloads import constant
+from paysentry.functions.literals import constant
 from paysentry.sources.tables import BatchTable, conform
 
-ROWS_PER_BATCH = 200_000_000
+# Batches grow with the cluster, because each one costs a loader a scan of its store's ids.
+BATCH_ROWS_PER_CORE = 2_000_000
 MAX_BATCHES = 1_000
 
 # A batch gets a file per core, so that all of them can read it, unless files would be smaller.
@@ -30,8 +31,9 @@ class Replay:
         self._target = target
         self._id = uuid4().hex
         self._staged = target.folder.hidden()
-        row_count, cuts = _count_and_cuts(rows, order, batches)
-        files = (len(cuts) + 1) * rows.sparkSession.sparkContext.defaultParallelism
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        row_count, cuts = _count_and_cuts(rows, order, batches, cores * BATCH_ROWS_PER_CORE)
+        files = (len(cuts) + 1) * cores
         writer = conform(rows, target.schema).withColumn("part", _part_of(order, cuts)).write
         writer.option("maxRecordsPerFile", max(_MIN_FILE_ROWS, ceil(row_count / files)))
         writer.partitionBy("part").parquet(self._staged.path)
@@ -59,14 +61,16 @@ def play(replays: Sequence[Replay], queries: Sequence[StreamingQuery]) -> None:
             query.processAllAvailable()
 
 
-def _count_and_cuts(rows: DataFrame, order: Column, batches: int) -> tuple[int, list[int]]:
+def _count_and_cuts(
+    rows: DataFrame, order: Column, batches: int, batch_rows: int
+) -> tuple[int, list[int]]:
     """The number of rows and values of `order` that part them evenly, from one pass."""
     levels = constant([step / MAX_BATCHES for step in range(MAX_BATCHES)], "array<double>")
     quantiles = F.percentile_approx(order, levels, 2 * MAX_BATCHES)
     row_count, values = rows.agg(F.count("*"), quantiles).first()
     if not row_count:
         return 0, []
-    batches = min(max(batches, ceil(row_count / ROWS_PER_BATCH)), MAX_BATCHES)
+    batches = min(max(batches, ceil(row_count / batch_rows)), MAX_BATCHES)
     return row_count, sorted({values[cut * MAX_BATCHES // batches] for cut in range(1, batches)})
 
 

@@ -78,25 +78,28 @@ class Scorer(StreamJob):
         return with_verdict(parsed, REQUIRED_TO_SCORE)
 
     def process(self, batch: Batch) -> None:
-        """Quarantine the incomplete messages of a batch, and score and publish the others."""
-        # The model is noted until the batch is done, so that a replay repeats its scores.
-        note = (self.progress / f"batch-{batch.number}").create()
-        version = int(note.pinned("model", self.models.current_version))
-        with cached(batch.rows) as judged:
-            complete, incomplete = split_rejects(judged)
-            model, row_count, _ = side_by_side(
-                self.spark,
-                [
-                    partial(self.models.load, version),
-                    complete.count,
-                    partial(self.quarantine.append, incomplete, batch.key),
-                ],
-            )
-            if row_count:
-                featured = with_batch_features(complete, row_count, "message_id", self.rules)
-                self._publish(model.score(featured, self.rules), model.name, batch)
-                log.info("batch %d: %s scored %d messages", batch.number, model.name, row_count)
-        note.discard()
+        """Quarantine the incomplete messages of a batch, and score and publish the others.
+
+        While a batch is being published its model is noted, so that a replay repeats its scores.
+        """
+        note = self.progress / f"batch-{batch.number}"
+        (version,) = note.labels("model") or [self.models.current_version()]
+        complete, incomplete = split_rejects(batch.rows)
+        model, row_count, _ = side_by_side(
+            self.spark,
+            [
+                partial(self.models.load, int(version)),
+                complete.count,
+                partial(self.quarantine.append, incomplete, batch.key),
+            ],
+        )
+        if row_count:
+            featured = with_batch_features(complete, row_count, "message_id", self.rules)
+            scored = model.score(featured, self.rules)
+            (note.create() / f"model={version}").create()
+            self._publish(scored, model.name, batch)
+            note.discard()
+            log.info("batch %d: %s scored %d messages", batch.number, model.name, row_count)
 
     def _publish(self, scored: DataFrame, model_name: str, batch: Batch) -> None:
         messages = encode_scored(scored).select(

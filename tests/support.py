@@ -7,7 +7,6 @@ from pathlib import Path
 
 import duckdb
 
-from paysentry.session import SMALL_TASK_ROWS_SETTING
 from paysentry.sources.tables import local_table
 
 
@@ -61,7 +60,6 @@ def spreading_out(spark):
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        SMALL_TASK_ROWS_SETTING: "5",
     }
     for name, value in settings.items():
         spark.conf.set(name, value)

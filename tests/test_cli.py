@@ -96,3 +96,5 @@ def test_every_report_runs_on_the_stores(spark, tiny_dir, tmp_path):
     assert_same_rows(written, run_sql(tiny_dir, dashboard_sql.DASHBOARD_SNAPSHOT))
     with pytest.raises(SystemExit, match="--alerts"):
         paysentry("report locations")
+    with pytest.raises(SystemExit, match="no store"):
+        paysentry(f"report locations --alerts {tmp_path}/mistyped")

@@ -9,8 +9,7 @@ import numpy as np
 import pytest
 
 from paysentry.model.evaluation import approx_roc_curve
-from paysentry.plans import analysis, evaluation
-from paysentry.plans.shared_sql import HAS_NUMBERS, scored
+from paysentry.plans import analysis, analysis_sql, evaluation, evaluation_sql
 from paysentry.schemas import DOUBLE, INT, record
 from paysentry.sources.tables import local_table
 from tests.newton import labels_of, pairwise_auc
@@ -32,14 +31,7 @@ def assert_quantiles(estimates, levels, values):
 
 
 def test_active_users(spark, folder):
-    exact = run_sql(
-        folder,
-        """SELECT grain, min(date_trunc(if(grain = 'hour', 'hour', 'day'), event_time)) AS start,
-               count(*) AS total, count(DISTINCT user_id) AS active,
-               count(DISTINCT user_id) FILTER (fraud_flag = 1) AS flagged
-           FROM (SELECT *, unnest(['hour', 'day', 'all']) AS grain FROM stored_transactions)
-           GROUP BY grain, date_trunc(nullif(grain, 'all'), event_time) ORDER BY 1, 2""",
-    )
+    exact = run_sql(folder, analysis_sql.EXACT_ACTIVE_USERS)
     result = tuples_of(analysis.approx_active_users(spark, folder))
     for (*key, active, flagged), true in zip(result, exact, strict=True):
         assert key == [true["grain"], true["start"], true["total"]]
@@ -48,12 +40,7 @@ def test_active_users(spark, folder):
 
 
 def test_score_quantiles(spark, folder):
-    exact = run_sql(
-        folder,
-        """SELECT event_time::DATE AS date, coalesce(transaction_type, 'UNKNOWN') AS type,
-               list(fraud_score ORDER BY fraud_score) AS scores
-           FROM stored_transactions GROUP BY 1, 2 ORDER BY 1, 2""",
-    )
+    exact = run_sql(folder, analysis_sql.SORTED_SCORES_PER_DATE_AND_TYPE)
     result = tuples_of(analysis.approx_score_quantiles(spark, folder))
     for row, true in zip(result, exact, strict=True):
         assert row[:3] == (true["date"], true["type"], len(true["scores"]))
@@ -76,8 +63,7 @@ def test_ingest_lag(spark, folder):
 
 
 def test_roc_curve(spark, folder):
-    usable = f"(FROM labeled_payments WHERE fraud_label IN (0, 1) AND {HAS_NUMBERS})"
-    rows = run_sql(folder, f"FROM {scored(usable)}")
+    rows = run_sql(folder, evaluation_sql.SCORED_LABELS)
     scores, labels = np.array([row["fraud_score"] for row in rows]), labels_of(rows)
     curve = tuples_of(evaluation.approx_roc_curve(spark, folder))
     numbers, cutoffs, across, up, areas = zip(*curve, strict=True)

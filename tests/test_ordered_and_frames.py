@@ -1,6 +1,7 @@
 """Running totals and trailing frames equal brute force, however the rows are spread."""
 
 import random
+from collections import Counter
 from functools import partial
 
 import pandas as pd
@@ -84,6 +85,22 @@ def test_frame_boundaries_nulls_and_huge_amounts(spark, add_features):
     assert [row[1:] for row in result] == [pytest.approx(case[4:], rel=1e-12) for case in cases]
 
 
+@pytest.mark.usefixtures("spread_out")
+def test_copies_of_one_payment_are_spread_over_tasks(spark):
+    is_copy = F.col("id") % 3 == 0
+    payments = spark.range(30_000).select(
+        F.col("id").alias("arrival_seq"),
+        F.when(is_copy, "hot").otherwise(F.col("id").cast("string")).alias("user_id"),
+        F.timestamp_seconds(F.when(is_copy, 0).otherwise(F.col("id"))).alias("event_time"),
+        F.lit(2.0).alias("transaction_amount"),
+        F.lit(0.9).alias("risk_score"),
+    )
+    featured = with_rolling_features(payments, "arrival_seq")
+    placed = featured.select("failed_transaction_count_10m", F.spark_partition_id())
+    per_task = Counter(task for count, task in tuples_of(placed) if count == 10_000)
+    assert per_task.total() == 10_000 and max(per_task.values()) < 3_000
+
+
 def test_all_frames_come_from_one_shuffle(spark, tiny_dir):
     payments = read_table(spark, tiny_dir, "payments")
     wanted = {"short": Frame(600, within=["device_type"]), "long": Frame(86_400)}

@@ -4,17 +4,19 @@ import re
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from paysentry.operators import uniqueness
 from paysentry.operators.monitoring import fraud_kpis
 from paysentry.plans import loading, messages, scoring
 from paysentry.plans.export import CLOCK, read_table, stored_alerts, stored_transactions
-from paysentry.plans.shared_sql import ALERT_FIELDS, LOADABLE_MESSAGES
+from paysentry.plans.loading_sql import FIRST_LOADABLE_ALERTS
 from paysentry.schemas import LONG, TRANSACTION, record
+from paysentry.sources import database
 from paysentry.sources.database import Database, DatabaseStore
 from paysentry.sources.folders import Folder
 from paysentry.sources.stores import alert_store, transaction_store
-from paysentry.sources.tables import BatchTable, SnapshotTable
+from paysentry.sources.tables import BatchTable, SnapshotTable, write_split
 from paysentry.sources.topics import from_kafka_records, open_topic, to_kafka_records
 from paysentry.streaming.recovery import repair_missing_alerts
 from tests.support import (
@@ -70,6 +72,22 @@ def test_replayed_batch_reports_its_rows_again_without_adding_them(spark, open_s
     assert open_store().read().count() == 1
 
 
+def test_rows_that_a_retried_task_staged_twice_are_inserted_once(spark, monkeypatch):
+    monkeypatch.setattr(database, "first_arrivals", lambda rows, *_: rows.union(rows))
+    store = DatabaseStore(spark, Database.from_session(spark), "payments", TRANSACTION)
+    store.insert(offers(spark, ("a", 1, 0), ("b", 2, 0)), "message_id")
+    assert values_of(store.read(), "transaction_id") == ["a", "b"]
+
+
+def test_split_write_fills_in_only_the_side_that_is_missing(spark, tmp_path):
+    even, odd = (BatchTable(spark, f"{tmp_path}/{name}", record(id=LONG)) for name in ("e", "o"))
+    even.append(spark.range(0, 4, 2), "first")
+    for _ in range(2):
+        folders = even.batch_folder("first"), odd.batch_folder("first")
+        write_split(spark.range(4), F.col("id") % 2 == 0, *folders)
+    assert (values_of(even.read(), "id"), values_of(odd.read(), "id")) == ([0, 2], [1, 3])
+
+
 def test_lookback_opens_only_the_dates_that_it_needs(spark, tmp_path):
     store = transaction_store(spark, str(tmp_path), clock=lambda: CLOCK)
     store.insert(offers(spark, ("a", 1, -1), ("b", 2, 0)), "message_id")
@@ -127,11 +145,7 @@ def test_each_raw_message_is_either_typed_or_quarantined(spark, awkward_dir, tmp
 def test_alerts_come_back_from_the_database_unchanged(spark, request, folder):
     folder = request.getfixturevalue(folder)
     loaded = loading.load_alerts_to_database(spark, folder)
-    expected = run_sql(
-        folder,
-        f"""SELECT {ALERT_FIELDS} FROM {LOADABLE_MESSAGES} WHERE topic = 'fraud_alerts'
-            QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY message_id) = 1""",
-    )
+    expected = run_sql(folder, FIRST_LOADABLE_ALERTS)
     assert_same_rows(rows_of(loaded.drop("id", "created_at")), expected)
     assert len(set(values_of(loaded, "id"))) == len(expected)
 

@@ -5,8 +5,8 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
+from paysentry.model.logistic import TERM, FraudModel
 from paysentry.operators.throughput import processing_metrics
 from paysentry.plans import (
     loading,
@@ -16,15 +16,12 @@ from paysentry.plans import (
     stream_scoring,
 )
 from paysentry.plans.export import CLOCK, TABLES, saved_model
-from paysentry.plans.shared_sql import COMPLETE_PAYMENTS, frame, rolling_features, scored
-from paysentry.schemas import ALERT, MESSAGE, RAW_PAYMENT, TEXT
-from paysentry.settings import (
-    ALERTS_TOPIC,
-    DEPLOYED,
-    INCOMING_TOPIC,
-    STANDALONE,
-    TRANSACTIONS_TOPIC,
+from paysentry.plans.stream_scoring_sql import (
+    ROUTED_MESSAGES_OF_ONE_BATCH,
+    STANDALONE_MESSAGES_OF_ONE_BATCH,
 )
+from paysentry.schemas import ALERT, MESSAGE, RAW_PAYMENT, TEXT
+from paysentry.settings import ALERTS_TOPIC, INCOMING_TOPIC, TRANSACTIONS_TOPIC
 from paysentry.sources.database import Database, DatabaseStore
 from paysentry.sources.tables import BatchTable, local_table
 from paysentry.sources.topics import FolderTopic
@@ -64,25 +61,18 @@ def send(spark, topic, first_id, *payloads, second=0):
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 @pytest.mark.parametrize(
-    ("job", "rules", "published"),
+    ("job", "sql"),
     [
-        (stream_scoring.stream_score_and_route, DEPLOYED, "topic <> 'fraud_alerts' OR fraud_flag"),
-        (stream_scoring.stream_score_single_topic, STANDALONE, "topic = 'fraud_alerts'"),
+        (stream_scoring.stream_score_and_route, ROUTED_MESSAGES_OF_ONE_BATCH),
+        (stream_scoring.stream_score_single_topic, STANDALONE_MESSAGES_OF_ONE_BATCH),
     ],
+    ids=["routed", "standalone"],
 )
-def test_scorer_publishes_what_sql_computes_for_one_batch(
-    spark, request, folder, job, rules, published
-):
+def test_scorer_publishes_what_sql_computes_for_one_batch(spark, request, folder, job, sql):
     if folder == "awkward_dir":
         request.getfixturevalue("spread_out")
     folder = request.getfixturevalue(folder)
-    messages = job(spark, folder, batches=1)
-    results = f"""SELECT *, (fraud_score > {rules.fraud_threshold})::INT AS fraud_flag,
-            {rolling_features(frame(), rules.high_risk)},
-            unnest(['all_transactions', 'fraud_alerts']) AS topic
-        FROM {scored(COMPLETE_PAYMENTS)}"""
-    sql = f"SELECT {', '.join(messages.columns)} FROM ({results}) WHERE {published}"
-    assert_same_rows(rows_of(messages), run_sql(folder, sql))
+    assert_same_rows(rows_of(job(spark, folder, batches=1)), run_sql(folder, sql))
 
 
 @pytest.mark.parametrize(
@@ -119,6 +109,17 @@ def test_scorer_quarantines_counts_and_finishes_a_half_published_batch(spark, sy
     ]
 
 
+def test_replacing_an_unusable_model_lets_the_failed_batch_through(spark, system):
+    working = system.models.load()
+    system.models.save(FraudModel("unusable", local_table(spark, [("absent", None, 1.0)], TERM)))
+    send(spark, system.topic(INCOMING_TOPIC), 1, raw("t"))
+    with pytest.raises(StreamingQueryException, match="absent"):
+        system.scorer().catch_up()
+    system.models.save(working)
+    system.scorer().catch_up()
+    assert tuples_of(system.published(), "message_id", "model_name") == [(1, "deployed")]
+
+
 def test_starting_at_the_latest_skips_only_what_preceded_the_first_start(spark, system, tmp_path):
     source = FolderTopic(spark, str(tmp_path / "incoming"), from_latest=True)
     for message_id in (1, 2):
@@ -129,10 +130,7 @@ def test_starting_at_the_latest_skips_only_what_preceded_the_first_start(spark,
 
 def test_live_run_scores_every_complete_message(spark, awkward_dir):
     published = stream_scoring.score_from_live_broker(spark, awkward_dir, trigger_seconds=1)
-    sql = f"SELECT message_id, fraud_score FROM {scored(COMPLETE_PAYMENTS)}"
-    complete = run_sql(awkward_dir, sql)
-    everything = published.where(F.col("topic") == TRANSACTIONS_TOPIC)
-    assert_same_rows(rows_of(everything.select("message_id", "fraud_score")), complete)
+    assert_same_rows(rows_of(published), run_sql(awkward_dir, ROUTED_MESSAGES_OF_ONE_BATCH))
 
 
 def test_alerts_are_pushed_and_logged_once_when_the_loader_fails_after_storing(spark, system):
