@@ -1,4 +1,4 @@
-"""What a saved model does on live traffic, where there are no labels to judge it by."""
+"""What a saved model does on live traffic, where there are no labels to measure it by."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

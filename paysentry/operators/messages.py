@@ -1,6 +1,7 @@
 """Decoding, validating and encoding the JSON messages that pass between the stages."""
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,13 +48,7 @@ def parse_transactions(messages: DataFrame) -> DataFrame:
     No message is dropped. A field that is absent or of the wrong type is null, and a payload that
     isn't one JSON object has nothing but nulls.
     """
-    fields = {}
-    for field in RAW_PAYMENT:
-        value = F.col("_fields")[field.name]
-        fields[field.name.lower()] = finite(value) if field.dataType == DOUBLE else value
-    fields["timestamp_text"] = fields.pop("timestamp")
-    fields["event_time"] = read_sender_time(fields["timestamp_text"])
-    return _unpack(_with_fields(messages, RAW_PAYMENT), messages.columns, fields)
+    return _unpack(_with_fields(messages, RAW_PAYMENT), messages.columns, _raw_row())
 
 
 def decode_scored(messages: DataFrame) -> DataFrame:
@@ -63,19 +58,13 @@ def decode_scored(messages: DataFrame) -> DataFrame:
     the layout it was read in; an unreadable time is null and has the layout `none`.
     """
     as_text = record(**dict.fromkeys(SCORED_PAYMENT.names, TEXT))
-    fields = {
-        field.name.lower(): read_as(F.col("_fields")[field.name], field.dataType)
-        for field in SCORED_PAYMENT
-    }
-    text = fields["event_time_text"] = fields["event_time"]
-    time = fields["event_time"] = F.col("_time")
-    fields["time_layout"] = F.when(time.isNotNull(), F.col("_layout")).otherwise("none")
+    text = F.col("_fields.event_time")
     timed = (
         _with_fields(messages, as_text)
         .withColumn("_layout", scored_time_layout(text))
         .withColumn("_time", read_scored_time(text, F.col("_layout")))
     )
-    return _unpack(timed, messages.columns, fields)
+    return _unpack(timed, messages.columns, _scored_row())
 
 
 def normalize_scored(messages: DataFrame) -> DataFrame:
@@ -149,14 +138,36 @@ def _with_fields(messages: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def _unpack(parsed: DataFrame, envelope: list[str], fields: Mapping[str, Column]) -> DataFrame:
-    """Make columns of the fields through a one-row generator.
+@cache
+def _raw_row() -> Column:
+    fields = {}
+    for field in RAW_PAYMENT:
+        value = F.col(f"_fields.{field.name}")
+        fields[field.name.lower()] = finite(value) if field.dataType == DOUBLE else value
+    fields["timestamp_text"] = fields.pop("timestamp")
+    return _row(**fields, event_time=read_sender_time(fields["timestamp_text"]))
+
+
+@cache
+def _scored_row() -> Column:
+    fields = {
+        field.name.lower(): read_as(F.col(f"_fields.{field.name}"), field.dataType)
+        for field in SCORED_PAYMENT
+    }
+    fields["event_time_text"] = fields.pop("event_time")
+    layout = F.when(F.isnotnull("_time"), F.col("_layout")).otherwise("none")
+    return _row(**fields, event_time=F.col("_time"), time_layout=layout)
+
+
+def _row(**fields: Column) -> Column:
+    fields["is_object"] = F.isnotnull("_fields")
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _unpack(parsed: DataFrame, envelope: list[str], row: Column) -> DataFrame:
+    """Make columns of a struct through a one-row generator.
 
     Spark pushes filters through a projection by copying its expressions, which would parse each
     payload once per tested field. It pushes none through a generator.
     """
-    row = F.struct(
-        *(value.alias(name) for name, value in fields.items()),
-        F.col("_fields").isNotNull().alias("is_object"),
-    )
     return parsed.select(*envelope, F.inline(F.array(row)))

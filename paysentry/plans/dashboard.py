@@ -63,7 +63,7 @@ def location_share(spark: SparkSession, data_dir: str, recent: int = 50, n: int
 
 
 def location_share_all_time(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The commonest locations among all flagged alerts, to judge the latest ones against."""
+    """The commonest locations among all flagged alerts, as a yardstick for the latest ones."""
     return monitoring.location_share(stored_alerts(spark, data_dir), None, n)
 
 

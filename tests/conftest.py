@@ -10,7 +10,11 @@ from tests.awkward_export import write_awkward_export
 from tests.support import spreading_out
 
 # No generated code runs long enough in these tests to repay the optimising compiler.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Hadoop starts a process for every local file that it writes, so that should be quick as well.
+QUICK_START_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    " -Djdk.lang.Process.launchMechanism=VFORK"
+)
 
 
 @pytest.fixture(scope="session")

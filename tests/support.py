@@ -1,6 +1,7 @@
 """Comparing results, and reading the exported tables without Spark."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -54,6 +55,18 @@ def table(spark, schema, rows):
     return local_table(spark, [[row.get(name) for name in schema.names] for row in rows], schema)
 
 
+@contextmanager
+def running_ahead(spark, folders, **settings):
+    """The future rows of each job on its folder. Small jobs mostly wait, so several run at once."""
+
+    def run(job, folder):
+        return rows_of(job(spark, folder, **settings))
+
+    with ThreadPoolExecutor(5) as pool:
+        yield {job: pool.submit(run, job, folder) for job, folder in folders.items()}
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def spreading_out(spark):
     """Make Spark treat a few rows like many: slices, no merged partitions, no chance broadcasts."""

@@ -3,12 +3,11 @@
 import importlib
 import inspect
 import pkgutil
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from paysentry import plans
-from tests.support import assert_same_rows, rows_of, run_sql, spreading_out
+from tests.support import assert_same_rows, run_sql, running_ahead, spreading_out
 
 
 def jobs_with_sql():
@@ -33,12 +32,9 @@ def folder(request, spark, data_dir, awkward_dir):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folder):
-    """Each selected job's rows. Small jobs mostly wait for Spark, so several run at once."""
     selected = [item for item in request.session.items if item.module is request.module]
-    jobs = dict.fromkeys(item.callspec.params["job"] for item in selected)
-    with ThreadPoolExecutor(5) as pool:
-        yield {job: pool.submit(lambda job: rows_of(job(spark, folder)), job) for job in jobs}
-        pool.shutdown(cancel_futures=True)
+    with running_ahead(spark, {item.callspec.params["job"]: folder for item in selected}) as runs:
+        yield runs
 
 
 @pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))

@@ -32,7 +32,16 @@ from paysentry.streaming.lateness import LatenessSplitter
 from paysentry.streaming.live import AlertPush, LiveKpis, LogFollower
 from paysentry.streaming.recovery import BrokenRoute, fail
 from paysentry.streaming.user_features import UserFeatureJob
-from tests.support import assert_same_rows, at, rows_of, run_sql, table, tuples_of, values_of
+from tests.support import (
+    assert_same_rows,
+    at,
+    rows_of,
+    run_sql,
+    running_ahead,
+    table,
+    tuples_of,
+    values_of,
+)
 
 
 @pytest.fixture
@@ -75,18 +84,23 @@ def test_scorer_publishes_what_sql_computes_for_one_batch(spark, request, folder
     assert_same_rows(rows_of(job(spark, folder, batches=1)), run_sql(folder, sql))
 
 
-@pytest.mark.parametrize(
-    ("job", "sql"),
-    [
-        (stream_monitors.stream_user_features, stream_monitors_sql.STREAM_USER_FEATURES),
-        (stream_monitors.stream_late_payments, stream_monitors_sql.STREAM_LATE_PAYMENTS),
-        (stream_monitors.stream_undelivered_alerts, stream_monitors_sql.STREAM_UNDELIVERED_ALERTS),
-        (loading.live_kpis, loading_sql.LIVE_KPIS),
-    ],
-    ids=["user features", "late payments", "undelivered alerts", "live figures"],
-)
-def test_more_batches_give_the_same_result(spark, awkward_dir, job, sql):
-    assert_same_rows(rows_of(job(spark, awkward_dir, batches=6)), run_sql(awkward_dir, sql))
+CARRYING_JOBS = {
+    stream_monitors.stream_user_features: stream_monitors_sql.STREAM_USER_FEATURES,
+    stream_monitors.stream_late_payments: stream_monitors_sql.STREAM_LATE_PAYMENTS,
+    stream_monitors.stream_undelivered_alerts: stream_monitors_sql.STREAM_UNDELIVERED_ALERTS,
+    loading.live_kpis: loading_sql.LIVE_KPIS,
+}
+
+
+@pytest.fixture(scope="module")
+def in_six_batches(spark, awkward_dir):
+    with running_ahead(spark, dict.fromkeys(CARRYING_JOBS, awkward_dir), batches=6) as runs:
+        yield runs
+
+
+@pytest.mark.parametrize("job", CARRYING_JOBS)
+def test_more_batches_give_the_same_result(awkward_dir, in_six_batches, job):
+    assert_same_rows(in_six_batches[job].result(), run_sql(awkward_dir, CARRYING_JOBS[job]))
 
 
 def test_scorer_quarantines_counts_and_finishes_a_half_published_batch(spark, system, tiny_dir):

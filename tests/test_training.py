@@ -23,7 +23,15 @@ from paysentry.plans.export import TEST_FROM, read_table, saved_model
 from paysentry.plans.shared_sql import COMPLETE_PAYMENTS, HAS_NUMBERS
 from paysentry.schemas import CATEGORIES, FEATURE_SETS, LABEL, NUMBERS, RAW_PAYMENT
 from tests.newton import NewtonFit, labels_of, logistic, mean_loss, pairwise_auc
-from tests.support import assert_same_rows, plan_of, rows_of, run_sql, tuples_of, values_of
+from tests.support import (
+    assert_same_rows,
+    plan_of,
+    rows_of,
+    run_sql,
+    running_ahead,
+    tuples_of,
+    values_of,
+)
 
 USABLE = f"FROM labeled_payments WHERE fraud_label IN (0, 1) AND {HAS_NUMBERS}"
 
@@ -48,6 +56,26 @@ def records(spark, data_dir):
     return rows_of(messages.read_training_csv(spark, data_dir))
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir, large_dir):
+    folders = {
+        training.train_lean_model: data_dir,
+        training.train_with_rolling_features: data_dir,
+        training.train_class_weighted: data_dir,
+        training.fit_logistic_weights: data_dir,
+        stream_scoring.train_deploy_score: data_dir,
+        training.compare_feature_sets: large_dir,
+        training.cross_validate_penalty: data_dir,
+        training.daily_retrain_backtest: large_dir,
+    }
+    with running_ahead(spark, folders) as runs:
+        yield lambda job: runs[job].result()
+
+
+def as_tuples(rows):
+    return sorted(tuple(row.values()) for row in rows)
+
+
 def with_inputs(rows, numbers):
     return [r for r in rows if r[LABEL] in (0, 1) and all(r[n] is not None for n in numbers)]
 
@@ -79,8 +107,8 @@ def test_csv_training_reports_on_the_held_out_records(spark, data_dir, records,
     assert set(ModelFolder(spark, tmp_path).load().number_weights) == set(FEATURE_SETS["eight"])
 
 
-def test_lean_model_reaches_the_lowest_loss(spark, data_dir, labelled):
-    result = rows_of(training.train_lean_model(spark, data_dir))
+def test_lean_model_reaches_the_lowest_loss(result_of, labelled):
+    result = result_of(training.train_lean_model)
     trained = training_side(result, labelled)
     assert len(result) == len(with_inputs(labelled.values(), FEATURE_SETS["five"]))
     assert all(row["prediction"] == (row["fraud_score"] > 0.5) for row in result)
@@ -88,8 +116,8 @@ def test_lean_model_reaches_the_lowest_loss(spark, data_dir, labelled):
     assert_loss_is_near_the_lowest(trained, FEATURE_SETS["five"])
 
 
-def test_rolling_model_is_trained_on_frames_across_both_sides(spark, data_dir, labelled, timed):
-    result = rows_of(training.train_with_rolling_features(spark, data_dir))
+def test_rolling_model_is_trained_on_frames_across_both_sides(result_of, labelled, timed):
+    result = result_of(training.train_with_rolling_features)
     used = [row for row in timed if row["user_id"] is not None]
     assert len(result) == len(used)
     for row in result:
@@ -105,14 +133,14 @@ def test_rolling_model_is_trained_on_frames_across_both_sides(spark, data_dir, l
     assert_loss_is_near_the_lowest(training_side(result, labelled), FEATURE_SETS["eight"])
 
 
-def test_class_weighted_model_reaches_the_lowest_weighted_loss(spark, data_dir, labelled):
-    trained = training_side(rows_of(training.train_class_weighted(spark, data_dir)), labelled)
+def test_class_weighted_model_reaches_the_lowest_weighted_loss(result_of, labelled):
+    trained = training_side(result_of(training.train_class_weighted), labelled)
     labels = labels_of(trained)
     assert_loss_is_near_the_lowest(trained, NUMBERS, weights=1 / np.bincount(labels)[labels])
 
 
-def test_listed_weights_give_the_listed_loss(spark, data_dir, usable):
-    result = rows_of(training.fit_logistic_weights(spark, data_dir))
+def test_listed_weights_give_the_listed_loss(result_of, usable):
+    result = result_of(training.fit_logistic_weights)
     weights = {row["term"]: row["weight"] for row in result}
     margins = [
         weights["intercept"]
@@ -127,9 +155,9 @@ def test_listed_weights_give_the_listed_loss(spark, data_dir, usable):
     assert 1 <= result[0]["iterations"] <= 50
 
 
-def test_deployed_fit_scores_the_stream_like_a_converged_one(spark, data_dir, usable):
-    published = stream_scoring.train_deploy_score(spark, data_dir)
-    result = dict(tuples_of(published, "message_id", "fraud_score"))
+def test_deployed_fit_scores_the_stream_like_a_converged_one(result_of, data_dir, usable):
+    published = result_of(stream_scoring.train_deploy_score)
+    result = {row["message_id"]: row["fraud_score"] for row in published}
     complete, converged = run_sql(data_dir, f"FROM {COMPLETE_PAYMENTS}"), NewtonFit(usable)
     assert set(result) == {row["message_id"] for row in complete}
     familiar = [r for r in complete if all((c, r[c]) in converged.values for c in CATEGORIES)]
@@ -137,12 +165,12 @@ def test_deployed_fit_scores_the_stream_like_a_converged_one(spark, data_dir, us
     assert np.abs(gaps).mean() < 0.005
 
 
-def test_feature_sets_are_compared_on_the_same_records(spark, large_dir):
+def test_feature_sets_are_compared_on_the_same_records(spark, result_of, large_dir):
     records = rows_of(messages.read_training_csv(spark, large_dir))
     used = [r for r in with_inputs(records, FEATURE_SETS["eight"]) if r["event_time"]]
     earlier = [row for row in used if row["event_time"] < TEST_FROM]
     later = [row for row in used if row["event_time"] >= TEST_FROM]
-    result = tuples_of(training.compare_feature_sets(spark, large_dir))
+    result = as_tuples(result_of(training.compare_feature_sets))
     assert [row[0] for row in result] == sorted(FEATURE_SETS)
     for name, train_rows, test_rows, loss, area in result:
         converged = NewtonFit(earlier, FEATURE_SETS[name])
@@ -151,8 +179,8 @@ def test_feature_sets_are_compared_on_the_same_records(spark, large_dir):
         assert area == pytest.approx(pairwise_auc(later, converged.scores(later)), abs=0.01)
 
 
-def test_cross_validation_finds_each_folds_loss(spark, data_dir, timed):
-    result = tuples_of(training.cross_validate_penalty(spark, data_dir))
+def test_cross_validation_finds_each_folds_loss(result_of, timed):
+    result = as_tuples(result_of(training.cross_validate_penalty))
     assert [row[:2] for row in result] == list(product(range(-4, 0), range(3)))
     total_loss = Counter()
     for exponent, fold, train_rows, test_rows, loss, _ in result:
@@ -165,9 +193,9 @@ def test_cross_validation_finds_each_folds_loss(spark, data_dir, timed):
     assert {row[0] for row in result if row[-1]} == {min(total_loss, key=total_loss.get)}
 
 
-def test_backtest_trains_on_earlier_days_only(spark, large_dir):
+def test_backtest_trains_on_earlier_days_only(spark, result_of, large_dir):
     timed = run_sql(large_dir, f"{USABLE} AND event_time IS NOT NULL")
-    result = tuples_of(training.daily_retrain_backtest(spark, large_dir))
+    result = as_tuples(result_of(training.daily_retrain_backtest))
     everything = read_table(spark, large_dir, "labeled_payments")
     saved = dict(tuples_of(saved_model(spark, large_dir).score(everything), "row_id", "margin"))
     assert [row[0] for row in result] == sorted({r["event_time"].date() for r in timed})[-5:]
