@@ -72,9 +72,11 @@ def _is_crowded(rows: DataFrame, key: str, block: int) -> Column | None:
     A sample decides, and if it finds too many keys to list, all count as crowded. That picks the
     way in which a key is summed, and never its sums.
     """
-    spark = rows.sparkSession
-    quarter_task = rows.count() // (4 * shuffle_tasks(spark))
+    spark, row_count = rows.sparkSession, rows.count()
+    quarter_task = row_count // (4 * shuffle_tasks(spark))
     limit = min(max(small_task_rows(spark), quarter_task), _MAX_BLOCK_ROWS)
+    if row_count <= limit:
+        return None
     fraction = min(1.0, _SAMPLES_PER_CROWD / limit)
     crowded = (
         rows.sample(fraction, seed=0)

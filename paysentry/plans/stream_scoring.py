@@ -117,10 +117,17 @@ def score_from_live_broker(
     else:
         source = FolderTopic(spark, f"{system.root}/topics/{INCOMING_TOPIC}", from_latest=True)
     scorer = system.scorer(source=source)
+    # A first, empty run fixes where "latest" is before any message is sent.
     scorer.catch_up()
-    source.publish(_raw_messages(spark, data_dir), "recorded")
-    with running(scorer, trigger_seconds=trigger_seconds) as (query,):
-        query.processAllAvailable()
+    messages = _raw_messages(spark, data_dir)
+    if broker:
+        source.publish(messages, "recorded")
+        replays = []
+    else:
+        replays = [Replay(messages, "message_id", source.table, batches=1)]
+        replays[0].deliver()
+    with running(scorer, trigger_seconds=trigger_seconds) as queries:
+        play(replays, queries)
     return _read_back(system).select("topic", "message_id", *_SCORED_COLUMNS)
 
 

@@ -43,6 +43,8 @@ def write_split(rows: DataFrame, condition: Column, if_true: Folder, otherwise:
 
     Both must be on one file system. A folder that has been published before is left as it is.
     """
+    if if_true.exists() and otherwise.exists():
+        return
     staged = if_true.parent().hidden()
     rows.withColumn("side", indicator(condition)).write.partitionBy("side").parquet(staged.path)
     for side, target in enumerate([otherwise, if_true]):

@@ -54,7 +54,7 @@ class Replay:
 
 def play(replays: Sequence[Replay], queries: Sequence[StreamingQuery]) -> None:
     """Deliver every batch, letting the queries, upstream first, finish each before the next."""
-    for _ in range(max(1, *map(len, replays))):
+    for _ in range(max([1, *map(len, replays)])):
         for replay in replays:
             replay.deliver()
         for query in queries:
