@@ -6,8 +6,8 @@ import numpy as np
 
 # A little weight decay lets words that always occur together share their weight evenly.
 _RIDGE = 0.01
-_MAX_STEPS = 2_000
-_SETTLED = 1e-4
+_MAX_STEPS = 1_000
+_SETTLED = 1e-3
 
 
 @dataclass(frozen=True)
@@ -43,26 +43,27 @@ def fit_paired_logistic(
 ) -> tuple[float, np.ndarray]:
     """The intercept and weights w of least log loss + sparsity * |w| + pairing * |changes @ w|².
 
-    The method is accelerated proximal gradient descent with restarts, and a step size per weight.
-    Half an empty example of each label keeps the intercept finite.
+    No weight is negative. The method is accelerated proximal gradient descent with restarts, and a
+    step size per weight. Half an empty example of each label keeps the intercept finite.
     """
     by_word, change_by_word = examples.transposed(), changes.transposed()
     stiffness = np.append(
         examples.curvature(extra=1) / 4 + 2 * pairing * changes.curvature() + _RIDGE,
         (len(examples.row) + len(labels) + 1) / 4,
     )
-    shrinkage = np.append(np.full(examples.shape[1], sparsity), 0) / stiffness
+    lowest = np.append(np.zeros(examples.shape[1]), -np.inf)
 
     def gradient(weights: np.ndarray, intercept: float) -> np.ndarray:
         error = logistic(examples.times(weights) + intercept) - labels
-        penalty = 2 * pairing * change_by_word.times(changes.times(weights)) + _RIDGE * weights
+        penalty = 2 * pairing * change_by_word.times(changes.times(weights))
+        penalty = penalty + _RIDGE * weights + sparsity
         return np.append(by_word.times(error) + penalty, error.sum() + logistic(intercept) - 0.5)
 
     point = ahead = np.zeros(len(stiffness))
     run = 0
     for _ in range(_MAX_STEPS):
         moved = ahead - gradient(ahead[:-1], ahead[-1]) / stiffness
-        earlier, point = point, np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
+        earlier, point = point, np.maximum(moved, lowest)
         force = (point - ahead) * stiffness
         if np.abs(force).max() < _SETTLED:
             break

@@ -1,13 +1,14 @@
 """A toxicity classifier that is kept from holding the mention of a group against a text.
 
-The model is a sparse logistic regression on which words a text contains, so one insult counts as
-much in a long text as in a short one. Training uses counterfactual logit pairing (Garg et al.,
-2019): in each labelled sentence that names a group, the name is swapped for others, and any change
-of the score is penalised. Scoring is one pass over the texts, without a shuffle.
+The model is a sparse logistic regression on which words and stems a text contains. No weight is
+negative, so no amount of harmless text hides an insult. Training uses counterfactual logit pairing
+(Garg et al., 2019): in each labelled sentence that names a group, the name is swapped for others,
+and any change of the score is penalised. Scoring is one pass over the texts, without a shuffle.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ IDENTITY_TERMS = tuple(
 )
 
 _SENTENCE_END = r"[.!?]\s|\n"
+_STEM_LETTERS = 5
 
 
 @dataclass(frozen=True)
@@ -44,15 +46,17 @@ class ToxicityTraining:
     """How a model is fitted.
 
     Attributes:
-        max_examples: the bound on the labelled documents sampled, and on the sentence pairs.
-        vocabulary_size: how many words are considered, by the strength of their tie to the label.
+        max_examples: the bound on the labelled documents sampled, and on the kinds of swap in them.
+        passes: how often new features are chosen and the model is fitted again.
+        features_per_pass: how many are chosen, by how well they explain the errors that remain.
         sparsity: the penalty on absolute weights, in units of one example's loss.
         pairing: the penalty on each pair's squared change of the logit, in the same units.
         identity_terms: lines of lower-case words to swap, laid out as `IDENTITY_TERMS`.
     """
 
-    max_examples: int = 30_000
-    vocabulary_size: int = 2_000
+    max_examples: int = 20_000
+    passes: int = 2
+    features_per_pass: int = 500
     sparsity: float = 0.2
     pairing: float = 1.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -60,7 +64,7 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text without known words, and what each known word adds to them."""
+    """The log-odds of an empty text, and what each word or stem (ending in `-`) adds to them."""
 
     intercept: float
     weights: dict[str, float]
@@ -72,8 +76,8 @@ def fit_toxicity(
     """Fit on the whole `text` of documents for whose `doc_id` `labels` has `toxic` as 0 or 1.
 
     The sample is the `max_examples` ids of lowest hash, so only that many labels are broadcast and
-    the corpus is not shuffled. Other labels and null ids are passed over. An id counts once, as toxic
-    if any of its labels says so. Without examples, every text scores 0.5.
+    the corpus is not shuffled. Other labels and null ids are passed over. A text counts once, as
+    toxic if any of its labels says so. Without examples, every text scores 0.5.
     """
     chosen = (
         labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -85,21 +89,29 @@ def fit_toxicity(
     examples = cut_lineage(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "toxic")
-        .agg(F.max(whole_text()).alias("text"))
-    )
-    vocabulary = _telling_words(examples, training.vocabulary_size)
-    words = _word_numbers(F.col("text"), vocabulary).alias("words")
-    sample = examples.select("doc_id", "toxic", words).toArrow().sort_by("doc_id")
-    intercept, weights = fit_paired_logistic(
-        _as_rows(sample["words"], len(vocabulary)),
-        sample["toxic"].to_numpy(),
-        _counterfactual_changes(examples, vocabulary, training),
-        training.sparsity,
-        training.pairing,
+        .groupBy(whole_text().alias("text"))
+        .agg(F.max("toxic").alias("toxic"))
+        .coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     )
-    weighted = zip(vocabulary, weights.tolist(), strict=True)
-    return ToxicityModel(intercept, {word: weight for word, weight in weighted if weight})
+    pairs = cut_lineage(counterfactual_pairs(examples, training.identity_terms))
+    rows, toxic_rows = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    model = ToxicityModel(log((toxic_rows + 0.5) / (rows - toxic_rows + 0.5)), {})
+    for _ in range(training.passes):
+        new = _telling_features(examples, model, training.features_per_pass)
+        vocabulary = sorted({*model.weights, *new})
+        present = _feature_numbers("text", vocabulary).alias("present")
+        sample = examples.select(F.xxhash64("text").alias("order"), "toxic", present).toArrow()
+        sample = sample.sort_by("order")
+        intercept, weights = fit_paired_logistic(
+            _as_rows(sample["present"], len(vocabulary)),
+            sample["toxic"].to_numpy(),
+            _changes(pairs, vocabulary, training.max_examples),
+            training.sparsity,
+            training.pairing,
+        )
+        weighted = zip(vocabulary, weights.tolist(), strict=True)
+        model = ToxicityModel(intercept, {name: weight for name, weight in weighted if weight})
+    return model
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.3) -> DataFrame:
@@ -109,68 +121,75 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.3) ->
     intercept. Repeated rows get equal scores. Columns of the two names are replaced and all others
     kept. An empty table gives an empty result.
     """
-    vocabulary = pa.array(model.weights, pa.string())
+    vocabulary = pa.array(list(model.weights), pa.string())
     weights, intercept = np.array([*model.weights.values()]), model.intercept
 
     def score(texts: pa.Array) -> pa.Array:
-        rows = _as_rows(_distinct_words(texts, vocabulary), len(weights))
+        rows = _as_rows(_known_features(texts, vocabulary), len(weights))
         return pa.array(logistic(intercept + rows.times(weights)))
 
     scored = docs.withColumn("score", piecewise(score, whole_text(), "double"))
     return scored.withColumn("predicted", (F.col("score") >= cutoff).cast("int"))
 
 
-def _telling_words(examples: DataFrame, count: int) -> list[str]:
-    """The words whose presence is furthest from independent of the label, by the G statistic."""
-    rows, toxic_rows = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    toxic_share = (toxic_rows + 0.5) / (rows + 1)
-
-    def surprise(label: int, share: float) -> Column:
-        seen = F.count_if(F.col("toxic") == label)
-        return F.coalesce(seen * F.log(seen / (F.count("*") * share)), F.lit(0.0))
+def counterfactual_pairs(
+    docs: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
+) -> DataFrame:
+    """Each `sentence` that names a group, with a `counterfactual` in which that name is swapped.
 
-    words = piecewise(_distinct_words, F.col("text"), "array<string>")
-    ranked = (
-        examples.select("toxic", F.explode(words).alias("word"))
-        .groupBy("word")
-        .agg((surprise(1, toxic_share) + surprise(0, 1 - toxic_share)).alias("evidence"))
-        .orderBy(F.desc("evidence"), "word")
-    )
-    return [row.word for row in ranked.take(count)]
-
-
-def _counterfactual_changes(
-    examples: DataFrame, vocabulary: list[str], training: ToxicityTraining
-) -> SparseRows:
-    """How the words of a sentence change when one name of a group in it is swapped.
-
-    Each name is swapped for the neutral word of its line, and for another drawn by a hash. Equal
-    changes are gathered into one row, scaled so that its square counts them all.
+    Every name is swapped twice: for the neutral word of its line, and for one drawn by a hash.
     """
-    lines = {term: list(line) for line in training.identity_terms for term in line[1:]}
-    terms = pa.array(lines, pa.string())
+    lines = {term: list(line) for line in identity_terms for term in line[1:]}
+    terms = pa.array(list(lines), pa.string())
     line = constant(lines, "map<string, array<string>>")[F.col("term")]
     other = line[F.pmod(F.xxhash64("sentence", "term"), F.size(line)).cast("int")]
 
     def terms_in(sentences: pa.Array) -> pa.Array:
-        found = _distinct_words(sentences, terms)
+        found = _known_features(sentences, terms)
         return as_lists(terms.take(found.flatten()), offsets_from(lengths_of(found)))
 
     whole_word = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}])"), "term", F.lit(r"(?![\p{L}\p{M}])"))
     swapped = F.regexp_replace("sentence", whole_word, F.col("stand_in"))
-    before, after = (_word_numbers(text, vocabulary) for text in (F.col("sentence"), swapped))
-    changes = (
-        examples.select(F.explode(F.split("text", _SENTENCE_END)).alias("sentence"))
+    return (
+        docs.select(F.explode(F.split(whole_text(), _SENTENCE_END)).alias("sentence"))
         .withColumn("term", F.explode(piecewise(terms_in, F.col("sentence"), "array<string>")))
         .withColumn("stand_in", F.explode(F.array(line[0], other)))
-        .select(before.alias("before"), after.alias("after"))
+        .select("sentence", swapped.alias("counterfactual"))
+    )
+
+
+def _telling_features(examples: DataFrame, model: ToxicityModel, count: int) -> list[str]:
+    """The features that would lower the model's loss most, by the score test."""
+
+    def names(texts: pa.Array) -> pa.Array:
+        name, text, number = _features(texts)
+        present = _distinct_per_text(text, number, len(texts))
+        return as_lists(name.take(present.flatten()), offsets_from(lengths_of(present)))
+
+    score = F.col("score")
+    pull, variance = F.sum(F.col("toxic") - score), F.sum(score * (1 - score))
+    ranked = (
+        with_toxicity(examples, model)
+        .withColumn("feature", F.explode(piecewise(names, F.col("text"), "array<string>")))
+        .groupBy("feature")
+        .agg(F.round(pull / F.sqrt(variance + 1), 6).alias("evidence"))
+        .orderBy(F.desc("evidence"), "feature")
+    )
+    return [row.feature for row in ranked.take(count)]
+
+
+def _changes(pairs: DataFrame, vocabulary: list[str], limit: int) -> SparseRows:
+    """How swaps change the features. Equal changes are one row, scaled so its square counts all."""
+    before, after = (_feature_numbers(text, vocabulary) for text in ("sentence", "counterfactual"))
+    changes = (
+        pairs.select(before.alias("before"), after.alias("after"))
         .groupBy(
             F.array_except("before", "after").alias("lost"),
             F.array_except("after", "before").alias("gained"),
         )
         .count()
         .orderBy(F.desc("count"), "lost", "gained")
-        .limit(training.max_examples)
+        .limit(limit)
         .toArrow()
     )
     lost, gained = (_as_rows(changes[side], len(vocabulary)) for side in ("lost", "gained"))
@@ -179,23 +198,36 @@ def _counterfactual_changes(
     return SparseRows(row, np.append(lost.column, gained.column), value, lost.shape)
 
 
-def _word_numbers(text: Column, vocabulary: list[str]) -> Column:
+def _feature_numbers(column: str, vocabulary: list[str]) -> Column:
     known = pa.array(vocabulary, pa.string())
-    return piecewise(lambda texts: _distinct_words(texts, known), text, "array<int>")
+    return piecewise(lambda texts: _known_features(texts, known), F.col(column), "array<int>")
+
+
+def _known_features(texts: pa.Array, vocabulary: pa.Array) -> pa.Array:
+    """For each text, the places in the vocabulary of the features that it has."""
+    name, text, number = _features(texts)
+    place = pc.index_in(name, vocabulary).fill_null(-1).to_numpy()[number]
+    return _distinct_per_text(text[place >= 0], place[place >= 0], len(texts))
 
 
-def _distinct_words(texts: pa.Array, vocabulary: pa.Array | None = None) -> pa.Array:
-    """Each text's distinct words, or the places of those that are in a vocabulary."""
+def _features(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words and stems, and for each occurrence its text and its place among them."""
     split = pc.ascii_split_whitespace(letters_only(texts))
     words = split.flatten().cast(pa.string())
-    known = words.filter(lengths_of(words) > 0).unique() if vocabulary is None else vocabulary
-    number = pc.index_in(words, known).fill_null(-1).to_numpy()
-    text, _ = unfold(lengths_of(split))
-    pairs = np.sort((text << 32 | number)[number >= 0])
+    is_word = lengths_of(words) > 0
+    text = unfold(lengths_of(split))[0][is_word]
+    words = words.filter(is_word).dictionary_encode()
+    stems = pc.utf8_slice_codeunits(words.dictionary, 0, _STEM_LETTERS)
+    both = [words.dictionary, pc.binary_join_element_wise(stems, "-", "")]
+    features = pa.concat_arrays(both).dictionary_encode()
+    number = features.indices.to_numpy().reshape(2, -1).take(words.indices.to_numpy(), axis=1)
+    return features.dictionary, np.tile(text, 2), number.ravel()
+
+
+def _distinct_per_text(text: np.ndarray, number: np.ndarray, texts: int) -> pa.Array:
+    pairs = np.sort(text << 32 | number)
     pairs = pairs[run_starts(pairs)]
-    numbers = pa.array(pairs.astype(np.int32))
-    offsets = offsets_from(np.bincount(pairs >> 32, minlength=len(texts)))
-    return as_lists(known.take(numbers) if vocabulary is None else numbers, offsets)
+    return as_lists(pairs.astype(np.int32), offsets_from(np.bincount(pairs >> 32, minlength=texts)))
 
 
 def _as_rows(lists: pa.Array | pa.ChunkedArray, columns: int) -> SparseRows:
