@@ -83,7 +83,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, its `score` from 0 to 1, and the cross-entropy `bits_per_byte` under it.
 
     Only `text` is read, and all of it, however long. The score is the winner's share of the
-    likelihood, with the evidence scaled to grow as the root of the text's length.
+    likelihood among the languages and plain bytes, with evidence growing as the root of the length.
 
     A text that is null or has no letter is `und`, with score 0 and no entropy, as is every text
     under a model without languages. A tie goes to the language with more labelled documents.
@@ -105,7 +105,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             bits = phrase_counts(letters, automata()) * phrase_bits
             fewest, size = bits.min(axis=1), lengths_of(letters)
             winner[known] = bits.argmin(axis=1)
-            score[known] = 1 / np.exp2((fewest - bits.T) / np.sqrt(size)).sum(axis=0)
+            rivals = (fewest - np.vstack([bits.T, 8 * size])) / np.sqrt(size)
+            score[known] = np.exp2(-np.logaddexp2.reduce(rivals))
             entropy[known] = fewest / size
         return as_records(
             lang_pred=pa.array([*languages, UNDETERMINED]).take(winner),
@@ -124,8 +125,8 @@ def keep_languages(
 ) -> DataFrame:
     """The documents, unchanged, that are clearly in a `wanted` language: by default a learned one.
 
-    Texts without letters go, and so do those that two languages explain about equally well, such as
-    even mixtures and texts in an unknown script.
+    Texts without letters go, as do those that two languages explain about equally well, and those
+    that none explains, such as texts in an unknown script.
     """
     row = spare_name()
     judged = with_language(docs.select(F.struct("*").alias(row), "text"), model)
