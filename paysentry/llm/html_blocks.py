@@ -52,7 +52,9 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
     reader = _Reader()
     # The standard parser raises errors on marked sections, which browsers take for comments.
     reader.feed(html.replace("<![", "<! ["))
-    reader.close()
+    # What is left over is either text or markup that was cut off, which closing would turn to text.
+    if not reader.rawdata.startswith("<"):
+        reader.close()
     reader.end_block()
     return reader.blocks, reader.elements
 

@@ -62,7 +62,7 @@ class BlockWeights:
     link_share: float = -5.0
     prose: float = 1.0
     parent_share: float = 2.0
-    in_article: float = 3.0
+    in_article: float = 4.0
     beside_article: float = -3.0
     in_furniture: float = -12.0
     neighbours: float = 1.0
@@ -87,14 +87,16 @@ def with_main_text(pages: DataFrame, weights: BlockWeights = BlockWeights()) ->
 
 def _main_text(html: str, weights: BlockWeights) -> str:
     blocks, elements = read_blocks(html)
-    gains = [round(odds / _COST_UNIT) for odds in _log_odds(blocks, elements, weights)]
-    ties = [(a, b, round(cost / _COST_UNIT)) for a, b, cost in _ties(blocks, weights)]
+    article, furniture = _regions(blocks, elements)
+    gains = [round(odds / _COST_UNIT) for odds in _log_odds(blocks, article, furniture, weights)]
+    ties = [(a, b, round(cost / _COST_UNIT)) for a, b, cost in _ties(blocks, furniture, weights)]
     labelled = zip(blocks, source_side(gains, ties), strict=True)
     return "\n\n".join(block.text for block, is_content in labelled if is_content)
 
 
-def _log_odds(blocks: list[Block], elements: list[Element], weights: BlockWeights) -> list[float]:
-    article, furniture = _regions(blocks, elements)
+def _log_odds(
+    blocks: list[Block], article: set[Element], furniture: set[Element], weights: BlockWeights
+) -> list[float]:
     under_parent = Counter()
     for block in blocks:
         if block.element not in furniture:
@@ -148,11 +150,16 @@ def _regions(blocks: list[Block], elements: list[Element]) -> tuple[set[Element]
     return tagged or named, furniture
 
 
-def _ties(blocks: list[Block], weights: BlockWeights) -> Iterator[tuple[int, int, float]]:
+def _ties(
+    blocks: list[Block], furniture: set[Element], weights: BlockWeights
+) -> Iterator[tuple[int, int, float]]:
+    """No tie crosses the edge of marked furniture, so an advert doesn't pull its neighbours out."""
+    is_furniture = [block.element in furniture for block in blocks]
     last_under = {}
     for number, block in enumerate(blocks):
-        if number:
+        if number and is_furniture[number - 1] == is_furniture[number]:
             yield number - 1, number, weights.neighbours * 2 / max(2, block.steps)
-        if (sibling := last_under.get(block.element.parent)) is not None:
-            yield sibling, number, weights.siblings
-        last_under[block.element.parent] = number
+        family = block.element.parent, is_furniture[number]
+        if family in last_under:
+            yield last_under[family], number, weights.siblings
+        last_under[family] = number
