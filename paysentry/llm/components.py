@@ -33,7 +33,7 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     lowest = F.min("component").over(Window.partitionBy("node"))
     roots = cut_lineage(parts.mapInArrow(_contract, _LABELS).withColumn("root", lowest))
     merged = connected_components(roots.select("component", "root").distinct(), links_per_task)
-    nodes = roots.where(F.col("component") == F.col("root")).drop("component")
+    nodes = roots.select("node", "root").distinct()
     labelled = with_lookup(nodes, cut_lineage(merged.toDF("root", "component")), "root", "node")
     return labelled.select("node", F.coalesce("component", "root").alias("component"))
 
