@@ -59,25 +59,25 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         .withColumn("base_failed", too_short | repetitive)
         .withColumn("point", F.when(~F.col("base_failed"), F.array(*coordinates)))
     )
-    cohorts = [_cohort("lang", "source"), _cohort("lang"), _cohort()]
+    cohorts = [_cohort(), _cohort("lang"), _cohort("lang", "source")]
     points = measured.where(~F.col("base_failed")).select(
         F.explode(F.array(*cohorts)).alias("cohort"), "point", F.col("fingerprint").alias("spread")
     )
     estimates = fit_estimates(points, len(coordinates))
-    is_corpus = F.col("cohort") == cohorts[-1]
-    trusted = estimates.where((F.col("estimate.rows") >= rules.min_cohort) | is_corpus)
+    trusted = estimates.where(F.col("estimate.rows") >= rules.min_cohort)
+    of_corpus = estimates.where(F.col("cohort") == cohorts[0]).select("estimate").scalar()
 
-    judged = measured.withColumn("distance", F.lit(None).cast("double"))
-    distance = F.sqrt(squared_distance(F.col("point"), F.col("estimate"), len(coordinates)))
-    for cohort in cohorts:
+    judged = measured.withColumn("norm", of_corpus)
+    for cohort in cohorts[1:]:
         judged = (
             with_lookup(judged.withColumn("cohort", cohort), trusted, "cohort", "fingerprint")
-            .withColumn("distance", F.coalesce("distance", distance))
+            .withColumn("norm", F.coalesce("estimate", "norm"))
             .drop("cohort", "estimate")
         )
+    distance = F.sqrt(squared_distance(F.col("point"), F.col("norm"), len(coordinates)))
     cutoff = chi_square_quantile(rules.inlier_share, len(coordinates)) ** 0.5
     kept = ~F.col("base_failed") & (F.col("distance") <= cutoff)
-    return judged.withColumn("kept", kept).drop("point")
+    return judged.withColumn("distance", distance).withColumn("kept", kept).drop("point", "norm")
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
