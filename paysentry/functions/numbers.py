@@ -58,10 +58,10 @@ def read_as(text: Column, kind: DataType) -> Column:
 
 
 def exact_parts(value: Column) -> list[Column]:
-    """A double as three that add up to it: multiples of 2^32, multiples of 2^-10, and the rest.
+    """A score as three that add up to it: multiples of 2^32, multiples of 2^-10, and the rest.
 
-    Sums of the first two are exact and those of the last are minute, so one running sum can be
-    subtracted from another without losing a small amount behind a huge one.
+    Sums of the first two are exact while they stay below 2^85 and 2^43, and those of the last are
+    minute, so scores can enter and leave a running sum without drift. Amounts have no such bound.
     """
     huge = F.rint(value / 2.0**32) * 2.0**32
     rest = value - huge

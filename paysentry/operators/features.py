@@ -6,20 +6,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysentry.functions.numbers import indicator, ratio_or_zero
-from paysentry.functions.times import event_date, is_weekend, period_start, utc_date
+from paysentry.functions.times import HOUR, event_date, is_weekend, period_start, utc_date
 from paysentry.operators.frames import Frame, with_trailing_sums
-from paysentry.session import small_task_rows
 from paysentry.settings import DEPLOYED, TRIGGER_SECONDS, ScoringRules
 
-_SMALL_BATCH_FEATURES = """
-SELECT *,
-       coalesce(avg(transaction_amount) OVER frame, 0) AS avg_transaction_amount_10m,
-       count_if(risk_score >= {high_risk}) OVER frame AS failed_transaction_count_10m
-FROM {payments}
-WINDOW frame AS (
-    PARTITION BY user_id ORDER BY unix_seconds(event_time)
-    RANGE BETWEEN {frame_seconds} PRECEDING AND CURRENT ROW
+# A payment near the end of its block of time is also lent to the next block.
+ROLLING_FEATURES_SQL = """
+WITH timed AS (SELECT *, unix_seconds(event_time) AS _second FROM {payments}),
+blocks AS (
+    SELECT *, posexplode(array_distinct(array(
+        floor(_second / {block_seconds}), floor((_second + {frame_seconds}) / {block_seconds})
+    ))) AS (_lent, _block)
+    FROM timed
+),
+featured AS (
+    SELECT *,
+           coalesce(avg(transaction_amount) OVER frame, 0) AS avg_transaction_amount_10m,
+           count_if(risk_score >= {high_risk}) OVER frame AS failed_transaction_count_10m
+    FROM blocks
+    WINDOW frame AS (
+        PARTITION BY user_id, _block ORDER BY _second
+        RANGE BETWEEN {frame_seconds} PRECEDING AND CURRENT ROW
+    )
 )
+SELECT * EXCEPT (_second, _lent, _block) FROM featured WHERE _lent = 0
 """
 
 
@@ -46,43 +56,47 @@ def frame_features(frame: Column) -> dict[str, Column]:
 
 
 def with_frames(
-    payments: DataFrame, row_id: str, frames: Mapping[str, Frame], rules: ScoringRules = DEPLOYED
+    payments: DataFrame,
+    row_id: str,
+    frames: Mapping[str, Frame],
+    rules: ScoringRules = DEPLOYED,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add a struct per frame: the sums of `frame_measures` over the user's payments in it."""
-    return with_trailing_sums(payments, "user_id", row_id, frame_measures(rules), frames)
+    return with_trailing_sums(payments, "user_id", row_id, frame_measures(rules), frames, row_count)
 
 
 def with_rolling_features(
-    payments: DataFrame, row_id: str, rules: ScoringRules = DEPLOYED, within: Sequence[str] = ()
+    payments: DataFrame,
+    row_id: str,
+    rules: ScoringRules = DEPLOYED,
+    within: Sequence[str] = (),
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add the user's mean amount and high-risk count over the frame that ends at each payment.
 
     The frame includes both of its ends, in whole seconds, and a frame without amounts has the mean
     0. It holds only payments that agree in the columns `within`. `row_id` names a unique column.
     """
-    framed = with_frames(payments, row_id, {"_frame": Frame(rules.frame_seconds, within)}, rules)
+    frames = {"_frame": Frame(rules.frame_seconds, within)}
+    framed = with_frames(payments, row_id, frames, rules, row_count)
     return framed.withColumns(frame_features(F.col("_frame"))).drop("_frame")
 
 
 def rolling_features_sql(payments: DataFrame, rules: ScoringRules = DEPLOYED) -> DataFrame:
-    """The same features through one SQL window, for payments few enough to fit a single task."""
+    """The same features stated in SQL, with a sliding window over each user's hours.
+
+    It adds every frame up anew, so it costs more than `with_rolling_features` for very busy users.
+    """
     return payments.sparkSession.sql(
-        _SMALL_BATCH_FEATURES,
+        ROLLING_FEATURES_SQL,
         payments=payments,
         high_risk=rules.high_risk,
         frame_seconds=rules.frame_seconds,
+        block_seconds=max(HOUR, rules.frame_seconds),
     )
 
 
-def with_batch_features(
-    payments: DataFrame, row_count: int, row_id: str, rules: ScoringRules = DEPLOYED
-) -> DataFrame:
-    """Add the rolling features to a micro-batch of known size, in the way that suits the size."""
-    if row_count <= small_task_rows(payments.sparkSession):
-        return rolling_features_sql(payments, rules)
-    return with_rolling_features(payments, row_id, rules)
-
-
 def with_batch_start(payments: DataFrame, trigger_seconds: int = TRIGGER_SECONDS) -> DataFrame:
     """Add `batch_start`: the start of the scorer's batch in which each payment was received."""
     return payments.withColumn("batch_start", period_start("received_at", trigger_seconds))

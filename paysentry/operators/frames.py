@@ -2,14 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paysentry.functions.fields import all_of, salt
-from paysentry.functions.numbers import exact_parts, floor_div
+from paysentry.functions.numbers import floor_div
 from paysentry.functions.times import HOUR
 from paysentry.schemas import DOUBLE
 from paysentry.session import few_rows, shuffle_tasks, small_task_rows
@@ -34,11 +32,12 @@ def with_trailing_sums(
     row_id: str,
     measures: Mapping[str, Column],
     frames: Mapping[str, Frame],
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add one struct column per frame, with each measure's sum over the key's rows in that frame.
 
     Frames go by `event_time` in whole seconds. Null keys match each other, and rows without a time
-    form a frame of their own. Measures must not be null.
+    form a frame of their own. Measures must not be null. A known `row_count` saves counting.
 
     Each key's rows are split into blocks of time, and all frames come from a single shuffle. A key
     that crowds even one block is first summed per second, which bounds its blocks by their length,
@@ -52,7 +51,7 @@ def with_trailing_sums(
     def with_sums(part: DataFrame) -> DataFrame:
         return _with_sums(_in_blocks(part, key, block, reach), key, list(measures), frames)
 
-    crowded = _is_crowded(measured, key, block)
+    crowded = _is_crowded(measured, key, block, rows.count() if row_count is None else row_count)
     if crowded is None:
         return with_sums(measured).select(*columns)
 
@@ -66,13 +65,13 @@ def with_trailing_sums(
     return others.select(*columns).union(crowd.join(sums, same_cell).select(*columns))
 
 
-def _is_crowded(rows: DataFrame, key: str, block: int) -> Column | None:
+def _is_crowded(rows: DataFrame, key: str, block: int, row_count: int) -> Column | None:
     """Whether a row's key has more rows in some block than a task should get; `None` if none has.
 
     A sample decides, and if it finds too many keys to list, all count as crowded. That picks the
     way in which a key is summed, and never its sums.
     """
-    spark, row_count = rows.sparkSession, rows.count()
+    spark = rows.sparkSession
     quarter_task = row_count // (4 * shuffle_tasks(spark))
     limit = min(max(small_task_rows(spark), quarter_task), _MAX_BLOCK_ROWS)
     if row_count <= limit:
@@ -106,31 +105,35 @@ def _in_blocks(rows: DataFrame, key: str, block: int, reach: int) -> DataFrame:
         .withColumns({"_block": number, "_order": F.coalesce(second, F.lit(0))})
         .withColumn("_digest", F.xxhash64(key, "_block"))
         .repartition("_digest")
-        .sortWithinPartitions("_digest", key, "_block", "_order")
     )
 
 
 def _with_sums(
     blocks: DataFrame, key: str, measures: Sequence[str], frames: Mapping[str, Frame]
 ) -> DataFrame:
-    """A frame's sum is the difference of two running sums; a sliding window would add it up anew.
+    """Sum every frame from its own rows alone, in constant work per row.
 
-    Doubles are summed in `exact_parts`, so a huge amount leaves no trace in later frames.
+    Time is cut into strides as long as the frame, so a frame is the head of one stride and the tail
+    of the one before. Both are running sums, and nothing is ever subtracted.
     """
-    schema = blocks.schema
-    parts = {
-        name: exact_parts(F.col(name)) if schema[name].dataType == DOUBLE else [F.col(name)]
-        for name in measures
-    }
-
-    def sums_over(frame: Frame) -> Column:
-        so_far = Window.partitionBy("_digest", key, "_block", *frame.within).orderBy("_order")
-        before = so_far.rangeBetween(Window.unboundedPreceding, -frame.seconds - 1)
-
-        def in_frame(part: Column) -> Column:
-            return F.sum(part).over(so_far) - F.coalesce(F.sum(part).over(before), F.lit(0))
-
-        return F.struct(*(reduce(add, map(in_frame, parts[n])).alias(n) for n in measures))
-
-    with_frames = blocks.withColumns({name: sums_over(frame) for name, frame in frames.items()})
-    return with_frames.where(F.col("_lent") == 0)
+    order = F.col("_order")
+
+    def running_sums(window: WindowSpec) -> Column:
+        return F.struct(*(F.sum(name).over(window).alias(name) for name in measures))
+
+    for name, frame in frames.items():
+        lane = ["_digest", key, "_block", *frame.within]
+        stride = Window.partitionBy(*lane, "_stride")
+        backwards = Window.partitionBy(*lane).orderBy(order.desc())
+        to_frame_start = backwards.rangeBetween(Window.unboundedPreceding, frame.seconds)
+        earliest = F.last(F.struct("_stride", "_tail")).over(to_frame_start)
+        tail = F.when(F.col("_earliest._stride") < F.col("_stride"), F.col("_earliest._tail"))
+        totals = ((F.col("_head")[n] + F.coalesce(tail[n], F.lit(0))).alias(n) for n in measures)
+        blocks = (
+            blocks.withColumn("_stride", floor_div(order, frame.seconds + 1))
+            .withColumn("_head", running_sums(stride.orderBy(order)))
+            .withColumn("_tail", running_sums(stride.orderBy(order.desc())))
+            .withColumn("_earliest", earliest)
+            .withColumn(name, F.struct(*totals))
+        )
+    return blocks.where(F.col("_lent") == 0)

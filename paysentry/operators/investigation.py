@@ -1,17 +1,16 @@
 """What an investigator needs around alerts: profiles, context, bursts and store discrepancies."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysentry.functions.decisions import alert_severity, is_flagged
-from paysentry.functions.numbers import exact_parts, floor_div, indicator, sum_or_zero
+from paysentry.functions.numbers import floor_div, indicator, sum_or_zero
 from paysentry.functions.times import MICROS
 from paysentry.operators.monitoring import fraud_only
 from paysentry.operators.ordered import with_running
 
+_WHOLE, _HEAD, _TAIL = range(3)
+
 
 def user_risk_profile(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
     """One row per user of either store: totals, time span, usual location and flagged alerts."""
@@ -111,44 +110,50 @@ def alert_bursts(alerts: DataFrame, gap_seconds: int = 600) -> DataFrame:
 def alert_context(alerts: DataFrame, transactions: DataFrame, seconds: int = 600) -> DataFrame:
     """For each flagged alert, its user's preceding `seconds` and their previous transaction.
 
-    Alerts are never paired with transactions. Both go on one timeline per user, and each alert
-    reads the running totals twice: at its own moment and `seconds` earlier.
+    Alerts are never paired with transactions. Both go on three timelines per user, where each alert
+    reads running totals. One gives the previous transaction. The other two start afresh every
+    `seconds`: the head of the alert's own stride runs forwards, and the tail of the stride before it
+    runs backwards. Their sum thus holds no trace of any older amount.
     """
-    moment, sign = F.unix_micros("event_time"), F.col("sign")
-    history = transactions.select(
+    span, lane, time = seconds * MICROS, F.col("lane"), F.unix_micros("event_time")
+    is_whole, is_tail = lane == _WHOLE, lane == _TAIL
+    lanes = F.explode(F.lit([_WHOLE, _HEAD, _TAIL]))
+    previous = F.struct("event_time", "id", "transaction_id", "location")
+    history = transactions.withColumn("lane", lanes).select(
         "user_id",
-        moment.alias("moment"),
+        "lane",
+        time.alias("moment"),
         "id",
         "transaction_amount",
         "fraud_flag",
-        F.struct("event_time", "id", "transaction_id", "location").alias("previous"),
+        F.when(is_whole, previous).alias("previous"),
     )
     readings = (
         fraud_only(alerts)
-        .withColumn("sign", F.explode(F.lit([1, -1])))
-        .withColumn("moment", F.when(sign == 1, moment).otherwise(moment - seconds * MICROS))
-        .select("user_id", "moment", "id", "transaction_id", "sign")
+        .withColumn("lane", lanes)
+        .withColumn("moment", F.when(is_tail, time - span).otherwise(time))
+        .select("user_id", "lane", "moment", "id", "transaction_id")
     )
-    is_history = sign.isNull()
-    parts = {f"amount_{i}": p for i, p in enumerate(exact_parts(F.col("transaction_amount")))}
+    moment, is_history = F.col("moment"), F.col("transaction_id").isNull()
+    stride = F.when(~is_whole, floor_div(moment, span))
+    totals = {
+        "recent_count": indicator(is_history),
+        "recent_amount": F.col("transaction_amount"),
+        "recent_fraud_count": indicator(is_flagged()),
+    }
+    # Only the tail includes the transactions at the very moment of its reading.
     timeline = with_running(
-        history.unionByName(readings, allowMissingColumns=True),
-        order_by=["moment", is_history, "id"],
-        partition_by=["user_id"],
-        sums={"rows": indicator(is_history), "frauds": indicator(is_flagged()), **parts},
+        history.unionByName(readings, allowMissingColumns=True).withColumn("stride", stride),
+        order_by=[F.when(is_tail, -moment).otherwise(moment), is_history != is_tail, "id"],
+        partition_by=["user_id", "lane", "stride"],
+        sums=totals,
         maxima={"previous": F.col("previous")},
     )
-
-    def between_readings(name: str) -> Column:
-        return sum_or_zero(sign * F.col(name))
-
     return (
         timeline.where(~is_history)
         .groupBy("transaction_id", "user_id")
         .agg(
-            between_readings("rows").alias("recent_count"),
-            reduce(add, map(between_readings, parts)).alias("recent_amount"),
-            between_readings("frauds").alias("recent_fraud_count"),
+            *(sum_or_zero(name, ~is_whole).alias(name) for name in totals),
             *(
                 F.max("previous")[name].alias(f"previous_{name}")
                 for name in ("transaction_id", "event_time", "location")

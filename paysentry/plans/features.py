@@ -16,6 +16,12 @@ def rolling_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return featured.select("arrival_seq", "user_id", "event_time", *ROLLING_FEATURES)
 
 
+def rolling_features_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten-minute features under the standalone rules, from their statement in Spark SQL."""
+    featured = features.rolling_features_sql(read_table(spark, data_dir, "payments"), STANDALONE)
+    return featured.select("arrival_seq", *ROLLING_FEATURES)
+
+
 def rolling_features_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features as the standalone scorer sees them: within its own five-second batch."""
     payments = features.with_batch_start(read_table(spark, data_dir, "payments"))

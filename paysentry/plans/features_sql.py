@@ -6,6 +6,8 @@ ROLLING_USER_FEATURES = f"""
 SELECT arrival_seq, user_id, event_time, {rolling_features(frame())} FROM payments
 """
 
+ROLLING_FEATURES_IN_SQL = f"SELECT arrival_seq, {rolling_features(frame(), 0.7)} FROM payments"
+
 ROLLING_FEATURES_PER_BATCH = f"""
 SELECT arrival_seq, batch_start, {rolling_features(frame(keys="user_id, batch_start"), 0.7)}
 FROM (SELECT *, {BATCH_START} AS batch_start FROM payments)

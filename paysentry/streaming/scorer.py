@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paysentry.functions.times import utc_now
 from paysentry.model.registry import ModelFolder
 from paysentry.model.scoring import batch_stats
-from paysentry.operators.features import with_batch_features
+from paysentry.operators.features import with_rolling_features
 from paysentry.operators.messages import (
     REJECTED_MESSAGE,
     REQUIRED_TO_SCORE,
@@ -94,13 +94,17 @@ class Scorer(StreamJob):
             ],
         )
         if row_count:
-            featured = with_batch_features(complete, row_count, "message_id", self.rules)
+            featured = self.with_features(replace(batch, rows=complete), row_count)
             scored = model.score(featured, self.rules)
             (note.create() / f"model={version}").create()
             self._publish(scored, model.name, batch)
             note.discard()
             log.info("batch %d: %s scored %d messages", batch.number, model.name, row_count)
 
+    def with_features(self, complete: Batch, row_count: int) -> DataFrame:
+        """The complete messages of a batch, with their rolling features."""
+        return with_rolling_features(complete.rows, "message_id", self.rules, row_count=row_count)
+
     def _publish(self, scored: DataFrame, model_name: str, batch: Batch) -> None:
         messages = encode_scored(scored).select(
             "message_id",

@@ -1,5 +1,6 @@
 """Running totals and trailing frames equal brute force, however the rows are spread."""
 
+import math
 import random
 from collections import Counter
 from functools import partial
@@ -85,6 +86,21 @@ def test_frame_boundaries_nulls_and_huge_amounts(spark, add_features):
     assert [row[1:] for row in result] == [pytest.approx(case[4:], rel=1e-12) for case in cases]
 
 
+def test_no_amount_outside_a_frame_changes_its_mean(spark, add_features):
+    chance = random.Random(0)
+    payments = [("a", 5, 1e30), ("a", 700, 3e9), ("a", 1400, 1e10), ("b", 0, 1e308), ("b", 601, 1e308)]
+    payments += [("c", chance.randrange(-9_000, 9_000), 10 ** chance.uniform(-2, 40)) for _ in range(200)]
+    rows = [
+        {"arrival_seq": n, "user_id": user, "event_time": at(second), "transaction_amount": amount}
+        for n, (user, second, amount) in enumerate(payments)
+    ]
+    featured = add_features(table(spark, TABLES["payments"], rows))
+    for number, mean in tuples_of(featured, "arrival_seq", "avg_transaction_amount_10m"):
+        user, second, _ = payments[number]
+        frame = [amount for u, s, amount in payments if u == user and 0 <= second - s <= 600]
+        assert mean == pytest.approx(math.fsum(frame) / len(frame), rel=1e-14)
+
+
 @pytest.mark.usefixtures("spread_out")
 def test_copies_of_one_payment_are_spread_over_tasks(spark):
     is_copy = F.col("id") % 3 == 0
