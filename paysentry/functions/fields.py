@@ -11,6 +11,8 @@ from paysentry.settings import BLANK_LOCATION_LABEL, MISSING_LABEL
 
 SALTS = 64
 
+_HASH_TABLE_ENTRY_BYTES = 48
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """Whether every condition holds; true if there are none."""
@@ -33,6 +35,11 @@ def salt(row_id: Column | str) -> Column:
     return F.pmod(F.hash(row_id), F.lit(SALTS))
 
 
+def broadcast_bytes(key: str) -> Column:
+    """What a key costs in a broadcast hash table."""
+    return F.octet_length(F.col(key).cast("string")) + _HASH_TABLE_ENTRY_BYTES
+
+
 def or_unknown(text: Column | str) -> Column:
     """The text, or the stores' label for a missing value. Empty text stays empty."""
     return F.coalesce(text, F.lit(MISSING_LABEL))

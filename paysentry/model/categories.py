@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysentry.functions.fields import broadcast_bytes, salt
 from paysentry.functions.literals import constant
 from paysentry.operators.ordered import with_rank
 from paysentry.schemas import CATEGORIES
-from paysentry.session import cut_lineage, few_rows
+from paysentry.session import MAX_BROADCAST_BYTES, cut_lineage, few_rows
 from paysentry.sources.tables import local_table
 
-# The most rows of a vocabulary or model that the application holds itself. Larger ones stay tables.
+# The most values of one column that the application holds itself. More stay a table.
 INLINE_ROWS = 500
 
 
@@ -50,8 +51,9 @@ def index_categories(rows: DataFrame) -> DataFrame:
 class CategoryLookup:
     """Finds the number that a table of `feature`, `category` and `value` gives a row's categories.
 
-    A small table becomes constants in the plan, so that a lookup is a plain projection. A larger
-    one stays distributed and is joined. The numbers of repeated entries are added.
+    Each column is looked up in the way that its measured size allows. A few values become constants
+    in the plan, and more are broadcast. Only beyond that are the rows shuffled, under a salt that
+    spreads common values. The numbers of repeated entries are added.
 
     Attributes:
         table: the three columns, in a form that is cheap to read again.
@@ -60,34 +62,45 @@ class CategoryLookup:
     def __init__(self, table: DataFrame, value: str):
         self.table = table.select("feature", "category", value)
         self._value = value
-        self._inline: dict[str, dict[str | None, float]] | None = None
+        self._joined_bytes: dict[str, int] = {}
         few = few_rows(self.table, INLINE_ROWS)
         if few is not None:
             self.table = local_table(table.sparkSession, few, self.table.schema)
-            self._inline = defaultdict(lambda: defaultdict(float))
-            for feature, category, number in few:
-                self._inline[feature][category] += number
         else:
             summed = self.table.groupBy("feature", "category").agg(F.sum(value).alias(value))
             self.table = cut_lineage(summed)
+            size = F.sum(broadcast_bytes("category"))
+            sizes = self.table.groupBy("feature").agg(F.count("category"), size).collect()
+            self._joined_bytes = {name: size for name, count, size in sizes if count > INLINE_ROWS}
+            is_joined = F.col("feature").isin(list(self._joined_bytes))
+            few = self.table.where(~is_joined | F.col("category").isNull()).collect()
+        self._inline: dict[str, dict[str | None, float]] = defaultdict(lambda: defaultdict(float))
+        for feature, category, number in few:
+            self._inline[feature][category] += number
 
     def without_category(self) -> dict[str, float]:
         """Per feature, the number of its entry whose category is null. No input matches those."""
-        if self._inline is None:
-            return dict(self.table.where("category IS NULL").drop("category").collect())
         return {name: values[None] for name, values in self._inline.items() if None in values}
 
     def attach(self, rows: DataFrame, suffix: str) -> DataFrame:
         """Add a column `<feature><suffix>` per feature, which is null without an exact match."""
-        if self._inline is not None:
-            found = {}
-            for name in CATEGORIES:
+        found = {}
+        for name in CATEGORIES:
+            if name in self._joined_bytes:
+                rows = self._joined(rows, name).withColumnRenamed("_value", name + suffix)
+            else:
                 known = {key: n for key, n in self._inline[name].items() if key is not None}
                 found[name + suffix] = F.try_element_at(constant(known, "map<string,double>"), name)
-            return rows.withColumns(found)
-        for name in CATEGORIES:
-            values = self.table.where(F.col("feature") == name).select(
-                F.col("category").alias("_category"), F.col(self._value).alias(name + suffix)
-            )
-            rows = rows.join(values, F.col(name) == F.col("_category"), "left").drop("_category")
-        return rows
+        return rows.withColumns(found)
+
+    def _joined(self, rows: DataFrame, name: str) -> DataFrame:
+        values = self.table.where(F.col("feature") == name).select(
+            F.col("category").alias(name), F.col(self._value).alias("_value")
+        )
+        if self._joined_bytes[name] <= MAX_BROADCAST_BYTES:
+            joined = rows.join(F.broadcast(values), name, "left")
+        else:
+            salted = rows.withColumn("_salt", salt(F.struct("*")))
+            wanted = salted.select(name, "_salt").distinct().join(values, name)
+            joined = salted.join(wanted, [name, "_salt"], "left")
+        return joined.select(*rows.columns, "_value")

@@ -8,22 +8,29 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysentry.functions.literals import constant
 from paysentry.model.categories import CategoryLookup, index_categories
 from paysentry.model.logistic import INTERCEPT, TERM
-from paysentry.schemas import CATEGORIES
+from paysentry.schemas import CATEGORIES, DOUBLE, INT, TEXT, record
 from paysentry.sources.tables import local_table
 
+_SLOT = record(feature=TEXT, category_index=INT, weight=DOUBLE)
+
 
 class FeatureEncoder:
     """The category values of some training rows, and the vector layout that follows from them.
 
     A vector holds the numbers, unscaled, and then one block per category column with a slot for
     each learned value. A null or unseen value leaves its block at zero.
+
+    Attributes:
+        row_count: how many training rows there were.
     """
 
     def __init__(self, training: DataFrame):
-        self._indexes = CategoryLookup(index_categories(training), "category_index")
+        vocabulary = index_categories(training)
+        of_one_column = vocabulary.where(F.col("feature") == CATEGORIES[0])
+        self.row_count = of_one_column.agg(F.sum("row_count")).first()[0]
+        self._indexes = CategoryLookup(vocabulary, "category_index")
         null_indexes = self._indexes.without_category()
         self._widths = {name: int(null_indexes[name]) for name in CATEGORIES if null_indexes[name]}
 
@@ -48,11 +55,14 @@ class FeatureEncoder:
         ends = np.cumsum([len(numbers), *self._widths.values()])
         of_numbers, *of_blocks = np.split(weights, ends[:-1])
         plain = zip([INTERCEPT, *numbers], repeat(None), [intercept, *of_numbers.tolist()])
-        blocks = {name: block.tolist() for name, block in zip(self._widths, of_blocks, strict=True)}
-        block = constant(blocks, "map<string,array<double>>")[F.col("feature")]
-        values = self._indexes.table.where("category IS NOT NULL")
-        weighted = values.withColumn("weight", F.get(block, F.col("category_index").cast("int")))
-        return local_table(values.sparkSession, plain, TERM).union(weighted.select(*TERM.names))
+        slots = (
+            (name, index, weight)
+            for name, block in zip(self._widths, of_blocks, strict=True)
+            for index, weight in enumerate(block.tolist())
+        )
+        spark = self._indexes.table.sparkSession
+        weighted = self._indexes.table.join(local_table(spark, slots, _SLOT), _SLOT.names[:2])
+        return local_table(spark, plain, TERM).union(weighted.select(*TERM.names))
 
 
 def non_zero_entries(vector: Column) -> dict[str, Column]:

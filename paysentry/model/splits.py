@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from paysentry.functions.fields import all_present
 from paysentry.functions.times import as_utc
 from paysentry.schemas import LABEL, NUMBERS
-from paysentry.session import cut_lineage
 
 TRAIN_SHARE = 0.8
 SEED = 42
 
+_COPIES_PER_STEP = 100_000
+
 
 def is_usable(required: Sequence[str] = NUMBERS) -> Column:
     """Whether a row has the label 0 or 1 and all of `required`; never null."""
@@ -37,8 +38,22 @@ def split_by_transaction(rows: DataFrame, row_id: str, seed: int = SEED) -> Data
 def split_at_random(
     rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Add `split` to rows without an id. The draw is checkpointed, so no row changes sides."""
-    return cut_lineage(_with_split(rows, F.rand(seed) < train_share))
+    """Add `split` to rows without an id, by a hash of their values and which copy of them each is.
+
+    So copies are drawn one by one, and neither the files' layout nor a rerun changes the result.
+    Copies are counted before the shuffle, and a great many of one row are restored by many tasks.
+    """
+    first, copies = F.col("_first"), F.col("_copies")
+    last = F.least(first + _COPIES_PER_STEP - 1, copies)
+    numbered = (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_STEP))))
+        .repartition(*rows.columns, first)
+        .withColumn("_copy", F.explode(F.sequence(first, last)))
+    )
+    drawn = split_by_key(numbered, *rows.columns, "_copy", train_share=train_share, seed=seed)
+    return drawn.select(*rows.columns, "split")
 
 
 def split_by_time(rows: DataFrame, test_from: datetime) -> DataFrame:

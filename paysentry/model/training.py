@@ -35,10 +35,11 @@ _ROW_WEIGHT = "row_weight"
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model and the number of iterations that it took."""
+    """A fitted model, with the number of iterations and of rows that it took."""
 
     model: FraudModel
     iterations: int
+    row_count: int
 
 
 def fit_classifier(
@@ -53,9 +54,10 @@ def fit_classifier(
     Nothing else, such as an id or a time, can reach the model. With `balance_labels`, each label
     gets half of the total row weight. Without rows every score is 0.5.
     """
-    if training.isEmpty():
+    encoder = FeatureEncoder(training)
+    if not encoder.row_count:
         return _untrained(training.sparkSession, name)
-    encoder, vectors = _encode(training, numbers)
+    vectors = _vectors(training, encoder, numbers)
     if balance_labels:
         fraud_share = training.agg(F.avg(LABEL)).first()[0]
         own_share = F.when(F.col(LABEL) == 1, fraud_share).otherwise(1 - fraud_share)
@@ -65,10 +67,10 @@ def fit_classifier(
 
 def fit_penalised(training: DataFrame, penalties: Mapping[str, float]) -> list[Fit]:
     """Fit a model per named L2 penalty on the standardised inputs, encoding the rows only once."""
-    spark = training.sparkSession
-    if training.isEmpty():
+    spark, encoder = training.sparkSession, FeatureEncoder(training)
+    if not encoder.row_count:
         return [_untrained(spark, name) for name in penalties]
-    encoder, vectors = _encode(training, NUMBERS)
+    vectors = _vectors(training, encoder, NUMBERS)
     fits = [partial(_fit, vectors, encoder, NUMBERS, *named) for named in penalties.items()]
     return side_by_side(spark, fits)
 
@@ -87,9 +89,9 @@ def train_and_save(
 
 def deploy(training: DataFrame, numbers: Sequence[str], folder: ModelFolder, name: str) -> int:
     """Fit on usable rows and make the result the folder's current model; returns its version."""
-    if training.isEmpty():
-        raise ValueError("there are no usable rows to train on; the saved model is left as it is")
     fit = fit_classifier(training, numbers, name=name)
+    if not fit.row_count:
+        raise ValueError("there are no usable rows to train on; the saved model is left as it is")
     version = folder.save(fit.model)
     log.info("saved model %s as version %d after %d iterations", name, version, fit.iterations)
     return version
@@ -108,7 +110,7 @@ def train_from_csv(
     """
     numbers = FEATURE_SETS[feature_set]
     records = read_training_csv(spark, input_folder, layout).select(LABEL, *numbers, *CATEGORIES)
-    drawn, usable = split_at_random(records), is_usable(numbers)
+    drawn, usable = cut_lineage(split_at_random(records)), is_usable(numbers)
     counts = drawn.agg(
         F.count_if(usable & (F.col("split") == "train")).alias("train_rows"),
         F.count_if(usable & (F.col("split") == "test")).alias("test_rows"),
@@ -130,11 +132,10 @@ def weight_table(fit: Fit, training: DataFrame) -> DataFrame:
     )
 
 
-def _encode(training: DataFrame, numbers: Sequence[str]) -> tuple[FeatureEncoder, DataFrame]:
+def _vectors(training: DataFrame, encoder: FeatureEncoder, numbers: Sequence[str]) -> DataFrame:
     """The vectors are checkpointed: MLlib reads them twice, and again if it loses an executor."""
-    encoder = FeatureEncoder(training)
     vectors = encoder.with_vectors(training.select(LABEL, *numbers, *CATEGORIES), numbers)
-    return encoder, cut_lineage(vectors.select(LABEL, "features", F.lit(1.0).alias(_ROW_WEIGHT)))
+    return cut_lineage(vectors.select(LABEL, "features", F.lit(1.0).alias(_ROW_WEIGHT)))
 
 
 def _fit(
@@ -150,8 +151,9 @@ def _fit(
     ).fit(vectors)
     intercept = float(np.clip(fitted.intercept, -_CERTAIN_MARGIN, _CERTAIN_MARGIN))
     terms = encoder.terms(numbers, intercept, fitted.coefficients.toArray())
-    return Fit(FraudModel(name, terms), fitted.summary.totalIterations)
+    return Fit(FraudModel(name, terms), fitted.summary.totalIterations, encoder.row_count)
 
 
 def _untrained(spark: SparkSession, name: str) -> Fit:
-    return Fit(FraudModel(name, local_table(spark, [(INTERCEPT, None, 0.0)], TERM)), iterations=0)
+    terms = local_table(spark, [(INTERCEPT, None, 0.0)], TERM)
+    return Fit(FraudModel(name, terms), iterations=0, row_count=0)

@@ -1,6 +1,6 @@
 """Labelled CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -9,34 +9,45 @@ from paysentry.functions.numbers import read_as
 from paysentry.functions.times import read_sender_time
 from paysentry.schemas import TEXT, TRAINING_RECORD, record
 
-# Spark fails on a line with more fields than it has made room for, whatever the mode.
-_MAX_FIELDS_PER_LINE = 1_000_000
+# A field is an optional quoted part, which may be left open, and then anything up to a comma.
+_FIELD = r',(?:"((?:[^"]++|"")*+)"?+)?+([^,]*+)'
 
 
 def read_training_csv(
     spark: SparkSession, path: str, layout: StructType = TRAINING_RECORD
 ) -> DataFrame:
-    """Typed records from the CSV files under `path`, whose fields come in the order of `layout`.
+    """The `parse_training_lines` of all CSV files under `path`."""
+    lines = spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
+    return parse_training_lines(lines, layout)
 
-    Exports are often concatenated, so a header is skipped wherever it stands. No line stops the
-    read: a field that is empty, absent or unreadable is null, and extra fields are dropped.
+
+def parse_training_lines(lines: DataFrame, layout: StructType = TRAINING_RECORD) -> DataFrame:
+    """Replace `line_text` with the typed record whose fields come in the order of `layout`.
+
+    Exports are often concatenated, so a header is skipped wherever it stands, as is a blank line. No
+    line stops the read: a field that is empty, absent or unreadable is null, and any number of extra
+    fields is dropped. Spark's own CSV reader would fail on too many.
     """
-    lines = spark.read.csv(
-        path,
-        schema=record(**dict.fromkeys(layout.names, TEXT)),
-        escape='"',
-        mode="PERMISSIVE",
-        maxColumns=_MAX_FIELDS_PER_LINE,
-        recursiveFileLookup=True,
+    line = F.concat(F.lit(","), "line_text")
+    quoted, plain = (
+        F.slice(F.regexp_extract_all(line, F.lit(_FIELD), part), 1, len(layout)) for part in (1, 2)
     )
-    is_header = all_of(F.col(name).eqNullSafe(name) for name in layout.names)
+    fields = F.zip_with(quoted, plain, _unquoted)
+    texts = {name: F.get("_fields", place) for place, name in enumerate(layout.names)}
     columns = [
-        read_sender_time(F.col(field.name)).alias("event_time")
+        read_sender_time(texts[field.name]).alias("event_time")
         if field.name == "Timestamp"
-        else read_as(F.col(field.name), field.dataType).alias(field.name.lower())
+        else read_as(_or_null(texts[field.name]), field.dataType).alias(field.name.lower())
         for field in layout
     ]
-    return lines.where(~is_header).select(*columns)
+    others = [name for name in lines.columns if name != "line_text"]
+    # The generator keeps Spark from splitting the line again for every field that it tests.
+    return (
+        lines.where(F.col("line_text").rlike(r"\S"))
+        .select(*others, F.explode(F.array(fields)).alias("_fields"))
+        .where(~all_of(text.eqNullSafe(name) for name, text in texts.items()))
+        .select(*others, *columns)
+    )
 
 
 def layout_from_header(spark: SparkSession, path: str) -> StructType:
@@ -55,3 +66,11 @@ def write_training_files(lines: DataFrame, path: str) -> None:
     name = F.col("file_name")
     safe_name = F.when(name.rlike(r"\A[\w.-]{1,200}\z"), name).otherwise(F.sha2(name, 256))
     lines.select("line_text", safe_name.alias("file")).write.partitionBy("file").text(path)
+
+
+def _unquoted(quoted: Column, plain: Column) -> Column:
+    return F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain)
+
+
+def _or_null(text: Column) -> Column:
+    return F.when(text != "", text)

@@ -165,7 +165,7 @@ def test_no_csv_line_or_file_name_stops_the_read(spark, tmp_path):
         ("a.csv", '2,"never closed'),
         ("", '3,"",NaN'),
         ("../up/ü" * 99, "#4,x,ten" + ",extra" * 30),
-        ("_hidden.csv", "5,y,1" + "," * 30_000),
+        ("_hidden.csv", "5,y,1" + "," * 1_100_000),
     ]
     exported = local_table(spark, lines, record(file_name=TEXT, line_text=TEXT))
     write_training_files(exported, str(tmp_path / "files"))
