@@ -77,11 +77,10 @@ def kpis_after_each_insert(transactions: DataFrame, hours: int = 24) -> DataFram
         "frauds": indicator((stored <= expiry) & is_flagged()),
         **score_parts,
     }
-    changes = transactions.withColumns(measures)
-    entries = changes.select(stored.alias("moment"), "id", "transaction_id", *measures)
-    leaving = changes.groupBy(expiry.alias("expiry")).agg(
-        *((-F.sum(name)).alias(name) for name in measures)
-    )
+    narrow = {"moment": stored, "expiry": expiry, **measures}
+    changes = cut_lineage(transactions.withColumns(narrow).select("id", "transaction_id", *narrow))
+    entries = changes.drop("expiry")
+    leaving = changes.groupBy("expiry").agg(*((-F.sum(name)).alias(name) for name in measures))
     delay = F.col("delay")
     exits = (
         cut_lineage(leaving)

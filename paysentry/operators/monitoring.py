@@ -208,6 +208,8 @@ def store_trend(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
 def dashboard_snapshot(transactions: DataFrame, alerts: DataFrame, as_of: datetime) -> DataFrame:
     """The dashboard's opening panels, as one row per `panel`, `item` and `metric`."""
     hour_label = F.substring_index(utc_text("hour_start"), ":", 2)
+    flagged = cut_lineage(recent_fraud_alerts(alerts, 50))
+    locations = leading_locations(flagged)
     panels = [
         _panel(
             "kpis",
@@ -221,10 +223,8 @@ def dashboard_snapshot(transactions: DataFrame, alerts: DataFrame, as_of: dateti
             hour_label,
             ["total_transactions", "fraud_count"],
         ),
-        _panel("alerts", recent_fraud_alerts(alerts, 20), F.col("transaction_id"), ["fraud_score"]),
-        _panel(
-            "locations", location_share(alerts), F.col("location"), ["alert_count", "percentage"]
-        ),
+        _panel("alerts", flagged.where("place <= 20"), F.col("transaction_id"), ["fraud_score"]),
+        _panel("locations", locations, F.col("location"), ["alert_count", "percentage"]),
         _panel("users", high_risk_users(alerts, as_of, n=5), F.col("user_id"), ["fraud_count"]),
     ]
     return reduce(DataFrame.unionByName, panels)
