@@ -55,11 +55,18 @@ class Slices:
         rows: the rows, with the number of their slice in column `SLICE`.
     """
 
-    def __init__(self, rows: DataFrame, order_by: Sequence[Column | str], per_task: int = 1):
+    def __init__(
+        self,
+        rows: DataFrame,
+        order_by: Sequence[Column | str],
+        per_task: int = 1,
+        row_count: int | None = None,
+    ):
         columns = [F.col(part) if isinstance(part, str) else part for part in order_by]
         self.key = F.struct(*(column.alias(f"key{i}") for i, column in enumerate(columns)))
         keys = rows.select(self.key.alias("key")).select("key.*")
-        quantiles = _sample_quantiles(keys, per_task)
+        row_count = keys.count() if row_count is None else row_count
+        quantiles = _sample_quantiles(keys, per_task, row_count)
         self.cuts = list(dict.fromkeys(quantiles))
         self.has_hot_key = len(self.cuts) < len(quantiles)
         self._key_list = ArrayType(keys.schema)
@@ -96,15 +103,16 @@ def with_running(
     *,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add running sums and maxima over each row and those before it in its group.
 
     The order is ascending, with nulls first. It should end with a unique column, because rows that
-    tie can't be told apart or spread over slices.
+    tie can't be told apart or spread over slices. A known `row_count` saves counting.
     """
     totals = {name: (F.sum, value, _add) for name, value in (sums or {}).items()}
     totals |= {name: (F.max, value, F.greatest) for name, value in (maxima or {}).items()}
-    slices = Slices(rows, [*partition_by, *order_by])
+    slices = Slices(rows, [*partition_by, *order_by], row_count=row_count)
     so_far = (
         Window.partitionBy(*partition_by, SLICE)
         .orderBy(*order_by)
@@ -143,8 +151,8 @@ def with_rank(
     return with_running(rows, order_by, partition_by, sums={name: F.lit(1)})
 
 
-def _sample_quantiles(keys: DataFrame, per_task: int) -> list[Row]:
-    spark, row_count = keys.sparkSession, keys.count()
+def _sample_quantiles(keys: DataFrame, per_task: int, row_count: int) -> list[Row]:
+    spark = keys.sparkSession
     tasks = min(shuffle_tasks(spark), ceil(row_count / small_task_rows(spark)))
     if tasks <= 1:
         return []

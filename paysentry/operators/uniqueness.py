@@ -1,6 +1,6 @@
 """Keeping one row per key, which no file format enforces."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -8,20 +8,26 @@ from pyspark.sql import functions as F
 
 from paysentry.functions.fields import missing_fields, salt
 from paysentry.operators.messages import REQUIRED_TO_LOAD, decode_scored
-from paysentry.session import cut_lineage
+from paysentry.session import MAX_BROADCAST_BYTES, cut_lineage
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# The column, or the columns from most to least significant, by which rows ascend as they arrive.
+Arrival = str | Sequence[str]
 
 
-def first_arrivals(rows: DataFrame, key: str, arrival: str) -> DataFrame:
+def arrival_columns(arrival: Arrival) -> list[str]:
+    """The one or more columns of an arrival order."""
+    return [arrival] if isinstance(arrival, str) else list(arrival)
+
+
+def first_arrivals(rows: DataFrame, key: str, arrival: Arrival) -> DataFrame:
     """The first row to arrive of each key. Copies are thinned out before they are shuffled."""
     others = [name for name in rows.columns if name != key]
-    first = F.min_by(F.struct(*others), arrival).alias("first")
+    first = F.min_by(F.struct(*others), F.struct(*arrival_columns(arrival))).alias("first")
     return rows.groupBy(key).agg(first).select(key, "first.*")
 
 
 def first_unstored(
-    rows: DataFrame, stored: DataFrame, key: str, arrival: str, key_bytes: int
+    rows: DataFrame, stored: DataFrame, key: str, arrival: Arrival, key_bytes: int
 ) -> DataFrame:
     """The first arrival of each key that isn't in `stored`, whose keys are unique.
 

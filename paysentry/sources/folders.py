@@ -5,6 +5,7 @@ Like Structured Streaming's own checkpoints, this needs a file system with atomi
 """
 
 from collections.abc import Callable
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -59,13 +60,23 @@ class Folder:
         staged = self.parent().hidden()
         write(staged.path)
         staged.move_to(self)
-        self._made_here = True
         return True
 
+    def write_text(self, name: str, text: str) -> None:
+        """Put a small new file in the folder."""
+        with closing(self._files.create((self / name)._location, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """The contents of a small file in the folder."""
+        with closing(self._files.open((self / name)._location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def move_to(self, target: "Folder") -> None:
-        """Rename the folder to `target`, which must not exist."""
+        """Rename a folder that this run has staged to `target`, which must not exist."""
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
+        target._made_here = True
 
     def discard(self) -> None:
         """Remove the folder if this very object created or published it; leave any other alone."""

@@ -1,28 +1,36 @@
 """Insert-only tables with a unique key, arranged by date: the transaction and alert stores."""
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from math import ceil, log
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
+from paysentry.functions.fields import broadcast_bytes
 from paysentry.functions.numbers import sum_or_zero
-from paysentry.functions.times import as_utc, utc_date, utc_now
-from paysentry.operators.ordered import with_rank
-from paysentry.operators.uniqueness import first_unstored
-from paysentry.schemas import ALERT, LONG, TIME, TRANSACTION, record
-from paysentry.session import cut_lineage
-from paysentry.sources.tables import BATCH, BatchTable
+from paysentry.functions.times import as_utc, utc_now
+from paysentry.operators.ordered import with_running
+from paysentry.operators.uniqueness import Arrival, arrival_columns, first_unstored
+from paysentry.schemas import ALERT, LONG, TEXT, TIME, TRANSACTION, record
+from paysentry.session import cached, few_rows, side_by_side
+from paysentry.sources.segments import Manifest, Segment, Segments
+from paysentry.sources.tables import BATCH
 
-# What a key costs in a broadcast hash table, beyond its own bytes.
-_KEY_OVERHEAD_BYTES = 48
+RETENTION_SECONDS = 600
+ROWS_PER_FILE = 2_000_000
 
-# The gaps of one insert may use up this share of the ids that are left, so they never run out.
-_MAX_ID_SHARE = 1e-6
-_LAST_POSSIBLE_ID = 2**63 - 1
+# So many segments of about one size are merged before the next insert, unless they are large.
+_MERGED_AT_ONCE = 8
+_LARGE_SEGMENT_ROWS = 8_000_000
+# A batch with more keys than this reads the whole index of keys instead of looking each up.
+_MAX_LOOKUPS = 10_000
+_REMEMBERED_BATCHES = 100
 
 
 @dataclass(frozen=True)
@@ -38,72 +46,149 @@ class UniqueTable:
     """A table that takes the first row offered for each key and never changes it.
 
     Files are arranged by `event_date`, the date of `time_column`, and sorted by that time, so a
-    look-back reads only the files and row groups that it needs.
+    look-back reads only what it needs. An insert looks its keys up in a narrow index of every key
+    ever stored. Small segments are merged as they pile up, so their number grows only as the
+    logarithm of the number of batches.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: str, time_column: str
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str,
+        time_column: str,
+        retention_seconds: float = RETENTION_SECONDS,
     ):
         self.spark = spark
         self.schema = schema
         self._key = key
         self._time = time_column
-        dated = record(schema, event_date=DateType())
-        self._table = BatchTable(spark, path, dated, partition_by=["event_date"])
+        written = record(schema, **{BATCH: TEXT})
+        self.segments = Segments(spark, path, written, key, time_column, retention_seconds)
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """All rows, or those whose time is at or after `since`."""
-        rows = self._table.read().drop(BATCH)
+        segments = self.segments.manifest().segments
         if since is None:
-            return rows
+            return self.segments.read(segments).drop(BATCH)
         since = as_utc(since)
+        rows = self.segments.read(segments, since.date()).drop(BATCH)
         return rows.where((F.col("event_date") >= since.date()) & (F.col(self._time) >= since))
 
-    def adopt(self, rows: DataFrame) -> None:
-        """Take over the rows of another table with unique keys, except those already here."""
-        if self._table.folder.labels(BATCH):
-            rows = rows.join(self.read(), self._key, "left_anti")
-        self._append(rows, f"adopted-{uuid4().hex}")
+    def read_batch(self, batch_key: str) -> DataFrame:
+        """The rows that one batch added."""
+        segments = self.segments.manifest().segments
+        own = [segment for segment in segments if segment.batch == batch_key]
+        rows = self.segments.read(own or [segment for segment in segments if not segment.batch])
+        return rows.where(F.col(BATCH) == batch_key).drop(BATCH)
+
+    def keys(self) -> DataFrame:
+        """Every stored key."""
+        return self.segments.keys(self.segments.manifest().segments)
 
-    def insert(self, rows: DataFrame, arrival: str, batch_key: str | None = None) -> Insertion:
-        """Add, for each new key, the row that is lowest in the whole-number column `arrival`.
+    def adopt(
+        self, rows: DataFrame, batch_key: str | None = None, apart_by: Column | int = 0
+    ) -> int:
+        """Take over the rows of another table with unique keys; returns how many were new here.
 
-        Given a `batch_key` that has been used before, this returns what was added then.
+        Rows that differ in the whole number `apart_by` are kept in separate segments.
+        """
+        before, batch_key = self._with_small_merged(), batch_key or uuid4().hex
+        if before.segments:
+            rows = rows.join(self.keys(), self._key, "left_anti")
+        ids = F.col("id") if "id" in self.schema.names else F.lit(0)
+        parts = rows.groupBy(F.lit(apart_by).cast("long")).agg(F.count("*"), F.max(ids)).collect()
+        counts = {part: count for part, count, _ in parts}
+        if counts:
+            rows = rows.withColumn(BATCH, F.lit(batch_key))
+            segments = [*before.segments, *self.segments.write(rows, counts, batch_key, apart_by)]
+            last_id = max(before.last_id, *(highest or 0 for *_, highest in parts))
+            self.segments.commit(before, segments=segments, last_id=last_id)
+        return sum(counts.values())
+
+    def insert(self, rows: DataFrame, arrival: Arrival, batch_key: str | None = None) -> Insertion:
+        """Add, for each new key, the row that is lowest in the column or columns `arrival`.
+
+        Given the `batch_key` of a recent batch again, this returns what was added then.
         """
         batch_key = batch_key or uuid4().hex
-        replayed = self._table.batch_folder(batch_key).exists()
-        if not replayed:
-            extent = self._measure(rows, arrival)
-            nearby = self.read().where(F.col(self._key).between(extent.low_key, extent.high_key))
-            fresh = first_unstored(rows, nearby, self._key, arrival, extent.key_bytes)
-            self._append(self._stamp(fresh, arrival, extent), batch_key)
-        return Insertion(self._table.read_batch(batch_key).drop(BATCH), batch_key, replayed)
-
-    def _measure(self, rows: DataFrame, arrival: str) -> Row:
-        key_size = F.octet_length(F.col(self._key).cast("string")) + _KEY_OVERHEAD_BYTES
-        return rows.agg(
-            F.count("*").alias("rows"),
-            sum_or_zero(key_size).alias("key_bytes"),
-            F.min(self._key).alias("low_key"),
-            F.max(self._key).alias("high_key"),
-            F.coalesce(F.min(arrival), F.lit(0)).alias("first_arrival"),
-            F.coalesce(F.max(arrival), F.lit(0)).alias("last_arrival"),
-        ).first()
-
-    def _stamp(self, fresh: DataFrame, arrival: str, extent: Row) -> DataFrame:
+        if batch_key in self.segments.manifest().batches:
+            return Insertion(self.read_batch(batch_key), batch_key, replayed=True)
+        before, added = self._with_small_merged(), []
+        with cached(self._unstored(rows, arrival, before)) as fresh:
+            if count := fresh.count():
+                stamped = self._stamp(fresh, arrival, count, before.last_id)
+                stamped = stamped.withColumn(BATCH, F.lit(batch_key))
+                added = self.segments.write(stamped, {0: count}, batch_key)
+        self.segments.commit(
+            before,
+            segments=[*before.segments, *added],
+            last_id=before.last_id + count,
+            batches=[*before.batches, batch_key][-_REMEMBERED_BATCHES:],
+        )
+        return Insertion(self.segments.read(added).drop(BATCH), batch_key, replayed=False)
+
+    def compact(self, check: Callable[[DataFrame], object] | None = None) -> None:
+        """Rewrite the table in place into few large files. Readers see the old rows or the new.
+
+        `check` is shown the rewritten rows first; if it raises an error, the table stays as it was.
+        """
+        before = self.segments.manifest()
+        if len(before.segments) > 1 or any(segment.batch for segment in before.segments):
+            self._merge(before, before.segments, check)
+
+    def _stamp(self, fresh: DataFrame, arrival: Arrival, count: int, last_id: int) -> DataFrame:
         """Add the columns that the table fills in itself."""
         return fresh
 
-    def _append(self, rows: DataFrame, batch_key: str) -> None:
-        dated = rows.withColumn("event_date", utc_date(self._time))
-        self._table.append(dated.sortWithinPartitions("event_date", self._time), batch_key)
+    def _unstored(self, rows: DataFrame, arrival: Arrival, table: Manifest) -> DataFrame:
+        sought, (key_bytes,) = side_by_side(
+            self.spark,
+            [
+                partial(few_rows, rows.select(F.xxhash64(self._key)), _MAX_LOOKUPS),
+                rows.agg(sum_or_zero(broadcast_bytes(self._key))).first,
+            ],
+        )
+        if sought == []:
+            return rows
+        digests = sought and sorted({digest for (digest,) in sought})
+        stored = self.segments.keys(table.segments, digests)
+        return first_unstored(rows, stored, self._key, arrival, key_bytes)
+
+    def _with_small_merged(self) -> Manifest:
+        manifest, of_size = self.segments.manifest(), defaultdict(list)
+        for segment in manifest.segments:
+            if segment.row_count < _LARGE_SEGMENT_ROWS:
+                of_size[int(log(segment.row_count, _MERGED_AT_ONCE))].append(segment)
+        piled_up = [s for alike in of_size.values() if len(alike) >= _MERGED_AT_ONCE for s in alike]
+        return self._merge(manifest, piled_up) if piled_up else manifest
+
+    def _merge(
+        self,
+        before: Manifest,
+        old: Sequence[Segment],
+        check: Callable[[DataFrame], object] | None = None,
+    ) -> Manifest:
+        count, names = sum(s.row_count for s in old), {s.name for s in old}
+        files = ceil(count / ROWS_PER_FILE)
+        rows = self.segments.read(old).repartitionByRange(files, self._time, self._key)
+        merged = self.segments.write(rows, {0: count}, batch=None)
+        try:
+            if check:
+                check(self.segments.read(merged).drop(BATCH))
+        except Exception:
+            self.segments.discard(merged)
+            raise
+        others = [segment for segment in before.segments if segment.name not in names]
+        return self.segments.commit(before, segments=[*merged, *others])
 
 
 class Store(UniqueTable):
     """Scored payments, unique on `transaction_id`.
 
-    An inserted row gets an `id` that rises in arrival order, with gaps, and its insertion time
-    `created_at`. `message_id` names the message that brought it, if one did.
+    Inserted rows get the next values of `id` in arrival order, and their insertion time
+    `created_at`. `message_id` names the message that brought a row, if one did.
     """
 
     def __init__(
@@ -112,38 +197,26 @@ class Store(UniqueTable):
         path: str,
         fields: StructType,
         clock: Callable[[], datetime] = utc_now,
+        retention_seconds: float = RETENTION_SECONDS,
     ):
         schema = record(fields, id=LONG, created_at=TIME, message_id=LONG)
-        super().__init__(spark, path, schema, key="transaction_id", time_column="event_time")
+        super().__init__(spark, path, schema, "transaction_id", "event_time", retention_seconds)
         self.fields = fields.names
         self._clock = clock
-        self._last_id: int | None = None
 
     def accepts(self) -> Column:
         """Whether a row fits the store, as any does."""
         return F.lit(True)
 
-    def adopt(self, rows: DataFrame) -> None:
-        """Take over the rows of another store, with their ids, except those already here."""
-        super().adopt(rows)
-        self._last_id = None
-
     def last_id(self) -> int:
         """A number at or above every stored id, and below every id still to be given."""
-        if self._last_id is None:
-            self._last_id = self.read().agg(F.max("id")).first()[0] or 0
-        return self._last_id
-
-    def _stamp(self, fresh: DataFrame, arrival: str, extent: Row) -> DataFrame:
-        """Ids follow the arrival numbers, which needs no sort, unless those are too far apart."""
-        span = extent.last_arrival - extent.first_arrival + 1
-        if span <= (_LAST_POSSIBLE_ID - self.last_id()) * _MAX_ID_SHARE:
-            numbered = fresh.withColumn("_number", F.col(arrival) - extent.first_arrival + 1)
-        else:
-            numbered, span = with_rank(cut_lineage(fresh), "_number", [arrival]), extent.rows
-        ids = F.col("_number") + self.last_id()
-        self._last_id += span
-        return numbered.withColumns({"id": ids, "created_at": F.lit(as_utc(self._clock()))})
+        return self.segments.manifest().last_id
+
+    def _stamp(self, fresh: DataFrame, arrival: Arrival, count: int, last_id: int) -> DataFrame:
+        order = arrival_columns(arrival)
+        ranked = with_running(fresh, order, sums={"_rank": F.lit(1)}, row_count=count)
+        stamps = {"id": F.col("_rank") + last_id, "created_at": F.lit(as_utc(self._clock()))}
+        return ranked.withColumns(stamps)
 
 
 def transaction_store(
