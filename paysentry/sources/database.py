@@ -1,7 +1,7 @@
 """The relational tables that the serving application reads, reached through JDBC."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 from uuid import uuid4
@@ -13,10 +13,11 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from paysentry.functions.fields import all_of
 from paysentry.functions.times import as_utc, from_utc_reading, utc_now, utc_reading
-from paysentry.operators.uniqueness import first_arrivals
+from paysentry.operators.ordered import with_rank
+from paysentry.operators.uniqueness import Arrival, arrival_columns, first_arrivals
 from paysentry.schemas import DOUBLE, INT, LONG, TEXT, TIME, record
-from paysentry.session import runs_in_one_process
-from paysentry.sources.stores import Insertion
+from paysentry.session import cached, cut_lineage, runs_in_one_process
+from paysentry.sources.stores import Insertion, Store
 from paysentry.sources.tables import conform
 
 URL_SETTING = "spark.paysentry.jdbc.url"
@@ -34,39 +35,44 @@ _REQUIRED = (
     "created_at",
 )
 _SQL_TYPES = {DOUBLE: "DOUBLE PRECISION", INT: "INTEGER", LONG: "BIGINT", TIME: "TIMESTAMP"}
+_DIGEST = "id_digest"
 
 
 @dataclass(frozen=True)
 class _Dialect:
-    """How to reach a kind of database, what text it can hold and index, and how it compares it."""
+    """How to reach a kind of database, and how it holds, measures and compares text."""
 
     jdbc_class: str
-    longest_text: int
-    longest_key: int
+    unlimited_text: str
     allows_nul: bool
+    counts_utf16_units: bool
     ignores_trailing_spaces: bool
-    # The column type for which Spark can write null text.
-    nullable_text: str
 
 
 _DERBY = _Dialect(
     jdbc_class="org.apache.derby.jdbc.EmbeddedDriver",
-    longest_text=32_672,
-    longest_key=8_000,
+    unlimited_text="CLOB",
     allows_nul=True,
+    counts_utf16_units=True,
     ignores_trailing_spaces=True,
-    nullable_text="CLOB",
 )
 _POSTGRESQL = _Dialect(
     jdbc_class="org.postgresql.Driver",
-    longest_text=10_485_760,
-    longest_key=2_600,
+    unlimited_text="TEXT",
     allows_nul=False,
+    counts_utf16_units=False,
     ignores_trailing_spaces=False,
-    nullable_text="TEXT",
 )
 
 
+@dataclass(frozen=True)
+class _TableColumn:
+    """A column as the database describes it: its quoted name, and the most text that it takes."""
+
+    name: str
+    longest: int | None
+
+
 @dataclass(frozen=True)
 class Database:
     """A PostgreSQL or embedded Derby database. At most `connections` tasks talk to it at once."""
@@ -93,9 +99,13 @@ class Database:
 
 
 class DatabaseStore:
-    """A store like `Store`, kept in a database table that is created if it is absent.
+    """A store like `Store`, kept in a database table.
+
+    An absent table is created with text of any length, and is unique on a digest of the transaction
+    id. A table of the serving application's own is used as it is, under its own limits and its own
+    way of comparing ids. Which batch and message brought a row is kept in `<table>_loads`.
 
-    Tasks write a batch to a staging table, and one statement moves its new ids across. So a task
+    Tasks write a batch to a staging table, and one transaction moves its new ids across. So a task
     that is retried after it committed can't break the unique constraint or leave half a batch.
     """
 
@@ -104,21 +114,26 @@ class DatabaseStore:
             raise ValueError(f"not a plain table name: {table!r}")
         self.spark = spark
         self.fields = fields.names
+        self.schema = record(fields, id=LONG, created_at=TIME, message_id=LONG)
         self._database = database
-        self._table = table
         self._dialect = _DERBY if database.url.startswith("jdbc:derby:") else _POSTGRESQL
-        self._written = record(fields, created_at=TIME, message_id=LONG, batch_key=TEXT)
-        self.schema = record(fields, id=LONG, created_at=TIME, message_id=LONG)
-        self._create_if_absent()
+        self._values = record(fields, created_at=TIME)
+        self._name = next(filter(self._describe, [table, table.upper()]), table)
+        self._table, self._loads = f'"{self._name}"', f'"{self._name}_loads"'
+        self._create_what_is_absent()
+        self._columns = self._describe(self._name)
+        self._id = self._columns["id"].name
 
     def accepts(self) -> Column:
-        """Whether a row's text fits the table. One that doesn't would fail its whole batch."""
-        faults = [F.octet_length("transaction_id") > self._dialect.longest_key]
+        """Whether the table can hold a row's text. One that it can't would fail its whole batch."""
+        faults = []
         for name in self.fields:
-            if self.schema[name].dataType == TEXT:
-                faults.append(F.octet_length(name) > self._dialect.longest_text)
-                if not self._dialect.allows_nul:
-                    faults.append(F.col(name).contains("\0"))
+            if self.schema[name].dataType == TEXT and not self._dialect.allows_nul:
+                faults.append(F.col(name).contains("\0"))
+            if longest := self._columns[name].longest:
+                units = F.octet_length(F.encode(name, "UTF-16BE")) / 2
+                length = units if self._dialect.counts_utf16_units else F.length(name)
+                faults.append(length > longest)
         return all_of(~fault.eqNullSafe(True) for fault in faults)
 
     def read(self, since: datetime | None = None) -> DataFrame:
@@ -126,45 +141,81 @@ class DatabaseStore:
         if since is None:
             return self._read_where("1 = 1")
         bound = f"CAST('{as_utc(since):%Y-%m-%d %H:%M:%S.%f}' AS TIMESTAMP)"
-        return self._read_where(f'"event_time" >= {bound}')
+        return self._read_where(f"t.{self._columns['event_time'].name} >= {bound}")
 
-    def insert(self, rows: DataFrame, arrival: str, batch_key: str | None = None) -> Insertion:
+    def insert(self, rows: DataFrame, arrival: Arrival, batch_key: str | None = None) -> Insertion:
         """Add, for each new transaction id, the row that is lowest in `arrival`."""
         batch_key = batch_key or uuid4().hex
-        of_batch = "\"batch_key\" = '{}'".format(batch_key.replace("'", "''"))
+        of_batch = f"l.batch_key = {_literal(batch_key)}"
         replayed = self._id_range(of_batch) is not None
         if not replayed:
-            stamps = {"created_at": F.lit(utc_now()), "batch_key": F.lit(batch_key)}
-            firsts = first_arrivals(rows, "transaction_id", arrival).withColumns(stamps)
-            self._merge(conform(firsts, self._written))
+            with cached(first_arrivals(self._with_digest(rows), _DIGEST, arrival)) as firsts:
+                ranked = with_rank(firsts, "id", arrival_columns(arrival))
+                self._merge(ranked.withColumn("created_at", F.lit(utc_now())), batch_key)
         return Insertion(self._read_where(of_batch), batch_key, replayed)
 
-    def _merge(self, rows: DataFrame) -> None:
-        staging = f"{self._table}_{uuid4().hex[:12]}"
-        names = ", ".join(f'"{name}"' for name in self._written.names)
-        staged = ", ".join(f'"{c.name}" {self._staged_type(c)}' for c in self._written)
-        values = ", ".join(f'CAST("{c.name}" AS {self._type(c)}) "{c.name}"' for c in self._written)
-        readings = {name: utc_reading(name) for name in ("event_time", "created_at")}
-        self._execute(f'CREATE TABLE "{staging}" ({staged})')
+    def adopt(self, rows: DataFrame) -> None:
+        """Take over the rows of another store, with their ids, except those already here."""
+        self._merge(self._with_digest(rows), uuid4().hex, keep_ids=True)
+
+    def _with_digest(self, rows: DataFrame) -> DataFrame:
+        """Add a digest that is equal for exactly the ids that the table takes to be equal."""
+        key = F.col("transaction_id")
+        if self._dialect.ignores_trailing_spaces and _DIGEST not in self._columns:
+            key = F.rtrim(key)
+        return rows.withColumn(_DIGEST, F.sha2(key, 256))
+
+    def _merge(self, rows: DataFrame, batch_key: str, keep_ids: bool = False) -> None:
+        """Insert the rows of new transactions in the order of their `id`, or with that very id."""
+        key = _DIGEST if _DIGEST in self._columns else "transaction_id"
+        names = list(dict.fromkeys([*self._values.names, key, *["id"] * keep_ids]))
+        same_key = f"t.{self._columns[key].name} = {self._staged(key)}"
+        with self._staging(rows) as staging, self._transaction() as statement:
+            for step in (
+                f"DELETE FROM {staging} s WHERE EXISTS (SELECT 1 FROM {staging} e"
+                f' WHERE e."{_DIGEST}" = s."{_DIGEST}" AND e.copy_no < s.copy_no)',
+                f"DELETE FROM {staging} s"
+                f" WHERE EXISTS (SELECT 1 FROM {self._table} t WHERE {same_key})",
+                f"INSERT INTO {self._table} ({', '.join(self._columns[n].name for n in names)})"
+                f' SELECT {", ".join(map(self._staged, names))} FROM {staging} s ORDER BY s."id"',
+                f'INSERT INTO {self._loads} SELECT t.{self._id}, {_literal(batch_key)}, s."message_id"'
+                f" FROM {staging} s JOIN {self._table} t ON {same_key}",
+            ):
+                statement.executeUpdate(step)
+            if keep_ids:
+                (last,) = _first_row(statement, f"SELECT MAX({self._id}) FROM {self._table}")
+                restart = f"ALTER COLUMN {self._id} RESTART WITH {(last or 0) + 1}"
+                statement.executeUpdate(f"ALTER TABLE {self._table} {restart}")
+
+    @contextmanager
+    def _staging(self, rows: DataFrame) -> Iterator[str]:
+        name = f"{self._name}_{uuid4().hex[:12]}"
+        columns = ", ".join(f'"{column.name}" {self._type(column)}' for column in self.schema)
+        self._execute(
+            f'CREATE TABLE "{name}" (copy_no BIGINT GENERATED ALWAYS AS IDENTITY, {columns},'
+            f' "{_DIGEST}" VARCHAR(64))'
+        )
         try:
-            writer = rows.withColumns(readings).write.format("jdbc").mode("append")
-            writer.options(**self._options(), dbtable=f'"{staging}"').save()
-            self._execute(
-                f'INSERT INTO "{self._table}" ({names}) SELECT DISTINCT {values} FROM "{staging}" s'
-                f' WHERE NOT EXISTS (SELECT 1 FROM "{self._table}" t'
-                ' WHERE t."transaction_id" = s."transaction_id"'
-                ' AND LENGTH(t."transaction_id") = LENGTH(s."transaction_id"))'
-                ' ORDER BY "message_id"'
-            )
+            readings = {name: utc_reading(name) for name in ("event_time", "created_at")}
+            staged = conform(rows, record(self.schema, **{_DIGEST: TEXT})).withColumns(readings)
+            staged.write.save(format="jdbc", mode="append", dbtable=f'"{name}"', **self._options())
+            self._execute(f'CREATE INDEX "{name}_by_digest" ON "{name}" ("{_DIGEST}", copy_no)')
+            yield f'"{name}"'
         finally:
-            self._execute(f'DROP TABLE "{staging}"')
+            self._execute(f'DROP TABLE "{name}"')
+
+    def _staged(self, name: str) -> str:
+        longest = name != _DIGEST and self._columns[name].longest
+        return f'CAST(s."{name}" AS VARCHAR({longest}))' if longest else f's."{name}"'
 
     def _read_where(self, condition: str) -> DataFrame:
         """Read in parallel ranges of `id`."""
         low, high = self._id_range(condition) or (0, 0)
+        own = (f't.{self._columns[name].name} AS "{name}"' for name in ["id", *self._values.names])
+        chosen = f'SELECT {", ".join(own)}, l.message_id AS "message_id" {self._from(condition)}'
         rows = self.spark.read.load(
             format="jdbc",
-            dbtable=f'(SELECT * FROM "{self._table}" WHERE {condition}) chosen',
+            dbtable=f"({chosen}) chosen",
             partitionColumn="id",
             lowerBound=low,
             upperBound=high + 1,
@@ -175,43 +226,49 @@ class DatabaseStore:
         moments = {name: from_utc_reading(name) for name in readings}
         return rows.withColumns(moments).select(*self.schema.names)
 
+    def _from(self, condition: str) -> str:
+        joined = f"{self._table} t LEFT JOIN {self._loads} l ON l.row_id = t.{self._id}"
+        return f"FROM {joined} WHERE {condition}"
+
     def _id_range(self, condition: str) -> tuple[int, int] | None:
-        query = f'SELECT MIN("id"), MAX("id") FROM "{self._table}" WHERE {condition}'
-        with self._connection() as connection:
-            result = connection.createStatement().executeQuery(query)
-            result.next()
-            low, high = result.getObject(1), result.getObject(2)
+        query = f"SELECT MIN(t.{self._id}), MAX(t.{self._id}) {self._from(condition)}"
+        with self._transaction() as statement:
+            low, high = _first_row(statement, query)
         return None if low is None else (low, high)
 
-    def _create_if_absent(self) -> None:
-        with self._connection() as connection:
-            if connection.getMetaData().getTables(None, None, self._table, None).next():
-                return
-        columns = ", ".join(
-            f'"{c.name}" {self._type(c)}' + (" NOT NULL" if c.name in _REQUIRED else "")
-            for c in self._written
-        )
-        unique = 'UNIQUE ("transaction_id")'
-        if self._dialect.ignores_trailing_spaces:
-            unique = (
-                '"id_length" INTEGER NOT NULL GENERATED ALWAYS AS (LENGTH("transaction_id")),'
-                ' UNIQUE ("transaction_id", "id_length")'
+    def _describe(self, table: str) -> dict[str, _TableColumn]:
+        """The columns of a table by their names in lower case; none if it is absent."""
+        columns = {}
+        with self._connect() as connection:
+            found = connection.getMetaData().getColumns(None, connection.getSchema(), table, None)
+            while found.next():
+                if found.getString("TABLE_NAME") == table:
+                    name, kind = found.getString("COLUMN_NAME"), found.getString("TYPE_NAME")
+                    longest = found.getInt("COLUMN_SIZE") if kind.upper() == "VARCHAR" else None
+                    limited = longest if longest and longest < 2**31 - 1 else None
+                    columns[name.lower()] = _TableColumn(f'"{name}"', limited)
+        return columns
+
+    def _create_what_is_absent(self) -> None:
+        if not self._describe(self._name):
+            columns = ", ".join(
+                f'"{c.name}" {self._type(c)}' + (" NOT NULL" if c.name in _REQUIRED else "")
+                for c in self._values
+            )
+            self._execute(
+                f'CREATE TABLE {self._table} ("id" BIGINT GENERATED BY DEFAULT AS IDENTITY'
+                f' PRIMARY KEY, {columns}, "{_DIGEST}" VARCHAR(64) NOT NULL UNIQUE)',
+                f'CREATE INDEX "{self._name}_by_time" ON {self._table} ("event_time")',
+            )
+        if not self._describe(f"{self._name}_loads"):
+            self._execute(
+                f"CREATE TABLE {self._loads}"
+                " (row_id BIGINT PRIMARY KEY, batch_key VARCHAR(255) NOT NULL, message_id BIGINT)",
+                f'CREATE INDEX "{self._name}_by_batch" ON {self._loads} (batch_key)',
             )
-        self._execute(
-            f'CREATE TABLE "{self._table}" ("id" BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY,'
-            f" {columns}, {unique})",
-            *(
-                f'CREATE INDEX "{self._table}_by_{name}" ON "{self._table}" ("{name}")'
-                for name in ("event_time", "batch_key")
-            ),
-        )
 
     def _type(self, column: StructField) -> str:
-        return _SQL_TYPES.get(column.dataType, f"VARCHAR({self._dialect.longest_text})")
-
-    def _staged_type(self, column: StructField) -> str:
-        may_be_null_text = column.dataType == TEXT and column.name not in _REQUIRED
-        return self._dialect.nullable_text if may_be_null_text else self._type(column)
+        return _SQL_TYPES.get(column.dataType, self._dialect.unlimited_text)
 
     def _options(self) -> dict[str, object]:
         return {
@@ -222,19 +279,46 @@ class DatabaseStore:
             "fetchsize": _FETCH_ROWS,
         }
 
-    def _execute(self, *statements: str) -> None:
-        with self._connection() as connection:
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
+    def _execute(self, *steps: str) -> None:
+        with self._transaction() as statement:
+            for step in steps:
+                statement.executeUpdate(step)
 
     @contextmanager
-    def _connection(self) -> Iterator[JavaObject]:
+    def _transaction(self) -> Iterator[JavaObject]:
+        with self._connect() as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement()
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _connect(self) -> closing:
         properties = self.spark._jvm.java.util.Properties()
         for name, value in self._database.properties.items():
             properties.setProperty(name, value)
         connector = getattr(self.spark._jvm, self._dialect.jdbc_class)()
-        connection = connector.connect(self._database.url, properties)
-        try:
-            yield connection
-        finally:
-            connection.close()
+        return closing(connector.connect(self._database.url, properties))
+
+
+def sync_to_store(table: DatabaseStore, store: Store, run_key: str | None = None) -> int:
+    """Copy the rows that the store lacks, unchanged, as the batch `run_key`; returns how many.
+
+    Only the two ids of every row are compared, so a row is found whenever it was committed. Whole
+    rows are fetched from the lowest missing `id` on.
+    """
+    rows = table.read()
+    missing = rows.select("id", "transaction_id").join(store.keys(), "transaction_id", "left_anti")
+    (lowest,) = missing.agg(F.min("id")).first()
+    return 0 if lowest is None else store.adopt(cut_lineage(rows.where(rows.id >= lowest)), run_key)
+
+
+def _first_row(statement: JavaObject, query: str) -> list:
+    result = statement.executeQuery(query)
+    result.next()
+    return [result.getObject(n + 1) for n in range(result.getMetaData().getColumnCount())]
+
+
+def _literal(text: str) -> str:
+    return "'{}'".format(text.replace("'", "''"))
