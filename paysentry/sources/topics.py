@@ -1,7 +1,8 @@
 """Message topics, on a Kafka broker or in a shared folder.
 
 Either kind is read as `message_id`, `received_at` and `payload`. A published message also says
-which incoming message it answers and which model scored it.
+which incoming message it answers and which model scored it. A topic's `arrival` names the columns
+that put its messages in the order in which they came.
 """
 
 from collections.abc import Mapping
@@ -9,21 +10,36 @@ from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
-from paysentry.schemas import MESSAGE, TEXT, record
+from paysentry.schemas import INT, LONG, MESSAGE, TEXT, TIME, record
 from paysentry.sources.folders import Folder
-from paysentry.sources.tables import BatchTable, conform
+from paysentry.sources.tables import BATCH, BatchTable, conform
 
 PUBLISHED_MESSAGE = record(MESSAGE, model_name=TEXT)
 
-_MAX_KAFKA_PARTITIONS = 2**16
+# A record as Spark's Kafka connector gives it.
+KAFKA_RECORD = record(
+    partition=INT,
+    offset=LONG,
+    timestamp=TIME,
+    value=BinaryType(),
+    headers=ArrayType(record(key=TEXT, value=BinaryType())),
+)
+
+# Partitions share no order of offsets, so the broker's clock decides first.
+BROKER_ARRIVAL = ("received_at", "partition_no", "record_offset")
+
+_OFFSET_BITS = 47
 
 
 class Topic(Protocol):
     """Somewhere to follow messages from and to publish them to."""
 
+    arrival: tuple[str, ...]
+
     def read(self) -> DataFrame:
         """The messages that the topic holds."""
 
@@ -37,9 +53,11 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as Parquet files. A batch that is published twice is delivered once.
 
-    With `from_latest`, a job that starts for the first time skips the messages already there.
+    With `from_latest`, a job that starts for the first time skips the batches already there.
     """
 
+    arrival = ("message_id",)
+
     def __init__(self, spark: SparkSession, path: str, from_latest: bool = False):
         self.table = BatchTable(spark, path, PUBLISHED_MESSAGE)
         self._from_latest = from_latest
@@ -50,16 +68,39 @@ class FolderTopic:
 
     def read_stream(self, progress: Folder) -> DataFrame:
         """The messages as a stream, for the job that saves its progress in `progress`."""
-        messages = self.table.read_stream().select(*MESSAGE.names)
-        skipped = progress.pinned("starts_after", self._last_id) if self._from_latest else ""
-        return messages.where(F.col("message_id") > int(skipped)) if skipped else messages
+        messages, backlog = self.table.read_stream(), progress / "skipped"
+        if self._from_latest and not (progress / "checkpoint").exists():
+            backlog.publish(self.table.read().select(BATCH).distinct().write.parquet)
+        if backlog.exists():
+            batch = F.regexp_extract("_metadata.file_path", f"/{BATCH}=([^/]*)/[^/]*$", 1)
+            skipped = self.table.spark.read.parquet(backlog.path)
+            messages = messages.withColumn(BATCH, batch).join(skipped, BATCH, "left_anti")
+        return messages.select(*MESSAGE.names)
 
     def publish(self, messages: DataFrame, batch_key: str) -> None:
         """Deliver a batch of messages, unless one of that key has been delivered."""
         self.table.append(messages, batch_key)
 
-    def _last_id(self) -> str:
-        return self.read().agg(F.max("message_id").cast("string")).first()[0] or ""
+
+class ArchivedTopic:
+    """A broker's records kept as Parquet files, to be read again just as from the broker."""
+
+    arrival = BROKER_ARRIVAL
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = BatchTable(spark, path, KAFKA_RECORD)
+
+    def read(self) -> DataFrame:
+        """Every archived message."""
+        return from_kafka_records(self.table.read())
+
+    def read_stream(self, progress: Folder) -> DataFrame:
+        """The messages as a stream, batch by batch."""
+        return from_kafka_records(self.table.read_stream())
+
+    def publish(self, messages: DataFrame, batch_key: str) -> None:
+        """Only a broker can give records their places."""
+        raise TypeError("an archived topic can only be read")
 
 
 @dataclass(frozen=True)
@@ -74,9 +115,11 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    arrival = BROKER_ARRIVAL
+
     def read_options(self) -> dict[str, str]:
         """The connector's options for following the topic, by default from the latest offsets."""
-        defaults = {"subscribe": self.name, "startingOffsets": "latest"}
+        defaults = {"subscribe": self.name, "startingOffsets": "latest", "includeHeaders": "true"}
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
     def write_options(self) -> dict[str, str]:
@@ -99,14 +142,40 @@ class KafkaTopic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. The id is unique in the topic and rises within each partition."""
-    return records.select(
-        (F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("message_id"),
-        F.col("timestamp").alias("received_at"),
-        F.col("value").cast("string").alias("payload"),
+    """Kafka records as messages, with their `partition_no` and `record_offset`.
+
+    A record that this library published keeps the id and model name that it was sent with. Any other
+    gets its `record_position` as its id.
+    """
+
+    def header(name: str) -> Column:
+        found = F.filter("headers", lambda entry: entry["key"] == name)
+        return F.get(found, 0)["value"].cast("string")
+
+    places = {"partition": "partition_no", "offset": "record_offset"}
+    return (
+        conform(records, KAFKA_RECORD)
+        .withColumnsRenamed(places)
+        .select(
+            F.coalesce(header("message_id").try_cast(LONG), record_position()).alias("message_id"),
+            F.col("timestamp").alias("received_at"),
+            F.col("value").cast("string").alias("payload"),
+            header("model_name").alias("model_name"),
+            *places.values(),
+        )
     )
 
 
+def record_position() -> Column:
+    """A number that is unique in a broker's topic and ascends by partition and then by offset."""
+    return F.shiftleft(F.col("partition_no").cast(LONG), _OFFSET_BITS) + F.col("record_offset")
+
+
+def arrival_seq(topic: Topic) -> Column:
+    """A number that is unique in a topic and orders the messages received at one moment."""
+    return record_position() if topic.arrival == BROKER_ARRIVAL else F.col("message_id")
+
+
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as Kafka records. They have no key, so a busy user can't overload one partition."""
     headers = [
@@ -114,13 +183,18 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
         for name in ("message_id", "model_name")
     ]
     return conform(messages, PUBLISHED_MESSAGE).select(
-        F.col("payload").alias("value"), F.array(*headers).alias("headers")
+        F.col("payload").cast("binary").alias("value"), F.array(*headers).alias("headers")
     )
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at `kafka://host:port/name?option=value`, or else in the folder `address`."""
+def open_topic(spark: SparkSession, address: str, from_latest: bool = False) -> Topic:
+    """The topic at `kafka://host:port/name?option=value`, at `archive:folder`, or in a folder.
+
+    With `from_latest`, a job's first start skips what a folder holds, as it does on a broker.
+    """
     parts = urlsplit(address)
+    if parts.scheme == "archive":
+        return ArchivedTopic(spark, address.removeprefix("archive:"))
     if parts.scheme == "kafka":
         return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
-    return FolderTopic(spark, address)
+    return FolderTopic(spark, address, from_latest)

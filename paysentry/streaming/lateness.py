@@ -1,5 +1,7 @@
 """Diverting late payments, which a watermark would drop without a trace."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from paysentry.streaming.jobs import Batch, CarriedRows, StreamJob
 class LatenessSplitter(StreamJob):
     """Writes each payment to the table `on_time` or to the table `late`.
 
-    The stream's time is the greatest `event_time` so far in `arrival_seq` order, and a payment is
+    The stream's time is the greatest `event_time` so far in `arrival` order, and a payment is
     late if it is more than `lateness_seconds` behind that. Unlike a watermark this time moves with
     every row, so the verdict doesn't depend on where batches are cut.
     """
@@ -27,6 +29,7 @@ class LatenessSplitter(StreamJob):
         progress_folder: str,
         sink_folder: str,
         lateness_seconds: int = LATENESS_SECONDS,
+        arrival: Sequence[str] = ("arrival_seq",),
     ):
         super().__init__(spark, progress_folder)
         late_payment = record(payments.schema, stream_time=TIME, seconds_behind=LONG)
@@ -34,6 +37,7 @@ class LatenessSplitter(StreamJob):
         self.late = BatchTable(spark, f"{sink_folder}/late", late_payment)
         self._payments = payments
         self._lateness = lateness_seconds
+        self._arrival = arrival
         self._stream_time = CarriedRows(self.progress)
 
     def stream(self) -> DataFrame:
@@ -47,7 +51,7 @@ class LatenessSplitter(StreamJob):
         stream_time = F.greatest("latest", time_so_far).alias("stream_time")
         behind = F.unix_micros("stream_time") - F.unix_micros("event_time")
         judged = (
-            with_running(batch.rows, ["arrival_seq"], maxima={"latest": F.col("event_time")})
+            with_running(batch.rows, self._arrival, maxima={"latest": F.col("event_time")})
             .select(*batch.rows.columns, stream_time)
             .withColumn("seconds_behind", whole_div(behind, MICROS))
         )

@@ -65,11 +65,12 @@ class Loader(StreamJob):
         """Record the rejects of a batch, insert its new rows, log both and tell the listeners."""
         started = time.monotonic()
         loadable, rejected = split_rejects(batch.rows)
-        offered = loadable.select(*self.store.fields, "message_id")
+        arrival = self.source.arrival
+        offered = loadable.select(*dict.fromkeys([*self.store.fields, "message_id", *arrival]))
         insertion, (received, refused), _ = side_by_side(
             self.spark,
             [
-                partial(self.store.insert, offered, "message_id", batch.key),
+                partial(self.store.insert, offered, arrival, batch.key),
                 batch.rows.agg(F.count("*"), F.count("reason")).first,
                 partial(self.rejects.append, rejected, batch.key),
             ],
