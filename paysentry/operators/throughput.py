@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from paysentry.functions.numbers import sum_or_zero, whole_div
 from paysentry.functions.times import HOUR, as_utc, period_start
 from paysentry.schemas import LONG, TIME, record
+from paysentry.settings import ALERTS_TOPIC, TRANSACTIONS_TOPIC
 
 SLOW_MESSAGE_MS = 100
 
@@ -38,6 +39,22 @@ def processing_metrics(log: DataFrame, reset_at: datetime) -> DataFrame:
     return stored_entries(log).distinct().agg(scopes.alias("scopes")).select(F.inline("scopes"))
 
 
+def deployment_metrics(log: DataFrame, as_of: datetime) -> DataFrame:
+    """One row: what a deployment's two loaders have stored, and their mean handling time."""
+    messages, elapsed = sum_or_zero("messages"), sum_or_zero("elapsed_ms")
+    processed, mean, warning = _figures(messages, _mean_ms(elapsed, messages))
+    return log.where(F.col("outcome") == "stored").agg(
+        sum_or_zero("messages", F.col("topic") == TRANSACTIONS_TOPIC).alias("transactions_stored"),
+        sum_or_zero("messages", F.col("topic") == ALERTS_TOPIC).alias("alerts_stored"),
+        processed,
+        elapsed.alias("total_time_ms"),
+        mean,
+        warning,
+        F.lit("HEALTHY").alias("status"),
+        F.lit(as_utc(as_of)).alias("last_updated"),
+    )
+
+
 def hourly_totals(entries: DataFrame) -> DataFrame:
     """Sum entries per clock hour. The result can be summed again together with further entries."""
     return entries.groupBy(period_start("logged_at", HOUR).alias("logged_at")).agg(

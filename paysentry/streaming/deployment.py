@@ -6,7 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysentry.functions.times import utc_now
 from paysentry.model.registry import ModelFolder
+from paysentry.operators.throughput import deployment_metrics
 from paysentry.settings import (
     ALERTS_TOPIC,
     DEPLOYED,
@@ -16,6 +18,7 @@ from paysentry.settings import (
 )
 from paysentry.sources.database import DatabaseStore
 from paysentry.sources.stores import Store, alert_store, transaction_store
+from paysentry.sources.tables import BatchTable
 from paysentry.sources.topics import FolderTopic, KafkaTopic, Topic
 from paysentry.streaming.jobs import StreamJob
 from paysentry.streaming.live import (
@@ -27,7 +30,7 @@ from paysentry.streaming.live import (
     LiveLocationShare,
     LogFollower,
 )
-from paysentry.streaming.loader import Listener, Loader
+from paysentry.streaming.loader import LOG_ENTRY, Listener, Loader
 from paysentry.streaming.scorer import Route, Scorer
 
 _STORES = {TRANSACTIONS_TOPIC: transaction_store, ALERTS_TOPIC: alert_store}
@@ -86,9 +89,10 @@ class Deployment:
         rules: ScoringRules = DEPLOYED,
         source: Topic | None = None,
         routes: Sequence[Route] | None = None,
+        kind: type[Scorer] = Scorer,
     ) -> Scorer:
         """The scorer, by default between the incoming topic and both scored topics."""
-        return Scorer(
+        return kind(
             self.spark,
             source=source or self.topic(INCOMING_TOPIC),
             routes=routes or self.routes(),
@@ -127,6 +131,11 @@ class Deployment:
         followers = [self._log_follower(loaders)] if dashboard else []
         return [self.scorer(rules), *loaders, *followers]
 
+    def metrics(self) -> DataFrame:
+        """The `deployment_metrics` of this moment, from what the loaders have logged."""
+        logs = (BatchTable(self.spark, f"{self.root}/audit/{t}/log", LOG_ENTRY) for t in _STORES)
+        return deployment_metrics(reduce(DataFrame.union, map(BatchTable.read, logs)), utc_now())
+
     def _log_follower(self, loaders: Sequence[Loader]) -> LogFollower:
         log = reduce(DataFrame.unionByName, (loader.log.read_stream() for loader in loaders))
         folders = f"{self.root}/progress/log", f"{self.root}/live/processing_metrics"

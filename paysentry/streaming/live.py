@@ -1,6 +1,6 @@
 """Dashboard figures that are rewritten after every batch of a loader.
 
-A report listens to a loader and keeps its current figures in a `SnapshotTable`. Most also keep a
+A report listens to a loader and keeps its current figures in a `SnapshotTable`. It also keeps a
 small summary to which each batch is added, so a refresh costs as much as the batch and not as much
 as the store.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from paysentry.functions.decisions import alert_severity
 from paysentry.functions.times import hours_before, period_start, utc_now
 from paysentry.operators import monitoring, throughput
+from paysentry.operators.ordered import top
 from paysentry.schemas import TEXT, record
 from paysentry.sources.database import DatabaseStore
 from paysentry.sources.stores import Insertion, UniqueTable
@@ -40,6 +41,7 @@ class LiveReport(ABC):
         self._figures = SnapshotTable(store.spark, f"{folder}/figures")
         self._summaries = SnapshotTable(store.spark, f"{folder}/summary")
         self._summary: DataFrame | None = None
+        self._summarised_at: datetime | None = None
 
     def __call__(self, insertion: Insertion) -> None:
         """Bring the figures up to date after a batch."""
@@ -67,10 +69,14 @@ class LiveReport(ABC):
         if self._summary is None or insertion.replayed:
             rows = self.project(self._stored(as_of))
         else:
-            rows = self._summary.unionByName(self.project(insertion.rows))
+            rows = self._summary.unionByName(self._changes(insertion, as_of))
         self._summary = self._summaries.replace(self.condense(rows, as_of))
+        self._summarised_at = as_of
         return self._summary
 
+    def _changes(self, insertion: Insertion, as_of: datetime) -> DataFrame:
+        return self.project(insertion.rows)
+
     def _stored(self, as_of: datetime) -> DataFrame:
         return self.store.read(None if self.hours is None else hours_before(as_of, self.hours))
 
@@ -107,17 +113,34 @@ class LiveHourlyStats(LiveKpis):
 
 
 class LiveHighRiskUsers(LiveReport):
-    """The ten riskiest users of the last 24 hours."""
+    """The ten riskiest users of the last 24 hours. The summary has one count per user.
+
+    A refresh reads from the store only the stretch of time that has left the look-back since the
+    last one, and takes its alerts off the counts.
+    """
 
     hours = 24
 
+    def project(self, rows: DataFrame) -> DataFrame:
+        """A count of one for each flagged alert."""
+        return monitoring.fraud_only(rows).select("user_id", F.lit(1).alias("fraud_count"))
+
+    def condense(self, summary: DataFrame, as_of: datetime) -> DataFrame:
+        """Sum per user, leaving out those without alerts."""
+        counts = summary.groupBy("user_id").agg(F.sum("fraud_count").alias("fraud_count"))
+        return counts.where("fraud_count > 0")
+
     def report(self, summary: DataFrame, as_of: datetime) -> DataFrame:
         """One row per user."""
-        return monitoring.high_risk_users(summary, as_of, self.hours)
+        return top(summary, 10, [F.desc("fraud_count"), "user_id"])
 
-    def _summarise(self, insertion: Insertion, as_of: datetime) -> DataFrame:
-        """A summary by user and time would be no smaller than the store's last two dates."""
-        return self._stored(as_of)
+    def _changes(self, insertion: Insertion, as_of: datetime) -> DataFrame:
+        entering = monitoring.lookback(insertion.rows, self._summarised_at, self.hours)
+        leaving = self._stored(self._summarised_at).where(
+            F.col("event_time") < hours_before(as_of, self.hours)
+        )
+        taken_off = self.project(leaving).withColumn("fraud_count", F.lit(-1))
+        return self.project(entering).unionByName(taken_off)
 
 
 class LiveAlertFeed(LiveReport):

@@ -39,7 +39,7 @@ class RehearsedFailure(RuntimeError):
     """The failure that a recovery drill brings about on purpose."""
 
 
-def fail(*_: object) -> NoReturn:
+def fail(*_: object, **__: object) -> NoReturn:
     """Raise `RehearsedFailure`; as a loader's listener, this fails it right after its write."""
     raise RehearsedFailure("failing on purpose, as part of a recovery drill")
 
@@ -50,8 +50,11 @@ class BrokenRoute(Route):
     send = fail
 
 
-def rehearse_failure(job: StreamJob) -> None:
-    """Run a job that has been set up to fail, and pass on any error but the rehearsed one."""
+def rehearse_failure(job: StreamJob, is_due: bool = True) -> None:
+    """Run a job that has been set up to fail, and pass on any error but the rehearsed one.
+
+    If a batch that should fail `is_due`, it is an error for the job to get through.
+    """
     try:
         job.catch_up()
     except StreamingQueryException as error:
@@ -59,3 +62,6 @@ def rehearse_failure(job: StreamJob) -> None:
         if cause is None:
             raise
         log.warning("%s stopped: %s", type(job).__name__, cause.group())
+    else:
+        if is_due:
+            raise RuntimeError(f"the drill proves nothing: {type(job).__name__} never failed")

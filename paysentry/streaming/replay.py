@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from paysentry.functions.literals import constant
 from paysentry.sources.tables import BatchTable, conform
 
-# Batches grow with the cluster, because each one costs a loader a scan of its store's ids.
-BATCH_ROWS_PER_CORE = 2_000_000
+# The most rows that a replayed batch should have. Unless it is set, there is no such limit.
+BATCH_ROWS_SETTING = "spark.paysentry.replay.maxBatchRows"
 MAX_BATCHES = 1_000
 
 # A batch gets a file per core, so that all of them can read it, unless files would be smaller.
@@ -23,7 +23,8 @@ class Replay:
     """A table cut into consecutive batches that are handed to a `BatchTable` one at a time.
 
     The rows are written once, without a shuffle, and rows that tie in the whole-number `order`
-    share a batch. A table too large for the given number of `batches` is cut into more.
+    share a batch. There are as many `batches` as asked for, or more if the session sets
+    `BATCH_ROWS_SETTING` and they would exceed it.
     """
 
     def __init__(self, rows: DataFrame, order: Column | str, target: BatchTable, batches: int = 2):
@@ -32,7 +33,8 @@ class Replay:
         self._id = uuid4().hex
         self._staged = target.folder.hidden()
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        row_count, cuts = _count_and_cuts(rows, order, batches, cores * BATCH_ROWS_PER_CORE)
+        batch_rows = float(rows.sparkSession.conf.get(BATCH_ROWS_SETTING, "inf"))
+        row_count, cuts = _count_and_cuts(rows, order, batches, batch_rows)
         files = (len(cuts) + 1) * cores
         writer = conform(rows, target.schema).withColumn("part", _part_of(order, cuts)).write
         writer.option("maxRecordsPerFile", max(_MIN_FILE_ROWS, ceil(row_count / files)))
@@ -45,11 +47,12 @@ class Replay:
         """The number of batches that are still to be delivered."""
         return len(self._parts)
 
-    def deliver(self, batches: int = 1) -> None:
-        """Make the next batches visible to whatever follows the target."""
+    def deliver(self, batches: int = 1) -> bool:
+        """Make the next batches visible to whatever follows the target, and say if any was left."""
         due, self._parts = self._parts[:batches], self._parts[batches:]
         for part in due:
             (self._staged / f"part={part}").move_to(self._target.batch_folder(f"{self._id}-{part}"))
+        return bool(due)
 
 
 def play(replays: Sequence[Replay], queries: Sequence[StreamingQuery]) -> None:
@@ -62,7 +65,7 @@ def play(replays: Sequence[Replay], queries: Sequence[StreamingQuery]) -> None:
 
 
 def _count_and_cuts(
-    rows: DataFrame, order: Column, batches: int, batch_rows: int
+    rows: DataFrame, order: Column, batches: int, batch_rows: float
 ) -> tuple[int, list[int]]:
     """The number of rows and values of `order` that part them evenly, from one pass."""
     levels = constant([step / MAX_BATCHES for step in range(MAX_BATCHES)], "array<double>")

@@ -1,6 +1,7 @@
 """True rolling features on a stream: each payment sees its user's earlier arrivals of any batch."""
 
-from functools import partial
+from dataclasses import replace
+from functools import cached_property, partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,14 +9,17 @@ from pyspark.sql import functions as F
 
 from paysentry.functions import arrival_sums
 from paysentry.functions.numbers import floor_div
-from paysentry.functions.times import MICROS
+from paysentry.functions.times import MICROS, period_start
 from paysentry.operators.features import frame_features, frame_measures
 from paysentry.operators.ordered import SLICE, Slices
-from paysentry.schemas import DOUBLE, LONG, TEXT, record
+from paysentry.schemas import DOUBLE, LONG, ROLLING_FEATURES, TEXT, record
 from paysentry.session import side_by_side
 from paysentry.settings import DEPLOYED, LATENESS_SECONDS, ScoringRules
+from paysentry.sources.folders import Folder
 from paysentry.sources.tables import BatchTable
-from paysentry.streaming.jobs import Batch, CarriedRows, StreamJob
+from paysentry.sources.topics import arrival_seq
+from paysentry.streaming.jobs import Batch, StreamJob
+from paysentry.streaming.scorer import Scorer
 
 # The helper travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(arrival_sums)
@@ -32,59 +36,81 @@ _ARRIVAL_ORDER = ("user_id", "received", "arrival_seq")
 _LONG_AGO = -(2**62)
 
 
-class UserFeatureJob(StreamJob):
-    """Emits each payment's features once, on arrival, and never revises them.
+class UserHistory:
+    """Each user's recent payments, summed per second and carried from batch to batch.
 
     Payments must come in order of `received_at`. Those without a user or time, or received more
-    than `lateness_seconds` after it, are dropped. That bounds the history: between batches the job
-    keeps only sums per user and second, and only for the seconds that a later frame can reach.
+    than `lateness_seconds` after it, join no frame. That bounds what a later frame can reach.
+
+    A batch reads only the history of its own users and appends its own sums. The first batch of
+    each minute of receipt rewrites the history instead, without what can no longer be needed.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
-        payments: DataFrame,
-        progress_folder: str,
-        sink_folder: str,
+        progress: Folder,
         rules: ScoringRules = DEPLOYED,
         lateness_seconds: int = LATENESS_SECONDS,
     ):
-        super().__init__(spark, progress_folder)
-        self.sink = BatchTable(spark, sink_folder, USER_FEATURES)
-        self.history = CarriedRows(self.progress)
-        self._payments = payments
+        self.spark = progress.spark
+        self._folder = progress / "history"
         self._rules = rules
         self._lateness = lateness_seconds
         self._measures = list(frame_measures(rules))
-
-    def stream(self) -> DataFrame:
-        """The payments that came on time, with what each adds to a frame."""
-        received = F.unix_micros("received_at")
-        in_time = received - F.unix_micros("event_time") <= self._lateness * MICROS
-        return self._payments.where(F.col("user_id").isNotNull() & in_time).select(
+        self._schema = record(user_id=TEXT, second=LONG, **dict.fromkeys(self._measures, DOUBLE))
+        self._written: dict[str, list[Folder]] = {}
+
+    def is_timely(self) -> Column:
+        """Whether a payment joins its user's frames."""
+        delay = F.unix_micros("received_at") - F.unix_micros("event_time")
+        return F.col("user_id").isNotNull() & (delay <= self._lateness * MICROS)
+
+    def before(self, batch: Batch | None = None) -> DataFrame | None:
+        """The sums that `batch` starts from, by default the next batch; `None` at first."""
+        parts = self._parts_before(batch)
+        paths = [(self._folder / f"part={part}").path for part in parts]
+        return self.spark.read.schema(self._schema).parquet(*paths) if paths else None
+
+    def features(self, batch: Batch) -> DataFrame:
+        """The `USER_FEATURES` of a batch's timely payments, by their unique `arrival_seq`."""
+        known, history = self._measured(batch.rows), self.before(batch)
+        if history is not None:
+            own = history.join(known.select("user_id").distinct(), "user_id", "left_semi")
+            known = known.unionByName(own, allowMissingColumns=True)
+        return self._features(known)
+
+    def remember(self, batch: Batch) -> None:
+        """Add a batch's timely payments to what later batches start from."""
+        known = self._measured(batch.rows)
+        (latest,) = known.agg(F.max("received")).first()
+        if latest is None:
+            return
+        minute, parts = str(latest // (60 * MICROS)), self._parts_before(batch)
+        if parts and minute != _minute_of(parts[-1]):
+            known = known.unionByName(self.before(batch), allowMissingColumns=True)
+        needed = self._per_second(known.where(F.col("second") >= self._needed_from(F.lit(latest))))
+        folder = self._folder / f"part={batch.number:010d}_{minute}"
+        folder.publish(needed.write.parquet)
+        self._written.setdefault(minute, []).append(folder)
+        # A replay of this batch still needs the minute before it.
+        for expired in list(self._written)[:-2]:
+            for folder in self._written.pop(expired):
+                folder.discard()
+
+    def _parts_before(self, batch: Batch | None) -> list[str]:
+        parts = self._folder.labels("part")
+        parts = [part for part in parts if batch is None or part < f"{batch.number:010d}"]
+        return [part for part in parts if _minute_of(part) == _minute_of(parts[-1])]
+
+    def _measured(self, payments: DataFrame) -> DataFrame:
+        return payments.where(self.is_timely()).select(
             "user_id",
-            received.alias("received"),
+            F.unix_micros("received_at").alias("received"),
             "arrival_seq",
             F.unix_seconds("event_time").alias("second"),
             *(value.cast("double").alias(n) for n, value in frame_measures(self._rules).items()),
         )
 
-    def process(self, batch: Batch) -> None:
-        """Emit the features of a batch and hand on the history that is still needed."""
-        history = self.history.before(batch)
-        known = batch.rows
-        if history is not None:
-            known = known.unionByName(history, allowMissingColumns=True)
-        latest = batch.rows.agg(F.max("received")).scalar()
-        needed = self._per_second(known.where(F.col("second") >= self._needed_from(latest)))
-        side_by_side(
-            self.spark,
-            [
-                lambda: self.sink.append(self._features(known), batch.key),
-                lambda: self.history.hand_on(batch, needed),
-            ],
-        )
-
     def _needed_from(self, received: Column) -> Column:
         """The earliest second that the frame of a payment received then, or later, can reach."""
         reach = self._lateness + self._rules.frame_seconds
@@ -139,3 +165,67 @@ class UserFeatureJob(StreamJob):
     def _per_second(self, rows: DataFrame, *keys: str) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in self._measures)
         return rows.groupBy("user_id", "second", *keys).agg(*sums)
+
+
+class UserFeatureJob(StreamJob):
+    """Emits the features of each payment that its `UserHistory` finds timely, once, on arrival."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        payments: DataFrame,
+        progress_folder: str,
+        sink_folder: str,
+        rules: ScoringRules = DEPLOYED,
+        lateness_seconds: int = LATENESS_SECONDS,
+    ):
+        super().__init__(spark, progress_folder)
+        self.sink = BatchTable(spark, sink_folder, USER_FEATURES)
+        self.history = UserHistory(self.progress, rules, lateness_seconds)
+        self._payments = payments
+
+    def stream(self) -> DataFrame:
+        """The payments that came on time."""
+        return self._payments.where(self.history.is_timely())
+
+    def process(self, batch: Batch) -> None:
+        """Emit the features of a batch and add it to the history."""
+        side_by_side(
+            self.spark,
+            [
+                lambda: self.sink.append(self.history.features(batch), batch.key),
+                lambda: self.history.remember(batch),
+            ],
+        )
+
+
+class HistoryScorer(Scorer):
+    """A scorer whose rolling features see the user's earlier messages of any batch.
+
+    A message that is not timely by its event time in whole seconds is a frame of its own.
+    """
+
+    @cached_property
+    def history(self) -> UserHistory:
+        """What the scorer remembers of its users."""
+        return UserHistory(self.progress, self.rules)
+
+    def with_features(self, complete: Batch, row_count: int) -> DataFrame:
+        """The complete messages of a batch, with their rolling features."""
+        rows = complete.rows.withColumns(
+            {"arrival_seq": arrival_seq(self.source), "event_time": period_start("event_time", 1)}
+        )
+        batch = replace(complete, rows=rows)
+        self.history.remember(batch)
+        timely = self.history.features(batch).select("arrival_seq", *ROLLING_FEATURES)
+        alone = F.struct(*(value.alias(n) for n, value in frame_measures(self.rules).items()))
+        return rows.join(timely, "arrival_seq", "left").withColumns(
+            {
+                name: F.coalesce(name, value).cast(USER_FEATURES[name].dataType)
+                for name, value in frame_features(alone).items()
+            }
+        )
+
+
+def _minute_of(part: str) -> str:
+    return part.partition("_")[2]
