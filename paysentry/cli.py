@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysentry.functions.times import hours_before, utc_now
 from paysentry.model.logistic import FraudModel
-from paysentry.model.registry import ModelFolder, import_pipeline
+from paysentry.model.pipelines import as_pipeline, import_pipeline, save_pipeline
+from paysentry.model.registry import ModelFolder
 from paysentry.model.scoring import backfill
 from paysentry.model.training import train_from_csv
 from paysentry.operators import investigation, monitoring, trends
@@ -26,11 +27,11 @@ from paysentry.settings import (
     TRIGGER_SECONDS,
     ScoringRules,
 )
-from paysentry.sources.database import Database, DatabaseStore
+from paysentry.sources.database import Database, DatabaseStore, sync_to_store
 from paysentry.sources.folders import Folder
 from paysentry.sources.stores import Store
 from paysentry.sources.tables import SnapshotTable
-from paysentry.sources.topics import open_topic
+from paysentry.sources.topics import Topic, arrival_seq, open_topic
 from paysentry.sources.training_files import layout_from_header
 from paysentry.streaming import recovery
 from paysentry.streaming.delivery import DeliveryWatch
@@ -39,7 +40,7 @@ from paysentry.streaming.jobs import StreamJob, running
 from paysentry.streaming.lateness import LatenessSplitter
 from paysentry.streaming.loader import Loader
 from paysentry.streaming.scorer import Route, Scorer
-from paysentry.streaming.user_features import UserFeatureJob
+from paysentry.streaming.user_features import HistoryScorer, UserFeatureJob
 
 STORE_KINDS = {
     "transactions": (TRANSACTIONS_TOPIC, TRANSACTION, "transactions"),
@@ -97,14 +98,20 @@ def import_model(spark: SparkSession, options: Namespace) -> None:
     ModelFolder(spark, options.model_folder).save(model)
 
 
+def export_model(spark: SparkSession, options: Namespace) -> None:
+    """Save the current model as a standard MLlib pipeline, and print the folder to load."""
+    model = ModelFolder(spark, options.model_folder).load()
+    print(save_pipeline(spark, as_pipeline(model), options.output))
+
+
 def score(spark: SparkSession, options: Namespace) -> None:
     """Score a topic of raw messages. Without a transaction topic, all results go to the alerts."""
     routes = [Route(open_topic(spark, options.alerts_topic), bool(options.transactions_topic))]
     if options.transactions_topic:
         routes.append(Route(open_topic(spark, options.transactions_topic)))
-    scorer = Scorer(
+    scorer = (HistoryScorer if options.with_history else Scorer)(
         spark,
-        source=open_topic(spark, options.source),
+        source=open_topic(spark, options.source, options.from_latest),
         routes=routes,
         model_folder=options.model_folder,
         progress_folder=options.progress,
@@ -148,14 +155,17 @@ def watch(spark: SparkSession, options: Namespace) -> None:
 
 def user_features(spark: SparkSession, options: Namespace) -> None:
     """Give each payment of a raw topic its rolling features over all earlier batches."""
-    payments = _payment_stream(spark, options)
+    payments = _payment_stream(open_topic(spark, options.source), Folder(spark, options.progress))
     job = UserFeatureJob(spark, payments, options.progress, options.output, _rules(options))
     _keep_running(spark, [job], options)
 
 
 def divert_late(spark: SparkSession, options: Namespace) -> None:
     """Split the payments of a raw topic into those on time and those that fell behind."""
-    job = LatenessSplitter(spark, _payment_stream(spark, options), options.progress, options.output)
+    topic = open_topic(spark, options.source)
+    payments = _payment_stream(topic, Folder(spark, options.progress))
+    order = ["received_at", "arrival_seq"] if "received_at" in topic.arrival else ["arrival_seq"]
+    job = LatenessSplitter(spark, payments, options.progress, options.output, arrival=order)
     _keep_running(spark, [job], options)
 
 
@@ -177,6 +187,13 @@ def report(spark: SparkSession, options: Namespace) -> None:
         compute(**inputs).show(200, truncate=60)
 
 
+def metrics(spark: SparkSession, options: Namespace) -> None:
+    """Show how many messages a deployment's loaders have stored, and their mean handling time."""
+    if not Folder(spark, options.root).exists():
+        raise SystemExit(f"there is no deployment at {options.root}")
+    Deployment(spark, options.root).metrics().show(vertical=True, truncate=False)
+
+
 def rescore(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the scored history from a Parquet table of decoded payments."""
     model = ModelFolder(spark, options.model_folder).load()
@@ -191,11 +208,22 @@ def repair(spark: SparkSession, options: Namespace) -> None:
     print(f"added {added.rows.count()} alerts")
 
 
+def sync(spark: SparkSession, options: Namespace) -> None:
+    """Copy the rows of a database table that a folder store lacks."""
+    _, fields, name = STORE_KINDS[options.kind]
+    table = DatabaseStore(spark, Database(options.database), name, fields)
+    print(f"copied {sync_to_store(table, Store(spark, options.store, fields))} rows")
+
+
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Copy a store, or a database table, into a folder store with few, large files."""
+    """Rewrite a folder store into few, large files, and print the folders it no longer needs."""
     rows = _read_store(spark, options.kind, options.store)
-    target = Store(spark, options.output, STORE_KINDS[options.kind][1])
-    target.adopt(rows.repartitionByRange("event_time", "transaction_id"))
+    store = Store(spark, options.output or options.store, STORE_KINDS[options.kind][1])
+    if options.output:
+        store.adopt(rows.repartitionByRange("event_time", "transaction_id"))
+    else:
+        store.compact()
+    print(*store.segments.unlisted(), sep="\n")
 
 
 def _open_store(spark: SparkSession, kind: str, address: str) -> Store | DatabaseStore:
@@ -214,10 +242,9 @@ def _read_store(
     return _open_store(spark, kind, address).read(since)
 
 
-def _payment_stream(spark: SparkSession, options: Namespace) -> DataFrame:
-    messages = open_topic(spark, options.source).read_stream(Folder(spark, options.progress))
-    parsed = parse_transactions(messages).withColumnRenamed("message_id", "arrival_seq")
-    return parsed.select("arrival_seq", "received_at", *PAYMENT.names)
+def _payment_stream(topic: Topic, progress: Folder) -> DataFrame:
+    parsed = parse_transactions(topic.read_stream(progress))
+    return parsed.select(arrival_seq(topic).alias("arrival_seq"), "received_at", *PAYMENT.names)
 
 
 def _rules(options: Namespace) -> ScoringRules:
@@ -267,9 +294,13 @@ def _parser() -> ArgumentParser:
     origin.add_argument("--pipeline", help="folder of a saved MLlib pipeline")
     origin.add_argument("--terms", help="Parquet table of model terms")
 
+    command(export_model, "model-folder", "output")
+
     folders = ("model-folder", "progress", "audit")
     scoring = command(score, "source", "alerts-topic", *folders, parents=[streaming, rules])
     scoring.add_argument("--transactions-topic")
+    scoring.add_argument("--from-latest", action="store_true", help="skip a folder's backlog")
+    scoring.add_argument("--with-history", action="store_true", help="features across batches")
 
     loading = command(load, "source", "store", "progress", "audit", parents=[streaming])
     loading.add_argument("kind", choices=STORE_KINDS)
@@ -296,5 +327,10 @@ def _parser() -> ArgumentParser:
 
     command(rescore, "payments", "model-folder", "output", parents=[rules])
     command(repair, "transactions", "alerts")
-    command(compact, "store", "output").add_argument("kind", choices=STORE_KINDS)
+    command(metrics, "root")
+    command(sync, "database", "store").add_argument("kind", choices=STORE_KINDS)
+
+    compacting = command(compact, "store")
+    compacting.add_argument("kind", choices=STORE_KINDS)
+    compacting.add_argument("--output", help="write a compact copy here instead")
     return parser

@@ -15,6 +15,9 @@ CLOCK = datetime(2024, 1, 31, tzinfo=UTC)
 TRAFFIC_START = datetime(2024, 1, 17, tzinfo=UTC)
 MIDWAY = datetime(2024, 1, 24, tzinfo=UTC)
 
+# The start of the export's last day, where a job that runs in two steps takes its pause.
+LAST_DAY = datetime(2024, 1, 30, tzinfo=UTC)
+
 # Labelled payments from this moment on are held out where a job splits by time.
 TEST_FROM = datetime(2024, 1, 13, tzinfo=UTC)
 

@@ -1,19 +1,21 @@
 """Filling and repairing the stores, and the live reports that follow the loaders."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentry.functions.decisions import is_flagged
-from paysentry.functions.times import hours_before
-from paysentry.plans.export import CLOCK, STORE_TABLES, read_table, stored_transactions
-from paysentry.schemas import ALERT
-from paysentry.session import new_workspace, side_by_side
+from paysentry.functions.numbers import floor_div
+from paysentry.functions.times import HOUR, as_utc, hours_before
+from paysentry.plans.export import CLOCK, LAST_DAY, STORE_TABLES, read_table, stored_transactions
+from paysentry.schemas import ALERT, TRANSACTION
+from paysentry.session import cut_lineage, new_workspace, side_by_side
 from paysentry.settings import ALERTS_TOPIC, TRANSACTIONS_TOPIC
-from paysentry.sources.database import Database, DatabaseStore
+from paysentry.sources.database import Database, DatabaseStore, sync_to_store
 from paysentry.sources.stores import Store
 from paysentry.streaming import live, recovery
 from paysentry.streaming.deployment import Deployment
@@ -21,12 +23,20 @@ from paysentry.streaming.jobs import running
 from paysentry.streaming.loader import Listener
 from paysentry.streaming.replay import Replay, play
 
+# The serving application's table for each topic.
+_DATABASE_TABLES = {
+    TRANSACTIONS_TOPIC: ("transactions", TRANSACTION),
+    ALERTS_TOPIC: ("fraud_alerts", ALERT),
+}
+
 
 class _Backlog:
-    """The recorded messages and the exported store of one topic, in a new deployment."""
+    """The recorded messages and the exported store of one topic, by default in a new deployment."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, topic: str):
-        self.system = Deployment(spark, new_workspace(spark, "loader"))
+    def __init__(
+        self, spark: SparkSession, data_dir: str, topic: str, system: Deployment | None = None
+    ):
+        self.system = system or Deployment(spark, new_workspace(spark, "loader"))
         self._spark = spark
         self._data_dir = data_dir
         self._topic = topic
@@ -37,10 +47,10 @@ class _Backlog:
         store.adopt(read_table(self._spark, self._data_dir, STORE_TABLES[self._topic]))
         return store
 
-    def replay(self, batches: int) -> Replay:
-        """The topic's recorded messages, ready to be delivered."""
+    def replay(self, batches: int, wanted: Column | bool = True) -> Replay:
+        """The topic's recorded messages, or the `wanted` ones, ready to be delivered."""
         recorded = read_table(self._spark, self._data_dir, "scored_messages")
-        messages = recorded.where(F.col("topic") == self._topic)
+        messages = recorded.where((F.col("topic") == self._topic) & F.lit(wanted))
         return Replay(messages, "message_id", self.system.topic(self._topic).table, batches)
 
     def prepare(self, batches: int) -> tuple[Store, Replay]:
@@ -73,8 +83,7 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str, batches: int = 2)
         system, (store, replay) = backlog.system, backlog.prepare(batches)
         replay.deliver()
         system.loader(topic).catch_up()
-        replay.deliver()
-        recovery.rehearse_failure(system.loader(topic, listeners=[recovery.fail]))
+        recovery.rehearse_failure(system.loader(topic, listeners=[recovery.fail]), replay.deliver())
         backlog.load(replay, system.store(topic))
         system.loader(topic, progress="progress-of-replay").catch_up()
         return store.read().withColumn("store_name", F.lit(STORE_TABLES[topic]))
@@ -92,19 +101,76 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str, batches: int = 2)
     return reduce(DataFrame.unionByName, map(per_date, stores))
 
 
-def load_alerts_to_database(
-    spark: SparkSession, data_dir: str, url: str = "", table: str = "fraud_alerts"
-) -> DataFrame:
-    """Load the alert topic into a database table, then again from its start, and list the table.
+def load_alerts_to_database(spark: SparkSession, data_dir: str, url: str = "") -> DataFrame:
+    """Load the alert topic into its database table, then again from its start, and list the table.
 
     Without a `url`, the database is the one of `Database.from_session`.
     """
+    return _load_to_database(spark, data_dir, ALERTS_TOPIC, url)
+
+
+def load_transactions_to_database(spark: SparkSession, data_dir: str, url: str = "") -> DataFrame:
+    """The same as `load_alerts_to_database`, for the transaction topic and its table."""
+    return _load_to_database(spark, data_dir, TRANSACTIONS_TOPIC, url)
+
+
+def sync_database_to_store(
+    spark: SparkSession, data_dir: str, url: str = "", pause_at: datetime = LAST_DAY
+) -> DataFrame:
+    """Copy both database tables into stores in three runs, and list which run copied each row.
+
+    The tables hold the exported rows created before `pause_at` at first, and then all of them.
+    """
     database = Database(url) if url else Database.from_session(spark)
-    store = DatabaseStore(spark, database, table, ALERT)
-    backlog = _Backlog(spark, data_dir, ALERTS_TOPIC)
-    backlog.load(backlog.replay(batches=1), store)
-    backlog.system.loader(ALERTS_TOPIC, store, progress="progress-of-replay").catch_up()
-    return store.read().drop("message_id")
+    system = Deployment(spark, new_workspace(spark, "sync"))
+    early, copies = F.col("created_at") < as_utc(pause_at), []
+    for topic, name in STORE_TABLES.items():
+        table, store = DatabaseStore(spark, database, *_DATABASE_TABLES[topic]), system.store(topic)
+        arrivals = {1: early, 2: ~early, 3: None}
+        for run, arriving in arrivals.items():
+            if arriving is not None:
+                table.adopt(read_table(spark, data_dir, name).where(arriving))
+            sync_to_store(table, store, f"sync-{run}")
+        for run in arrivals:
+            origin = {"store_name": F.lit(name), "copied_in_run": F.lit(run)}
+            copies.append(store.read_batch(f"sync-{run}").withColumns(origin))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), copies)
+    return rows.select("store_name", *TRANSACTION.names, "id", "created_at", "copied_in_run")
+
+
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A compaction drill on the transactions, stored in one batch for each hour of their insertion.
+
+    A first attempt fails, a second finishes, and every transaction is then offered again in vain.
+    Each row is listed with the file that held it before and after.
+    """
+    transactions = stored_transactions(spark, data_dir)
+    store = Store(spark, new_workspace(spark, "store"), TRANSACTION, retention_seconds=0)
+    store.adopt(transactions, apart_by=floor_div(F.unix_seconds("created_at"), HOUR))
+    with suppress(recovery.RehearsedFailure):
+        store.compact(check=recovery.fail)
+    before = cut_lineage(store.read().select("id", F.input_file_name().alias("file_before")))
+    store.compact()
+    store.insert(transactions.withColumnRenamed("id", "arrival"), "arrival")
+    after = store.read().withColumn("file_after", F.input_file_name())
+    stored = [*store.fields, "id", "created_at", "event_date"]
+    return after.join(before, "id", "left").select(*stored, "file_before", "file_after")
+
+
+def deployment_metrics_report(
+    spark: SparkSession, data_dir: str, pause_at: datetime = LAST_DAY
+) -> DataFrame:
+    """Ask the running loaders for their metrics: after the messages before a moment, and after all."""
+    system = Deployment(spark, new_workspace(spark, "loader"))
+    backlogs = {topic: _Backlog(spark, data_dir, topic, system) for topic in STORE_TABLES}
+    stores = side_by_side(spark, [backlog.restore_store for backlog in backlogs.values()])
+    early, reports = F.col("received_at") < as_utc(pause_at), []
+    with running(*map(system.loader, backlogs, stores)) as queries:
+        for number, wanted in enumerate([early, ~early], start=1):
+            play([backlog.replay(1, wanted) for backlog in backlogs.values()], queries)
+            report = system.metrics().select(F.lit(number).alias("report_no"), "*")
+            reports.append(cut_lineage(report))
+    return reduce(DataFrame.union, reports)
 
 
 def store_lookback_scan(
@@ -169,6 +235,15 @@ def _ingest(spark: SparkSession, data_dir: str, topic: str, batches: int) -> Dat
     return store.read().select(*store.fields, "message_id")
 
 
+def _load_to_database(spark: SparkSession, data_dir: str, topic: str, url: str) -> DataFrame:
+    database = Database(url) if url else Database.from_session(spark)
+    store = DatabaseStore(spark, database, *_DATABASE_TABLES[topic])
+    backlog = _Backlog(spark, data_dir, topic)
+    backlog.load(backlog.replay(batches=1), store)
+    backlog.system.loader(topic, store, progress="progress-of-replay").catch_up()
+    return store.read().drop("message_id")
+
+
 def _follow(
     backlog: _Backlog, kind: type[live.LiveReport], as_of: datetime, batches: int
 ) -> DataFrame:

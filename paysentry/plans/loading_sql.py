@@ -41,6 +41,34 @@ SELECT {ALERT_FIELDS} FROM {LOADABLE_MESSAGES} WHERE topic = 'fraud_alerts'
 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY message_id) = 1
 """
 
+FIRST_LOADABLE_TRANSACTIONS = f"""
+SELECT {TRANSACTION_FIELDS} FROM {LOADABLE_MESSAGES} WHERE topic = 'all_transactions'
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY message_id) = 1
+"""
+
+SYNC_DATABASE_TO_STORE = f"""
+SELECT store_name, {TRANSACTION_FIELDS}, id, created_at,
+       CASE WHEN created_at < {SINCE} THEN 1 ELSE 2 END AS copied_in_run
+FROM (SELECT 'stored_transactions' AS store_name, * FROM stored_transactions
+      UNION ALL BY NAME SELECT 'stored_alerts' AS store_name, * FROM stored_alerts)
+"""
+
+# The counts of `deployment_metrics_report`. Its times are measured.
+STORED_BY_EACH_REPORT = f"""
+WITH unstored AS (
+    SELECT topic, min(received_at) AS received_at FROM {LOADABLE_MESSAGES}
+    WHERE CASE topic
+        WHEN 'fraud_alerts' THEN transaction_id NOT IN (SELECT transaction_id FROM stored_alerts)
+        ELSE transaction_id NOT IN (SELECT transaction_id FROM stored_transactions) END
+    GROUP BY topic, transaction_id
+)
+SELECT report_no, count(*) FILTER (topic = 'all_transactions') AS transactions_stored,
+       count(*) FILTER (topic = 'fraud_alerts') AS alerts_stored
+FROM (VALUES (1), (2)) reports (report_no)
+LEFT JOIN unstored ON report_no = 2 OR received_at < {SINCE}
+GROUP BY ALL
+"""
+
 STORE_LOOKBACK_SCAN = f"""
 SELECT {TRANSACTION_FIELDS}, id, created_at, event_time::DATE AS event_date
 FROM stored_transactions WHERE event_time >= {SINCE}

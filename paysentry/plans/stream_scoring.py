@@ -1,6 +1,7 @@
 """The streaming scorer, run over the recorded incoming topic."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,18 +9,12 @@ from pyspark.sql import functions as F
 from paysentry.functions.times import as_utc
 from paysentry.model.splits import is_usable
 from paysentry.model.training import deploy
-from paysentry.operators.messages import decode_scored
+from paysentry.operators.messages import decode_scored, is_complete, parse_transactions
 from paysentry.operators.monitoring import store_trend
-from paysentry.plans.export import MIDWAY, read_table, saved_model
-from paysentry.schemas import NUMBERS, SCORED_PAYMENT
+from paysentry.plans.export import MIDWAY, TRAFFIC_START, read_table, saved_model
+from paysentry.schemas import NUMBERS, ROLLING_FEATURES, SCORED_PAYMENT
 from paysentry.session import new_workspace
-from paysentry.settings import (
-    ALERTS_TOPIC,
-    INCOMING_TOPIC,
-    STANDALONE,
-    TRANSACTIONS_TOPIC,
-    TRIGGER_SECONDS,
-)
+from paysentry.settings import ALERTS_TOPIC, INCOMING_TOPIC, STANDALONE, TRANSACTIONS_TOPIC
 from paysentry.sources.tables import BATCH
 from paysentry.sources.topics import FolderTopic
 from paysentry.streaming.deployment import Deployment
@@ -27,8 +22,7 @@ from paysentry.streaming.jobs import StreamJob, running
 from paysentry.streaming.recovery import BrokenRoute, rehearse_failure
 from paysentry.streaming.replay import Replay, play
 from paysentry.streaming.scorer import Route
-
-BROKER_SETTING = "spark.paysentry.broker"
+from paysentry.streaming.user_features import HistoryScorer
 
 _SCORED_COLUMNS = [name.lower() for name in SCORED_PAYMENT.names]
 
@@ -58,11 +52,12 @@ def stream_score_restart(
         play([early], queries)
     last_of_first_run = system.published().agg(F.max(BATCH)).first()[0] or ""
 
-    late.deliver()
+    late.deliver(len(late))
+    offered = _raw_messages(spark, data_dir).where(F.col("received_at") >= as_utc(stop_at))
+    is_due = not parse_transactions(offered).where(is_complete()).isEmpty()
     everything, alerts = system.routes()
-    rehearse_failure(system.scorer(routes=[everything, BrokenRoute(alerts.topic)]))
-    with running(system.scorer()) as queries:
-        play([late], queries)
+    rehearse_failure(system.scorer(routes=[everything, BrokenRoute(alerts.topic)]), is_due)
+    system.scorer().catch_up()
     return (
         _read_back(system)
         .groupBy("topic", "message_id", "transaction_id", "fraud_score", "fraud_flag")
@@ -102,43 +97,60 @@ def train_deploy_score(spark: SparkSession, data_dir: str, batches: int = 2) ->
     return results.select("message_id", "transaction_id", "user_id", "fraud_score", "fraud_flag")
 
 
-def score_from_live_broker(
-    spark: SparkSession, data_dir: str, trigger_seconds: float = TRIGGER_SECONDS
+def stream_score_with_history(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """Score the stream with the eight-number model and each user's true ten-minute history."""
+    system = _system_with_model(spark, data_dir, "rolling")
+    messages, incoming = _raw_messages(spark, data_dir), system.topic(INCOMING_TOPIC).table
+    with running(system.scorer(kind=HistoryScorer)) as queries:
+        play([Replay(messages, F.unix_micros("received_at"), incoming, batches)], queries)
+    copied = ["transaction_id", "user_id", "transaction_amount", "event_time"]
+    return _read_back(system).select(
+        "topic", "message_id", *copied, *ROLLING_FEATURES, "fraud_score", "fraud_flag"
+    )
+
+
+def stream_start_at_latest(
+    spark: SparkSession,
+    data_dir: str,
+    start_at: datetime = TRAFFIC_START + timedelta(days=1),
+    stop_at: datetime = MIDWAY,
 ) -> DataFrame:
-    """Start the scorer at the end of the incoming topic, then send it the recorded messages.
+    """Start the scorer at the end of a topic, stop it, restart it, and trace every message.
 
-    The topics are on the Kafka broker named by `spark.paysentry.broker`, which should be a staging
-    broker. Without that setting, folder topics stand in for them.
+    The topic holds what was received before `start_at` at the first start. What was received from
+    `stop_at` on arrives while the scorer is down.
     """
-    broker = spark.conf.get(BROKER_SETTING, None)
-    system = _system_with_model(spark, data_dir, broker=broker)
-    if broker:
-        source = system.topic(INCOMING_TOPIC)
-    else:
-        source = FolderTopic(spark, f"{system.root}/topics/{INCOMING_TOPIC}", from_latest=True)
+    system, messages = _system_with_model(spark, data_dir), _raw_messages(spark, data_dir)
+    source = FolderTopic(spark, f"{system.root}/topics/{INCOMING_TOPIC}", from_latest=True)
+    is_backlog = F.col("received_at") < as_utc(start_at)
+    source.publish(messages.where(is_backlog), "backlog")
+    while_running, while_down = _replays_around(system, messages.where(~is_backlog), stop_at)
+    with running(system.scorer(source=source)) as queries:
+        play([while_running], queries)
+    while_down.deliver(len(while_down))
     scorer = system.scorer(source=source)
-    # A first, empty run fixes where "latest" is before any message is sent.
     scorer.catch_up()
-    messages = _raw_messages(spark, data_dir)
-    if broker:
-        source.publish(messages, "recorded")
-        replays = []
-    else:
-        replays = [Replay(messages, "message_id", source.table, batches=1)]
-        replays[0].deliver()
-    with running(scorer, trigger_seconds=trigger_seconds) as queries:
-        play(replays, queries)
-    return _read_back(system).select("topic", "message_id", *_SCORED_COLUMNS)
+
+    published = _read_back(system).select("message_id", "topic", "transaction_id", "fraud_score")
+    traces = [published, scorer.quarantine.read().select("message_id", "reason")]
+    outcome = (
+        F.when(F.bool_or(F.col("topic") == ALERTS_TOPIC), "alerted")
+        .when(F.count("topic") > 0, "published")
+        .when(F.count("reason") > 0, "quarantined")
+        .otherwise("skipped")
+    )
+    copied = (F.max(name).alias(name) for name in ("transaction_id", "fraud_score"))
+    together = partial(DataFrame.unionByName, allowMissingColumns=True)
+    found = reduce(together, traces, messages.select("message_id"))
+    return found.groupBy("message_id").agg(outcome.alias("outcome"), *copied)
 
 
 def _raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_messages")
 
 
-def _system_with_model(
-    spark: SparkSession, data_dir: str, model: str = "deployed", broker: str | None = None
-) -> Deployment:
-    system = Deployment(spark, new_workspace(spark, "scorer"), broker)
+def _system_with_model(spark: SparkSession, data_dir: str, model: str = "deployed") -> Deployment:
+    system = Deployment(spark, new_workspace(spark, "scorer"))
     system.models.save(saved_model(spark, data_dir, model))
     return system
 

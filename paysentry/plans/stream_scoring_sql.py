@@ -1,7 +1,7 @@
 """The results of the scorer runs, in DuckDB SQL."""
 
 from paysentry.plans.shared_sql import COMPLETE_PAYMENTS, frame, rolling_features, scored
-from paysentry.schemas import SCORED_PAYMENT
+from paysentry.schemas import FEATURE_SETS, SCORED_PAYMENT
 
 _MIDWAY = "TIMESTAMPTZ '2024-01-24 00:00:00+00'"
 _SCORED_FIELDS = ", ".join(SCORED_PAYMENT.names).lower()
@@ -43,6 +43,46 @@ FROM (SELECT * FROM {_results("lean")} WHERE received_at < {_MIDWAY}
       UNION ALL SELECT * FROM {_results("deployed")} WHERE received_at >= {_MIDWAY})
 """
 
+_WITH_HISTORY = f"""(
+WITH messages AS (
+    SELECT *, received_at <= event_time + INTERVAL 600 SECOND AS timely,
+           row_number() OVER (ORDER BY received_at, message_id) AS position
+    FROM {COMPLETE_PAYMENTS}
+),
+frames AS (
+    SELECT own.message_id, avg(seen.transaction_amount) AS avg_transaction_amount_10m,
+           count(*) FILTER (seen.risk_score >= 0.75) AS failed_transaction_count_10m
+    FROM messages own JOIN messages seen
+        ON seen.user_id = own.user_id AND seen.position <= own.position
+        AND seen.event_time BETWEEN own.event_time - INTERVAL 600 SECOND AND own.event_time
+    WHERE seen.position = own.position OR (own.timely AND seen.timely)
+    GROUP BY ALL
+)
+SELECT * FROM messages JOIN frames USING (message_id)
+)"""
+
+STREAM_SCORE_WITH_HISTORY = f"""
+SELECT topic, message_id, transaction_id, user_id, transaction_amount, event_time,
+       avg_transaction_amount_10m, failed_transaction_count_10m, fraud_score,
+       (fraud_score > 0.6)::INT AS fraud_flag
+FROM (SELECT *, unnest(['all_transactions', 'fraud_alerts']) AS topic
+      FROM {scored(_WITH_HISTORY, "rolling", FEATURE_SETS["eight"])})
+WHERE topic = 'all_transactions' OR fraud_score > 0.6
+"""
+
+STREAM_START_AT_LATEST = f"""
+WITH messages AS (
+    SELECT message_id, received_at < TIMESTAMPTZ '2024-01-18 00:00:00+00' AS is_backlog
+    FROM raw_messages
+)
+SELECT m.message_id,
+       CASE WHEN is_backlog THEN 'skipped' WHEN fraud_flag = 1 THEN 'alerted'
+            WHEN fraud_flag = 0 THEN 'published' ELSE 'quarantined' END AS outcome,
+       CASE WHEN NOT is_backlog THEN transaction_id END AS transaction_id,
+       CASE WHEN NOT is_backlog THEN fraud_score END AS fraud_score
+FROM messages m LEFT JOIN {_results("deployed")} r USING (message_id)
+"""
+
 SCORE_INGEST_MONITOR = f"""
 WITH results AS {_results("deployed")},
 transactions AS (SELECT *, false AS is_alert FROM results {_FIRST_OF_ID}),

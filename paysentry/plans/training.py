@@ -1,12 +1,14 @@
 """Training jobs and experiments on the labelled data."""
 
 from datetime import datetime
+from functools import partial, reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentry.functions.decisions import prediction
-from paysentry.model import categories, experiments, training
+from paysentry.model import categories, experiments, pipelines, training
 from paysentry.model.encoding import FeatureEncoder, non_zero_entries
 from paysentry.model.registry import ModelFolder
 from paysentry.model.splits import (
@@ -19,8 +21,8 @@ from paysentry.model.splits import (
 from paysentry.operators.features import with_rolling_features
 from paysentry.plans.export import TEST_FROM, read_table, saved_model, training_folder
 from paysentry.schemas import FEATURE_SETS, LABEL, NUMBERS, ROLLING_FEATURES
-from paysentry.session import cut_lineage, new_workspace
-from paysentry.sources.training_files import read_training_csv
+from paysentry.session import cut_lineage, new_workspace, side_by_side
+from paysentry.sources.training_files import parse_training_lines, read_training_csv
 
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -107,5 +109,38 @@ def daily_retrain_backtest(spark: SparkSession, data_dir: str, days: int = 5) ->
     return experiments.daily_retrain_backtest(_labelled(spark, data_dir), deployed, days)
 
 
+def import_saved_pipeline(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """Score the payments with an imported MLlib pipeline, beside the pipeline's own scores.
+
+    Without the `folder` of a saved pipeline, one is fitted on the labelled payments and saved first.
+    """
+    if not folder:
+        fitted = pipelines.fit_pipeline(_labelled(spark, data_dir).where(is_usable()))
+        folder = pipelines.save_pipeline(spark, fitted, new_workspace(spark, "pipeline"))
+    models = ModelFolder(spark, new_workspace(spark, "model"))
+    saved = pipelines.load_pipeline(spark, folder)
+    models.save(pipelines.as_model(spark, saved, "imported"))
+    payments = pipelines.with_pipeline_score(read_table(spark, data_dir, "payments"), saved)
+    columns = ["arrival_seq", "transaction_id", "fraud_score", "pipeline_score", "fraud_flag"]
+    return models.load().score(payments).select(*columns)
+
+
+def export_saved_models(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+    """Export each saved model as a standard pipeline, and score the CSV records with those."""
+    target = target or new_workspace(spark, "pipelines")
+    records = parse_training_lines(read_table(spark, data_dir, "training_lines"))
+
+    def scores_after_export(name: str) -> DataFrame:
+        pipeline = pipelines.as_pipeline(saved_model(spark, data_dir, name))
+        loaded = PipelineModel.load(pipelines.save_pipeline(spark, pipeline, f"{target}/{name}"))
+        score = F.col("pipeline_score")
+        scored = pipelines.with_pipeline_score(records, loaded).where(score.isNotNull())
+        named = F.lit(name).alias("model_name")
+        return scored.select(named, "line_id", score.alias("fraud_score"), "prediction")
+
+    exports = [partial(scores_after_export, name) for name in ("deployed", "lean", "rolling")]
+    return reduce(DataFrame.union, side_by_side(spark, exports))
+
+
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labeled_payments")

@@ -1,5 +1,7 @@
 """The commands, run one after another as an operator would."""
 
+import re
+
 import pytest
 
 from paysentry.cli import REPORTS, main
@@ -32,7 +34,7 @@ def system(spark, tiny_dir, tmp_path):
     return deployment
 
 
-def test_whole_system_from_one_command(spark, system, tiny_dir):
+def test_whole_system_from_one_command(spark, system, tiny_dir, capsys):
     paysentry(f"run --root {system.root} --once")
     stores = (system.store(topic).read() for topic in (TRANSACTIONS_TOPIC, ALERTS_TOPIC))
     expected = run_sql(tiny_dir, stream_scoring_sql.SCORE_INGEST_MONITOR)
@@ -41,6 +43,18 @@ def test_whole_system_from_one_command(spark, system, tiny_dir):
     metrics = SnapshotTable(spark, f"{system.root}/live/processing_metrics/figures").read()
     stored = sum(hour["total_transactions"] + hour["alert_count"] for hour in expected)
     assert max(values_of(metrics, "running_messages")) == stored
+    paysentry(f"metrics --root {system.root}")
+    assert re.search(rf"messages_processed +\| {stored} ", capsys.readouterr().out)
+
+
+def test_an_exported_model_is_imported_with_the_same_weights(spark, system):
+    paysentry(f"export-model --model-folder {system.model_folder} --output {system.root}/pipeline")
+    paysentry(
+        f"import-model --pipeline {system.root}/pipeline --name back"
+        f" --model-folder {system.root}/back"
+    )
+    imported = ModelFolder(spark, f"{system.root}/back").load()
+    assert tuples_of(imported.terms) == tuples_of(system.models.load().terms)
 
 
 def test_training_goes_by_the_header_of_the_files(spark, tiny_dir, tmp_path, capsys):
@@ -77,6 +91,7 @@ def test_stages_as_separate_commands(spark, system):
         f" --progress {root}/p2 --audit {root}/a2"
     )
     paysentry(f"compact transactions --store {root}/store --output {root}/compact")
+    paysentry(f"compact transactions --store {root}/store")
     paysentry(f"repair --transactions {root}/compact --alerts {root}/alerts")
     loaded = transaction_store(spark, f"{root}/store").read()
     assert tuples_of(transaction_store(spark, f"{root}/compact").read()) == tuples_of(loaded)

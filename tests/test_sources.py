@@ -10,15 +10,15 @@ from paysentry.operators import uniqueness
 from paysentry.operators.monitoring import fraud_kpis
 from paysentry.plans import loading, messages, scoring
 from paysentry.plans.export import CLOCK, read_table, stored_alerts, stored_transactions
-from paysentry.plans.loading_sql import FIRST_LOADABLE_ALERTS
+from paysentry.plans.loading_sql import FIRST_LOADABLE_ALERTS, FIRST_LOADABLE_TRANSACTIONS
 from paysentry.schemas import LONG, TRANSACTION, record
-from paysentry.sources import database
+from paysentry.sources import database, segments, stores
 from paysentry.sources.database import Database, DatabaseStore
 from paysentry.sources.folders import Folder
-from paysentry.sources.stores import alert_store, transaction_store
+from paysentry.sources.stores import Store, alert_store, transaction_store
 from paysentry.sources.tables import BatchTable, SnapshotTable, write_split
 from paysentry.sources.topics import from_kafka_records, open_topic, to_kafka_records
-from paysentry.streaming.recovery import repair_missing_alerts
+from paysentry.streaming.recovery import RehearsedFailure, fail, repair_missing_alerts
 from tests.support import (
     assert_same_rows,
     at,
@@ -50,6 +50,7 @@ def open_store(request, spark, tmp_path, monkeypatch):
         return partial(DatabaseStore, spark, Database.from_session(spark), "payments", TRANSACTION)
     if request.param != "folder":
         monkeypatch.setattr(uniqueness, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(stores, "_MAX_LOOKUPS", 1)
     return partial(transaction_store, spark, str(tmp_path))
 
 
@@ -72,6 +73,60 @@ def test_replayed_batch_reports_its_rows_again_without_adding_them(spark, open_s
     assert open_store().read().count() == 1
 
 
+def test_an_insert_opens_few_files_after_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "KEYS_PER_BUCKET", 4)
+    store = Store(spark, str(tmp_path), TRANSACTION, retention_seconds=0)
+    history = offers(spark, *((f"t{n}", n, n) for n in range(64))).withColumn("id", F.col("message_id"))
+    store.adopt(history, apart_by=F.col("id"))
+    assert len(store.read().inputFiles()) == 64
+
+    opened, keys = [], store.segments.keys
+    monkeypatch.setattr(store.segments, "keys", lambda *a: opened.append(keys(*a)) or opened[-1])
+    added = store.insert(offers(spark, ("t0", 100, 0), ("new", 101, 0)), "message_id")
+    assert tuples_of(added.rows, "transaction_id", "id") == [("new", 64)]
+    assert len(opened[0].inputFiles()) <= 2 and "In(digest" in plan_of(opened[0])
+    assert len(store.read().inputFiles()) == 2 == len(list(tmp_path.glob("rows/*")))
+    assert store.read().count() == 65
+
+
+def test_compaction_survives_a_crash_and_leaves_other_runs_files_alone(spark, tmp_path, monkeypatch):
+    for number in range(2):
+        batch = offers(spark, (f"t{number}", number, 0))
+        transaction_store(spark, str(tmp_path)).insert(batch, "message_id", f"batch-{number}")
+    store = Store(spark, str(tmp_path), TRANSACTION, retention_seconds=0)
+    before = rows_of(store.read())
+    with monkeypatch.context() as crash, pytest.raises(RehearsedFailure):
+        crash.setattr(store.segments, "commit", fail)
+        store.compact()
+    assert_same_rows(rows_of(transaction_store(spark, str(tmp_path)).read()), before)
+
+    store.compact()
+    files = store.read().inputFiles()
+    store.compact()
+    assert len(files) == 1 and store.read().inputFiles() == files
+    assert len(store.segments.unlisted()) == 2 * 3
+    assert store.insert(offers(spark, ("t0", 9, 0)), "message_id").rows.isEmpty()
+    assert values_of(store.insert(batch, "message_id", "batch-1").rows, "transaction_id") == ["t1"]
+    assert_same_rows(rows_of(store.read()), before)
+
+
+def test_a_second_writer_is_noticed(spark, tmp_path):
+    first, second = (transaction_store(spark, str(tmp_path)).segments for _ in range(2))
+    seen = first.manifest()
+    second.commit(seen, last_id=1)
+    with pytest.raises(OSError, match="another writer"):
+        first.commit(seen, last_id=2)
+
+
+def test_compaction_drill_keeps_every_row_in_a_file_per_date(spark, tiny_dir):
+    rows = rows_of(loading.compact_store(spark, tiny_dir))
+    before, after = ({row.pop(name) for row in rows} for name in ("file_before", "file_after"))
+    expected = run_sql(tiny_dir, f"SELECT {', '.join(list(rows[0])[:-1])} FROM stored_transactions")
+    assert len(after) == len({row.pop("event_date") for row in rows}) < len(before) / 5
+    assert all(before) and all(after)
+    assert_same_rows(rows, expected)
+
+
 def test_rows_that_a_retried_task_staged_twice_are_inserted_once(spark, monkeypatch):
     monkeypatch.setattr(database, "first_arrivals", lambda rows, *_: rows.union(rows))
     store = DatabaseStore(spark, Database.from_session(spark), "payments", TRANSACTION)
@@ -150,6 +205,17 @@ def test_alerts_come_back_from_the_database_unchanged(spark, request, folder):
     assert len(set(values_of(loaded, "id"))) == len(expected)
 
 
+def test_transactions_come_back_from_the_database_unchanged(spark, data_dir):
+    loaded = loading.load_transactions_to_database(spark, data_dir).drop("id", "created_at")
+    assert_same_rows(rows_of(loaded), run_sql(data_dir, FIRST_LOADABLE_TRANSACTIONS))
+
+
+def test_a_messages_id_and_model_survive_the_broker(spark):
+    sent = spark.createDataFrame([(42, "{}", "lean")], "message_id long, payload string, model_name string")
+    stamped = to_kafka_records(sent).withColumns({"partition": F.lit(2), "offset": F.lit(7)})
+    assert tuples_of(from_kafka_records(stamped), *sent.columns) == [(42, "{}", "lean")]
+
+
 def test_kafka_records_become_messages_and_back(spark):
     layout = "offset long, partition int, timestamp timestamp, value binary"
     records = spark.createDataFrame([(7, 1, at(0), "é".encode()), (7, 2, at(0), None)], layout)
@@ -157,7 +223,7 @@ def test_kafka_records_become_messages_and_back(spark):
     assert len(set(values_of(received, "message_id"))) == 2
     sent = to_kafka_records(received)
     assert sent.dtypes[1:] == [("headers", "array<struct<key:string,value:binary>>")]
-    assert values_of(sent, "value") == [None, "é"]
+    assert values_of(sent, "value") == [None, "é".encode()]
 
 
 def test_kafka_address_gives_the_connector_options(spark):
@@ -166,6 +232,7 @@ def test_kafka_address_gives_the_connector_options(spark):
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "transactions",
         "startingOffsets": "latest",
+        "includeHeaders": "true",
         "maxOffsetsPerTrigger": "9",
     }
     assert topic.write_options()["topic"] == "transactions"

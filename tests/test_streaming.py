@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from paysentry.model.logistic import TERM, FraudModel
+from paysentry.operators.messages import decode_scored
 from paysentry.operators.throughput import processing_metrics
 from paysentry.plans import (
     loading,
@@ -19,19 +20,29 @@ from paysentry.plans.export import CLOCK, TABLES, saved_model
 from paysentry.plans.stream_scoring_sql import (
     ROUTED_MESSAGES_OF_ONE_BATCH,
     STANDALONE_MESSAGES_OF_ONE_BATCH,
+    STREAM_SCORE_WITH_HISTORY,
 )
 from paysentry.schemas import ALERT, MESSAGE, RAW_PAYMENT, TEXT
-from paysentry.settings import ALERTS_TOPIC, INCOMING_TOPIC, TRANSACTIONS_TOPIC
+from paysentry.settings import (
+    ALERTS_TOPIC,
+    DEPLOYED,
+    INCOMING_TOPIC,
+    STANDALONE,
+    TRANSACTIONS_TOPIC,
+)
 from paysentry.sources.database import Database, DatabaseStore
+from paysentry.sources.stores import alert_store
 from paysentry.sources.tables import BatchTable, local_table
-from paysentry.sources.topics import FolderTopic
+from paysentry.sources.topics import KAFKA_RECORD, FolderTopic, open_topic
 from paysentry.streaming.delivery import DeliveryWatch
 from paysentry.streaming.deployment import Deployment
 from paysentry.streaming.jobs import running
 from paysentry.streaming.lateness import LatenessSplitter
-from paysentry.streaming.live import AlertPush, LiveKpis, LogFollower
-from paysentry.streaming.recovery import BrokenRoute, fail
-from paysentry.streaming.user_features import UserFeatureJob
+from paysentry.streaming.live import AlertPush, LiveHighRiskUsers, LiveKpis, LogFollower
+from paysentry.streaming.loader import Loader
+from paysentry.streaming.recovery import BrokenRoute, fail, rehearse_failure
+from paysentry.streaming.scorer import Scorer
+from paysentry.streaming.user_features import HistoryScorer, UserFeatureJob
 from tests.support import (
     assert_same_rows,
     at,
@@ -88,6 +99,7 @@ CARRYING_JOBS = {
     stream_monitors.stream_user_features: stream_monitors_sql.STREAM_USER_FEATURES,
     stream_monitors.stream_late_payments: stream_monitors_sql.STREAM_LATE_PAYMENTS,
     stream_monitors.stream_undelivered_alerts: stream_monitors_sql.STREAM_UNDELIVERED_ALERTS,
+    stream_scoring.stream_score_with_history: STREAM_SCORE_WITH_HISTORY,
     loading.live_kpis: loading_sql.LIVE_KPIS,
 }
 
@@ -142,9 +154,60 @@ def test_starting_at_the_latest_skips_only_what_preceded_the_first_start(spark,
     assert values_of(system.published(), "message_id") == [2]
 
 
-def test_live_run_scores_every_complete_message(spark, awkward_dir):
-    published = stream_scoring.score_from_live_broker(spark, awkward_dir, trigger_seconds=1)
-    assert_same_rows(rows_of(published), run_sql(awkward_dir, ROUTED_MESSAGES_OF_ONE_BATCH))
+def test_starting_at_the_latest_goes_by_position_and_not_by_id(spark, system, tmp_path):
+    source = FolderTopic(spark, str(tmp_path / "incoming"), from_latest=True)
+    for message_id in (9, 2):
+        send(spark, source, message_id, raw("t"))
+        system.scorer(source=source).catch_up()
+    assert values_of(system.published(), "message_id") == [2]
+
+
+@pytest.mark.parametrize(
+    ("kind", "rules", "counts"),
+    [
+        (Scorer, DEPLOYED, [1, 1, 1]),
+        (Scorer, STANDALONE, [2, 2, 1]),
+        (HistoryScorer, DEPLOYED, [1, 1, 2]),
+    ],
+    ids=["deployed", "standalone", "with history"],
+)
+def test_what_the_features_see_over_several_batches(spark, system, kind, rules, counts):
+    for first_id, risks in [(1, [0.8, 0.7]), (3, [0.9])]:
+        send(spark, system.topic(INCOMING_TOPIC), first_id, *(raw("t", risk) for risk in risks))
+        system.scorer(rules, kind=kind).catch_up()
+    published = decode_scored(system.topic(TRANSACTIONS_TOPIC).read())
+    found = tuples_of(published, "message_id", "failed_transaction_count_10m")
+    assert found == list(enumerate(counts, start=1))
+
+
+def test_a_drill_fails_if_the_job_does_not(spark, system):
+    send(spark, system.topic(ALERTS_TOPIC), 1, result("a"))
+    with pytest.raises(RuntimeError, match="never failed"):
+        rehearse_failure(system.loader(ALERTS_TOPIC))
+
+
+def test_earliest_record_wins_whichever_partition_carries_it(spark, tmp_path):
+    records = [(0, 900, 0, "a", 1), (1, 5, 3_600, "a", 2), (2, 0, 7, "b", 3), (1, 4, 7, "b", 4)]
+    topic, store = open_topic(spark, f"archive:{tmp_path}/in"), alert_store(spark, f"{tmp_path}/out")
+    rows = [
+        (partition, offset, at(second), result(name, Transaction_Amount=amount).encode(), None)
+        for partition, offset, second, name, amount in records
+    ]
+    topic.table.append(local_table(spark, rows, KAFKA_RECORD), "all")
+    folders = {"progress_folder": f"{tmp_path}/progress", "audit_folder": f"{tmp_path}/audit"}
+    Loader(spark, name=ALERTS_TOPIC, source=topic, store=store, **folders).catch_up()
+    stored = tuples_of(store.read(), "id", "transaction_id", "transaction_amount")
+    assert stored == [(1, "a", 1.0), (2, "b", 4.0)]
+
+
+def test_metrics_count_what_the_running_loaders_stored(spark, tiny_dir):
+    reports = loading.deployment_metrics_report(spark, tiny_dir)
+    counts = reports.select("report_no", "transactions_stored", "alerts_stored")
+    assert_same_rows(rows_of(counts), run_sql(tiny_dir, loading_sql.STORED_BY_EACH_REPORT))
+    first, second = rows_of(reports.orderBy("report_no"))
+    assert 0 < first["total_time_ms"] < second["total_time_ms"]
+    assert second["messages_processed"] == second["transactions_stored"] + second["alerts_stored"]
+    assert second["processing_time_ms"] == second["total_time_ms"] // second["messages_processed"]
 
 
 def test_alerts_are_pushed_and_logged_once_when_the_loader_fails_after_storing(spark, system):
@@ -167,14 +230,48 @@ def test_alerts_are_pushed_and_logged_once_when_the_loader_fails_after_storing(s
     assert pushed == [("a", "high"), ("b", "high")]
 
 
-def test_text_that_the_database_cannot_hold_is_rejected_alone(spark, system):
+def test_text_of_any_length_comes_back_from_the_database(spark, system):
     store = DatabaseStore(spark, Database.from_session(spark), "alerts", ALERT)
-    long_id, too_long = "x" * 8_000, result("b", Location="x" * 40_000)
-    send(spark, system.topic(ALERTS_TOPIC), 1, result(long_id, Location="霧" * 3_000), too_long)
+    alerts = [("x" * 90_000 + end, "霧😀" * 40_000 + end) for end in ("", " ", "y")]
+    send(spark, system.topic(ALERTS_TOPIC), 1, *(result(i, Location=text) for i, text in alerts))
     loader = system.loader(ALERTS_TOPIC, store)
     loader.catch_up()
-    assert tuples_of(store.read(), "transaction_id", "location") == [(long_id, "霧" * 3_000)]
-    assert tuples_of(loader.rejects.read(), "message_id", "reason") == [(2, "does_not_fit")]
+    assert tuples_of(store.read(), "transaction_id", "location") == alerts
+    assert loader.rejects.read().isEmpty()
+
+
+def test_the_applications_own_table_is_loaded_within_its_limits(spark, system):
+    database = Database.from_session(spark)
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)
+    connection.createStatement().executeUpdate(
+        "CREATE TABLE alerts (id BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY,"
+        " transaction_id VARCHAR(255) NOT NULL UNIQUE, user_id VARCHAR(255) NOT NULL,"
+        " transaction_amount DOUBLE NOT NULL, transaction_type VARCHAR(255),"
+        " event_time TIMESTAMP NOT NULL, fraud_flag INTEGER NOT NULL, fraud_score DOUBLE NOT NULL,"
+        " location VARCHAR(255), created_at TIMESTAMP)"
+    )
+    connection.close()
+    fitting, too_long = result("a", Location="霧" * 255), result("b", Location="x" * 256)
+    send(spark, system.topic(ALERTS_TOPIC), 1, fitting, too_long, result("a "))
+    store = DatabaseStore(spark, database, "alerts", ALERT)
+    for progress in ("first", "again"):
+        loader = system.loader(ALERTS_TOPIC, store, progress=progress)
+        loader.catch_up()
+        assert tuples_of(store.read(), "message_id", "location") == [(1, "霧" * 255)]
+    assert set(tuples_of(loader.rejects.read(), "message_id", "reason")) == {(2, "does_not_fit")}
+
+
+def test_riskiest_users_lose_alerts_as_the_clock_moves(spark, system):
+    topic, store = system.topic(ALERTS_TOPIC), system.store(ALERTS_TOPIC)
+    ticks = iter([CLOCK, CLOCK + timedelta(seconds=10)])
+    users = LiveHighRiskUsers(store, f"{system.root}/users", clock=lambda: next(ticks))
+    with running(system.loader(ALERTS_TOPIC, store, [users])) as (query,):
+        send(spark, topic, 1, result("a", 9.5), result("b", 10), result("c", 0, User_ID="v"))
+        query.processAllAvailable()
+        assert tuples_of(users.read()) == [(1, "u", 2), (2, "v", 1)]
+        send(spark, topic, 4, result("d", 5), result("e", -5), result("f", 20, User_ID="w"))
+        query.processAllAvailable()
+        assert tuples_of(users.read()) == [(1, "u", 1), (2, "w", 1)]
 
 
 def test_live_figures_let_go_of_rows_as_the_clock_moves(spark, system):

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from paysentry.model import categories
 from paysentry.model.evaluation import holdout_report
-from paysentry.model.registry import ModelFolder, import_pipeline
+from paysentry.model.pipelines import import_pipeline
+from paysentry.model.registry import ModelFolder
 from paysentry.model.splits import is_usable, split_by_transaction
 from paysentry.model.training import deploy, fit_classifier
 from paysentry.plans import messages, stream_scoring, training
