@@ -13,6 +13,7 @@ from paysentry.functions.numbers import ratio_or_zero, sum_or_zero
 from paysentry.model.categories import category_values
 from paysentry.operators.ordered import SLICE, Slices
 from paysentry.schemas import CATEGORIES, DOUBLE, INT, LABEL, record
+from paysentry.session import cut_lineage
 from paysentry.settings import DEPLOYED, PREDICTION_CUT, ScoringRules
 from paysentry.sources.tables import local_table
 
@@ -175,7 +176,7 @@ def _by_margin(scored: DataFrame, keep: Sequence[str]) -> DataFrame:
     """
     label = F.col(LABEL)
     rows = scored.select(*keep, "margin", label.alias("positives"), (1 - label).alias("negatives"))
-    slices = Slices(rows, ["margin"], _SLICES_PER_TASK)
+    slices = Slices(cut_lineage(rows), ["margin"], _SLICES_PER_TASK)
     rows = slices.rows
     if slices.has_hot_key:
         rows = rows.groupBy(*keep, "margin", SLICE).agg(*(F.sum(n).alias(n) for n in _CLASSES))

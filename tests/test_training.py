@@ -166,18 +166,28 @@ def test_deployed_fit_scores_the_stream_like_a_converged_one(result_of, data_dir
     assert np.abs(gaps).mean() < 0.005
 
 
-def test_feature_sets_are_compared_on_the_same_records(spark, result_of, large_dir):
-    records = rows_of(messages.read_training_csv(spark, large_dir))
+@pytest.fixture(params=[("large_dir", 0.01), ("data_dir", 0.08)], ids=["many rows", "few rows"])
+def experiment(request, spark, result_of, large_dir):
+    """A folder, how close its ROC areas must be to a converged fit's, and a job's rows on it."""
+    name, tolerance = request.param
+    folder = request.getfixturevalue(name)
+    run = result_of if folder == large_dir else lambda job: rows_of(job(spark, folder))
+    return folder, tolerance, run
+
+
+def test_feature_sets_are_compared_on_the_same_records(spark, experiment):
+    folder, tolerance, run = experiment
+    records = rows_of(messages.read_training_csv(spark, folder))
     used = [r for r in with_inputs(records, FEATURE_SETS["eight"]) if r["event_time"]]
     earlier = [row for row in used if row["event_time"] < TEST_FROM]
     later = [row for row in used if row["event_time"] >= TEST_FROM]
-    result = as_tuples(result_of(training.compare_feature_sets))
+    result = as_tuples(run(training.compare_feature_sets))
     assert [row[0] for row in result] == sorted(FEATURE_SETS)
     for name, train_rows, test_rows, loss, area in result:
         converged = NewtonFit(earlier, FEATURE_SETS[name])
         assert (train_rows, test_rows) == (len(earlier), len(later))
         assert loss == pytest.approx(mean_loss(earlier, converged.scores(earlier)), abs=0.002)
-        assert area == pytest.approx(pairwise_auc(later, converged.scores(later)), abs=0.01)
+        assert area == pytest.approx(pairwise_auc(later, converged.scores(later)), abs=tolerance)
 
 
 def test_cross_validation_finds_each_folds_loss(result_of, timed):
@@ -194,11 +204,12 @@ def test_cross_validation_finds_each_folds_loss(result_of, timed):
     assert {row[0] for row in result if row[-1]} == {min(total_loss, key=total_loss.get)}
 
 
-def test_backtest_trains_on_earlier_days_only(spark, result_of, large_dir):
-    timed = run_sql(large_dir, f"{USABLE} AND event_time IS NOT NULL")
-    result = as_tuples(result_of(training.daily_retrain_backtest))
-    everything = read_table(spark, large_dir, "labeled_payments")
-    saved = dict(tuples_of(saved_model(spark, large_dir).score(everything), "row_id", "margin"))
+def test_backtest_trains_on_earlier_days_only(spark, experiment):
+    folder, tolerance, run = experiment
+    timed = run_sql(folder, f"{USABLE} AND event_time IS NOT NULL")
+    result = as_tuples(run(training.daily_retrain_backtest))
+    everything = read_table(spark, folder, "labeled_payments")
+    saved = dict(tuples_of(saved_model(spark, folder).score(everything), "row_id", "margin"))
     assert [row[0] for row in result] == sorted({r["event_time"].date() for r in timed})[-5:]
     for day, train_rows, test_rows, deployed, retrained in result:
         earlier = [row for row in timed if row["event_time"].date() < day]
@@ -206,7 +217,7 @@ def test_backtest_trains_on_earlier_days_only(spark, result_of, large_dir):
         converged = pairwise_auc(tested, NewtonFit(earlier).scores(tested))
         assert (train_rows, test_rows) == (len(earlier), len(tested))
         assert deployed == pytest.approx(pairwise_auc(tested, [saved[r["row_id"]] for r in tested]))
-        assert retrained == pytest.approx(converged, abs=0.01)
+        assert retrained == pytest.approx(converged, abs=tolerance)
 
 
 def test_split_keeps_a_transaction_together_whatever_the_layout(spark, data_dir):
