@@ -34,7 +34,7 @@ _WIRE_NAMES = {name.lower(): name for name in TRAINING_RECORD.names}
 
 
 def fit_pipeline(training: DataFrame, numbers: Sequence[str] = NUMBERS) -> PipelineModel:
-    """Fit indexers, encoders, an assembler and an unpenalised logistic regression on usable rows."""
+    """Fit a whole pipeline, ending in an unpenalised logistic regression, on usable rows."""
     rows = training.withColumnsRenamed(_WIRE_NAMES)
     names = [_WIRE_NAMES[name] for name in CATEGORIES]
     indexer = StringIndexer(inputCols=names, outputCols=[f"{name}_index" for name in names])

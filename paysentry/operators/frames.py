@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from paysentry.functions.fields import all_of, salt
 from paysentry.functions.numbers import floor_div
 from paysentry.functions.times import HOUR
-from paysentry.schemas import DOUBLE
 from paysentry.session import few_rows, shuffle_tasks, small_task_rows
 
 MAX_LISTED_KEYS = 1_000

@@ -112,8 +112,8 @@ def alert_context(alerts: DataFrame, transactions: DataFrame, seconds: int = 600
 
     Alerts are never paired with transactions. Both go on three timelines per user, where each alert
     reads running totals. One gives the previous transaction. The other two start afresh every
-    `seconds`: the head of the alert's own stride runs forwards, and the tail of the stride before it
-    runs backwards. Their sum thus holds no trace of any older amount.
+    `seconds`: the head of the alert's own stride runs forwards, and the tail of the stride before
+    it runs backwards. Their sum thus holds no trace of any older amount.
     """
     span, lane, time = seconds * MICROS, F.col("lane"), F.unix_micros("event_time")
     is_whole, is_tail = lane == _WHOLE, lane == _TAIL

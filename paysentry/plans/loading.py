@@ -160,7 +160,7 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def deployment_metrics_report(
     spark: SparkSession, data_dir: str, pause_at: datetime = LAST_DAY
 ) -> DataFrame:
-    """Ask the running loaders for their metrics: after the messages before a moment, and after all."""
+    """Ask the running loaders for metrics after the messages before a moment, and after all."""
     system = Deployment(spark, new_workspace(spark, "loader"))
     backlogs = {topic: _Backlog(spark, data_dir, topic, system) for topic in STORE_TABLES}
     stores = side_by_side(spark, [backlog.restore_store for backlog in backlogs.values()])

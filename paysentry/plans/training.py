@@ -112,7 +112,8 @@ def daily_retrain_backtest(spark: SparkSession, data_dir: str, days: int = 5) ->
 def import_saved_pipeline(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Score the payments with an imported MLlib pipeline, beside the pipeline's own scores.
 
-    Without the `folder` of a saved pipeline, one is fitted on the labelled payments and saved first.
+    Without the `folder` of a saved pipeline, one is fitted on the labelled payments and saved
+    first.
     """
     if not folder:
         fitted = pipelines.fit_pipeline(_labelled(spark, data_dir).where(is_usable()))

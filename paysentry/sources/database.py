@@ -178,8 +178,8 @@ class DatabaseStore:
                 f" WHERE EXISTS (SELECT 1 FROM {self._table} t WHERE {same_key})",
                 f"INSERT INTO {self._table} ({', '.join(self._columns[n].name for n in names)})"
                 f' SELECT {", ".join(map(self._staged, names))} FROM {staging} s ORDER BY s."id"',
-                f'INSERT INTO {self._loads} SELECT t.{self._id}, {_literal(batch_key)}, s."message_id"'
-                f" FROM {staging} s JOIN {self._table} t ON {same_key}",
+                f"INSERT INTO {self._loads} SELECT t.{self._id}, {_literal(batch_key)},"
+                f' s."message_id" FROM {staging} s JOIN {self._table} t ON {same_key}',
             ):
                 statement.executeUpdate(step)
             if keep_ids:

@@ -59,7 +59,8 @@ class Segments:
     """The segments under `path`, which take one writer at a time.
 
     Replaced segments that this object wrote itself are removed after `retention_seconds`, so that
-    readers can finish. It never removes any other; `unlisted` names those that are no longer needed.
+    readers can finish. It never removes any other; `unlisted` names those that are no longer
+    needed.
     """
 
     def __init__(
@@ -114,14 +115,15 @@ class Segments:
     def write(
         self, rows: DataFrame, row_counts: dict[int, int], batch: str | None, part: Column | int = 0
     ) -> list[Segment]:
-        """Write, in one pass, a segment for each whole number `part`, whose rows have been counted."""
+        """Write, in one pass, a segment for each whole number `part` in `row_counts`."""
         bits = max(0, (max(row_counts.values()) - 1) // KEYS_PER_BUCKET).bit_length()
         parted = rows.withColumn(_PART, F.lit(part).cast("long"))
         dated = conform(parted, record(self._schema, **{_PART: LONG}))
+        dated = dated.withColumn("event_date", utc_date(self._time))
         keys = parted.select(_PART, F.xxhash64(self._key).alias("digest"), self._key)
         keys = keys.withColumn("bucket", F.pmod("digest", F.lit(1 << bits)))
         layouts = {
-            "rows": (dated.withColumn("event_date", utc_date(self._time)), "event_date", self._time),
+            "rows": (dated, "event_date", self._time),
             "keys": (keys.repartition(_PART, "bucket"), "bucket", "digest"),
         }
         staged = self._folder.hidden().create()

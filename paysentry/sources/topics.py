@@ -144,8 +144,8 @@ class KafkaTopic:
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages, with their `partition_no` and `record_offset`.
 
-    A record that this library published keeps the id and model name that it was sent with. Any other
-    gets its `record_position` as its id.
+    A record that this library published keeps the id and model name that it was sent with. Any
+    other gets its `record_position` as its id.
     """
 
     def header(name: str) -> Column:

@@ -24,9 +24,9 @@ def read_training_csv(
 def parse_training_lines(lines: DataFrame, layout: StructType = TRAINING_RECORD) -> DataFrame:
     """Replace `line_text` with the typed record whose fields come in the order of `layout`.
 
-    Exports are often concatenated, so a header is skipped wherever it stands, as is a blank line. No
-    line stops the read: a field that is empty, absent or unreadable is null, and any number of extra
-    fields is dropped. Spark's own CSV reader would fail on too many.
+    Exports are often concatenated, so a header is skipped wherever it stands, as is a blank line.
+    No line stops the read: a field that is empty, absent or unreadable is null, and any number of
+    extra fields is dropped. Spark's own CSV reader would fail on too many.
     """
     line = F.concat(F.lit(","), "line_text")
     quoted, plain = (

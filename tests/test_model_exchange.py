@@ -18,11 +18,13 @@ from tests.support import assert_same_rows, plan_of, rows_of, run_sql, tuples_of
 
 
 def shuffle_keys(frame):
-    return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+", "", plan_of(frame)))
+    plan = re.sub(r"#\d+", "", plan_of(frame))
+    return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
 
 
 def test_imported_pipeline_agrees_with_itself_and_with_a_converged_fit(spark, data_dir):
-    scores = {row["arrival_seq"]: row for row in rows_of(training.import_saved_pipeline(spark, data_dir))}
+    result = rows_of(training.import_saved_pipeline(spark, data_dir))
+    scores = {row["arrival_seq"]: row for row in result}
     usable = rows_of(read_table(spark, data_dir, "labeled_payments").where(is_usable()))
     seen = {(name, row[name]) for row in usable for name in CATEGORIES if row[name] is not None}
     payments, familiar = run_sql(data_dir, "FROM payments"), []
@@ -44,8 +46,8 @@ def test_exported_pipelines_score_as_the_models_do(spark, data_dir):
     for name in ("deployed", "lean", "rolling"):
         scored = saved_model(spark, data_dir, name).score(records).dropna(subset="fraud_score")
         expected += [
-            {"model_name": name, "line_id": line, "fraud_score": score, "prediction": int(score > 0.5)}
-            for line, score in tuples_of(scored, "line_id", "fraud_score")
+            {"model_name": name, "line_id": line, "fraud_score": p, "prediction": int(p > 0.5)}
+            for line, p in tuples_of(scored, "line_id", "fraud_score")
         ]
     assert_same_rows(rows_of(training.export_saved_models(spark, data_dir)), expected)
 
@@ -80,7 +82,8 @@ def test_vectors_are_the_same_when_a_column_is_joined(spark, tiny_dir, monkeypat
 
 def test_the_random_split_does_not_depend_on_partitions(spark, tiny_dir):
     records = read_training_csv(spark, training_folder(spark, tiny_dir))
-    records = records.union(records.limit(1).select(F.explode(F.array_repeat(F.struct("*"), 300))).select("col.*"))
+    one = records.orderBy(*records.columns).limit(1)
+    records = records.union(one.select(F.inline(F.array_repeat(F.struct("*"), 300))))
     whole, cut_up = (tuples_of(split_at_random(r)) for r in (records, records.repartition(7)))
     assert whole == cut_up and len(whole) == records.count()
     assert sum(row[-1] == "test" for row in whole) == pytest.approx(len(whole) / 5, rel=0.3)

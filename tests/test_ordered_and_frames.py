@@ -88,8 +88,10 @@ def test_frame_boundaries_nulls_and_huge_amounts(spark, add_features):
 
 def test_no_amount_outside_a_frame_changes_its_mean(spark, add_features):
     chance = random.Random(0)
-    payments = [("a", 5, 1e30), ("a", 700, 3e9), ("a", 1400, 1e10), ("b", 0, 1e308), ("b", 601, 1e308)]
-    payments += [("c", chance.randrange(-9_000, 9_000), 10 ** chance.uniform(-2, 40)) for _ in range(200)]
+    payments = [("a", 5, 1e30), ("a", 700, 3e9), ("a", 1400, 1e10)]
+    payments += [("b", 0, 1e308), ("b", 601, 1e308)]
+    seconds = chance.choices(range(-9_000, 9_000), k=200)
+    payments += [("c", second, 10 ** chance.uniform(-2, 40)) for second in seconds]
     rows = [
         {"arrival_seq": n, "user_id": user, "event_time": at(second), "transaction_amount": amount}
         for n, (user, second, amount) in enumerate(payments)

@@ -20,7 +20,7 @@ DAY = 86_400
 
 
 def stored(spark, *rows):
-    """A store from (transaction id, second, other fields); ids ascend, and the default is flagged."""
+    """A store from (transaction id, second, other fields); rows are flagged by default."""
     usual = {"user_id": "u", "transaction_amount": 1.0, "fraud_flag": 1, "fraud_score": 0.7}
     records = [
         {"transaction_id": name, "id": number, "event_time": at(second), "created_at": at(second)}
@@ -87,7 +87,7 @@ def test_alert_budget_cutoffs(spark):
 
 @pytest.fixture
 def over_a_day(spark):
-    """A flagged row, a row stored over a day late, and a row stored exactly a day after the first."""
+    """A flagged row, one stored over a day late, and one stored exactly a day after the first."""
     return stored(
         spark,
         ("a", 0, {"fraud_score": 0.75}),
@@ -97,7 +97,8 @@ def over_a_day(spark):
 
 
 def test_kpi_history(over_a_day):
-    shown = {row[0]: row[1:] for row in tuples_of(history.kpi_history(over_a_day, at(-3600), at(DAY + 3600)))}
+    hours = tuples_of(history.kpi_history(over_a_day, at(-3600), at(DAY + 3600)))
+    shown = {row[0]: row[1:] for row in hours}
     assert len(shown) == 27
     assert shown[at(-3600)] == (0, 0, 0.0, 0.0)
     assert shown[at(0)] == shown[at(DAY - 3600)] == (1, 1, 100.0, 0.75)

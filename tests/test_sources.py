@@ -76,8 +76,8 @@ def test_replayed_batch_reports_its_rows_again_without_adding_them(spark, open_s
 def test_an_insert_opens_few_files_after_many_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(segments, "KEYS_PER_BUCKET", 4)
     store = Store(spark, str(tmp_path), TRANSACTION, retention_seconds=0)
-    history = offers(spark, *((f"t{n}", n, n) for n in range(64))).withColumn("id", F.col("message_id"))
-    store.adopt(history, apart_by=F.col("id"))
+    history = offers(spark, *((f"t{n}", n, n) for n in range(64)))
+    store.adopt(history.withColumn("id", F.col("message_id")), apart_by=F.col("id"))
     assert len(store.read().inputFiles()) == 64
 
     opened, keys = [], store.segments.keys
@@ -89,7 +89,7 @@ def test_an_insert_opens_few_files_after_many_batches(spark, tmp_path, monkeypat
     assert store.read().count() == 65
 
 
-def test_compaction_survives_a_crash_and_leaves_other_runs_files_alone(spark, tmp_path, monkeypatch):
+def test_compaction_survives_a_crash_and_spares_other_runs_files(spark, tmp_path, monkeypatch):
     for number in range(2):
         batch = offers(spark, (f"t{number}", number, 0))
         transaction_store(spark, str(tmp_path)).insert(batch, "message_id", f"batch-{number}")
@@ -211,7 +211,8 @@ def test_transactions_come_back_from_the_database_unchanged(spark, data_dir):
 
 
 def test_a_messages_id_and_model_survive_the_broker(spark):
-    sent = spark.createDataFrame([(42, "{}", "lean")], "message_id long, payload string, model_name string")
+    layout = "message_id long, payload string, model_name string"
+    sent = spark.createDataFrame([(42, "{}", "lean")], layout)
     stamped = to_kafka_records(sent).withColumns({"partition": F.lit(2), "offset": F.lit(7)})
     assert tuples_of(from_kafka_records(stamped), *sent.columns) == [(42, "{}", "lean")]
 

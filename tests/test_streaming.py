@@ -188,7 +188,8 @@ def test_a_drill_fails_if_the_job_does_not(spark, system):
 
 def test_earliest_record_wins_whichever_partition_carries_it(spark, tmp_path):
     records = [(0, 900, 0, "a", 1), (1, 5, 3_600, "a", 2), (2, 0, 7, "b", 3), (1, 4, 7, "b", 4)]
-    topic, store = open_topic(spark, f"archive:{tmp_path}/in"), alert_store(spark, f"{tmp_path}/out")
+    topic = open_topic(spark, f"archive:{tmp_path}/in")
+    store = alert_store(spark, f"{tmp_path}/out")
     rows = [
         (partition, offset, at(second), result(name, Transaction_Amount=amount).encode(), None)
         for partition, offset, second, name, amount in records
