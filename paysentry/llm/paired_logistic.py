@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 
 # A little weight decay lets words that always occur together share their weight evenly.
-_RIDGE = 0.01
+_RIDGE = 0.05
 _MAX_STEPS = 1_000
 _SETTLED = 1e-3
 

@@ -38,7 +38,9 @@ IDENTITY_TERMS = tuple(
 )
 
 _SENTENCE_END = r"[.!?]\s|\n"
-_STEM_LETTERS = 5
+_STEM_LETTERS = (4, 6)
+# Harmless labels are smoothed to this, so the intercept stays within reach of one rare insult.
+_HARMLESS_TARGET = 0.02
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,7 @@ def fit_toxicity(
         sample = sample.sort_by("order")
         intercept, weights = fit_paired_logistic(
             _as_rows(sample["present"], len(vocabulary)),
-            sample["toxic"].to_numpy(),
+            np.maximum(sample["toxic"].to_numpy(), _HARMLESS_TARGET),
             _changes(pairs, vocabulary, training.max_examples),
             training.sparsity,
             training.pairing,
@@ -213,15 +215,18 @@ def _known_features(texts: pa.Array, vocabulary: pa.Array) -> pa.Array:
 def _features(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words and stems, and for each occurrence its text and its place among them."""
     split = pc.ascii_split_whitespace(letters_only(texts))
-    words = split.flatten().cast(pa.string())
-    is_word = lengths_of(words) > 0
-    text = unfold(lengths_of(split))[0][is_word]
-    words = words.filter(is_word).dictionary_encode()
-    stems = pc.utf8_slice_codeunits(words.dictionary, 0, _STEM_LETTERS)
-    both = [words.dictionary, pc.binary_join_element_wise(stems, "-", "")]
-    features = pa.concat_arrays(both).dictionary_encode()
-    number = features.indices.to_numpy().reshape(2, -1).take(words.indices.to_numpy(), axis=1)
-    return features.dictionary, np.tile(text, 2), number.ravel()
+    words = split.flatten().cast(pa.string()).dictionary_encode()
+    letters = pc.utf8_length(words.dictionary)
+    forms = {0: words.dictionary}
+    for size in _STEM_LETTERS:
+        stems = pc.utf8_slice_codeunits(words.dictionary, 0, size)
+        forms[size] = pc.binary_join_element_wise(stems, "-", "")
+    usable = [pc.if_else(pc.greater(letters, size), form, None) for size, form in forms.items()]
+    features = pa.concat_arrays(usable).dictionary_encode()
+    of_word = features.indices.fill_null(-1).to_numpy().reshape(len(forms), -1)
+    number = of_word.take(words.indices.to_numpy(), axis=1).ravel()
+    text = np.tile(unfold(lengths_of(split))[0], len(forms))
+    return features.dictionary, text[number >= 0], number[number >= 0]
 
 
 def _distinct_per_text(text: np.ndarray, number: np.ndarray, texts: int) -> pa.Array:
