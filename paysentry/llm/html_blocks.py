@@ -48,7 +48,7 @@ class Block:
 
 
 def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
-    """The blocks and the elements of a page, both in page order. Broken markup is read leniently."""
+    """The blocks and elements of a page, in page order. Broken markup is read leniently."""
     reader = _Reader()
     # The standard parser raises errors on marked sections, which browsers take for comments.
     reader.feed(html.replace("<![", "<! ["))

@@ -118,13 +118,14 @@ def _log_odds(
 def _regions(blocks: list[Block], elements: list[Element]) -> tuple[set[Element], set[Element]]:
     """The elements inside the page's article, and those inside its furniture.
 
-    A mark of furniture doesn't count on an element that wraps the headline and most of the text, or
-    on the article's own header around the headline. Tags mark an article before mere names do.
+    Around the headline or the first article, a mark of furniture doesn't count on a wrapper of most
+    of the text, on the article itself, or on its own header. Tags mark an article before names do.
     """
     chars = Counter()
     for block in blocks:
         chars[block.element] += len(block.text)
     around_headline = {element for element in elements if element.tag in ("h1", "main")}
+    around_headline.update([element for element in elements if element.tag == "article"][:1])
     for element in reversed(elements):
         chars[element.parent] += chars[element]
         if element in around_headline:
@@ -138,8 +139,9 @@ def _regions(blocks: list[Block], elements: list[Element]) -> tuple[set[Element]
         in_tagged, in_named = element.parent in tagged, element.parent in named
         if element in around_headline:
             is_own_header = marks == {"header"} and (in_tagged or in_named)
-            is_wrapper = "header" not in marks and 2 * chars[element] > chars[None]
-            marks = set() if is_own_header or is_wrapper else marks
+            is_wrapper = element.tag != "header" and 2 * chars[element] > chars[None]
+            is_article = element.tag in _ARTICLE_TAGS and bool(words & _ARTICLE_NAMES)
+            marks = set() if is_own_header or is_wrapper or is_article else marks
         if marks or element.parent in furniture:
             furniture.add(element)
             continue

@@ -6,9 +6,10 @@ from collections.abc import Iterable, Sequence
 def source_side(gains: Sequence[int], ties: Iterable[tuple[int, int, int]]) -> list[bool]:
     """The labels of least cost. Of equally cheap labellings, the one with the fewest true labels.
 
-    A positive gain is the capacity of an edge from the source: the cost of labelling that node false.
-    A negative one leads to the sink and is the cost of labelling it true. A tie (a, b, capacity)
-    costs its capacity if the two labels differ. The maximum flow is found by Dinic's algorithm.
+    A positive gain is the capacity of an edge from the source: the cost of labelling that node
+    false. A negative one leads to the sink and is the cost of labelling it true. A tie (a, b,
+    capacity) costs its capacity if the two labels differ. The maximum flow is found by Dinic's
+    algorithm.
     """
     excess = list(gains)
     room: list[dict[int, int]] = [{} for _ in excess]
