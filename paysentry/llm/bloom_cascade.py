@@ -62,9 +62,9 @@ class BloomCascade:
     def of(cls, listed: DataFrame, universe: DataFrame) -> "BloomCascade":
         """The cascade that tells the `listed` values of `key` from all others in `universe`.
 
-        The first level is sized to let about as many unlisted keys through as there are listed ones.
-        So only that many are shuffled, and the cascade takes some 1.44 * log2(universe / listed) + 7
-        bits per listed key: under 9 bytes even among a trillion.
+        The first level is sized to let about as many unlisted keys through as there are listed
+        ones. So only that many are shuffled, and the cascade takes some 1.44 * log2(universe /
+        listed) + 7 bits per listed key: under 9 bytes even among a trillion.
         """
         held = cut_lineage(listed.select("key").distinct())
         count = held.count()

@@ -1,8 +1,8 @@
 """Finding the pairs of high cosine between two blocks of vectors, tile by tile.
 
-Unit vectors are rotated onto principal axes. After any number of leading axes, the cosine is at most
-the product so far plus the product of the norms of the two remainders. Rows and columns leave a tile
-as soon as that bound puts all their pairs below the threshold.
+Unit vectors are rotated onto principal axes. After any number of leading axes, the cosine is at
+most the product so far plus the product of the norms of the two remainders. Rows and columns leave
+a tile as soon as that bound puts all their pairs below the threshold.
 """
 
 from collections.abc import Iterator

@@ -41,7 +41,8 @@ def embedding_groups(
     """Group the rows whose `embedding` has a cosine of at least `threshold`, in double precision.
 
     A block holds about `block_values` numbers. Axes and cells are fitted on a sample of at most
-    about `sample_values` numbers. Both only arrange the work: every link is found whatever they are.
+    about `sample_values` numbers. Both only arrange the work: every link is found whatever they
+    are.
 
     Returns one row per input row: `vec_id`, `n_links` (the other rows that it is linked to
     directly), `component_id` (the smallest id that its links reach, itself included) and `kept`.
@@ -49,8 +50,8 @@ def embedding_groups(
     A vector that is null, empty or zero, or holds a null or a number that is not finite, has no
     links. Vectors of different lengths are never linked. A cosine equal to the threshold links.
     Repeated rows are copies of each other, and linked vectors with the same id fall in one group. A
-    row without an id has no links and no group, and is kept. Other columns are ignored, and an empty
-    table gives an empty result.
+    row without an id has no links and no group, and is kept. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")

@@ -42,7 +42,7 @@ def fit_languages(
     reference_bytes: int = 1 << 16,
     total_bytes: int = 1 << 19,
 ) -> LanguageModel:
-    """Draw each `lang` a reference from its `text`. Rows without a language or a letter don't count.
+    """Draw each `lang` a reference from its `text`. Rows lacking either, or a letter, don't count.
 
     The sample is bounded: about `sample_documents` documents per language, chosen by a hash of
     `doc_id`, give distinct passages from anywhere in their texts. A reference has at most

@@ -134,8 +134,9 @@ def _with_rates(
 ) -> DataFrame:
     """Add each source's `target`, and the `rates` of tokens at the knots that add up to it.
 
-    Sources reach their caps in the order of cap over weight. Whichever of them are taken to be full,
-    sharing the rest by weight never overstates the tokens per weight, so the largest share is right.
+    Sources reach their caps in the order of cap over weight. Whichever of them are taken to be
+    full, sharing the rest by weight never overstates the tokens per weight, so the largest share is
+    right.
     """
     weights = [F.coalesce(F.col("weights")[k], F.lit(0.0)) for k in range(knots)]
     weight, cap = F.col("weight"), F.col("cap")

@@ -43,7 +43,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """The `text_statistics` of each row, with `base_failed`, `distance` and the verdict `kept`.
 
     All documents that pass the base rules take part in a minimum-covariance-determinant fit for
-    their `lang` and `source`. `distance` is the Mahalanobis distance from it, and null for the rest.
+    their `lang` and `source`. `distance` is the Mahalanobis distance from it, and null for the
+    rest.
 
     A null or empty text has no words and fails the base rules. Length is not among the fitted
     statistics, and a text of any length is counted in full. A null language or source is a value
@@ -121,7 +122,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _transformed() -> list[Column]:
-    """The fitted statistics. Roots even out the variance of rates, as the logarithm does of size."""
+    """The fitted statistics. Roots and the logarithm even out their variances."""
     words, characters = F.col("n_words"), F.col("word_chars")
     return [
         F.log(characters / words),

@@ -36,15 +36,16 @@ def judge_urls(
     """Add the `host` and `path` of each `url`, the `rule` that decides it, and its `verdict`.
 
     `rules` has a `verdict`, a `host` and a `path`, which is null, empty or begins with a slash. A
-    rule fits its host and all subdomains, where the path begins with its own. The longest rule wins;
-    a tie goes to blocking, then to the rule that sorts last. Without a rule the verdict is `default`.
+    rule fits its host and all subdomains, where the path begins with its own. The longest rule
+    wins; a tie goes to blocking, then to the rule that sorts last. Without a rule the verdict is
+    `default`.
 
     A cascade travels with the plan, so it holds at most about `rules_per_cascade` rules. A longer
     list is applied in several passes, with the same result.
 
     A URL that is null or has no `://` has an empty host and path. URLs of any length are read in
-    full, and repeated rows get equal verdicts. Columns of the four names are replaced and all others
-    kept. An empty table gives an empty result.
+    full, and repeated rows get equal verdicts. Columns of the four names are replaced and all
+    others kept. An empty table gives an empty result.
     """
     listed = cut_lineage(_rule_keys(rules))
     is_malformed = ~F.coalesce(F.col("key").rlike(_RULE), F.lit(False))
