@@ -240,7 +240,7 @@ def awkward(spark, awkward_dir):
 
 @pytest.mark.usefixtures("spread_out")
 def test_vocabulary_too_large_to_inline_is_joined(awkward, monkeypatch):
-    monkeypatch.setattr(categories, "INLINE_ROWS", 10)
+    monkeypatch.setattr(categories, "INLINE_ROWS", 1)
     scored = fit_classifier(awkward).model.score(awkward)
     assert "Join" in plan_of(scored)
     assert_loss_is_near_the_lowest(rows_of(scored), NUMBERS)
