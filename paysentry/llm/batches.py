@@ -10,6 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 PIECE_BYTES = 4 << 20
+IDS_PER_PIECE = 1 << 19
 
 
 def piecewise(
@@ -71,6 +72,12 @@ def as_lists(items: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items)
 
 
+def as_packed(lists: pa.Array) -> pa.Array:
+    """Lists of ids as little-endian unsigned 32-bit integers, the form that trainers read."""
+    data = lists.flatten().to_numpy().astype("<u4")
+    return as_binary(data, 4 * offsets_from(lengths_of(lists)))
+
+
 def as_records(**fields: np.ndarray | pa.Array) -> pa.Array:
     """Columns of equal length as one column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

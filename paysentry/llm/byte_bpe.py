@@ -13,26 +13,28 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from paysentry.llm.batches import (
+    IDS_PER_PIECE,
     as_binary,
+    as_packed,
+    as_records,
     bytes_of,
     lengths_of,
     offsets_from,
     per_worker,
     piecewise,
 )
-from paysentry.llm.span_cache import SpanCache
+from paysentry.llm.relations import with_fields
+from paysentry.llm.span_cache import TEXT_BYTES_PER_PIECE, SpanCache
 from paysentry.llm.texts import whole_text
 
 # The pre-tokens of byte-level BPE: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-IDS_PER_PIECE = 1 << 20
-
 # Bytes stand for the characters from U+0100 on, none of which sentencepiece treats specially.
 _TO_CHARACTER = {byte: 0x100 + byte for byte in range(256)}
 _TO_BYTE = {character: byte for byte, character in _TO_CHARACTER.items()}
@@ -62,68 +64,66 @@ def sentencepiece_model(tokens: Sequence[bytes]) -> bytes:
     return listed + _message({2: bpe_trainer, 3: identity_normaliser})
 
 
-def with_token_ids(docs: DataFrame, tokens: Sequence[bytes]) -> DataFrame:
+def with_token_ids(
+    docs: DataFrame, tokens: Sequence[bytes], *, packed: bool = False, decode: bool = False
+) -> DataFrame:
     """Add the `token_ids` of each `text`, every match of `SPLIT_PATTERN` being encoded by itself.
 
-    There are no special tokens. A null or empty text has no ids, and a text of any length is encoded
-    in full. Of equally ranked merges the leftmost is made first. Repeated rows get equal ids. A
-    column of that name is replaced and all others kept. An empty table gives an empty result.
+    The ids are a list, or if `packed`, little-endian unsigned 32-bit integers. With `decode`, the
+    same Python worker also adds what `with_decoded` would.
+
+    There are no special tokens. A null or empty text has no ids, and a text of any length is
+    encoded in full. Of equally ranked merges the leftmost is made first. Repeated rows get equal
+    ids. Columns of the added names are replaced and all others kept. An empty table gives an empty
+    result.
     """
-    cache = per_worker(docs.sparkSession, _encoder, sentencepiece_model(tokens))
-    ids = piecewise(lambda texts: cache().token_ids(texts), whole_text(), "array<int>")
-    return docs.withColumn("token_ids", ids)
+    codec = per_worker(docs.sparkSession, _Codec, sentencepiece_model(tokens))
+
+    def encode(texts: pa.Array) -> pa.Array:
+        lists = codec().spans.token_ids(texts)
+        decoded = {"decoded": codec().decode(lists)} if decode else {}
+        return as_records(token_ids=as_packed(lists) if packed else lists, **decoded)
+
+    fields = f"token_ids {'binary' if packed else 'array<int>'}" + ", decoded binary" * decode
+    return with_fields(docs, piecewise(encode, whole_text(), fields, TEXT_BYTES_PER_PIECE))
 
 
 def with_decoded(encoded: DataFrame, tokens: Sequence[bytes]) -> DataFrame:
-    """Add the bytes `decoded` from `token_ids`, by mapping the model's pieces back to bytes.
+    """Add the bytes `decoded` from the list `token_ids`, by mapping its pieces back to bytes.
 
     A null or empty list gives no bytes, and a list with a null or unknown id gives null.
     """
-    table = per_worker(encoded.sparkSession, _piece_bytes, sentencepiece_model(tokens))
-
-    def decode(lists: pa.Array) -> pa.Array:
-        ids, bounds = lists.flatten().fill_null(-1).to_numpy(), offsets_from(lengths_of(lists))
-        unknown = (ids < 0) | (ids >= len(table()))
-        data, ends = bytes_of(table().take(np.where(unknown, 0, ids)))
-        broken = np.diff(offsets_from(unknown)[bounds]) > 0
-        return as_binary(data, ends[bounds]).take(pa.array(np.arange(len(lists)), mask=broken))
-
+    codec = per_worker(encoded.sparkSession, _Codec, sentencepiece_model(tokens))
     ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
-    return encoded.withColumn("decoded", piecewise(decode, ids, "binary", IDS_PER_PIECE))
+    decoded = piecewise(lambda lists: codec().decode(lists), ids, "binary", IDS_PER_PIECE)
+    return encoded.withColumn("decoded", decoded)
 
 
-def packed_ids(ids: Column) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, the form that trainers read."""
+class _Codec:
+    """One worker's sentencepiece model, in both directions."""
 
-    def pack(lists: pa.Array) -> pa.Array:
-        data = lists.flatten().to_numpy().astype("<u4")
-        return as_binary(data, 4 * offsets_from(lengths_of(lists)))
+    def __init__(self, model: bytes):
+        processor = SentencePieceProcessor(model_proto=model)
+        pieces = processor.id_to_piece(list(range(processor.unk_id())))
+        whole = {piece: [rank] for rank, piece in enumerate(pieces)}
+        pre_tokens = regex.compile(SPLIT_PATTERN).findall
 
-    return piecewise(pack, ids, "binary", IDS_PER_PIECE)
+        def encode(spans: list[str]) -> list[int]:
+            """A pre-token that is itself a token keeps that id, even if no merges lead to it."""
+            split = [_as_piece(match.encode()) for span in spans for match in pre_tokens(span)]
+            merged = iter(processor.encode([p for p in split if p not in whole], num_threads=1))
+            return [rank for piece in split for rank in whole.get(piece) or next(merged)]
 
+        self.spans = SpanCache(encode, [len(piece) for piece in pieces])
+        self._bytes = pa.array([piece.translate(_TO_BYTE).encode("latin-1") for piece in pieces])
 
-def _encoder(model: bytes) -> SpanCache:
-    processor = SentencePieceProcessor(model_proto=model)
-    whole = {piece: [rank] for rank, piece in enumerate(_pieces(processor))}
-    pre_tokens = regex.compile(SPLIT_PATTERN).findall
-
-    def encode(spans: list[str]) -> list[list[int]]:
-        """A pre-token that is itself a token keeps that id, even if no merges lead to it."""
-        split = [[_as_piece(match.encode()) for match in pre_tokens(span)] for span in spans]
-        compound = [piece for pieces in split for piece in pieces if piece not in whole]
-        merged = iter(processor.encode(compound, num_threads=1))
-        return [[i for p in pieces for i in whole.get(p) or next(merged)] for pieces in split]
-
-    return SpanCache(encode)
-
-
-def _piece_bytes(model: bytes) -> pa.Array:
-    pieces = _pieces(SentencePieceProcessor(model_proto=model))
-    return pa.array([piece.translate(_TO_BYTE).encode("latin-1") for piece in pieces])
-
-
-def _pieces(processor: SentencePieceProcessor) -> list[str]:
-    return processor.id_to_piece(list(range(processor.unk_id())))
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        ids, bounds = lists.flatten().fill_null(-1).to_numpy(), offsets_from(lengths_of(lists))
+        unknown = (ids < 0) | (ids >= len(self._bytes))
+        data, ends = bytes_of(self._bytes.take(np.where(unknown, 0, ids)))
+        broken = np.diff(offsets_from(unknown)[bounds]) > 0
+        return as_binary(data, ends[bounds]).take(pa.array(np.arange(len(lists)), mask=broken))
 
 
 def _as_piece(token: bytes) -> str:

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysentry.llm.byte_bpe import packed_ids, read_ranks, with_decoded, with_token_ids
+from paysentry.llm.byte_bpe import read_ranks, with_token_ids
 from paysentry.llm.embedding_dedup import embedding_groups
 from paysentry.llm.html_extraction import with_main_text
 from paysentry.llm.jaccard_join import jaccard_groups
@@ -84,11 +84,11 @@ def byte_bpe_digests(
 ) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
     tokens = read_ranks(vocabulary_path(RANKS_FILE, tokenizer_dir))
-    encoded = with_token_ids(read_table(spark, data_dir, "documents"), tokens)
-    return with_decoded(encoded, tokens).select(
+    docs = read_table(spark, data_dir, "documents")
+    return with_token_ids(docs, tokens, packed=True, decode=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids(F.col("token_ids")), 256).alias("ids_sha256"),
+        F.expr("length(token_ids) DIV 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -131,5 +131,5 @@ def token_file_index(
     docs = read_table(spark, data_dir, "documents")
     folder = new_workspace(spark, "token-files")
     write_token_files(tokenize(docs, vocabulary_path(TOKENIZER_FILE, tokenizer_dir)), folder)
-    checksum = F.crc32(packed_ids(F.col("token_ids"))).alias("ids_crc32")
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", checksum)
+    read_back = read_token_files(spark, folder, packed=True)
+    return read_back.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))

@@ -5,8 +5,7 @@ where sentence punctuation follows a letter. Texts are cut at such places into *
 of a text are exactly the ids of its spans, one after the other.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from itertools import chain
+from collections.abc import Callable, Sequence
 from string import ascii_letters
 
 import numpy as np
@@ -14,9 +13,12 @@ import pyarrow as pa
 
 from paysentry.llm.batches import as_binary, as_lists, bytes_of, lengths_of, offsets_from
 
+# Encoding takes some twenty times the size of the text that is worked on at once.
+TEXT_BYTES_PER_PIECE = 3 << 19
+
 _CACHED_SPANS = 600_000
 _LONGEST_CACHED_BYTES = 40
-_SPANS_PER_CALL = 10_000
+_SPANS_PER_CALL = 1_000
 
 
 def _cut_table() -> np.ndarray:
@@ -29,10 +31,16 @@ def _cut_table() -> np.ndarray:
 
 
 class SpanCache:
-    """Encodes texts through `encode`, which gives the ids of each span, in bounded memory."""
+    """Encodes texts in bounded memory.
+
+    Args:
+        encode: gives the ids of several spans, each encoded by itself, end to end.
+        token_bytes: how many bytes of text each id stands for.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
+    def __init__(self, encode: Callable[[list[str]], list[int]], token_bytes: Sequence[int]):
         self._encode = encode
+        self._token_bytes = np.array(token_bytes)
         self._may_cut = _cut_table()
         self._known: dict[bytes, bytes] = {}
 
@@ -50,18 +58,17 @@ class SpanCache:
     def _packed_ids(self, distinct: pa.Array) -> pa.Array:
         spans = distinct.to_numpy(zero_copy_only=False)
         packed = np.fromiter(map(self._known.get, spans), object, len(spans))
-        unseen = np.flatnonzero(np.equal(packed, None))
+        unseen, sizes = np.flatnonzero(~packed.astype(bool)), lengths_of(distinct)
         for start in range(0, len(unseen), _SPANS_PER_CALL):
             some = unseen[start : start + _SPANS_PER_CALL]
-            lists = list(self._encode([span.decode() for span in spans[some]]))
-            ids = np.fromiter(chain.from_iterable(lists), np.int32)
-            ends = 4 * offsets_from(np.fromiter(map(len, lists), np.int64))
-            packed[some] = as_binary(ids, ends).to_numpy(zero_copy_only=False)
+            ids = np.array(self._encode([span.decode() for span in spans[some]]), np.int32)
+            ends = np.searchsorted(offsets_from(self._token_bytes[ids]), offsets_from(sizes[some]))
+            packed[some] = as_binary(ids, 4 * ends).to_numpy(zero_copy_only=False)
 
         # Common spans turn up early, so it is the later half of a full cache that makes room.
         if len(self._known) > _CACHED_SPANS:
             for _ in range(len(self._known) - _CACHED_SPANS // 2):
                 self._known.popitem()
-        short = unseen[lengths_of(distinct)[unseen] <= _LONGEST_CACHED_BYTES]
+        short = unseen[sizes[unseen] <= _LONGEST_CACHED_BYTES]
         self._known.update(zip(spans[short], packed[short], strict=True))
         return pa.array(packed, pa.binary())

@@ -8,6 +8,7 @@ A folder of token files holds two Parquet tables:
 """
 
 import json
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -17,11 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paysentry.llm.batches import as_lists, lengths_of, offsets_from, per_worker, pieces, piecewise
-from paysentry.llm.byte_bpe import IDS_PER_PIECE
+from paysentry.llm.batches import (
+    IDS_PER_PIECE,
+    as_lists,
+    as_packed,
+    lengths_of,
+    offsets_from,
+    per_worker,
+    pieces,
+    piecewise,
+)
 from paysentry.llm.huffman import CanonicalCode, code_lengths
 from paysentry.llm.relations import stored
-from paysentry.llm.span_cache import SpanCache
+from paysentry.llm.span_cache import TEXT_BYTES_PER_PIECE, SpanCache
 from paysentry.llm.texts import whole_text
 from paysentry.operators.ordered import with_running
 from paysentry.sources.folders import Folder
@@ -50,7 +59,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame
         ids = np.insert(lists.flatten().to_numpy(), np.cumsum(counts), end_id)
         return as_lists(ids, offsets_from(counts + 1))
 
-    return docs.withColumn("token_ids", piecewise(encode, whole_text(), "array<int>"))
+    ids = piecewise(encode, whole_text(), "array<int>", TEXT_BYTES_PER_PIECE)
+    return docs.withColumn("token_ids", ids)
 
 
 def write_token_files(encoded: DataFrame, path: str, max_bits: int = 20) -> None:
@@ -58,9 +68,10 @@ def write_token_files(encoded: DataFrame, path: str, max_bits: int = 20) -> None
 
     The folder appears whole or not at all. Only coded bits are shuffled, to put them in order.
 
-    A null list is stored as an empty one, and a list of any length stays one row. Rows without an id
-    come first. Rows with the same id all stay, ordered by a hash of their ids. A null or negative
-    token id is an error. Other columns are ignored, and an empty table gives an empty folder.
+    A null list is stored as an empty one, and a list of any length stays one row. Rows without an
+    id come first. Rows with the same id all stay, ordered by a hash of their ids. A null or
+    negative token id is an error. Other columns are ignored, and an empty table gives an empty
+    folder.
     """
     spark = encoded.sparkSession
     ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
@@ -94,8 +105,11 @@ def write_token_files(encoded: DataFrame, path: str, max_bits: int = 20) -> None
         raise FileExistsError(f"{path} exists already")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `doc_id`, `start`, `n_tokens` and decoded `token_ids` of each document in a folder."""
+def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
+    """The `doc_id`, `start`, `n_tokens` and decoded `token_ids` of each document in a folder.
+
+    The ids are a list, or if `packed`, little-endian unsigned 32-bit integers.
+    """
     table = spark.read.schema(_CODE).parquet(f"{path}/code").toArrow()
     lengths = np.bincount(table["token_id"].to_numpy(), table["length"].to_numpy()).astype(np.int8)
     code = per_worker(spark, CanonicalCode, lengths)
@@ -106,12 +120,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             for piece in pieces(counts, IDS_PER_PIECE):
                 rows = batch[piece]
                 ids = code().decode(counts[piece], rows["checkpoints"], rows["bits"])
+                ids = as_packed(ids) if packed else ids
                 yield rows.drop_columns(["checkpoints", "bits"]).append_column("token_ids", ids)
 
     documents = spark.read.schema(_DOCUMENTS).parquet(f"{path}/documents")
-    return documents.mapInArrow(
-        decode, "doc_id long, start long, n_tokens long, token_ids array<int>"
-    )
+    form = "binary" if packed else "array<int>"
+    return documents.mapInArrow(decode, f"doc_id long, start long, n_tokens long, token_ids {form}")
 
 
 def _id_counts(lists: DataFrame) -> np.ndarray:
@@ -135,14 +149,19 @@ def _id_counts(lists: DataFrame) -> np.ndarray:
 
 
 def _encoder(definition: str) -> SpanCache:
+    # Spark gives a task one core, and each further thread would keep memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {n: len(t.content.encode()) for n, t in tokenizer.get_added_tokens_decoder().items()}
 
-    def encode(spans: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(spans, add_special_tokens=False)]
+    def encode(spans: list[str]) -> list[int]:
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        return tokenizer.encode_batch_fast([spans], **options)[0].ids
 
-    return SpanCache(encode)
+    return SpanCache(encode, [sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
 def _encodes_spans_alone(definition: dict) -> bool:
