@@ -1,13 +1,13 @@
 """From raw documents to token ids in training order.
 
-Every stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return rows of `documents`, unchanged.
+Every stage takes the session, the documents that the stage before it kept, and the folder of
+tables. All but the last return rows of `documents`, unchanged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysentry.llm.byte_bpe import read_ranks, with_decoded, with_token_ids
+from paysentry.llm.byte_bpe import read_ranks, with_token_ids
 from paysentry.llm.jaccard_join import drop_near_duplicates
 from paysentry.llm.language import fit_languages, keep_languages
 from paysentry.llm.mixing import schedules_in_turn, training_order
@@ -53,7 +53,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
         "row": F.monotonically_increasing_id(),
     }
     placed = docs.select("doc_id", "source", "text").withColumns(place)
-    return with_decoded(with_token_ids(placed, tokens), tokens).select(
+    return with_token_ids(placed, tokens, decode=True).select(
         "doc_id",
         "source",
         "token_ids",
