@@ -1,7 +1,7 @@
 """Language identification by cross-parsing entropy (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text. A phrase
-costs the bits that name its place in that reference, and the cheapest language wins. Prediction is
+A text is cut greedily into the longest phrases that occur in a language's exemplar text. A phrase
+costs the bits that name its place in that exemplar, and the cheapest language wins. Prediction is
 one pass over the texts, without a shuffle.
 """
 
@@ -31,22 +31,22 @@ _PREDICTION = "lang_pred string, score double, bits_per_byte double"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Each language's reference text, with the language of most labelled documents first."""
+    """Each language's exemplar text, with the language of most labelled documents first."""
 
-    references: dict[str, bytes]
+    exemplars: dict[str, bytes]
 
 
 def fit_languages(
     labelled: DataFrame,
     sample_documents: int = 1_000,
-    reference_bytes: int = 1 << 16,
+    exemplar_bytes: int = 1 << 16,
     total_bytes: int = 1 << 19,
 ) -> LanguageModel:
-    """Draw each `lang` a reference from its `text`. Rows lacking either, or a letter, don't count.
+    """Draw each `lang` an exemplar from its `text`. Rows lacking either, or a letter, don't count.
 
     The sample is bounded: about `sample_documents` documents per language, chosen by a hash of
-    `doc_id`, give distinct passages from anywhere in their texts. A reference has at most
-    `reference_bytes`, and all together have at most `total_bytes`.
+    `doc_id`, give distinct passages from anywhere in their texts. An exemplar has at most
+    `exemplar_bytes`, and all together have at most `total_bytes`.
     """
     has_letter = F.col("text").cast("string").rlike(r"\p{L}")
     usable = labelled.where(F.col("lang").isNotNull() & has_letter).select(
@@ -56,7 +56,7 @@ def fit_languages(
     if sizes is None:
         raise ValueError("there are too many languages for total_bytes to hold a passage of each")
     sizes = dict(sizes)
-    share = min(reference_bytes, total_bytes // max(1, len(sizes)))
+    share = min(exemplar_bytes, total_bytes // max(1, len(sizes)))
 
     documents = constant(sizes, "map<string, long>")[F.col("lang")]
     cut_up = F.regexp_extract_all("text", F.lit(rf"(?s)\p{{L}}.{{0,{_PASSAGE_CHARS - 1}}}"), 0)
@@ -90,11 +90,11 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Repeated rows get equal results. Columns of these three names are replaced and all others kept.
     An empty table gives an empty result.
     """
-    languages = list(model.references)
-    references = list(model.references.values())
-    automata = per_worker(docs.sparkSession, lambda *r: [*map(SuffixAutomaton, r)], *references)
-    # A phrase is a place in the reference or one of the 256 single bytes.
-    phrase_bits = np.log2([len(reference) + 256 for reference in references])
+    languages = list(model.exemplars)
+    exemplars = list(model.exemplars.values())
+    automata = per_worker(docs.sparkSession, lambda *r: [*map(SuffixAutomaton, r)], *exemplars)
+    # A phrase is a place in the exemplar or one of the 256 single bytes.
+    phrase_bits = np.log2([len(exemplar) + 256 for exemplar in exemplars])
 
     def predict(texts: pa.Array) -> pa.Array:
         known = np.asarray(pc.match_substring_regex(texts, r"\pL")) & bool(languages)
@@ -130,5 +130,5 @@ def keep_languages(
     """
     row = spare_name()
     judged = with_language(docs.select(F.struct("*").alias(row), "text"), model)
-    is_wanted = F.col("lang_pred").isin(list(model.references if wanted is None else wanted))
+    is_wanted = F.col("lang_pred").isin(list(model.exemplars if wanted is None else wanted))
     return judged.where(is_wanted & (F.col("score") >= min_score)).select(f"{row}.*")

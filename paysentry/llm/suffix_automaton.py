@@ -1,4 +1,4 @@
-"""Counting the longest-match phrases that a reference text needs to spell other texts."""
+"""Counting the longest-match phrases that an exemplar text needs to spell other texts."""
 
 from collections.abc import Sequence
 
@@ -14,19 +14,19 @@ _PADDING, _UNSEEN = 0, 1
 
 
 class SuffixAutomaton:
-    """The smallest automaton that accepts every substring of a reference without zero bytes.
+    """The smallest automaton that accepts every substring of an exemplar without zero bytes.
 
     Where a match can't go on, the table leads to where the next phrase begins, and marks that move.
     """
 
-    def __init__(self, reference: bytes):
-        alphabet = sorted(set(reference))
+    def __init__(self, exemplar: bytes):
+        alphabet = sorted(set(exemplar))
         self._columns = np.full(256, _UNSEEN, np.uint8)
         self._columns[0] = _PADDING
         self._columns[alphabet] = np.arange(len(alphabet)) + 2
         width = len(alphabet) + 2
 
-        edges = _transitions(reference)
+        edges = _transitions(exemplar)
         state, _ = unfold(np.array([len(leaving) for leaving in edges]))
         column = self._columns[[byte for leaving in edges for byte in leaving]]
         moves = np.zeros((len(edges), width), np.int32)
@@ -57,11 +57,11 @@ def phrase_counts(texts: pa.Array, automata: Sequence[SuffixAutomaton]) -> np.nd
     return np.stack([np.bincount(text, a.phrases(segments), len(texts)) for a in automata], axis=1)
 
 
-def _transitions(reference: bytes) -> list[dict[int, int]]:
+def _transitions(exemplar: bytes) -> list[dict[int, int]]:
     """Each state's edges, by the online construction of Blumer et al. (1985)."""
     edges, suffix, longest = [{}], [-1], [0]
     last = 0
-    for byte in reference:
+    for byte in exemplar:
         state, last = last, len(edges)
         edges.append({})
         suffix.append(0)

@@ -13,13 +13,13 @@ from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.support import plan_of, rows_of, tuples_of, values_of
 
 
-def phrases_by_search(text, reference):
+def phrases_by_search(text, exemplar):
     count = 0
     for start in range(0, len(text), SEGMENT_BYTES):
         rest = text[start : start + SEGMENT_BYTES]
         while rest:
             length = 1
-            while length < len(rest) and rest[: length + 1] in reference:
+            while length < len(rest) and rest[: length + 1] in exemplar:
                 length += 1
             count, rest = count + 1, rest[length:]
     return count
@@ -32,10 +32,10 @@ def two_languages(spark):
 
 @given(st.text("abé", max_size=80), st.lists(st.text("abcé", max_size=40), max_size=5))
 @settings(deadline=None, database=None)
-def test_automaton_finds_the_longest_matches(reference, texts):
+def test_automaton_finds_the_longest_matches(exemplar, texts):
     texts = [*texts, *(text * 20 for text in texts)]
-    counts = phrase_counts(pa.array(texts, pa.string()), [SuffixAutomaton(reference.encode())])
-    expected = [phrases_by_search(text.encode(), reference.encode()) for text in texts]
+    counts = phrase_counts(pa.array(texts, pa.string()), [SuffixAutomaton(exemplar.encode())])
+    expected = [phrases_by_search(text.encode(), exemplar.encode()) for text in texts]
     assert counts[:, 0].tolist() == expected
 
 
@@ -49,10 +49,10 @@ def test_held_out_documents_are_identified(spark, data_dir):
     assert all(0 <= row["score"] <= 1 for row in rows)
 
 
-def test_references_are_bounded_and_independent_of_partitions(spark):
+def test_exemplars_are_bounded_and_independent_of_partitions(spark):
     bounds = {"sample_documents": 5, "total_bytes": 1_000}
     model = fit_languages(two_languages(spark), **bounds)
-    assert [(lang, len(text)) for lang, text in model.references.items()] == [
+    assert [(lang, len(text)) for lang, text in model.exemplars.items()] == [
         ("aa", 500),
         ("bb", 500),
     ]
