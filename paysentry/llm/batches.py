@@ -1,6 +1,7 @@
 """Working on Arrow batches inside tasks, in pieces of a bounded size."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 PIECE_BYTES = 4 << 20
 IDS_PER_PIECE = 1 << 19
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def piecewise(
     work: Callable[[pa.Array], pa.Array], values: Column, result_type: str, limit: int = PIECE_BYTES
@@ -41,6 +44,17 @@ def per_worker[Built](
     return built
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have jobs that run within a block send Python no more than a piece at a time."""
+    before = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, PIECE_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, before)
+
+
 def pieces(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Runs of rows that stay within `limit` but for their last row, which is never cut."""
     starts = run_starts(offsets_from(sizes)[:-1] // limit)

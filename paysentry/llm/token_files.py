@@ -27,12 +27,13 @@ from paysentry.llm.batches import (
     per_worker,
     pieces,
     piecewise,
+    small_batches,
 )
 from paysentry.llm.huffman import CanonicalCode, code_lengths
-from paysentry.llm.relations import stored
 from paysentry.llm.span_cache import TEXT_BYTES_PER_PIECE, SpanCache
 from paysentry.llm.texts import whole_text
 from paysentry.operators.ordered import with_running
+from paysentry.session import new_workspace
 from paysentry.sources.folders import Folder
 
 # Bounds the table of counts that is gathered, and the code that is broadcast.
@@ -66,7 +67,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame
 def write_token_files(encoded: DataFrame, path: str, max_bits: int = 20) -> None:
     """Write `doc_id` and `token_ids` to a new folder, in a code fitted to the counts of all ids.
 
-    The folder appears whole or not at all. Only coded bits are shuffled, to put them in order.
+    The folder appears whole or not at all. The ids are computed once and wait in the shared folder
+    until they are coded. Only the coded bits are shuffled, to put them in order.
 
     A null list is stored as an empty one, and a list of any length stays one row. Rows without an
     id come first. Rows with the same id all stay, ordered by a hash of their ids. A null or
@@ -81,9 +83,11 @@ def write_token_files(encoded: DataFrame, path: str, max_bits: int = 20) -> None
         F.size(ids).cast("long").alias("n_tokens"),
         F.xxhash64(ids).alias("content"),
     ]
+    uncoded = Folder(spark, new_workspace(spark, "token-ids"))
 
     def write(folder: str) -> None:
-        lists = stored(encoded.select(*columns), "token-ids")
+        uncoded.publish(encoded.select(*columns).write.parquet)
+        lists = spark.read.parquet(uncoded.path)
         lengths = code_lengths(_id_counts(lists), max_bits)
         used = np.flatnonzero(lengths)
         code_table = spark.createDataFrame(pa.table({"token_id": used, "length": lengths[used]}))
@@ -101,8 +105,12 @@ def write_token_files(encoded: DataFrame, path: str, max_bits: int = 20) -> None
         start = (F.col("end") - F.col("n_tokens")).alias("start")
         placed.select("doc_id", start, "n_tokens", "coded.*").write.parquet(f"{folder}/documents")
 
-    if not Folder(spark, path).publish(write):
-        raise FileExistsError(f"{path} exists already")
+    try:
+        with small_batches(spark):
+            if not Folder(spark, path).publish(write):
+                raise FileExistsError(f"{path} exists already")
+    finally:
+        uncoded.discard()
 
 
 def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
