@@ -26,7 +26,7 @@ class Folder:
 
     def parent(self) -> "Folder":
         """The folder that holds this one."""
-        return Folder(self.spark, self._location.getParent().toString())
+        return Folder(self.spark, self._location.getParent().toString() or ".")
 
     def hidden(self) -> "Folder":
         """An unused path below this folder that Spark's readers pass over."""

@@ -151,6 +151,10 @@ def test_lookback_opens_only_the_dates_that_it_needs(spark, tmp_path):
     assert tuples_of(store.read(at(0)), "transaction_id", "created_at") == [("b", CLOCK)]
 
 
+def test_a_bare_folder_name_lies_in_the_working_folder(spark):
+    assert Folder(spark, "tokens").parent().path == "."
+
+
 def test_failed_write_leaves_nothing_to_read(spark, tmp_path):
     numbers = BatchTable(spark, str(tmp_path), record(id=LONG))
     with pytest.raises(Exception, match="halfway"):
