@@ -5,20 +5,26 @@ capacity from the source or to the sink. Blocks that follow each other, and bloc
 are tied by edges that weaken with their distance in the tree. The maximum flow then finds the
 labelling of least cost, so a short line in an article stays and a long one among menus goes. Pages
 are independent, so this is one pass without a shuffle.
+
+The classifier needs no hand-made labels: it learns from the pages that mark their own article.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from math import log
+from dataclasses import dataclass, replace
+from math import log, sumprod
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paysentry.llm.batches import piecewise
 from paysentry.llm.html_blocks import Block, Element, read_blocks
 from paysentry.llm.min_cut import source_side
+from paysentry.llm.paired_logistic import logistic
+from paysentry.llm.relations import hash_bucket
 from paysentry.llm.texts import whole_text
 
 # Tags, and words in ids, classes and roles, by which authors mark the parts of a page.
@@ -39,6 +45,10 @@ _TELLING_CHARS = 400
 # Capacities are whole numbers of this many log-odds, so the flow is exact.
 _COST_UNIT = 0.01
 
+# The features that a block has whether or not its page is marked up, in the order of `_looks`.
+_LOOKS = ("bias", "length", "link_share", "prose", "parent_share")
+_FITTING_STEPS = 200
+
 
 @dataclass(frozen=True)
 class BlockWeights:
@@ -69,6 +79,39 @@ class BlockWeights:
     siblings: float = 0.5
 
 
+def fit_block_weights(
+    pages: DataFrame, sample_pages: int = 1_000, prior_strength: float = 0.05
+) -> BlockWeights:
+    """Learn what content looks like, by logistic regression on pages that mark their article.
+
+    The sample is bounded: about `sample_pages` pages, chosen by a hash of their `html`, with copies
+    counting once. The weights are drawn towards their defaults by `prior_strength` per block, and
+    are the defaults if no sampled page marks an article, as in an empty table.
+    """
+
+    def examples(htmls: pa.Array) -> pa.Array:
+        return pa.array([*map(_examples, htmls.to_pylist())], pa.list_(pa.list_(pa.float64())))
+
+    html = whole_text("html").alias("html")
+    is_drawn = hash_bucket("html", max(1, pages.count())) < sample_pages
+    sample = pages.select(html).where(is_drawn).distinct()
+    blocks = sample.select(F.explode(piecewise(examples, F.col("html"), "array<array<double>>")))
+    kinds = sorted(blocks.groupBy("col").count().collect())
+    if not kinds:
+        return BlockWeights()
+
+    table = np.array([[*example, count] for example, count in kinds])
+    looks, labels, shares = table[:, :-2], table[:, -2], table[:, -1] / table[:, -1].sum()
+    weights = prior = np.array([getattr(BlockWeights, name) for name in _LOOKS])
+    # Stepping by the greatest possible curvature never overshoots.
+    curvature = (looks.T * shares) @ looks / 4 + prior_strength * np.eye(len(prior))
+    for _ in range(_FITTING_STEPS):
+        errors = shares * (logistic(looks @ weights) - labels)
+        slope = looks.T @ errors + prior_strength * (weights - prior)
+        weights = weights - np.linalg.solve(curvature, slope)
+    return replace(BlockWeights(), **dict(zip(_LOOKS, weights.tolist(), strict=True)))
+
+
 def with_main_text(pages: DataFrame, weights: BlockWeights = BlockWeights()) -> DataFrame:
     """Add `text`: the blocks of `html` that are content, in page order, with blank lines between.
 
@@ -94,27 +137,44 @@ def _main_text(html: str, weights: BlockWeights) -> str:
     return "\n\n".join(block.text for block, is_content in labelled if is_content)
 
 
+def _examples(html: str) -> list[list[float]]:
+    """Each block's looks and label. With one decimal, there are only a few thousand kinds."""
+    blocks, elements = read_blocks(html)
+    article, _ = _regions(blocks, elements)
+    labels = [float(block.element in article) for block in blocks]
+    seen = zip(_looks(blocks, furniture=set()), labels, strict=True)
+    return [[*(round(x, 1) for x in looks), label] for looks, label in seen] if any(labels) else []
+
+
 def _log_odds(
     blocks: list[Block], article: set[Element], furniture: set[Element], weights: BlockWeights
 ) -> list[float]:
-    under_parent = Counter()
-    for block in blocks:
-        if block.element not in furniture:
-            under_parent[block.element.parent] += len(block.text) * (1 - block.link_share)
-    all_text = max(1, under_parent.total())
     outside = weights.beside_article * any(block.element in article for block in blocks)
+    of_looks = [getattr(weights, name) for name in _LOOKS]
     return [
-        weights.bias
-        + weights.length * min(1, log(len(block.text), _TELLING_CHARS))
-        + weights.link_share * block.link_share
-        + weights.prose * (block.element.tag in _PROSE_TAGS)
-        + weights.parent_share * under_parent[block.element.parent] / all_text
+        sumprod(of_looks, looks)
         + (weights.in_article if block.element in article else outside)
         + weights.in_furniture * (block.element in furniture)
-        for block in blocks
+        for block, looks in zip(blocks, _looks(blocks, furniture), strict=True)
     ]
 
 
+def _looks(blocks: list[Block], furniture: set[Element]) -> Iterator[tuple[float, ...]]:
+    under_parent = Counter()
+    for block in blocks:
+        if block.element not in furniture:
+            under_parent[block.element.parent] += len(block.text) * (1 - block.link_share)
+    all_text = max(1, under_parent.total())
+    for block in blocks:
+        yield (
+            1.0,
+            min(1.0, log(len(block.text), _TELLING_CHARS)),
+            block.link_share,
+            float(block.element.tag in _PROSE_TAGS),
+            under_parent[block.element.parent] / all_text,
+        )
+
+
 def _regions(blocks: list[Block], elements: list[Element]) -> tuple[set[Element], set[Element]]:
     """The elements inside the page's article, and those inside its furniture.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paysentry.llm.byte_bpe import read_ranks, with_token_ids
 from paysentry.llm.embedding_dedup import embedding_groups
-from paysentry.llm.html_extraction import with_main_text
+from paysentry.llm.html_extraction import fit_block_weights, with_main_text
 from paysentry.llm.jaccard_join import jaccard_groups
 from paysentry.llm.language import fit_languages, with_language
 from paysentry.llm.mixing import plan_curriculum, schedules_in_turn, word_count
@@ -108,7 +108,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, as plain text."""
-    extracted = with_main_text(read_table(spark, data_dir, "pages"))
+    pages = read_table(spark, data_dir, "pages")
+    extracted = with_main_text(pages, fit_block_weights(pages))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars)
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from paysentry.llm import queries
-from paysentry.llm.html_extraction import BlockWeights, with_main_text
+from paysentry.llm.html_extraction import BlockWeights, fit_block_weights, with_main_text
 from paysentry.llm.min_cut import source_side
 from paysentry.schemas import LONG, TEXT, record
 from paysentry.sources.tables import local_table
@@ -72,10 +72,12 @@ def test_cut_is_the_cheapest_labelling_with_the_least_content(gains, ties):
     assert tuple(source_side(gains, ties)) == min(product([False, True], repeat=7), key=cost)
 
 
-@pytest.fixture(scope="module")
-def extracted(spark):
+@pytest.fixture(scope="module", params=["default weights", "fitted weights"])
+def extracted(request, spark, data_dir):
+    crawl = queries.read_table(spark, data_dir, "pages")
+    weights = BlockWeights() if request.param == "default weights" else fit_block_weights(crawl)
     frame = with_clashing_columns(pages(spark, [page for page, _ in PAGES.values()]))
-    rows = tuples_of(with_main_text(frame.union(frame)), "page_id", "text")
+    rows = tuples_of(with_main_text(frame.union(frame), weights), "page_id", "text")
     assert rows[::2] == rows[1::2]
     return dict(zip(PAGES, (text for _, text in rows[::2]), strict=True))
 
@@ -93,6 +95,15 @@ def test_neighbours_keep_a_block_that_the_classifier_alone_would_drop(spark):
     assert with_main_text(frame.limit(0)).isEmpty()
 
 
+def test_marked_pages_teach_what_content_looks_like(spark):
+    terse = [f"<article>{f'<div><div>Price {n}</div></div>' * 5}</article>" for n in range(9)]
+    weights = fit_block_weights(with_clashing_columns(pages(spark, [*terse, *terse, None, ""])))
+    unmarked = pages(spark, ["<div><div>Price 1</div></div>" * 3])
+    assert with_main_text(unmarked).first().text == ""
+    assert with_main_text(unmarked, weights).first().text == "\n\n".join(["Price 1"] * 3)
+    assert fit_block_weights(unmarked) == fit_block_weights(unmarked.limit(0)) == BlockWeights()
+
+
 def test_query_returns_exactly_the_articles(spark, data_dir):
     expected = []
     for row in run_sql(data_dir, "SELECT * FROM pages ORDER BY page_id"):
