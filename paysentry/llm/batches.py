@@ -67,6 +67,11 @@ def lengths_of(values: pa.Array) -> np.ndarray:
     return measure(values).to_numpy().astype(np.int64)
 
 
+def items_of(table: pa.Table, *columns: str) -> list[np.ndarray]:
+    """The items of all lists end to end, for each of several columns."""
+    return [pc.list_flatten(table[column]).to_numpy() for column in columns]
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets that separate them."""
     values = values.cast(pa.large_binary())

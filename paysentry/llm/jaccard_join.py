@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysentry.llm.batches import lengths_of, offsets_from, run_starts, unfold
+from paysentry.llm.batches import items_of, lengths_of, offsets_from, run_starts, unfold
 from paysentry.llm.components import connected_components, merge_labels
 from paysentry.llm.prefix_tree import PrefixTree
 from paysentry.llm.relations import hash_bucket, spare_name, with_lookup
@@ -23,6 +23,7 @@ from paysentry.session import cut_lineage
 
 # What a set costs a block besides its runs, counted in runs.
 _SET_LOAD = 100
+_RUN_FIELDS = ("frequency", "signature", "owner", "remaining")
 
 
 def jaccard_groups(
@@ -109,18 +110,19 @@ def _block_pairs(profiles: DataFrame, least: Fraction, shards: int, block_load:
         .withColumn("block", hash_bucket("profile", F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        # One list per field is shuffled: near copies then repeat long stretches, which compress.
+        .withColumns({field: runs[field] for field in _RUN_FIELDS})
+        .drop("blocks", "other", "runs")
     )
 
 
 def _search(sets: pa.Table, least: Fraction) -> pa.Table:
     """Store the low block in a trie and probe it with the high one, which may be the same."""
-    sets = sets.sort_by("node").combine_chunks()
+    sets = sets.sort_by("node")
     shard, low, high = (sets[name][0].as_py() for name in ("shard", "low", "high"))
     node, members, block = (sets[name].to_numpy() for name in ("node", "members", "block"))
-    bounds = offsets_from(lengths_of(sets["runs"]))
-    runs = sets["runs"].chunk(0).flatten()
-    frequency, signature, owner, remaining = (part.to_numpy() for part in runs.flatten())
+    bounds = offsets_from(lengths_of(sets["signature"]))
+    frequency, signature, owner, remaining = items_of(sets, *_RUN_FIELDS)
     following = np.append(remaining[1:], 0)
     following[bounds[1:] - 1] = 0
 

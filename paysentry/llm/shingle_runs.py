@@ -26,6 +26,7 @@ from paysentry.llm.batches import (
     PIECE_BYTES,
     as_lists,
     as_records,
+    items_of,
     lengths_of,
     offsets_from,
     pieces,
@@ -154,7 +155,7 @@ def _post(chunk: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
 
 def _name_runs(postings: pa.Table) -> pa.Table:
     """Answer a bucket's postings with the runs of their shared shingles. Rosters pass through."""
-    shingle, first, team, count = _items(postings, "shingles", "firsts", "teams", "counts")
+    shingle, first, team, count = items_of(postings, "shingles", "firsts", "teams", "counts")
     order = np.argsort(shingle)
     is_shared = count[order] > 1
     repeats = np.flatnonzero(np.diff(shingle[order]) == 0)
@@ -195,7 +196,7 @@ def _assemble(replies: pa.Table, threshold: Fraction) -> pa.Table:
     roster = replies["roster"].drop_null()[0]
     doc_ids, teams = roster["doc_ids"].values, roster["teams"].values
     sizes = roster["sizes"].values.to_numpy()
-    first, team, frequency, signature, owner, weight = _items(
+    first, team, frequency, signature, owner, weight = items_of(
         replies, "firsts", "teams", "frequencies", "signatures", "owners", "weights"
     )
     order = np.lexsort((signature, frequency))
@@ -236,10 +237,6 @@ def _assemble(replies: pa.Table, threshold: Fraction) -> pa.Table:
     )
 
 
-def _items(table: pa.Table, *columns: str) -> list[np.ndarray]:
-    return [pc.list_flatten(table[column]).to_numpy() for column in columns]
-
-
 def _scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 step: a one-to-one mixing of 64-bit numbers."""
     values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
