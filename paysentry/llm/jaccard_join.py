@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysentry.functions.numbers import sum_or_zero
 from paysentry.llm.batches import items_of, lengths_of, offsets_from, run_starts, unfold
 from paysentry.llm.components import connected_components, merge_labels
 from paysentry.llm.prefix_tree import PrefixTree
@@ -23,11 +24,18 @@ from paysentry.session import cut_lineage
 
 # What a set costs a block besides its runs, counted in runs.
 _SET_LOAD = 100
+# Up to this many blocks, searching all pairs of them is no dearer than finding groups first.
+_FEW_BLOCKS = 4
 _RUN_FIELDS = ("frequency", "signature", "owner", "remaining")
+_FOUND = "profile binary, node long, root long, links long"
 
 
 def jaccard_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75, block_load: int = 400_000
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.75,
+    block_load: int = 400_000,
+    count_links: bool = True,
 ) -> DataFrame:
     """Group the documents whose sets of word shingles are at least `threshold` alike.
 
@@ -37,6 +45,8 @@ def jaccard_groups(
 
     Returns one row per input row: `doc_id`, `n_shingles`, `component_id` (the smallest id that its
     links reach, itself included) and `n_links` (the other rows that it is linked to directly).
+    Without `count_links` the groups are the same and `n_links` is left out. A huge group of near
+    copies then costs work in proportion to its size, where counting costs its square.
 
     A null or wordless text has no shingles and no links. A text of any length counts in full. A
     similarity equal to the threshold links. Repeated rows are copies of each other, and linked
@@ -57,19 +67,14 @@ def jaccard_groups(
             F.first("runs", ignorenulls=True).alias("runs"),
         )
     )
-    found = cut_lineage(
-        _block_pairs(profiles, least, buckets, block_load)
-        .groupBy("shard", "low", "high")
-        .applyInArrow(
-            lambda sets: _search(sets, least), "profile binary, node long, root long, links long"
-        )
-    )
+    placed = _in_shards(profiles, least, buckets)
+    found = (_all_links if count_links else _spanning_links)(placed, least, block_load)
     groups = cut_lineage(_profile_groups(profiles, found, least))
     return with_lookup(documents.drop("runs"), groups, "profile", "doc_id").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *[F.coalesce("n_links", F.lit(0)).alias("n_links")] * count_links,
     )
 
 
@@ -80,7 +85,7 @@ def drop_near_duplicates(
 
     Of several rows with that id, the one whose text sorts first stays. Rows without an id all stay.
     """
-    groups = jaccard_groups(docs, shingle_words, threshold)
+    groups = jaccard_groups(docs, shingle_words, threshold, count_links=False)
     leaders = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     place = spare_name()
     return (
@@ -92,28 +97,78 @@ def drop_near_duplicates(
     )
 
 
-def _block_pairs(profiles: DataFrame, least: Fraction, shards: int, block_load: int) -> DataFrame:
-    """A row for each profile in each task (`shard`, `low` block, `high` block) that needs it."""
+def _in_shards(profiles: DataFrame, least: Fraction, shards: int) -> DataFrame:
+    """A row for each profile in each `shard` that owns one of its leading runs."""
     runs = F.col("runs")
     beyond_profile = F.filter(runs, lambda run: run["frequency"] > F.col("members"))
     sharded = F.transform(
         beyond_profile, lambda run: run.withField("owner", hash_bucket(run["owner"], shards))
     )
     leading = F.filter(runs, lambda run: _reaches(run["remaining"], F.col("n_shingles"), least))
-    placed = profiles.withColumn("runs", sharded).withColumn(
+    return profiles.withColumns({"runs": sharded, "settled": F.lit(False)}).withColumn(
         "shard", F.explode(F.array_distinct(leading["owner"]))
     )
-    blocks = F.ceil(F.sum(F.size(runs) + _SET_LOAD) / block_load).alias("blocks")
-    loads = cut_lineage(placed.groupBy("shard").agg(blocks))
-    return (
-        with_lookup(placed, loads, "shard", "profile")
-        .withColumn("block", hash_bucket("profile", F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+
+
+def _in_blocks(placed: DataFrame, block_load: int) -> DataFrame:
+    """Add each row's `block`. A shard's `open` blocks come first, then its `closed` ones.
+
+    Closed blocks hold the `settled` rows, which are known to be connected with each other.
+    """
+    settled, load = F.col("settled"), F.size("runs") + _SET_LOAD
+    counts = placed.groupBy("shard").agg(
+        F.ceil(sum_or_zero(load, ~settled) / block_load).alias("open"),
+        F.ceil(sum_or_zero(load, settled) / block_load).alias("closed"),
+    )
+    block = F.when(settled, F.col("open") + hash_bucket("profile", F.col("closed")))
+    block = block.otherwise(hash_bucket("profile", F.col("open")))
+    return with_lookup(placed, cut_lineage(counts), "shard", "profile").withColumn("block", block)
+
+
+def _all_links(placed: DataFrame, least: Fraction, block_load: int) -> DataFrame:
+    """Search every pair of a shard's blocks of which one at least is open."""
+    blocks = _in_blocks(placed, block_load).where(F.col("open") > 0)
+    partners = F.col("open") + F.when(F.col("settled"), 0).otherwise(F.col("closed"))
+    return _search_blocks(blocks, F.sequence(F.lit(0), partners - 1), least)
+
+
+def _spanning_links(placed: DataFrame, least: Fraction, block_load: int) -> DataFrame:
+    """Enough links to give every group in full.
+
+    Searching only neighbouring blocks already connects most of a huge group. Its members are then
+    settled in each shard where they are the most, and are compared only with that shard's others.
+    """
+    loads = placed.groupBy("shard").agg(F.sum(F.size("runs") + _SET_LOAD).alias("load"))
+    if loads.where(F.col("load") > _FEW_BLOCKS * block_load).isEmpty():
+        return _all_links(placed, least, block_load)
+    block, last = F.col("block"), F.col("open") - 1
+    neighbours = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block + 1, last))
+    nearby = _search_blocks(_in_blocks(placed, block_load), neighbours, least)
+    groups = connected_components(nearby.select("node", "root"))
+    labelled = cut_lineage(placed.join(groups, "node", "left"))
+    largest = (
+        labelled.groupBy("shard", "component")
+        .agg(F.count("component").alias("size"))
+        .groupBy("shard")
+        .agg(F.max_by("component", "size").alias("largest"))
+    )
+    judged = with_lookup(labelled, cut_lineage(largest), "shard", "profile").withColumn(
+        "settled", F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
+    )
+    return nearby.union(_all_links(judged, least, block_load))
+
+
+def _search_blocks(blocks: DataFrame, partners: Column, least: Fraction) -> DataFrame:
+    """Send each row to a task for every partner block, and keep the links that the tasks find."""
+    sets = blocks.withColumn("partner", F.explode(partners)).select(
+        *("shard", "block", "profile", "node", "members", "n_shingles"),
+        F.least("block", "partner").alias("low"),
+        F.greatest("block", "partner").alias("high"),
         # One list per field is shuffled: near copies then repeat long stretches, which compress.
-        .withColumns({field: runs[field] for field in _RUN_FIELDS})
-        .drop("blocks", "other", "runs")
+        *(F.col("runs")[field].alias(field) for field in _RUN_FIELDS),
     )
+    tasks = sets.groupBy("shard", "low", "high")
+    return cut_lineage(tasks.applyInArrow(lambda pair: _search(pair, least), _FOUND))
 
 
 def _search(sets: pa.Table, least: Fraction) -> pa.Table:

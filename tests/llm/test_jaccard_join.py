@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from paysentry.llm import queries, queries_sql, shingle_runs
+from paysentry.llm import jaccard_join, queries, queries_sql, shingle_runs
 from paysentry.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from paysentry.llm.prefix_tree import PrefixTree
 from tests.llm.support import (
@@ -82,6 +83,29 @@ def test_links_do_not_depend_on_shards_or_blocks(spark, monkeypatch, width, thre
     assert tuples_of(found) == by_all_pairs(texts, width, threshold)
 
 
+def test_groups_alone_take_few_tasks_for_a_huge_family(spark, monkeypatch):
+    chance, base = random.Random(0), prose(1, 150).split()
+    family = [
+        " ".join(word for place, word in enumerate(base) if place not in dropped)
+        for dropped in (chance.sample(range(150), 2) for _ in range(400))
+    ]
+    at_the_edge = [f"{family[n]} {prose(n, 44)}" for n in range(3, 9)]
+    texts = family + at_the_edge + drifting_copies(2, 20, 40)
+    tasks, search = [], jaccard_join._search_blocks
+
+    def count_tasks(blocks, partners, least):
+        pairs = blocks.select("shard", "block", F.explode(partners).alias("partner"))
+        tasks.append(pairs.where("block <= partner").distinct().count())
+        return search(blocks, partners, least)
+
+    monkeypatch.setattr(jaccard_join, "_search_blocks", count_tasks)
+    monkeypatch.setattr(jaccard_join, "bucket_count", lambda _: 1)
+    found = jaccard_groups(documents(spark, texts), block_load=3_000, count_links=False)
+    assert tuples_of(found) == [row[:3] for row in by_all_pairs(texts, 5, 0.75)]
+    blocks = (tasks[0] + 1) // 2
+    assert blocks > 25 and sum(tasks) < 5 * blocks
+
+
 def test_odd_rows_and_the_threshold_itself(spark):
     edge = ["a b c d e f g", "A b\tc d e f\ng h", "a b c d e f g x y"]
     edge += ["É", "é", "é ", "p q", "p\xa0q"]
