@@ -9,6 +9,11 @@ Texts are never shuffled. They are shingled in chunks of a few megabytes, and tw
 1. A chunk posts each of its distinct shingles once, to the bucket of its hash. The holder is one
    document or a *team* of them, so a shingle in a third of all documents is one posting per chunk.
 2. A bucket names the run of every shared shingle, and tells each chunk what its holders have.
+
+A posting is one 64-bit number: 48 bits of the hash, beside those that chose the bucket, and the
+holder's first document. Buckets don't grow with the corpus, so at any size about one shingle in
+10^8 is mistaken for another somewhere, and that matters only if the two documents are already
+alike.
 """
 
 from collections.abc import Iterator
@@ -43,8 +48,8 @@ _ROW_BYTES = PIECE_BYTES >> 14
 
 _ROSTER = "roster struct<doc_ids: array<long>, sizes: array<long>, teams: array<array<short>>>"
 _POSTINGS = (
-    "bucket int, chunk long, shingles array<long>, firsts array<short>, teams array<int>,"
-    f" counts array<short>, {_ROSTER}"
+    "bucket int, chunk long, postings array<long>, teams array<int>, counts array<short>,"
+    f" {_ROSTER}"
 )
 _REPLIES = (
     "chunk long, firsts array<short>, teams array<int>, frequencies array<long>,"
@@ -140,12 +145,12 @@ def _post(chunk: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
     bucket = ((shingle[first] >> 32) * buckets >> 32).astype(np.int32)
     starts = run_starts(bucket)
     offsets = np.append(starts, [len(first)] * 2)
+    posting = _scramble(shingle[first]).view(np.int64) << 16 | doc[first]
     return pa.record_batch(
         {
             "bucket": np.append(bucket[starts], np.int32(hash((chunk_id,)) % buckets)),
             "chunk": np.full(len(starts) + 1, chunk_id),
-            "shingles": as_lists(shingle[first].view(np.int64), offsets),
-            "firsts": as_lists(doc[first], offsets),
+            "postings": as_lists(posting, offsets),
             "teams": as_lists(team, offsets),
             "counts": as_lists(count.astype(np.int16), offsets),
             "roster": pa.concat_arrays([pa.nulls(len(starts), roster.type), roster]),
@@ -155,13 +160,14 @@ def _post(chunk: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
 
 def _name_runs(postings: pa.Table) -> pa.Table:
     """Answer a bucket's postings with the runs of their shared shingles. Rosters pass through."""
-    shingle, first, team, count = items_of(postings, "shingles", "firsts", "teams", "counts")
+    posting, team, count = items_of(postings, "postings", "teams", "counts")
+    shingle, first = posting >> 16, posting.astype(np.int16)
     order = np.argsort(shingle)
     is_shared = count[order] > 1
     repeats = np.flatnonzero(np.diff(shingle[order]) == 0)
     is_shared[repeats] = is_shared[repeats + 1] = True
     order = order[is_shared]
-    message = np.searchsorted(offsets_from(lengths_of(postings["shingles"])), order, "right") - 1
+    message = np.searchsorted(offsets_from(lengths_of(postings["postings"])), order, "right") - 1
     first, team = first[order], team[order]
     row = postings["chunk"].to_numpy()[message] + first
 
