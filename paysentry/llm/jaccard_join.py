@@ -20,10 +20,11 @@ from paysentry.llm.components import connected_components, merge_labels
 from paysentry.llm.prefix_tree import PrefixTree
 from paysentry.llm.relations import hash_bucket, spare_name, with_lookup
 from paysentry.llm.shingle_runs import bucket_count, shingle_profiles
-from paysentry.session import cut_lineage
+from paysentry.session import cut_lineage, shuffle_tasks
 
 # What a set costs a block besides its runs, counted in runs.
 _SET_LOAD = 100
+_SMALL_BLOCK_LOAD = 16_000
 # Up to this many blocks, searching all pairs of them is no dearer than finding groups first.
 _FEW_BLOCKS = 4
 _RUN_FIELDS = ("frequency", "signature", "owner", "remaining")
@@ -40,7 +41,7 @@ def jaccard_groups(
     """Group the documents whose sets of word shingles are at least `threshold` alike.
 
     Words lie between ASCII white space, with A to Z in lower case. A text of fewer words than a
-    shingle is one shingle. Shingles are compared by 64-bit hashes; nothing else is approximate.
+    shingle is one shingle. Shingles are compared by their hashes; nothing else is approximate.
     `block_load` bounds the runs in a block and has no effect on the result.
 
     Returns one row per input row: `doc_id`, `n_shingles`, `component_id` (the smallest id that its
@@ -114,15 +115,20 @@ def _in_blocks(placed: DataFrame, block_load: int) -> DataFrame:
     """Add each row's `block`. A shard's `open` blocks come first, then its `closed` ones.
 
     Closed blocks hold the `settled` rows, which are known to be connected with each other.
+    Blocks are made smaller than `block_load` where they would hold far more than a task's share.
     """
     settled, load = F.col("settled"), F.size("runs") + _SET_LOAD
-    counts = placed.groupBy("shard").agg(
-        F.ceil(sum_or_zero(load, ~settled) / block_load).alias("open"),
-        F.ceil(sum_or_zero(load, settled) / block_load).alias("closed"),
+    loads = cut_lineage(
+        placed.groupBy("shard").agg(
+            sum_or_zero(load, ~settled).alias("open"), sum_or_zero(load, settled).alias("closed")
+        )
     )
+    (total,) = loads.agg(sum_or_zero(F.col("open") + F.col("closed"))).first()
+    size = min(block_load, max(_SMALL_BLOCK_LOAD, 2 * total / shuffle_tasks(placed.sparkSession)))
+    counts = loads.withColumns({kind: F.ceil(F.col(kind) / size) for kind in ("open", "closed")})
     block = F.when(settled, F.col("open") + hash_bucket("profile", F.col("closed")))
     block = block.otherwise(hash_bucket("profile", F.col("open")))
-    return with_lookup(placed, cut_lineage(counts), "shard", "profile").withColumn("block", block)
+    return with_lookup(placed, counts, "shard", "profile").withColumn("block", block)
 
 
 def _all_links(placed: DataFrame, least: Fraction, block_load: int) -> DataFrame:
