@@ -13,7 +13,7 @@ from paysentry.functions.times import MICROS, period_start
 from paysentry.operators.features import frame_features, frame_measures
 from paysentry.operators.ordered import SLICE, Slices
 from paysentry.schemas import DOUBLE, LONG, ROLLING_FEATURES, TEXT, record
-from paysentry.session import side_by_side
+from paysentry.session import cut_lineage, side_by_side
 from paysentry.settings import DEPLOYED, LATENESS_SECONDS, ScoringRules
 from paysentry.sources.folders import Folder
 from paysentry.sources.tables import BatchTable
@@ -76,7 +76,7 @@ class UserHistory:
         known, history = self._measured(batch.rows), self.before(batch)
         if history is not None:
             own = history.join(known.select("user_id").distinct(), "user_id", "left_semi")
-            known = known.unionByName(own, allowMissingColumns=True)
+            known = known.unionByName(cut_lineage(own), allowMissingColumns=True)
         return self._features(known)
 
     def remember(self, batch: Batch) -> None:
