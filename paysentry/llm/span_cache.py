@@ -5,20 +5,30 @@ where sentence punctuation follows a letter. Texts are cut at such places into *
 of a text are exactly the ids of its spans, one after the other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from itertools import batched, chain
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from paysentry.llm.batches import as_binary, as_lists, bytes_of, lengths_of, offsets_from
 
 # Encoding takes some twenty times the size of the text that is worked on at once.
-TEXT_BYTES_PER_PIECE = 3 << 19
+TEXT_BYTES_PER_PIECE = 1 << 19
 
-_CACHED_SPANS = 600_000
-_LONGEST_CACHED_BYTES = 40
-_SPANS_PER_CALL = 1_000
+_CACHED_SPANS = 1_400_000
+# A slot holds a span of up to 23 bytes, followed by its length, and up to 11 ids and their number.
+_KEY_BYTES = 24
+_CACHED_IDS = 11
+_KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 255).view(np.uint64)
+# 2^64 over the golden ratio, the multiplier of Fibonacci hashing.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+_SPANS_PER_PHRASE = 16
+_PHRASES_PER_CALL = 256
 
 
 def _cut_table() -> np.ndarray:
@@ -31,44 +41,93 @@ def _cut_table() -> np.ndarray:
 
 
 class SpanCache:
-    """Encodes texts in bounded memory.
+    """Encodes texts in a fixed amount of memory.
+
+    A span has one slot, chosen by its hash, and replaces what was there. The slot holds the span's
+    own bytes, so two spans are never mistaken for each other.
 
     Args:
-        encode: gives the ids of several spans, each encoded by itself, end to end.
+        encode: gives the ids of several texts, each encoded by itself, end to end.
         token_bytes: how many bytes of text each id stands for.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[int]], token_bytes: Sequence[int]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[int]], token_bytes: Sequence[int]):
         self._encode = encode
         self._token_bytes = np.array(token_bytes)
-        self._may_cut = _cut_table()
-        self._known: dict[bytes, bytes] = {}
+        self._cut_table = _cut_table()
+        self._known = np.zeros((_CACHED_SPANS, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((_CACHED_SPANS, 1 + _CACHED_IDS), np.min_scalar_type(len(token_bytes)))
 
     def token_ids(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
         data, offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[1:-1] = self._may_cut(data[:-1], data[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         spans = as_binary(data, cuts).dictionary_encode()
         packed, ends = bytes_of(self._packed_ids(spans.dictionary).take(spans.indices))
         return as_lists(packed.view(np.int32), ends[np.searchsorted(cuts, offsets)] // 4)
 
+    def _may_cut(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return self._cut_table[before.astype(np.uint16) << 8 | after]
+
     def _packed_ids(self, distinct: pa.Array) -> pa.Array:
-        spans = distinct.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._known.get, spans), object, len(spans))
-        unseen, sizes = np.flatnonzero(~packed.astype(bool)), lengths_of(distinct)
-        for start in range(0, len(unseen), _SPANS_PER_CALL):
-            some = unseen[start : start + _SPANS_PER_CALL]
-            ids = np.array(self._encode([span.decode() for span in spans[some]]), np.int32)
-            ends = np.searchsorted(offsets_from(self._token_bytes[ids]), offsets_from(sizes[some]))
-            packed[some] = as_binary(ids, 4 * ends).to_numpy(zero_copy_only=False)
-
-        # Common spans turn up early, so it is the later half of a full cache that makes room.
-        if len(self._known) > _CACHED_SPANS:
-            for _ in range(len(self._known) - _CACHED_SPANS // 2):
-                self._known.popitem()
-        short = unseen[sizes[unseen] <= _LONGEST_CACHED_BYTES]
-        self._known.update(zip(spans[short], packed[short], strict=True))
-        return pa.array(packed, pa.binary())
+        keys = _keys_of(distinct)
+        slots = _slots_of(keys, len(self._known))
+        is_new = reduce(np.bitwise_or, (self._known.take(slots, axis=0) ^ keys).T) != 0
+        seen, unseen = np.flatnonzero(~is_new), np.flatnonzero(is_new)
+        entries = self._ids.take(slots[seen], axis=0)
+        old_ids = entries[:, 1:][np.arange(_CACHED_IDS, dtype=entries.dtype) < entries[:, :1]]
+
+        new_spans = distinct.take(unseen)
+        new_ids, bounds = self._encoded(new_spans)
+        counts = np.diff(bounds)
+        fitting = np.flatnonzero((lengths_of(new_spans) < _KEY_BYTES) & (counts <= _CACHED_IDS))
+        taken, first = np.unique(slots[unseen[fitting]], return_index=True)
+        stored = fitting[first]
+        self._known[taken] = keys[unseen[stored]]
+        self._ids[taken] = np.c_[counts[stored], _rows_from(new_ids, bounds[stored], _CACHED_IDS)]
+
+        ids = np.concatenate([old_ids, new_ids], dtype=np.int32)
+        packed = as_binary(ids, 4 * offsets_from(np.append(entries[:, 0], counts)))
+        place = np.empty(len(distinct), np.int64)
+        place[np.append(seen, unseen)] = np.arange(len(distinct))
+        return packed.take(place)
+
+    def _encoded(self, spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all spans end to end, and the offsets that separate them.
+
+        A tokenizer pays for every text that it is given, so spans are joined into short phrases
+        wherever they could be cut apart again.
+        """
+        data, offsets = bytes_of(spans)
+        is_end = np.ones(len(offsets), bool)
+        is_end[1:-1] = ~self._may_cut(data[offsets[1:-1] - 1], data[offsets[1:-1]])
+        is_end[::_SPANS_PER_PHRASE] = True
+        phrases = as_binary(data, offsets[is_end]).cast(pa.string()).to_numpy(zero_copy_only=False)
+        calls = (self._encode(list(some)) for some in batched(phrases, _PHRASES_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(calls), np.int32)
+        return ids, np.searchsorted(offsets_from(self._token_bytes[ids]), offsets)
+
+
+def _keys_of(spans: pa.Array) -> np.ndarray:
+    """Each span, padded, and its length. That of a span too long for a slot is in no stored key."""
+    data, offsets = bytes_of(spans)
+    sizes = np.minimum(np.diff(offsets), _KEY_BYTES)
+    keys = _rows_from(data, offsets[:-1], _KEY_BYTES).view(np.uint64)
+    keys &= _KEY_MASKS.take(sizes, axis=0)
+    keys.view(np.uint8)[:, -1] = sizes
+    return keys
+
+
+def _slots_of(keys: np.ndarray, slots: int) -> np.ndarray:
+    mixed = np.zeros(len(keys), np.uint64)
+    for word in keys.T:
+        mixed = (mixed ^ mixed >> 32 ^ word) * _MULTIPLIER
+    return ((mixed >> 32) * slots >> 32).view(np.int64)
+
+
+def _rows_from(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The `width` values from each start on, with zeros beyond the last."""
+    return sliding_window_view(np.append(values, np.zeros(width, values.dtype)), width)[starts]

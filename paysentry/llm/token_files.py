@@ -10,6 +10,7 @@ A folder of token files holds two Parquet tables:
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -165,9 +166,9 @@ def _encoder(definition: str) -> SpanCache:
     sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
     sizes |= {n: len(t.content.encode()) for n, t in tokenizer.get_added_tokens_decoder().items()}
 
-    def encode(spans: list[str]) -> list[int]:
-        options = {"is_pretokenized": True, "add_special_tokens": False}
-        return tokenizer.encode_batch_fast([spans], **options)[0].ids
+    def encode(texts: list[str]) -> Iterator[int]:
+        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return chain.from_iterable(encoding.ids for encoding in encodings)
 
     return SpanCache(encode, [sizes.get(number, 0) for number in range(max(sizes) + 1)])
 

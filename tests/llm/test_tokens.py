@@ -81,6 +81,33 @@ def test_span_cache_stays_bounded_and_right(monkeypatch):
     assert len(cache._known) < 15
 
 
+def test_span_cache_encodes_again_only_what_fits_no_slot():
+    asked = []
+
+    def encode(texts):
+        asked.extend(texts)
+        return "".join(texts).encode()
+
+    cache, long_word = span_cache.SpanCache(encode, [1] * 256), " " + "x" * 30
+    for text in [f" one two{long_word}", f" two one{long_word} two"]:
+        assert cache.token_ids(pa.array([text])).to_pylist() == [list(text.encode())]
+    assert asked == [f" one two{long_word}", long_word]
+    assert cache.token_ids(pa.array(["", ""])).to_pylist() == [[], []]
+
+
+@pytest.mark.parametrize("slots", [1, 50, 100_000])
+def test_spans_that_share_a_slot_or_a_beginning_keep_their_own_ids(monkeypatch, slots):
+    monkeypatch.setattr(span_cache, "_CACHED_SPANS", slots)
+    tokens = read_ranks(vocabulary_path(RANKS_FILE))
+    encode = ranked_encoding(tokens).encode_ordinary
+    cache = span_cache.SpanCache(
+        lambda texts: [n for text in texts for n in encode(text)], [*map(len, tokens)]
+    )
+    alike = ["a" * size + end for size in range(30) for end in ("", "\0", "\x17", "\x18", "b")]
+    for text in [*alike, *awkward_texts()] * 2:
+        assert cache.token_ids(pa.array([text])).to_pylist() == [encode(text)], repr(text)
+
+
 def test_digests_query(spark, tiny_dir):
     encode = ranked_encoding(read_ranks(vocabulary_path(RANKS_FILE))).encode_ordinary
     expected = []
