@@ -91,10 +91,16 @@ def as_lists(items: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items)
 
 
-def as_packed(lists: pa.Array) -> pa.Array:
-    """Lists of ids as little-endian unsigned 32-bit integers, the form that trainers read."""
-    data = lists.flatten().to_numpy().astype("<u4")
-    return as_binary(data, 4 * offsets_from(lengths_of(lists)))
+def as_packed(lists: pa.Array, id_bytes: int = 4) -> pa.Array:
+    """Lists of ids as little-endian unsigned integers, the form that trainers read."""
+    data = lists.flatten().to_numpy().astype(f"<u{id_bytes}")
+    return as_binary(data, id_bytes * offsets_from(lengths_of(lists)))
+
+
+def unpacked(values: pa.Array, id_bytes: int = 4) -> pa.Array:
+    """The reverse of `as_packed`."""
+    data, offsets = bytes_of(values)
+    return as_lists(data.view(f"<u{id_bytes}"), offsets // id_bytes)
 
 
 def as_records(**fields: np.ndarray | pa.Array) -> pa.Array:

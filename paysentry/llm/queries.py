@@ -17,7 +17,7 @@ from paysentry.llm.language import fit_languages, with_language
 from paysentry.llm.mixing import plan_curriculum, schedules_in_turn, word_count
 from paysentry.llm.quality import judge_quality
 from paysentry.llm.relations import stored
-from paysentry.llm.token_files import read_token_files, tokenize, write_token_files
+from paysentry.llm.token_files import read_token_files, tokenize_to_files
 from paysentry.llm.toxicity import fit_toxicity, with_toxicity
 from paysentry.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from paysentry.session import new_workspace
@@ -131,6 +131,6 @@ def token_file_index(
     """Write all documents to token files; return each one's place and checksum as read back."""
     docs = read_table(spark, data_dir, "documents")
     folder = new_workspace(spark, "token-files")
-    write_token_files(tokenize(docs, vocabulary_path(TOKENIZER_FILE, tokenizer_dir)), folder)
+    tokenize_to_files(docs, vocabulary_path(TOKENIZER_FILE, tokenizer_dir), folder)
     read_back = read_token_files(spark, folder, packed=True)
     return read_back.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))

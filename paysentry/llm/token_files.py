@@ -9,13 +9,13 @@ A folder of token files holds two Parquet tables:
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -29,6 +29,7 @@ from paysentry.llm.batches import (
     pieces,
     piecewise,
     small_batches,
+    unpacked,
 )
 from paysentry.llm.huffman import CanonicalCode, code_lengths
 from paysentry.llm.span_cache import TEXT_BYTES_PER_PIECE, SpanCache
@@ -39,6 +40,9 @@ from paysentry.sources.folders import Folder
 
 # Bounds the table of counts that is gathered, and the code that is broadcast.
 _ID_LIMIT = 1 << 22
+_PACKED_BYTES_PER_PIECE = 1 << 18
+# A task holds a whole row group in memory, and no dictionary would shorten these values.
+_PARQUET_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.enable.dictionary": False}
 
 _CODE = "token_id long, length byte"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, checkpoints array<long>, bits binary"
@@ -50,17 +54,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame
     No special tokens are added. A null or empty text has the end id alone, and a text of any length
     is encoded in full. A column of that name is replaced and all others kept.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    if not _encodes_spans_alone(json.loads(definition)):
-        raise ValueError(f"{tokenizer_path} is not a plain byte-level tokenizer")
-    cache = per_worker(docs.sparkSession, _encoder, definition)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        lists = cache().token_ids(texts)
-        counts = lengths_of(lists)
-        ids = np.insert(lists.flatten().to_numpy(), np.cumsum(counts), end_id)
-        return as_lists(ids, offsets_from(counts + 1))
-
+    encode = _ended_encoder(docs.sparkSession, _read_definition(tokenizer_path), end_id)
     ids = piecewise(encode, whole_text(), "array<int>", TEXT_BYTES_PER_PIECE)
     return docs.withColumn("token_ids", ids)
 
@@ -76,42 +70,34 @@ def write_token_files(encoded: DataFrame, path: str, max_bits: int = 20) -> None
     negative token id is an error. Other columns are ignored, and an empty table gives an empty
     folder.
     """
-    spark = encoded.sparkSession
-    ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
-    columns = [
-        F.col("doc_id").cast("long"),
-        ids.alias("token_ids"),
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.xxhash64(ids).alias("content"),
-    ]
-    uncoded = Folder(spark, new_workspace(spark, "token-ids"))
 
-    def write(folder: str) -> None:
-        uncoded.publish(encoded.select(*columns).write.parquet)
-        lists = spark.read.parquet(uncoded.path)
-        lengths = code_lengths(_id_counts(lists), max_bits)
-        used = np.flatnonzero(lengths)
-        code_table = spark.createDataFrame(pa.table({"token_id": used, "length": lengths[used]}))
-        code_table.coalesce(1).write.parquet(f"{folder}/code")
+    def pack(lists: pa.Array) -> pa.Array:
+        _check_ids(lists.flatten().fill_null(-1).to_numpy())
+        return as_packed(lists)
 
-        code = per_worker(spark, CanonicalCode, lengths)
-        coded = piecewise(
-            lambda some: code().encode(some),
-            F.col("token_ids"),
-            "checkpoints array<long>, bits binary",
-            IDS_PER_PIECE,
-        )
-        rows = lists.withColumn("coded", coded).drop("token_ids")
-        placed = with_running(rows, ["doc_id", "content"], sums={"end": F.col("n_tokens")})
-        start = (F.col("end") - F.col("n_tokens")).alias("start")
-        placed.select("doc_id", start, "n_tokens", "coded.*").write.parquet(f"{folder}/documents")
+    lists = F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
+    _write_packed(encoded, piecewise(pack, lists, "binary", IDS_PER_PIECE), 4, path, max_bits)
 
-    try:
-        with small_batches(spark):
-            if not Folder(spark, path).publish(write):
-                raise FileExistsError(f"{path} exists already")
-    finally:
-        uncoded.discard()
+
+def tokenize_to_files(
+    docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 0, max_bits: int = 20
+) -> None:
+    """Do `tokenize` and `write_token_files` in one, treating odd rows as they do.
+
+    This is cheaper: Spark never handles single ids, only strings of as few bytes as they need.
+    """
+    definition = _read_definition(tokenizer_path)
+    possible = np.array([*Tokenizer.from_str(definition).get_vocab().values(), end_id])
+    _check_ids(possible)
+    id_bytes = np.min_scalar_type(possible.max()).itemsize
+    encode = _ended_encoder(docs.sparkSession, definition, end_id)
+    packed = piecewise(
+        lambda texts: as_packed(encode(texts), id_bytes),
+        whole_text(),
+        "binary",
+        TEXT_BYTES_PER_PIECE,
+    )
+    _write_packed(docs, packed, id_bytes, path, max_bits)
 
 
 def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
@@ -137,16 +123,50 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
     return documents.mapInArrow(decode, f"doc_id long, start long, n_tokens long, token_ids {form}")
 
 
-def _id_counts(lists: DataFrame) -> np.ndarray:
+def _write_packed(docs: DataFrame, packed: Column, id_bytes: int, path: str, max_bits: int) -> None:
+    spark, ids = docs.sparkSession, F.col("token_ids")
+    encoded = docs.select(F.col("doc_id").cast("long"), packed.alias("token_ids")).withColumns(
+        {"n_tokens": (F.length(ids) / id_bytes).cast("long"), "content": F.xxhash64(ids)}
+    )
+    uncoded = Folder(spark, new_workspace(spark, "token-ids"))
+
+    def write(folder: str) -> None:
+        uncoded.publish(encoded.write.options(**_PARQUET_OPTIONS).parquet)
+        lists = spark.read.parquet(uncoded.path)
+        lengths = code_lengths(_id_counts(lists, id_bytes), max_bits)
+        used = np.flatnonzero(lengths)
+        code_table = spark.createDataFrame(pa.table({"token_id": used, "length": lengths[used]}))
+        code_table.coalesce(1).write.parquet(f"{folder}/code")
+
+        code = per_worker(spark, CanonicalCode, lengths)
+        coded = piecewise(
+            lambda some: code().encode(unpacked(some, id_bytes)),
+            ids,
+            "checkpoints array<long>, bits binary",
+            _PACKED_BYTES_PER_PIECE,
+        )
+        rows = lists.withColumn("coded", coded).drop("token_ids")
+        placed = with_running(rows, ["doc_id", "content"], sums={"end": F.col("n_tokens")})
+        start = (F.col("end") - F.col("n_tokens")).alias("start")
+        writer = placed.select("doc_id", start, "n_tokens", "coded.*").write
+        writer.options(**_PARQUET_OPTIONS).parquet(f"{folder}/documents")
+
+    try:
+        with small_batches(spark):
+            if not Folder(spark, path).publish(write):
+                raise FileExistsError(f"{path} exists already")
+    finally:
+        uncoded.discard()
+
+
+def _id_counts(lists: DataFrame, id_bytes: int) -> np.ndarray:
     """How often each id occurs. Every task sends one count per id."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(0, np.int64)
         for batch in batches:
-            for piece in pieces(lengths_of(batch["token_ids"]), IDS_PER_PIECE):
-                ids = batch["token_ids"][piece].flatten().fill_null(-1).to_numpy()
-                if ids.min(initial=0) < 0 or ids.max(initial=0) >= _ID_LIMIT:
-                    raise ValueError(f"token ids must be from 0 to {_ID_LIMIT - 1}")
+            for piece in pieces(lengths_of(batch["token_ids"]), _PACKED_BYTES_PER_PIECE):
+                ids = unpacked(batch["token_ids"][piece], id_bytes).flatten().to_numpy()
                 earlier, totals = totals, np.bincount(ids, minlength=len(totals))
                 totals[: len(earlier)] += earlier
         used = np.flatnonzero(totals)
@@ -157,6 +177,32 @@ def _id_counts(lists: DataFrame) -> np.ndarray:
     return np.bincount(table["token_id"].to_numpy(), table["n"].to_numpy()).astype(np.int64)
 
 
+def _check_ids(ids: np.ndarray) -> None:
+    if ids.min(initial=0) < 0 or ids.max(initial=0) >= _ID_LIMIT:
+        raise ValueError(f"token ids must be from 0 to {_ID_LIMIT - 1}")
+
+
+def _read_definition(tokenizer_path: str) -> str:
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    if not _encodes_spans_alone(json.loads(definition)):
+        raise ValueError(f"{tokenizer_path} is not a plain byte-level tokenizer")
+    return definition
+
+
+def _ended_encoder(
+    spark: SparkSession, definition: str, end_id: int
+) -> Callable[[pa.Array], pa.Array]:
+    cache = per_worker(spark, _encoder, definition)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        lists = cache().token_ids(texts)
+        counts = lengths_of(lists)
+        ids = np.insert(lists.flatten().to_numpy(), np.cumsum(counts), end_id)
+        return as_lists(ids, offsets_from(counts + 1))
+
+    return encode
+
+
 def _encoder(definition: str) -> SpanCache:
     # Spark gives a task one core, and each further thread would keep memory of its own.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -14,6 +14,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql.types import ArrayType
 from tokenizers import Tokenizer
 
@@ -21,7 +22,12 @@ from paysentry.llm import queries, span_cache
 from paysentry.llm.byte_bpe import SPLIT_PATTERN, read_ranks, with_decoded, with_token_ids
 from paysentry.llm.huffman import BLOCK_IDS, CanonicalCode, code_lengths
 from paysentry.llm.queries import RANKS_FILE, TOKENIZER_FILE, vocabulary_path
-from paysentry.llm.token_files import read_token_files, tokenize, write_token_files
+from paysentry.llm.token_files import (
+    read_token_files,
+    tokenize,
+    tokenize_to_files,
+    write_token_files,
+)
 from paysentry.schemas import INT, LONG, record
 from paysentry.sources.tables import local_table
 from tests.llm.support import documents, odd_rows, with_clashing_columns
@@ -161,10 +167,15 @@ def test_every_block_decodes_from_its_checkpoint_alone(sizes, max_bits):
 
 
 @pytest.mark.usefixtures("as_at_scale")
-def test_files_hold_every_row_in_order(spark, tmp_path):
+@pytest.mark.parametrize("in_one_step", [False, True])
+def test_files_hold_every_row_in_order(spark, tmp_path, in_one_step):
     path, rows = vocabulary_path(TOKENIZER_FILE), [*enumerate(awkward_texts()), *odd_rows()]
-    encoded = tokenize(with_clashing_columns(documents(spark, rows)), path)
-    write_token_files(encoded, f"{tmp_path}/ids")
+    docs = with_clashing_columns(documents(spark, rows))
+    encoded = tokenize(docs, path)
+    if in_one_step:
+        tokenize_to_files(docs, path, f"{tmp_path}/ids")
+    else:
+        write_token_files(encoded, f"{tmp_path}/ids")
     found = tuples_of(read_token_files(spark, f"{tmp_path}/ids"), "start", "doc_id", "token_ids")
 
     encode = Tokenizer.from_file(path).encode
@@ -186,6 +197,21 @@ def test_files_of_degenerate_tables(spark, tmp_path, lists):
     assert found == [(number, ids or []) for number, ids in enumerate(lists)]
 
 
+@pytest.mark.parametrize("texts", [[], ["a"]], ids=["empty", "one text"])
+def test_an_end_id_beyond_two_bytes_is_kept_whole(spark, tmp_path, texts):
+    path = vocabulary_path(TOKENIZER_FILE)
+    tokenize_to_files(documents(spark, texts), path, f"{tmp_path}/ids", end_id=70_000)
+    expected = [[*Tokenizer.from_file(path).encode(text).ids, 70_000] for text in texts]
+    assert values_of(read_token_files(spark, f"{tmp_path}/ids"), "token_ids") == expected
+
+
+@pytest.mark.parametrize("bad_id", [None, -1, 1 << 22])
+def test_ids_out_of_range_leave_no_folder(spark, tmp_path, bad_id):
+    with pytest.raises(PythonException, match="token ids must be"):
+        write_token_files(local_table(spark, [(0, [5, bad_id])], ID_LISTS), f"{tmp_path}/ids")
+    assert not (tmp_path / "ids").exists()
+
+
 def test_tokenizers_that_look_across_words_are_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         tokenize(documents(spark, []), vocabulary_path("word_bpe_49k.json"))
