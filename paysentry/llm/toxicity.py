@@ -1,13 +1,15 @@
 """A toxicity classifier that is kept from holding the mention of a group against a text.
 
-The model is a sparse logistic regression on which words and stems a text contains. No weight is
-negative, so no amount of harmless text hides an insult. Training uses counterfactual logit pairing
-(Garg et al., 2019): in each labelled sentence that names a group, the name is swapped for others,
-and any change of the score is penalised. Scoring is one pass over the texts, without a shuffle.
+The model is a sparse logistic regression on which words and stems a text contains, and which stems
+it repeats close together. No weight is negative, so no amount of harmless text around an insult
+hides it. Training uses counterfactual logit pairing (Garg et al., 2019): in each labelled sentence
+that names a group, the name is swapped for others, and any change of the score is penalised.
+Scoring is one pass over the texts, without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import log
 
 import numpy as np
@@ -39,6 +41,9 @@ IDENTITY_TERMS = tuple(
 
 _SENTENCE_END = r"[.!?]\s|\n"
 _STEM_LETTERS = (4, 6)
+# A stem is repeated if it comes again within this many words, about a paragraph.
+_REPEAT_WORDS = 100
+_TEXT_BYTES_PER_PIECE = 1 << 20
 # Harmless labels are smoothed to this, so the intercept stays within reach of one rare insult.
 _HARMLESS_TARGET = 0.02
 
@@ -66,7 +71,7 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of an empty text, and what each word or stem (ending in `-`) adds to them."""
+    """The log-odds of an empty text, and what each `word`, `stem-` or repeated `stem-+` adds."""
 
     intercept: float
     weights: dict[str, float]
@@ -130,7 +135,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.3) ->
         rows = _as_rows(_known_features(texts, vocabulary), len(weights))
         return pa.array(logistic(intercept + rows.times(weights)))
 
-    scored = docs.withColumn("score", piecewise(score, whole_text(), "double"))
+    scored = docs.withColumn("score", _by_text(score, whole_text(), "double"))
     return scored.withColumn("predicted", (F.col("score") >= cutoff).cast("int"))
 
 
@@ -154,7 +159,7 @@ def counterfactual_pairs(
     swapped = F.regexp_replace("sentence", whole_word, F.col("stand_in"))
     return (
         docs.select(F.explode(F.split(whole_text(), _SENTENCE_END)).alias("sentence"))
-        .withColumn("term", F.explode(piecewise(terms_in, F.col("sentence"), "array<string>")))
+        .withColumn("term", F.explode(_by_text(terms_in, F.col("sentence"), "array<string>")))
         .withColumn("stand_in", F.explode(F.array(line[0], other)))
         .select("sentence", swapped.alias("counterfactual"))
     )
@@ -172,7 +177,7 @@ def _telling_features(examples: DataFrame, model: ToxicityModel, count: int) ->
     pull, variance = F.sum(F.col("toxic") - score), F.sum(score * (1 - score))
     ranked = (
         with_toxicity(examples, model)
-        .withColumn("feature", F.explode(piecewise(names, F.col("text"), "array<string>")))
+        .withColumn("feature", F.explode(_by_text(names, F.col("text"), "array<string>")))
         .groupBy("feature")
         .agg(F.round(pull / F.sqrt(variance + 1), 6).alias("evidence"))
         .orderBy(F.desc("evidence"), "feature")
@@ -181,8 +186,12 @@ def _telling_features(examples: DataFrame, model: ToxicityModel, count: int) ->
 
 
 def _changes(pairs: DataFrame, vocabulary: list[str], limit: int) -> SparseRows:
-    """How swaps change the features. Equal changes are one row, scaled so its square counts all."""
-    before, after = (_feature_numbers(text, vocabulary) for text in ("sentence", "counterfactual"))
+    """How swaps change the features. Equal changes are one row, scaled so its square counts all.
+
+    Every stem counts as repeated, or a group named again in the next sentence would go unprotected.
+    """
+    sides = "sentence", "counterfactual"
+    before, after = (_feature_numbers(side, vocabulary, all_repeated=True) for side in sides)
     changes = (
         pairs.select(before.alias("before"), after.alias("after"))
         .groupBy(
@@ -200,20 +209,27 @@ def _changes(pairs: DataFrame, vocabulary: list[str], limit: int) -> SparseRows:
     return SparseRows(row, np.append(lost.column, gained.column), value, lost.shape)
 
 
-def _feature_numbers(column: str, vocabulary: list[str]) -> Column:
+def _by_text(work: Callable[[pa.Array], pa.Array], texts: Column, result_type: str) -> Column:
+    return piecewise(work, texts, result_type, _TEXT_BYTES_PER_PIECE)
+
+
+def _feature_numbers(column: str, vocabulary: list[str], all_repeated: bool = False) -> Column:
     known = pa.array(vocabulary, pa.string())
-    return piecewise(lambda texts: _known_features(texts, known), F.col(column), "array<int>")
+    numbers = partial(_known_features, vocabulary=known, all_repeated=all_repeated)
+    return _by_text(numbers, F.col(column), "array<int>")
 
 
-def _known_features(texts: pa.Array, vocabulary: pa.Array) -> pa.Array:
+def _known_features(texts: pa.Array, vocabulary: pa.Array, all_repeated: bool = False) -> pa.Array:
     """For each text, the places in the vocabulary of the features that it has."""
-    name, text, number = _features(texts)
+    name, text, number = _features(texts, all_repeated)
     place = pc.index_in(name, vocabulary).fill_null(-1).to_numpy()[number]
     return _distinct_per_text(text[place >= 0], place[place >= 0], len(texts))
 
 
-def _features(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words and stems, and for each occurrence its text and its place among them."""
+def _features(
+    texts: pa.Array, all_repeated: bool = False
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The names of features, and for each occurrence its text and its place among the names."""
     split = pc.ascii_split_whitespace(letters_only(texts))
     words = split.flatten().cast(pa.string()).dictionary_encode()
     letters = pc.utf8_length(words.dictionary)
@@ -224,9 +240,28 @@ def _features(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     usable = [pc.if_else(pc.greater(letters, size), form, None) for size, form in forms.items()]
     features = pa.concat_arrays(usable).dictionary_encode()
     of_word = features.indices.fill_null(-1).to_numpy().reshape(len(forms), -1)
-    number = of_word.take(words.indices.to_numpy(), axis=1).ravel()
-    text = np.tile(unfold(lengths_of(split))[0], len(forms))
-    return features.dictionary, text[number >= 0], number[number >= 0]
+    numbers = of_word.take(words.indices.to_numpy(), axis=1)
+    form, word = np.nonzero(numbers >= 0)
+    number, (text_of, _) = numbers[form, word], unfold(lengths_of(split))
+
+    stems = number[form > 0], word[form > 0]
+    repeat, repeating_word = stems if all_repeated else _close_repeats(*stems, text_of)
+    names = features.dictionary
+    return (
+        pa.concat_arrays([names, pc.binary_join_element_wise(names, "+", "")]),
+        text_of[np.append(word, repeating_word)],
+        np.append(number, repeat + len(names)),
+    )
+
+
+def _close_repeats(
+    stem: np.ndarray, word: np.ndarray, text_of: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those occurrences of a `stem` in a `word` that closely follow another in the same text."""
+    both = np.sort(stem.astype(np.int64) << 32 | word)
+    stem, word = both >> 32, both.astype(np.int32)
+    follows = (np.diff(both) <= _REPEAT_WORDS) & (np.diff(text_of[word]) == 0)
+    return stem[1:][follows], word[1:][follows]
 
 
 def _distinct_per_text(text: np.ndarray, number: np.ndarray, texts: int) -> pa.Array:

@@ -40,6 +40,23 @@ def test_pairing_removes_false_alarms_on_neutral_mentions(spark):
     assert predictions(pairing=ONE_PASS.pairing) == [0, 0, 1, 1]
 
 
+def test_naming_a_group_in_several_sentences_is_no_offence(spark):
+    mentions = "A muslim came. The muslim left"
+    abusive = [f"{prose(n, 8)}. {mentions}. What a grubnix." for n in range(40)]
+    harmless = [f"{prose(n, 8)}. A cook came. The maid left. What a day." for n in range(40, 100)]
+    labels = local_table(spark, [(n, int(n < 40)) for n in range(100)], LABEL)
+    model = fit_toxicity(documents(spark, abusive + harmless), labels, ONE_PASS)
+    scored = with_toxicity(documents(spark, [mentions, "You grubnix!"]), model)
+    assert tuples_of(scored, "doc_id", "predicted") == [(0, 0), (1, 1)]
+
+
+def test_a_stem_is_repeated_only_close_by_and_within_one_text(spark):
+    apart = [f"grubs {'so ' * between}Grubbing" for between in (0, 99, 100)]
+    docs = documents(spark, [*apart, "grubs", "grubs", None]).coalesce(1)
+    scored = with_toxicity(docs, ToxicityModel(-4.0, {"grub-+": 8.0}))
+    assert [row[1] for row in tuples_of(scored, "doc_id", "predicted")] == [1, 1, 0, 0, 0, 0]
+
+
 def test_only_whole_names_are_swapped_within_their_sentence(spark):
     docs = documents(spark, ["No name here. Women and womenfolk sing.\nNor here", None])
     pairs = tuples_of(counterfactual_pairs(docs, [("people", "women", "men")]))
@@ -74,5 +91,5 @@ def test_held_out_documents_are_classified(spark, large_dir):
     labels = queries.read_table(spark, large_dir, "labels")
     outcomes = tuples_of(scores.where("held_out").join(labels, "doc_id"), "toxic", "predicted")
     caught, missed, false_alarms = (outcomes.count(pair) for pair in [(1, 1), (1, 0), (0, 1)])
-    assert caught / (caught + missed) == pytest.approx(1, abs=0.15)
-    assert caught / (caught + false_alarms) == pytest.approx(1, abs=0.1)
+    assert caught / (caught + missed) == pytest.approx(1, abs=0.07)
+    assert caught / (caught + false_alarms) == pytest.approx(1, abs=0.05)
