@@ -2,11 +2,15 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of
 tables. All but the last return rows of `documents`, unchanged.
+
+Stages that send texts to Python lower the session's Arrow batch size, to save executor memory. The
+setting stays, because their rows are computed only after they return.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysentry.llm.batches import use_small_batches
 from paysentry.llm.byte_bpe import read_ranks, with_token_ids
 from paysentry.llm.jaccard_join import drop_near_duplicates
 from paysentry.llm.language import fit_languages, keep_languages
@@ -27,11 +31,13 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     A document's own label is not held against it. If no document has a label, none is kept.
     """
+    use_small_batches(spark)
     return keep_languages(docs, fit_languages(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of copies, once. Rows without words or an id all stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -46,6 +52,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Sorting by `shard`, `split` and `row` restores the order of the files that the rows came from. A
     null text has no ids, and other columns are dropped.
     """
+    use_small_batches(spark)
     tokens = read_ranks(vocabulary_path(RANKS_FILE))
     place = {
         "shard": F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("int"),

@@ -44,11 +44,16 @@ def per_worker[Built](
     return built
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, have the session send Python no more than a piece at a time."""
+    spark.conf.set(_BATCH_BYTES_SETTING, PIECE_BYTES)
+
+
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
     """Have jobs that run within a block send Python no more than a piece at a time."""
     before = spark.conf.get(_BATCH_BYTES_SETTING)
-    spark.conf.set(_BATCH_BYTES_SETTING, PIECE_BYTES)
+    use_small_batches(spark)
     try:
         yield
     finally:
