@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 import pandas as pd
@@ -15,9 +16,9 @@ from paysentry.functions.arrival_sums import sum_earlier_arrivals
 from paysentry.operators import frames
 from paysentry.operators.features import rolling_features_sql, with_frames, with_rolling_features
 from paysentry.operators.frames import Frame
-from paysentry.operators.ordered import Slices, with_running
+from paysentry.operators.ordered import Slices, with_rank, with_running
 from paysentry.plans.export import TABLES, read_table
-from paysentry.schemas import LONG, ROLLING_FEATURES, TEXT, record
+from paysentry.schemas import LONG, ROLLING_FEATURES, TEXT, TIME, record
 from paysentry.sources.tables import local_table
 from tests.support import at, plan_of, table, tuples_of, values_of
 
@@ -43,6 +44,20 @@ def test_one_hot_group_is_cut_into_even_slices(spark):
     assert len(values_of(sizes, "count")) == 8 and max(values_of(sizes, "count")) < 1_600
 
 
+@pytest.mark.usefixtures("spread_out")
+def test_times_order_and_group_rows_across_slices(spark):
+    # The clocks of the session's zone go back within these hours.
+    start = datetime(2024, 11, 3, 3, tzinfo=UTC)
+    steps = [timedelta(minutes=30 * (n // 2), microseconds=n % 2) for n in range(12)]
+    moments = [None, *(start + step for step in steps)]
+    rows = [(moment, n) for moment in moments for n in range(20)]
+    frame = local_table(spark, rows[::-1], record(moment=TIME, n=LONG))
+    overall = with_rank(frame, "rank", ["moment", "n"])
+    per_moment = with_rank(frame, "rank", ["n"], partition_by=["moment"])
+    assert tuples_of(overall) == [(*row, rank) for rank, row in enumerate(rows, start=1)]
+    assert tuples_of(per_moment) == [(moment, n, n + 1) for moment, n in rows]
+
+
 @pytest.fixture(params=["blocks", "crowded", "all crowded", "one window"])
 def add_features(request, monkeypatch):
     """Each of the ways in which rolling features are computed."""

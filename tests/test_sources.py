@@ -65,6 +65,15 @@ def test_store_keeps_the_first_arrival_of_each_exact_id(spark, open_store):
     assert tuples_of(open_store().read(at(0.000001)), "event_time") == [(at(0.000001),)]
 
 
+@pytest.mark.usefixtures("spread_out")
+def test_a_batch_of_many_slices_is_numbered_by_a_time_of_arrival(spark, tmp_path):
+    store = transaction_store(spark, str(tmp_path))
+    batch = offers(spark, *((f"t{n}", -n, n * 0.000001) for n in range(40)))
+    store.insert(batch, ["event_time", "message_id"])
+    numbered = tuples_of(store.read(), "id", "transaction_id")
+    assert numbered == [(n + 1, f"t{n}") for n in range(40)]
+
+
 def test_replayed_batch_reports_its_rows_again_without_adding_them(spark, open_store):
     batch = offers(spark, ("a", 1, 0))
     tries = [open_store().insert(batch, "message_id", "batch-1") for _ in range(2)]
