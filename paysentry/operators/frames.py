@@ -2,18 +2,20 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paysentry.functions.fields import all_of, salt
+from paysentry.functions.fields import salt
 from paysentry.functions.numbers import floor_div
 from paysentry.functions.times import HOUR
 from paysentry.session import few_rows, shuffle_tasks, small_task_rows
 
 MAX_LISTED_KEYS = 1_000
 
-_MAX_BLOCK_ROWS = 2_000_000
+# A task holds its rows once for each sort, and every frame takes three sorts.
+_TASK_ROWS = 125_000
 _SAMPLES_PER_CROWD = 50
 
 
@@ -38,30 +40,47 @@ def with_trailing_sums(
     Frames go by `event_time` in whole seconds. Null keys match each other, and rows without a time
     form a frame of their own. Measures must not be null. A known `row_count` saves counting.
 
-    Each key's rows are split into blocks of time, and all frames come from a single shuffle. A key
-    that crowds even one block is first summed per second, which bounds its blocks by their length,
-    and its sums are joined back under a salt, which spreads a single crowded second.
+    Each key's rows are split into blocks of time, and all frames come from a single shuffle, whose
+    number of tasks follows the number of rows. A key that crowds even one block is first summed per
+    second, which bounds its blocks by their length, and its sums are joined back under a salt,
+    which spreads a single crowded second.
     """
     reach = max(frame.seconds for frame in frames.values())
     block = 2 * max(reach, HOUR)
+    row_count = rows.count() if row_count is None else row_count
+    tasks = ceil(row_count * (block + reach) / block / _TASK_ROWS)
     measured = rows.withColumns({"_second": F.unix_seconds("event_time"), **measures})
     columns = [*rows.columns, *frames]
 
     def with_sums(part: DataFrame) -> DataFrame:
-        return _with_sums(_in_blocks(part, key, block, reach), key, list(measures), frames)
+        blocks = _spread(_in_blocks(part, key, block, reach), "_digest", tasks)
+        return _with_sums(blocks, key, list(measures), frames)
 
-    crowded = _is_crowded(measured, key, block, rows.count() if row_count is None else row_count)
+    crowded = _is_crowded(measured, key, block, row_count)
     if crowded is None:
         return with_sums(measured).select(*columns)
 
     within = dict.fromkeys(name for frame in frames.values() for name in frame.within)
-    cell_keys = [key, *within, "_second", "_salt"]
     crowd = measured.where(crowded).withColumn("_salt", salt(row_id))
-    cells = crowd.groupBy(*cell_keys).agg(*(F.sum(name).alias(name) for name in measures))
-    sums = with_sums(cells).select(F.struct(*cell_keys).alias("_cell"), *frames)
-    same_cell = all_of(F.col(name).eqNullSafe(F.col("_cell")[name]) for name in cell_keys)
+    cells = crowd.groupBy(key, *within, "_second").agg(
+        F.collect_set("_salt").alias("_salts"), *(F.sum(name).alias(name) for name in measures)
+    )
+    cell = F.struct(key, *within, "_second", "_salt").alias("_cell")
+    sums = with_sums(cells).withColumn("_salt", F.explode("_salts")).select(cell, *frames)
+    framed = _spread(crowd.select("*", cell), "_cell", tasks)
+    framed = framed.join(_spread(sums, "_cell", tasks), "_cell")
     others = with_sums(measured.where(~crowded))
-    return others.select(*columns).union(crowd.join(sums, same_cell).select(*columns))
+    return others.select(*columns).union(framed.select(*columns))
+
+
+def _spread(rows: DataFrame, by: str, tasks: int) -> DataFrame:
+    """Shuffle the rows to at least so many tasks. If one is enough, their number is left to Spark.
+
+    Spark itself would size them by compressed bytes, which say little about the memory of sorts.
+    """
+    if tasks <= 1:
+        return rows.repartition(by)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), by)
 
 
 def _is_crowded(rows: DataFrame, key: str, block: int, row_count: int) -> Column | None:
@@ -72,7 +91,7 @@ def _is_crowded(rows: DataFrame, key: str, block: int, row_count: int) -> Column
     """
     spark = rows.sparkSession
     quarter_task = row_count // (4 * shuffle_tasks(spark))
-    limit = min(max(small_task_rows(spark), quarter_task), _MAX_BLOCK_ROWS)
+    limit = min(max(small_task_rows(spark), quarter_task), _TASK_ROWS)
     if row_count <= limit:
         return None
     fraction = min(1.0, _SAMPLES_PER_CROWD / limit)
@@ -103,7 +122,6 @@ def _in_blocks(rows: DataFrame, key: str, block: int, reach: int) -> DataFrame:
         rows.withColumn("_lent", F.explode(copies))
         .withColumns({"_block": number, "_order": F.coalesce(second, F.lit(0))})
         .withColumn("_digest", F.xxhash64(key, "_block"))
-        .repartition("_digest")
     )
 
 

@@ -134,6 +134,44 @@ def test_copies_of_one_payment_are_spread_over_tasks(spark):
     assert per_task.total() == 10_000 and max(per_task.values()) < 3_000
 
 
+def numbered_payments(spark, count, user, second):
+    """So many equal payments, whose user and second follow from their number `id`."""
+    return spark.range(count).select(
+        "id",
+        user.cast("string").alias("user_id"),
+        F.timestamp_seconds(second).alias("event_time"),
+        F.lit(2.0).alias("transaction_amount"),
+        F.lit(0.9).alias("risk_score"),
+    )
+
+
+@pytest.fixture
+def largest_block(monkeypatch):
+    """Gives the most rows that had to be sorted together for any frame so far."""
+    seen, with_sums = [], frames._with_sums
+    monkeypatch.setattr(frames, "_with_sums", lambda b, *a: seen.append(b) or with_sums(b, *a))
+    return lambda: max(n for b in seen for n in values_of(b.groupBy("_digest").count(), "count"))
+
+
+def test_more_payments_make_more_tasks_and_not_larger_ones(spark):
+    def largest_task(count):
+        payments = numbered_payments(spark, count, F.col("id"), F.col("id"))
+        framed = with_frames(payments, "id", {"day": Frame(86_400)})
+        return max(values_of(framed.groupBy(F.spark_partition_id()).count(), "count"))
+
+    count = 125_000 * spark.sparkContext.defaultParallelism
+    assert largest_task(3 * count) < 1.2 * largest_task(count)
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_a_busy_users_block_has_one_row_per_second(spark, largest_block):
+    payments = numbered_payments(spark, 5_000, F.lit("hot"), F.col("id") % 50)
+    framed = with_frames(payments, "id", {"day": Frame(86_400)})
+    counts = tuples_of(framed, "id", "day.payments")
+    assert counts == [(n, 100 * (n % 50 + 1)) for n in range(5_000)]
+    assert largest_block() == 50
+
+
 def test_all_frames_come_from_one_shuffle(spark, tiny_dir):
     payments = read_table(spark, tiny_dir, "payments")
     wanted = {"short": Frame(600, within=["device_type"]), "long": Frame(86_400)}
