@@ -172,6 +172,17 @@ def test_a_busy_users_block_has_one_row_per_second(spark, largest_block):
     assert largest_block() == 50
 
 
+@pytest.mark.usefixtures("spread_out")
+def test_many_batches_do_not_enlarge_a_busy_users_block(spark, largest_block):
+    payments = numbered_payments(spark, 5_000, F.lit("hot"), F.col("id") % 50)
+    batched = payments.withColumn("batch_no", F.nullif(F.floor(F.col("id") / 100), F.lit(0)))
+    wanted = {"full": Frame(600), "batch": Frame(600, within=["batch_no"]), "short": Frame(0)}
+    framed = with_frames(batched, "id", wanted)
+    counts = tuples_of(framed, "id", *(F.col(name)["payments"].alias(name) for name in wanted))
+    assert counts == [(n, 100 * (n % 50 + 1), 2 * (n % 50 + 1), 100) for n in range(5_000)]
+    assert largest_block() == 50
+
+
 def test_all_frames_come_from_one_shuffle(spark, tiny_dir):
     payments = read_table(spark, tiny_dir, "payments")
     wanted = {"short": Frame(600, within=["device_type"]), "long": Frame(86_400)}
