@@ -1,7 +1,9 @@
 """Tables, stores, topics and the database."""
 
 import re
+from contextlib import contextmanager
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,6 +145,35 @@ def test_rows_that_a_retried_task_staged_twice_are_inserted_once(spark, monkeypa
     assert values_of(store.read(), "transaction_id") == ["a", "b"]
 
 
+@pytest.mark.parametrize("keep_ids", [False, True])
+def test_the_database_takes_a_batch_in_order_without_sorting_its_text(spark, monkeypatch, keep_ids):
+    """Whether a sort spills, and so fails, depends on free memory. The plans show any sort."""
+    store = DatabaseStore(spark, Database.from_session(spark), "payments", TRANSACTION)
+    plans, transaction = [], store._transaction
+
+    @contextmanager
+    def recording_plans():
+        def update(step):
+            statement.executeUpdate(step)
+            last_plan = "VALUES SYSCS_UTIL.SYSCS_GET_RUNTIMESTATISTICS()"
+            if step.startswith('INSERT INTO "payments" '):
+                plans.extend(database._first_row(statement, last_plan))
+
+        with transaction() as statement:
+            statement.execute("CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)")
+            yield SimpleNamespace(executeUpdate=update, executeQuery=statement.executeQuery)
+
+    monkeypatch.setattr(store, "_transaction", recording_plans)
+    batch = offers(spark, ("a", 3, 0), ("霧", 1, 0), ("", 2, 0))
+    if keep_ids:
+        store.adopt(batch.withColumns({"id": batch.message_id, "created_at": batch.event_time}))
+    else:
+        store.insert(batch, "message_id")
+    assert tuples_of(store.read(), "id", "transaction_id") == [(1, "霧"), (2, ""), (3, "a")]
+    (plan,) = plans
+    assert "Scan ResultSet" in plan and "Sort ResultSet" not in plan
+
+
 def test_split_write_fills_in_only_the_side_that_is_missing(spark, tmp_path):
     even, odd = (BatchTable(spark, f"{tmp_path}/{name}", record(id=LONG)) for name in ("e", "o"))
     even.append(spark.range(0, 4, 2), "first")
