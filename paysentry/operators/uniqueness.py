@@ -32,12 +32,14 @@ def first_unstored(
     """The first arrival of each key that isn't in `stored`, whose keys are unique.
 
     If `key_bytes`, the measured size of the rows' keys, is small, the keys travel to the store,
-    which is then only scanned. Otherwise the keys of both sides are shuffled.
+    which is then only scanned, and rows that it holds are dropped before any shuffle. Otherwise the
+    keys of both sides are shuffled, after the copies of a hot key have been thinned out.
     """
     known = stored.select(key)
-    if key_bytes <= MAX_BROADCAST_BYTES:
-        known = F.broadcast(known.join(F.broadcast(rows.select(key)), key, "left_semi"))
-    return first_arrivals(rows, key, arrival).join(known, key, "left_anti")
+    if key_bytes > MAX_BROADCAST_BYTES:
+        return first_arrivals(rows, key, arrival).join(known, key, "left_anti")
+    known = known.join(F.broadcast(rows.select(key)), key, "left_semi")
+    return first_arrivals(rows.join(F.broadcast(known), key, "left_anti"), key, arrival)
 
 
 def first_per_transaction(payments: DataFrame) -> DataFrame:

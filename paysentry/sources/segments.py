@@ -18,7 +18,7 @@ from datetime import date
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -113,41 +113,38 @@ class Segments:
         return after
 
     def write(
-        self, rows: DataFrame, row_counts: dict[int, int], batch: str | None, part: Column | int = 0
+        self,
+        rows: DataFrame,
+        row_counts: dict[int, int],
+        batch: str | None,
+        part: Column | int = 0,
+        *,
+        indexed: bool = True,
     ) -> list[Segment]:
-        """Write, in one pass, a segment for each whole number `part` in `row_counts`."""
+        """Write, in one pass, a segment for each whole number `part` in `row_counts`.
+
+        Segments that aren't `indexed` here must be given to `index` before they are committed.
+        """
         bits = max(0, (max(row_counts.values()) - 1) // KEYS_PER_BUCKET).bit_length()
-        parted = rows.withColumn(_PART, F.lit(part).cast("long"))
-        dated = conform(parted, record(self._schema, **{_PART: LONG}))
+        part = F.lit(part).cast("long")
+        dated = conform(rows.withColumn(_PART, part), record(self._schema, **{_PART: LONG}))
         dated = dated.withColumn("event_date", utc_date(self._time))
-        keys = parted.select(_PART, F.xxhash64(self._key).alias("digest"), self._key)
-        keys = keys.withColumn("bucket", F.pmod("digest", F.lit(1 << bits)))
-        layouts = {
-            "rows": (dated, "event_date", self._time),
-            "keys": (keys.repartition(_PART, "bucket"), "bucket", "digest"),
-        }
-        staged = self._folder.hidden().create()
-
-        def stage(kind: str, frame: DataFrame, folder_by: str, sort_by: str) -> None:
-            writer = frame.sortWithinPartitions(_PART, folder_by, sort_by).write
-            writer.partitionBy(_PART, folder_by).parquet((staged / kind).path)
-
+        writers = {"rows": _writer(dated, "event_date", self._time)}
+        if indexed:
+            writers["keys"] = self._key_writer(rows, part, bits)
+        names = {number: uuid4().hex for number in sorted(row_counts)}
+        self._publish(writers, names)
         segments = []
-        try:
-            side_by_side(self._spark, [partial(stage, k, *layout) for k, layout in layouts.items()])
-            for number, row_count in sorted(row_counts.items()):
-                name = uuid4().hex
-                folders = {kind: self._folder / f"{kind}/segment={name}" for kind in layouts}
-                for kind, folder in folders.items():
-                    folder.parent().create()
-                    (staged / f"{kind}/{_PART}={number}").move_to(folder)
-                self._own_folders[name] = list(folders.values())
-                dates = folders["rows"].labels("event_date")
-                segments.append(Segment(name, row_count, dates, bits, batch))
-        finally:
-            staged.discard()
+        for number, name in names.items():
+            dates = (self._folder / f"rows/segment={name}").labels("event_date")
+            segments.append(Segment(name, row_counts[number], dates, bits, batch))
         return segments
 
+    def index(self, segment: Segment) -> None:
+        """Write a segment's keys from its own files, so that its rows aren't computed again."""
+        writer = self._key_writer(self.read([segment]), F.lit(0), segment.bucket_bits)
+        self._publish({"keys": writer}, {0: segment.name})
+
     def read(self, segments: Iterable[Segment], since: date | None = None) -> DataFrame:
         """The rows of some segments with their `event_date`. Dates before `since` aren't opened."""
         paths = []
@@ -189,6 +186,26 @@ class Segments:
             if name not in listed
         ]
 
+    def _key_writer(self, rows: DataFrame, part: Column, bits: int) -> DataFrameWriter:
+        keys = rows.select(part.alias(_PART), F.xxhash64(self._key).alias("digest"), self._key)
+        keys = keys.withColumn("bucket", F.pmod("digest", F.lit(1 << bits)))
+        return _writer(keys.repartition(_PART, "bucket"), "bucket", "digest")
+
+    def _publish(self, writers: dict[str, DataFrameWriter], names: dict[int, str]) -> None:
+        """Write each kind of folder out of sight, and move each part to the segment of its name."""
+        staged = self._folder.hidden().create()
+        writes = [partial(writer.parquet, (staged / kind).path) for kind, writer in writers.items()]
+        try:
+            side_by_side(self._spark, writes)
+            for kind in writers:
+                (self._folder / kind).create()
+                for number, name in names.items():
+                    folder = self._folder / f"{kind}/segment={name}"
+                    (staged / f"{kind}/{_PART}={number}").move_to(folder)
+                    self._own_folders.setdefault(name, []).append(folder)
+        finally:
+            staged.discard()
+
     def _read(self, kind: str, paths: Sequence[str], schema: StructType) -> DataFrame:
         if not paths:
             return local_table(self._spark, [], schema)
@@ -198,3 +215,7 @@ class Segments:
 
     def _manifest_folder(self, version: int) -> Folder:
         return self._folder / f"manifest/version={version:010d}"
+
+
+def _writer(rows: DataFrame, folder_by: str, sort_by: str) -> DataFrameWriter:
+    return rows.sortWithinPartitions(_PART, folder_by, sort_by).write.partitionBy(_PART, folder_by)

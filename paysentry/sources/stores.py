@@ -4,7 +4,6 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 from math import ceil, log
 from uuid import uuid4
 
@@ -18,7 +17,7 @@ from paysentry.functions.times import as_utc, utc_now
 from paysentry.operators.ordered import with_running
 from paysentry.operators.uniqueness import Arrival, arrival_columns, first_unstored
 from paysentry.schemas import ALERT, LONG, TEXT, TIME, TRANSACTION, record
-from paysentry.session import cached, few_rows, side_by_side
+from paysentry.session import cached, few_rows
 from paysentry.sources.segments import Manifest, Segment, Segments
 from paysentry.sources.tables import BATCH
 
@@ -143,15 +142,11 @@ class UniqueTable:
         return fresh
 
     def _unstored(self, rows: DataFrame, arrival: Arrival, table: Manifest) -> DataFrame:
-        sought, (key_bytes,) = side_by_side(
-            self.spark,
-            [
-                partial(few_rows, rows.select(F.xxhash64(self._key)), _MAX_LOOKUPS),
-                rows.agg(sum_or_zero(broadcast_bytes(self._key))).first,
-            ],
-        )
-        if sought == []:
+        count, key_bytes = rows.agg(F.count("*"), sum_or_zero(broadcast_bytes(self._key))).first()
+        if not count:
             return rows
+        hashes = rows.select(F.xxhash64(self._key))
+        sought = few_rows(hashes, _MAX_LOOKUPS) if count <= _MAX_LOOKUPS else None
         digests = sought and sorted({digest for (digest,) in sought})
         stored = self.segments.keys(table.segments, digests)
         return first_unstored(rows, stored, self._key, arrival, key_bytes)
@@ -173,15 +168,16 @@ class UniqueTable:
         count, names = sum(s.row_count for s in old), {s.name for s in old}
         files = ceil(count / ROWS_PER_FILE)
         rows = self.segments.read(old).repartitionByRange(files, self._time, self._key)
-        merged = self.segments.write(rows, {0: count}, batch=None)
+        (merged,) = self.segments.write(rows, {0: count}, batch=None, indexed=False)
         try:
             if check:
-                check(self.segments.read(merged).drop(BATCH))
+                check(self.segments.read([merged]).drop(BATCH))
+            self.segments.index(merged)
         except Exception:
-            self.segments.discard(merged)
+            self.segments.discard([merged])
             raise
         others = [segment for segment in before.segments if segment.name not in names]
-        return self.segments.commit(before, segments=[*merged, *others])
+        return self.segments.commit(before, segments=[merged, *others])
 
 
 class Store(UniqueTable):

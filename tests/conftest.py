@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from paysentry.session import build_session
 from tests.awkward_export import write_awkward_export
@@ -68,6 +69,19 @@ def spread_out(spark):
         yield
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """The path and the DataFrame of every Parquet write, in the order in which they begin."""
+    seen, parquet = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        seen.append((path, writer._df))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return seen
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")

@@ -121,6 +121,54 @@ def test_compaction_survives_a_crash_and_spares_other_runs_files(spark, tmp_path
     assert_same_rows(rows_of(store.read()), before)
 
 
+def test_compaction_indexes_the_merged_files_once_they_pass(spark, tmp_path, writes):
+    store = Store(spark, str(tmp_path), TRANSACTION, retention_seconds=0)
+    history = offers(spark, ("a", 1, 0), ("a", 2, 0), ("", 3, -1), (None, 4, 0))
+    store.adopt(history.withColumn("id", F.col("message_id")), apart_by=F.col("id"))
+    before = rows_of(store.read())
+    writes.clear()
+    with pytest.raises(RehearsedFailure):
+        store.compact(check=fail)
+    assert store.segments.unlisted() == []
+
+    store.compact()
+    (index,) = (frame for path, frame in writes if path.endswith("/keys"))
+    assert sorted(index.inputFiles()) == sorted(store.read().inputFiles())
+    assert plan_of(index).count("Exchange") == 1
+    assert values_of(store.keys(), "transaction_id") == [None, "", "a", "a"]
+    assert_same_rows(rows_of(store.read()), before)
+
+
+def test_compaction_that_cannot_index_leaves_the_store_as_it_was(spark, tmp_path, monkeypatch):
+    store = transaction_store(spark, str(tmp_path))
+    store.insert(offers(spark, ("a", 1, 0)), "message_id")
+    before = store.segments.manifest()
+    monkeypatch.setattr(store.segments, "index", fail)
+    with pytest.raises(RehearsedFailure):
+        store.compact()
+    assert store.segments.manifest() == before and store.segments.unlisted() == []
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_stored_ids_or_else_copies_are_dropped_before_the_shuffle(spark, broadcast):
+    stored = offers(spark, ("a", 1, 0), (None, 2, 0))
+    rows = offers(spark, *((t, 9 - n, 0) for n, t in enumerate(["a", "", None] * 2)))
+    key_bytes = 0 if broadcast else uniqueness.MAX_BROADCAST_BYTES + 1
+    fresh = uniqueness.first_unstored(rows, stored, "transaction_id", "message_id", key_bytes)
+    before_the_shuffle = plan_of(fresh).partition("partial_min_by")[2]
+    assert ("LeftAnti" in before_the_shuffle) == broadcast
+    assert tuples_of(fresh, "transaction_id", "message_id") == [(None, 4), ("", 5)]
+
+
+def test_a_batch_too_large_for_lookups_is_sized_in_one_pass(spark, tmp_path, monkeypatch):
+    store = transaction_store(spark, str(tmp_path))
+    store.insert(offers(spark, ("a", 1, 0)), "message_id")
+    monkeypatch.setattr(stores, "_MAX_LOOKUPS", 1)
+    monkeypatch.setattr(stores, "few_rows", fail)
+    added = store.insert(offers(spark, ("a", 2, 0), ("b", 3, 0)), "message_id")
+    assert values_of(added.rows, "transaction_id") == ["b"]
+
+
 def test_a_second_writer_is_noticed(spark, tmp_path):
     first, second = (transaction_store(spark, str(tmp_path)).segments for _ in range(2))
     seen = first.manifest()
