@@ -120,10 +120,12 @@ class Segments:
         part: Column | int = 0,
         *,
         indexed: bool = True,
+        keys_from: DataFrame | None = None,
     ) -> list[Segment]:
         """Write, in one pass, a segment for each whole number `part` in `row_counts`.
 
         Segments that aren't `indexed` here must be given to `index` before they are committed.
+        `keys_from` may give the keys and parts of `rows` in a form that is cheaper to compute.
         """
         bits = max(0, (max(row_counts.values()) - 1) // KEYS_PER_BUCKET).bit_length()
         part = F.lit(part).cast("long")
@@ -131,7 +133,7 @@ class Segments:
         dated = dated.withColumn("event_date", utc_date(self._time))
         writers = {"rows": _writer(dated, "event_date", self._time)}
         if indexed:
-            writers["keys"] = self._key_writer(rows, part, bits)
+            writers["keys"] = self._key_writer(rows if keys_from is None else keys_from, part, bits)
         names = {number: uuid4().hex for number in sorted(row_counts)}
         self._publish(writers, names)
         segments = []

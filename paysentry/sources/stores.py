@@ -15,7 +15,7 @@ from paysentry.functions.fields import broadcast_bytes
 from paysentry.functions.numbers import sum_or_zero
 from paysentry.functions.times import as_utc, utc_now
 from paysentry.operators.ordered import with_running
-from paysentry.operators.uniqueness import Arrival, arrival_columns, first_unstored
+from paysentry.operators.uniqueness import Arrival, arrival_columns, first_arrivals, first_unstored
 from paysentry.schemas import ALERT, LONG, TEXT, TIME, TRANSACTION, record
 from paysentry.session import cached, few_rows
 from paysentry.sources.segments import Manifest, Segment, Segments
@@ -39,6 +39,11 @@ class Insertion:
     rows: DataFrame
     batch_key: str
     replayed: bool
+    known_count: int | None = None
+
+    def count(self) -> int:
+        """How many rows were added. They are read only if the table didn't count them itself."""
+        return self.rows.count() if self.known_count is None else self.known_count
 
 
 class UniqueTable:
@@ -119,14 +124,15 @@ class UniqueTable:
             if count := fresh.count():
                 stamped = self._stamp(fresh, arrival, count, before.last_id)
                 stamped = stamped.withColumn(BATCH, F.lit(batch_key))
-                added = self.segments.write(stamped, {0: count}, batch_key)
+                added = self.segments.write(stamped, {0: count}, batch_key, keys_from=fresh)
         self.segments.commit(
             before,
             segments=[*before.segments, *added],
             last_id=before.last_id + count,
             batches=[*before.batches, batch_key][-_REMEMBERED_BATCHES:],
         )
-        return Insertion(self.segments.read(added).drop(BATCH), batch_key, replayed=False)
+        inserted = self.segments.read(added).drop(BATCH)
+        return Insertion(inserted, batch_key, replayed=False, known_count=count)
 
     def compact(self, check: Callable[[DataFrame], object] | None = None) -> None:
         """Rewrite the table in place into few large files. Readers see the old rows or the new.
@@ -142,6 +148,8 @@ class UniqueTable:
         return fresh
 
     def _unstored(self, rows: DataFrame, arrival: Arrival, table: Manifest) -> DataFrame:
+        if not table.segments:
+            return first_arrivals(rows, self._key, arrival)
         count, key_bytes = rows.agg(F.count("*"), sum_or_zero(broadcast_bytes(self._key))).first()
         if not count:
             return rows

@@ -64,15 +64,16 @@ class Loader(StreamJob):
     def process(self, batch: Batch) -> None:
         """Record the rejects of a batch, insert its new rows, log both and tell the listeners."""
         started = time.monotonic()
+        # Counting fills the cache. Jobs that start side by side on an empty one each decode anew.
+        received, refused = batch.rows.agg(F.count("*"), F.count("reason")).first()
         loadable, rejected = split_rejects(batch.rows)
         arrival = self.source.arrival
         offered = loadable.select(*dict.fromkeys([*self.store.fields, "message_id", *arrival]))
-        insertion, (received, refused), _ = side_by_side(
+        insertion, _ = side_by_side(
             self.spark,
             [
                 partial(self.store.insert, offered, arrival, batch.key),
-                batch.rows.agg(F.count("*"), F.count("reason")).first,
-                partial(self.rejects.append, rejected, batch.key),
+                partial(self.rejects.append, rejected if refused else rejected.limit(0), batch.key),
             ],
         )
         elapsed_ms = round((time.monotonic() - started) * 1000)
@@ -80,7 +81,7 @@ class Loader(StreamJob):
         side_by_side(self.spark, [log, *(partial(tell, insertion) for tell in self.listeners)])
 
     def _log(self, insertion: Insertion, received: int, rejected: int, elapsed_ms: int) -> None:
-        stored = insertion.rows.count()
+        stored = insertion.count()
         outcomes = [
             ("stored", stored, elapsed_ms),
             ("duplicate", received - rejected - stored, None),

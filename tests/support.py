@@ -88,6 +88,13 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def is_fully_cached(frame):
+    """Whether every partition of a persisted DataFrame has been computed."""
+    caches = frame.sparkSession._jsparkSession.sharedState().cacheManager()
+    cache = caches.lookupCachedData(frame._jdf).get().cachedRepresentation().cacheBuilder()
+    return cache.isCachedColumnBuffersLoaded()
+
+
 def _plain_rows(table):
     def plain(value):
         return value.astimezone(UTC) if isinstance(value, datetime) else value

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paysentry.operators import uniqueness
 from paysentry.operators.monitoring import fraud_kpis
+from paysentry.operators.ordered import SLICE
 from paysentry.plans import loading, messages, scoring
 from paysentry.plans.export import CLOCK, read_table, stored_alerts, stored_transactions
 from paysentry.plans.loading_sql import FIRST_LOADABLE_ALERTS, FIRST_LOADABLE_TRANSACTIONS
@@ -76,6 +77,26 @@ def test_a_batch_of_many_slices_is_numbered_by_a_time_of_arrival(spark, tmp_path
     assert numbered == [(n + 1, f"t{n}") for n in range(40)]
 
 
+@pytest.mark.usefixtures("spread_out")
+def test_an_insert_numbers_its_rows_once_and_knows_their_count(spark, tmp_path, writes):
+    store = transaction_store(spark, str(tmp_path))
+    ids = [None, "", *(f"t{n:02d}" for n in range(20))]
+    added = store.insert(offers(spark, *((t, n, 0) for n, t in enumerate(ids * 2))), "message_id")
+    (index,) = (frame for path, frame in writes if path.endswith("/keys"))
+    assert SLICE not in plan_of(index)
+    assert values_of(store.keys(), "transaction_id") == ids
+    assert tuples_of(added.rows, "id", "transaction_id") == list(enumerate(ids, start=1))
+    assert added.known_count == len(ids)
+
+
+def test_nothing_is_looked_up_in_an_empty_store(spark, tmp_path, monkeypatch):
+    store = transaction_store(spark, str(tmp_path))
+    monkeypatch.setattr(store.segments, "keys", fail)
+    assert store.insert(offers(spark), "message_id").count() == 0
+    assert store.insert(offers(spark, ("a", 2, 0), ("a", 1, 0)), "message_id").count() == 1
+    assert tuples_of(store.read(), "id", "message_id") == [(1, 1)]
+
+
 def test_replayed_batch_reports_its_rows_again_without_adding_them(spark, open_store):
     batch = offers(spark, ("a", 1, 0))
     tries = [open_store().insert(batch, "message_id", "batch-1") for _ in range(2)]

@@ -23,6 +23,7 @@ from paysentry.plans.stream_scoring_sql import (
     STREAM_SCORE_WITH_HISTORY,
 )
 from paysentry.schemas import ALERT, MESSAGE, RAW_PAYMENT, TEXT
+from paysentry.session import cached, side_by_side
 from paysentry.settings import (
     ALERTS_TOPIC,
     DEPLOYED,
@@ -46,6 +47,8 @@ from paysentry.streaming.user_features import HistoryScorer, UserFeatureJob
 from tests.support import (
     assert_same_rows,
     at,
+    is_fully_cached,
+    plan_of,
     rows_of,
     run_sql,
     running_ahead,
@@ -62,6 +65,24 @@ def system(spark, tiny_dir, tmp_path):
     return deployment
 
 
+def caches_at_each_fork(monkeypatch, module):
+    """Note whether all cached rows are computed, whenever `module` starts jobs side by side."""
+    frames, states = [], []
+
+    def caching(rows):
+        frames.append(rows)
+        return cached(rows)
+
+    def forking(spark, jobs):
+        states.append(all(is_fully_cached(rows) for rows in frames if rows.is_cached))
+        return side_by_side(spark, jobs)
+
+    for owner in ("jobs", "scorer"):
+        monkeypatch.setattr(f"paysentry.streaming.{owner}.cached", caching)
+    monkeypatch.setattr(f"paysentry.streaming.{module}.side_by_side", forking)
+    return states
+
+
 def raw(transaction_id, risk=0.0):
     fields = {field.name: 0 for field in RAW_PAYMENT if field.dataType != TEXT}
     own = {"Transaction_ID": transaction_id, "User_ID": "u", "Timestamp": "2024-01-30"}
@@ -231,6 +252,21 @@ def test_alerts_are_pushed_and_logged_once_when_the_loader_fails_after_storing(s
     assert pushed == [("a", "high"), ("b", "high")]
 
 
+def test_loader_decodes_a_batch_once_and_logs_every_outcome(spark, system, monkeypatch, writes):
+    cache_states = caches_at_each_fork(monkeypatch, "loader")
+    loader = system.loader(ALERTS_TOPIC)
+    # Made-up messages: a batch of only broken ones, and then one without any.
+    for first_id, payloads in [(1, [None, "{", result(None)]), (4, map(result, ["a", "a", ""]))]:
+        send(spark, system.topic(ALERTS_TOPIC), first_id, *payloads)
+        loader.catch_up()
+    assert set(cache_states) == {True}
+    _, no_rejects = (frame for path, frame in writes if "/rejects/" in path)
+    assert plan_of(no_rejects).startswith("LocalTableScan <empty>")
+    assert values_of(loader.rejects.read(), "message_id") == [1, 2, 3]
+    logged = tuples_of(loader.log.read(), "outcome", "messages")
+    assert logged == [("duplicate", 1), ("rejected", 3), ("stored", 2)]
+
+
 def test_text_of_any_length_comes_back_from_the_database(spark, system):
     store = DatabaseStore(spark, Database.from_session(spark), "alerts", ALERT)
     alerts = [("x" * 90_000 + end, "霧😀" * 40_000 + end) for end in ("", " ", "y")]
