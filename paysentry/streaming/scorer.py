Decode and score each batch once in stream_score_with_history

Symptom: stream_score_with_history decoded most messages twice, and joined and scored each batch twice.
Evidence: on 25,507 messages it read 122,606 rows in 64 stages. Jobs that started together on an empty cache filled it on different executors, which re-read 20,003 messages, and slicing counted each batch again.
Fix: the scorer's two counts fill its caches before the quarantine and the routes use them. The history counts a batch in the pass that finds its latest arrival.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 529 -> 477 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 8.47 -> 7.18 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 1633 -> 1419 s, shuffle 2.26 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 66.02 -> 43.13 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 583 -> 532 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 7.18 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -85,11 +85,12 @@ class Scorer(StreamJob):
         note = self.progress / f"batch-{batch.number}"
         (version,) = note.labels("model") or [self.models.current_version()]
         complete, incomplete = split_rejects(batch.rows)
-        model, row_count, _ = side_by_side(
+        # Counting fills the cache. Jobs that start side by side on an empty one each decode anew.
+        row_count = complete.count()
+        model, _ = side_by_side(
             self.spark,
             [
                 partial(self.models.load, int(version)),
-                complete.count,
                 partial(self.quarantine.append, incomplete, batch.key),
             ],
         )
@@ -115,6 +116,7 @@ class Scorer(StreamJob):
             "fraud_flag",
         )
         with cached(messages):
+            # The counts fill the cache, so that no route scores the batch again.
+            self.counts.append(batch_stats(messages), batch.key)
             writes = [partial(route.send, messages, batch.key) for route in self.routes]
-            writes.append(partial(self.counts.append, batch_stats(messages), batch.key))
             side_by_side(self.spark, writes)

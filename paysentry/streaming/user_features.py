@@ -71,20 +71,26 @@ class UserHistory:
         paths = [(self._folder / f"part={part}").path for part in parts]
         return self.spark.read.schema(self._schema).parquet(*paths) if paths else None
 
-    def features(self, batch: Batch) -> DataFrame:
-        """The `USER_FEATURES` of a batch's timely payments, by their unique `arrival_seq`."""
+    def features(self, batch: Batch, row_count: int | None = None) -> DataFrame:
+        """The `USER_FEATURES` of a batch's timely payments, by their unique `arrival_seq`.
+
+        A known `row_count` of those payments saves counting them.
+        """
         known, history = self._measured(batch.rows), self.before(batch)
         if history is not None:
             own = history.join(known.select("user_id").distinct(), "user_id", "left_semi")
-            known = known.unionByName(cut_lineage(own), allowMissingColumns=True)
-        return self._features(known)
-
-    def remember(self, batch: Batch) -> None:
-        """Add a batch's timely payments to what later batches start from."""
+            own = cut_lineage(own)
+            known = known.unionByName(own, allowMissingColumns=True)
+            if row_count is not None:
+                row_count += own.count()
+        return self._features(known, row_count)
+
+    def remember(self, batch: Batch) -> int:
+        """Add a batch's timely payments to what later batches start from; returns how many."""
         known = self._measured(batch.rows)
-        (latest,) = known.agg(F.max("received")).first()
+        row_count, latest = known.agg(F.count("*"), F.max("received")).first()
         if latest is None:
-            return
+            return 0
         minute, parts = str(latest // (60 * MICROS)), self._parts_before(batch)
         if parts and minute != _minute_of(parts[-1]):
             known = known.unionByName(self.before(batch), allowMissingColumns=True)
@@ -96,6 +102,7 @@ class UserHistory:
         for expired in list(self._written)[:-2]:
             for folder in self._written.pop(expired):
                 folder.discard()
+        return row_count
 
     def _parts_before(self, batch: Batch | None) -> list[str]:
         parts = self._folder.labels("part")
@@ -116,9 +123,9 @@ class UserHistory:
         reach = self._lateness + self._rules.frame_seconds
         return F.coalesce(floor_div(received, MICROS) - reach, F.lit(_LONG_AGO))
 
-    def _features(self, known: DataFrame) -> DataFrame:
+    def _features(self, known: DataFrame, row_count: int | None) -> DataFrame:
         """History has no time of receipt, so it sorts before its user's payments."""
-        slices = Slices(known, _ARRIVAL_ORDER)
+        slices = Slices(known, _ARRIVAL_ORDER, row_count=row_count)
         rows = slices.rows
         if slices.cuts:
             rows = rows.unionByName(self._earlier_slices(slices), allowMissingColumns=True)
@@ -216,8 +223,8 @@ class HistoryScorer(Scorer):
             {"arrival_seq": arrival_seq(self.source), "event_time": period_start("event_time", 1)}
         )
         batch = replace(complete, rows=rows)
-        self.history.remember(batch)
-        timely = self.history.features(batch).select("arrival_seq", *ROLLING_FEATURES)
+        timely_count = self.history.remember(batch)
+        timely = self.history.features(batch, timely_count).select("arrival_seq", *ROLLING_FEATURES)
         alone = F.struct(*(value.alias(n) for n, value in frame_measures(self.rules).items()))
         return rows.join(timely, "arrival_seq", "left").withColumns(
             {

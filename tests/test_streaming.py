@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from paysentry.model.logistic import TERM, FraudModel
 from paysentry.operators.messages import decode_scored
+from paysentry.operators.ordered import Slices
 from paysentry.operators.throughput import processing_metrics
 from paysentry.plans import (
     loading,
@@ -201,6 +202,28 @@ def test_what_the_features_see_over_several_batches(spark, system, kind, rules,
     assert found == list(enumerate(counts, start=1))
 
 
+def test_history_scorer_decodes_and_scores_a_batch_once(spark, system, monkeypatch):
+    cache_states, known_counts = caches_at_each_fork(monkeypatch, "scorer"), []
+
+    def slices(rows, order_by, row_count=None):
+        known_counts.append(row_count)
+        return Slices(rows, order_by, row_count=row_count)
+
+    monkeypatch.setattr("paysentry.streaming.user_features.Slices", slices)
+    # Made-up messages: repeats among broken ones, then the last timely one, then only a late one.
+    batches = {0: [raw("t", 0.8), raw("t", 0.8), None, raw(None)], 600: [raw("")], 601: [raw("t")]}
+    scorer = system.scorer(kind=HistoryScorer)
+    for second, payloads in batches.items():
+        send(spark, system.topic(INCOMING_TOPIC), second, *payloads, second=second)
+        scorer.catch_up()
+    published = decode_scored(system.topic(TRANSACTIONS_TOPIC).read())
+    found = tuples_of(published, "message_id", "failed_transaction_count_10m")
+    assert found == [(0, 1), (1, 2), (600, 2), (601, 0)]
+    assert values_of(scorer.quarantine.read(), "message_id") == [2, 3]
+    assert set(cache_states) == {True}
+    assert known_counts == [2, 2, 0]
+
+
 def test_a_drill_fails_if_the_job_does_not(spark, system):
     send(spark, system.topic(ALERTS_TOPIC), 1, result("a"))
     with pytest.raises(RuntimeError, match="never failed"):
